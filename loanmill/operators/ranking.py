@@ -1,0 +1,40 @@
+"""How well a score ranks positive cases above negative ones."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from loanmill.functions.arithmetic import ratio
+from loanmill.functions.expressions import named
+
+
+def rank_separation(rows: DataFrame, keys: Sequence[str], score: str, is_positive: str) -> DataFrame:
+    """Per group: ``positives``, ``negatives``, and the exact ``auc`` and ``ks`` of a discrete score.
+
+    ``auc`` is the share of positive-negative pairs in which the positive scores higher, ties
+    counting half; ``ks`` is the widest gap between the two cumulative distributions. Both are null
+    if a side is empty. No pairs are formed: the rows are counted per score value, and only that
+    histogram is sorted, so round a continuous score first.
+    """
+    group = f"PARTITION BY {', '.join(keys)}"
+    sides = ("positives", "negatives")
+    histogram = (
+        rows.groupBy(*keys, *named(_score=score))
+        .agg(*named(positives=f"count_if({is_positive})", negatives=f"count_if(NOT ({is_positive}))"))
+        .selectExpr(
+            "*",
+            *(f"sum({side}) OVER ({group} ORDER BY _score) AS {side}_so_far" for side in sides),
+            *(f"sum({side}) OVER ({group}) AS all_{side}" for side in sides),
+        )
+    )
+    half_wins = "sum(CAST(positives AS DECIMAL(18, 0)) * (2 * negatives_so_far - negatives))"
+    gap = " - ".join(ratio(f"{side}_so_far", f"all_{side}") for side in sides)
+    figures = named(
+        positives="sum(positives)",
+        negatives="sum(negatives)",
+        auc=ratio(half_wins, "2D * sum(positives) * sum(negatives)"),
+        ks=f"max(abs({gap}))",
+    )
+    return histogram.groupBy(*keys).agg(*figures)
