@@ -19,8 +19,9 @@ def landing_sensor(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_
     """When the sensor picks up each CSV file, and with how many others. Blockers go to the log."""
     files = read_table(spark, data_dir, "landing_files")
     sensor = LandingSensor(spark, scratch_folder(spark, "sensor"))
-    if alert := sensor.advance(files, now).alert():
-        log.info(alert)
+    with sensor.advance(files, now) as report:
+        if alert := report.alert():
+            log.info(alert)
     return sensor.pickups(files)
 
 

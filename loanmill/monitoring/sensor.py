@@ -6,6 +6,8 @@ poll picks up, as one run, all listed files that no earlier poll picked up.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -21,6 +23,7 @@ from loanmill.sources.releases import ReleaseStore
 POLL_SECONDS = 30
 
 _EPOCH = datetime(1970, 1, 1)
+_POLL_INTERVAL = timedelta(seconds=POLL_SECONDS)
 _POLLS_PER_DAY = 24 * 60 * 60 // POLL_SECONDS
 _DAY = f"floor(poll / {_POLLS_PER_DAY})"
 
@@ -52,15 +55,19 @@ class LandingSensor:
     def __init__(self, spark: SparkSession, state_folder: str):
         self._store = ReleaseStore(spark, state_folder)
 
-    def advance(self, files: DataFrame, until: datetime) -> SensorReport:
+    @contextmanager
+    def advance(self, files: DataFrame, until: datetime) -> Iterator[SensorReport]:
         """Evaluate every poll after the last one evaluated, up to and including ``until``.
 
         ``files`` is the folder's history, or just its present listing. Polls are not visited one by
         one: only those at which a file appears or leaves are looked at.
+
+        The files count as seen only once the ``with`` block has ended without an error, so a run
+        that fails is requested again.
         """
         draft = self._store.draft()
         previous = draft.bookmarks.get("last_poll")
-        last = (until - _EPOCH) // timedelta(seconds=POLL_SECONDS)
+        last = (until - _EPOCH) // _POLL_INTERVAL
         listed = _listed_spans(files, previous, last)
         if "seen_files" in draft.tables:
             listed = listed.join(draft.table("seen_files"), "file_name", "left_anti")
@@ -72,10 +79,9 @@ class LandingSensor:
                 lambda: draft.replace("blockers", _blockers(listed, last)),
             ],
         )
-        release = draft.publish(last_poll=last if previous is None else max(last, previous))
-        report = SensorReport(release.written("seen_files"), release.table("blockers"))
+        yield SensorReport(draft.written("seen_files"), draft.table("blockers"))
+        draft.publish(last_poll=last if previous is None else max(last, previous))
         self._store.compact()
-        return report
 
     def pickups(self, files: DataFrame) -> DataFrame:
         """Every CSV file with the poll that picked it up and the size of that run; null if none."""
@@ -85,6 +91,11 @@ class LandingSensor:
         return names.join(seen.join(runs, "picked_up_at"), "file_name", "left")
 
 
+def latest_poll(now: datetime) -> datetime:
+    """The time of the last poll at or before ``now``."""
+    return now - (now - _EPOCH) % _POLL_INTERVAL
+
+
 def _poll_time(poll: str) -> str:
     return from_epoch_seconds(f"{poll} * {POLL_SECONDS}")
 

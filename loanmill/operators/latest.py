@@ -10,7 +10,7 @@ from loanmill.functions.expressions import named
 
 
 def greatest_row(
-    rows: DataFrame, keys: Sequence[str], precedence: Sequence[str], **aggregates: str
+    rows: DataFrame, keys: Sequence[str], precedence: Sequence[str], /, **aggregates: str
 ) -> DataFrame:
     """Per key, the row that is greatest in the ``precedence`` columns, compared left to right.
 

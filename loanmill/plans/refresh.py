@@ -10,6 +10,7 @@ from datetime import datetime, timedelta
 from typing import TypeVar
 
 from loanmill.models.catalog import ALL_MODELS, StoredModels
+from loanmill.monitoring.sensor import LandingSensor, latest_poll
 from loanmill.plans.audit import Step
 from loanmill.plans.build import build
 from loanmill.plans.load import load_new_files
@@ -61,6 +62,27 @@ def refresh(
     return attempt("build", lambda: build(warehouse, run_time), ALL_MODELS)
 
 
+def refresh_on_arrival(
+    sensor: LandingSensor,
+    landing: LandingFolder,
+    warehouse: Warehouse,
+    now: datetime,
+    on_failure: FailurePolicy = FailurePolicy(),
+) -> bool:
+    """Poll the landing folder once, and refresh if that picks up files; return whether it did.
+
+    While any non-CSV file is present nothing is picked up, and an alert names the files.
+    """
+    poll = latest_poll(now)
+    with sensor.advance(landing.listing(poll), poll) as report:
+        if alert := report.alert():
+            on_failure.alert(alert)
+        if report.picked_up.isEmpty():
+            return False
+        refresh(landing, warehouse, now, on_failure)
+        return True
+
+
 def _record_failure(step: Step, models: Collection[str] | None) -> None:
     """Whatever broke the step may also break its audit entry; that must not hide the first error."""
     try:

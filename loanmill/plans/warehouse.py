@@ -34,6 +34,10 @@ class Warehouse:
         """Every delivery loaded so far."""
         return self._appended("loans_raw", self.load_store)
 
+    def bronze_paths(self) -> list[str]:
+        """Where a stream finds every published Bronze file, present and future."""
+        return [*self._history_paths("loans_raw"), self.load_store.pattern("loans_raw")]
+
     def problem_lines(self) -> DataFrame:
         """The quarantine of landing lines that were rejected or had a wrong number of fields."""
         return self._appended("problem_lines", self.load_store)
@@ -50,8 +54,11 @@ class Warehouse:
         """The Silver and Gold models as last published."""
         return StoredModels(self.model_store.current())
 
+    def _history_paths(self, name: str) -> list[str]:
+        return [str(self.history[name])] if name in self.history else []
+
     def _appended(self, name: str, *stores: ReleaseStore) -> DataFrame:
-        paths = [str(self.history[name])] if name in self.history else []
+        paths = self._history_paths(name)
         paths += [store.pattern(name) for store in stores if store.has_appended(name)]
         reader = self.spark.read.schema(ddl(SCHEMAS[name]))
         return reader.option("recursiveFileLookup", "true").parquet(*paths)

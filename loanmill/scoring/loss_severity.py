@@ -2,7 +2,8 @@
 
 Loss given default is the amount lent, less payments, less recoveries. For an active loan the
 payments so far are known; what has to be learned from defaulted loans is how much of the rest
-collections bring back.
+collections bring back. That takes years, so the model allows for how far each default's workout has
+come, and predicts for a finished one; otherwise recent defaults would make recoveries look too low.
 """
 
 from __future__ import annotations
@@ -18,14 +19,26 @@ from loanmill.session import staged
 _UNPAID = "greatest(loan_amnt - total_pymnt, 0)"
 _UNPAID_SHARE = f"{_UNPAID} / loan_amnt"
 _RECOVERY_RATE = clamped(f"try_divide(recoveries, {_UNPAID})", 0, 1, missing=0)
-_OUTCOME_COLUMNS = "loan_id loan_status is_default total_pymnt recoveries".split()
+_OUTCOME_COLUMNS = """
+    loan_id loan_status is_default total_pymnt recoveries installment loan_age_months
+""".split()
+
+# Collections are taken to be over this long after the last installment that was paid.
+WORKOUT_MONTHS = 24
+_MONTHS_UNPAID = "loan_age_months - try_divide(total_pymnt, installment)"
+_WORKOUT_PROGRESS = clamped(f"({_MONTHS_UNPAID}) / {WORKOUT_MONTHS}", 0, 1, missing=1)
+
+_FEATURES = {
+    **ORIGINATION_FEATURES,
+    "unpaid_share": f"4 * {_UNPAID_SHARE}",
+    "workout": f"4 * if(is_default = 1, {_WORKOUT_PROGRESS}, 1)",
+}
 
 
 def fit_recovery_model(loans: DataFrame) -> PipelineModel:
     """Learn the recovered share of the unpaid amount from the defaulted loans among ``loans``."""
     defaulted = loans.where(f"is_default = 1 AND recoveries IS NOT NULL AND {_UNPAID} > 0")
-    features = {**ORIGINATION_FEATURES, "unpaid_share": f"4 * {_UNPAID_SHARE}"}
-    return fit_logistic(defaulted, features, _RECOVERY_RATE, "recovery_rate")
+    return fit_logistic(defaulted, _FEATURES, _RECOVERY_RATE, "recovery_rate")
 
 
 def predicted_losses(loans: DataFrame, model: PipelineModel) -> DataFrame:

@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from loanmill.operators.frames import union_all
 from loanmill.session import session_settings
 from loanmill.sources.schemas import LOANS_RAW, ddl
 
@@ -42,13 +43,15 @@ class StreamOptions:
     clock: Callable[[], datetime] = utc_now
 
 
-def bronze_stream(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The Bronze rows of the Parquet files under a folder or glob pattern, as they appear."""
+def bronze_stream(
+    spark: SparkSession, *paths: str, max_files_per_batch: int | None = None
+) -> DataFrame:
+    """The Bronze rows of the Parquet files under folders or glob patterns, as they appear."""
     reader = spark.readStream.schema(ddl(LOANS_RAW))
     reader = reader.options(recursiveFileLookup="true", maxFileAge="36500d")
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(str(path))
+    return union_all(reader.parquet(str(path)) for path in paths)
 
 
 def start(
