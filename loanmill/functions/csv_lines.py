@@ -2,18 +2,34 @@
 
 A field that starts with a double quote must close with one directly before a comma or the line's
 end; inside it commas are data and a doubled quote is one quote. Other quotes and all backslashes
-are ordinary characters. Spark's CSV reader repairs lines that break this rule without saying so,
-which would load shifted values; here they are recognised and rejected.
+are ordinary characters. Fields that are empty or exactly NA, quoted or not, are missing.
+
+Spark's CSV parser repairs broken quoting without saying so, which would load shifted values. So a
+pattern decides whether a line is well quoted, and only such lines reach the parser.
 """
 
-from loanmill.functions.expressions import one_of
+from __future__ import annotations
+
+from collections.abc import Sequence
 
-# Field values that mean "missing", quoted or not.
-NULL_TEXTS = ("", "NA")
+from loanmill.functions.expressions import literal
 
 # Every quantifier is possessive: matching takes linear time and no stack, on lines of any length.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?>{_QUOTED}|(?!")[^,]*+)'
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD_AND_COMMA = rf'(?:{_QUOTED},|[^",][^,]*+,|,)'
+
+# Empty fields put around each line, or the parser would drop a leading byte-order mark or a final NUL.
+PADDING = ("_before", "_after")
+
+_MAX_PARSED_FIELDS = 20_480
+_PARSER_OPTIONS = {
+    "escape": '"',
+    # This cannot be switched off and defaults to NUL; a line break occurs in no line.
+    "charToEscapeQuoteEscaping": "\r",
+    "nullValue": "NA",
+    "emptyValue": "NA",
+    "maxColumns": str(_MAX_PARSED_FIELDS),
+}
 
 
 def is_csv_name(file_name: str) -> str:
@@ -23,29 +39,20 @@ def is_csv_name(file_name: str) -> str:
 
 def is_well_quoted(line: str) -> str:
     """Whether a line keeps the quoting rule."""
-    return rf"""(NOT contains({line}, '"') OR {line} RLIKE r'^{_FIELD}(?:,{_FIELD})*+\z')"""
-
-
-def raw_fields(line: str) -> str:
-    """The fields of a well-quoted line as an array, still in their quotes."""
-    return (
-        f"""if(contains({line}, '"'),"""
-        f" regexp_extract_all(concat(',', {line}), r',({_FIELD})'), split({line}, ','))"
-    )
+    return rf"""(NOT contains({line}, '"') OR concat({line}, ',') RLIKE r'^{_FIELD_AND_COMMA}*+\z')"""
 
 
 def field_count(line: str) -> str:
-    """The number of fields of a well-quoted line, without splitting it."""
-    unquoted = f"regexp_replace(concat(',', {line}), r',{_QUOTED}', ',')"
-    return f"(octet_length({unquoted}) - octet_length(replace({unquoted}, ',', '')))"
-
-
-def field_values(line: str) -> str:
-    """The values of a well-quoted line as an array: unquoted, and null where missing."""
-    inner = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
-    spellings = [*NULL_TEXTS, *(f'"{text}"' for text in NULL_TEXTS)]
-    value = (
-        f"CASE WHEN {one_of('field', spellings)} THEN NULL"
-        f""" WHEN startswith(field, '"') THEN {inner} ELSE field END"""
-    )
-    return f"transform({raw_fields(line)}, field -> {value})"
+    """The number of fields of a well-quoted line."""
+    without_quoted = f"regexp_replace({line}, r'(?<![^,]){_QUOTED}', '')"
+    return f"""size(split(if(contains({line}, '"'), {without_quoted}, {line}), ','))"""
+
+
+def record(line: str, fields: Sequence[str]) -> str:
+    """A well-quoted line as a struct of the named text fields, by position, within ``PADDING``."""
+    # The parser gives up on a line with too many fields, so the extra ones are cut off beforehand.
+    declared = f"regexp_extract(concat({line}, ','), r'^{_FIELD_AND_COMMA}{{0,{len(fields)}}}+', 0)"
+    parsable = f"if(octet_length({line}) < {_MAX_PARSED_FIELDS - 2}, {line}, {declared})"
+    schema = ", ".join(f"{name} STRING" for name in (PADDING[0], *fields, PADDING[1]))
+    options = ", ".join(literal(text) for option in _PARSER_OPTIONS.items() for text in option)
+    return f"from_csv(concat(',', {parsable}, ','), '{schema}', map({options}))"

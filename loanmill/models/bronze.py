@@ -25,11 +25,11 @@ def bronze_rows(lines: DataFrame, loaded_at: datetime) -> DataFrame:
     Fields fill the columns by position: missing ones are null, extra ones are dropped, and nothing
     is trimmed.
     """
-    records = lines.where(_IS_ACCEPTED)
-    return records.selectExpr("file_name", f"{csv_lines.field_values('line_text')} AS fields").selectExpr(
-        *(f"get(fields, {index}) AS {name}" for index, name in enumerate(LOAN_FIELDS)),
-        "file_name AS _source_file",
-        f"{literal(loaded_at)} AS _loaded_at",
+    return (
+        lines.where(_IS_ACCEPTED)
+        .selectExpr("file_name", f"{csv_lines.record('line_text', LOAN_FIELDS)} AS record")
+        .selectExpr("record.*", "file_name AS _source_file", f"{literal(loaded_at)} AS _loaded_at")
+        .drop(*csv_lines.PADDING)
     )
 
 
@@ -50,7 +50,8 @@ def problem_lines(numbered_lines: DataFrame) -> DataFrame:
     """The records of CSV files that are rejected, or loaded with a wrong number of fields."""
     lines = numbered_lines.where(csv_lines.is_csv_name("file_name"))
     lines = lines.selectExpr("*", "line_no = 1 AS is_header")
-    return diagnosed(lines).where("problem IS NOT NULL").selectExpr(*PROBLEM_LINES)
+    has_problem = f"{_IS_RECORD} AND NOT field_count <=> {len(LOAN_FIELDS)}"
+    return diagnosed(lines).where(has_problem).selectExpr(*PROBLEM_LINES)
 
 
 def line_ledger(split_lines: DataFrame) -> DataFrame:

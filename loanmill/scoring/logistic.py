@@ -49,14 +49,16 @@ ORIGINATION_FEATURES = {
 _PRIOR_ROWS = 10.0
 
 
-def fit_logistic(rows: DataFrame, features: Mapping[str, str], label: str, output: str) -> PipelineModel:
+def fit_logistic(
+    rows: DataFrame, features: Mapping[str, str], label: str, output: str, weight: str = "1"
+) -> PipelineModel:
     """A model that adds ``output``, the expected value of ``label``, a share or a 0/1 outcome.
 
     The feature expressions are part of the model, so a stored model scores Silver loans directly.
     Reweighted least squares needs about six passes over ``rows``, which should be cheap to re-read.
     If the label never varies there is nothing to learn, and the model predicts its smoothed mean.
     """
-    labelled = rows.selectExpr("*", f"double({label}) AS label")
+    labelled = rows.selectExpr("*", f"double({label}) AS label", f"double({weight}) AS weight")
     seen = labelled.agg(*named(rows="count(*)", total="sum(label)", varies="min(label) < max(label)")).first()
     if not seen.varies:
         mean = ((seen.total or 0.0) + 0.5) / (seen.rows + 1)
@@ -68,7 +70,11 @@ def fit_logistic(rows: DataFrame, features: Mapping[str, str], label: str, outpu
         VectorAssembler(inputCols=list(columns), outputCol="features"),
     ]
     regression = GeneralizedLinearRegression(
-        family="binomial", regParam=_PRIOR_ROWS / seen.rows, tol=1e-4, predictionCol=output
+        family="binomial",
+        weightCol="weight",
+        regParam=_PRIOR_ROWS / seen.rows,
+        tol=1e-4,
+        predictionCol=output,
     )
     return PipelineModel([*preparation, regression.fit(PipelineModel(preparation).transform(labelled))])
 

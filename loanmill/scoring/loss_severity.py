@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame
 
 from loanmill.domain import ACTIVE_STATUSES
 from loanmill.functions.expressions import one_of
-from loanmill.scoring.logistic import ORIGINATION_COLUMNS, ORIGINATION_FEATURES, clamped, fit_logistic
+from loanmill.scoring.logistic import ORIGINATION_FEATURES, clamped, fit_logistic
 from loanmill.session import staged
 
 _UNPAID = "greatest(loan_amnt - total_pymnt, 0)"
 _UNPAID_SHARE = f"{_UNPAID} / loan_amnt"
 _RECOVERY_RATE = clamped(f"try_divide(recoveries, {_UNPAID})", 0, 1, missing=0)
-_OUTCOME_COLUMNS = """
-    loan_id loan_status is_default total_pymnt recoveries installment loan_age_months
+_COLUMNS = """
+    loan_id grade int_rate term_months loan_amnt installment loan_age_months loan_status is_default
+    total_pymnt recoveries
 """.split()
 
 # Collections are taken to be over this long after the last installment that was paid.
@@ -28,17 +29,22 @@ WORKOUT_MONTHS = 24
 _MONTHS_UNPAID = "loan_age_months - try_divide(total_pymnt, installment)"
 _WORKOUT_PROGRESS = clamped(f"({_MONTHS_UNPAID}) / {WORKOUT_MONTHS}", 0, 1, missing=1)
 
+# The product and the state of repayment. Borrower attributes predict default, not recovery.
 _FEATURES = {
-    **ORIGINATION_FEATURES,
+    **{name: ORIGINATION_FEATURES[name] for name in ("grade", "rate", "long_term")},
     "unpaid_share": f"4 * {_UNPAID_SHARE}",
+    "paid_share": f"ln(1.02 - {_UNPAID_SHARE})",
     "workout": f"4 * if(is_default = 1, {_WORKOUT_PROGRESS}, 1)",
 }
 
 
 def fit_recovery_model(loans: DataFrame) -> PipelineModel:
-    """Learn the recovered share of the unpaid amount from the defaulted loans among ``loans``."""
+    """Learn the recovered share of the unpaid amount from the defaulted loans among ``loans``.
+
+    Loans weigh by their unpaid share: where little was left to recover, the rate is mostly noise.
+    """
     defaulted = loans.where(f"is_default = 1 AND recoveries IS NOT NULL AND {_UNPAID} > 0")
-    return fit_logistic(defaulted, _FEATURES, _RECOVERY_RATE, "recovery_rate")
+    return fit_logistic(defaulted, _FEATURES, _RECOVERY_RATE, "recovery_rate", weight=_UNPAID_SHARE)
 
 
 def predicted_losses(loans: DataFrame, model: PipelineModel) -> DataFrame:
@@ -56,5 +62,5 @@ def predicted_losses(loans: DataFrame, model: PipelineModel) -> DataFrame:
 
 def active_loan_losses(loans: DataFrame) -> DataFrame:
     """Fit on the defaulted loans and predict for the active ones."""
-    book = staged(loans.selectExpr(*_OUTCOME_COLUMNS, *ORIGINATION_COLUMNS))
+    book = staged(loans.selectExpr(*_COLUMNS))
     return predicted_losses(book.where(one_of("loan_status", ACTIVE_STATUSES)), fit_recovery_model(book))

@@ -146,11 +146,13 @@ def test_csv_lines_agree_with_a_character_by_character_reading(evaluate):
     pieces = ['"', '"', '""', ",", ",", ',"', '",', "a", "NA", " ", "\\", "#", "\0", "\ufeff", "🏠"]
     lines = ["".join(rng.choices(pieces, k=rng.randrange(1, 12))) for _ in range(20_000)]
     lines += ['"' + 'long "" text, ' * 50_000 + '",x', ",".join(['"a"'] * 30_000), '"' + "a" * 500_000]
+    lines += ["," * commas for commas in range(20_470, 20_490)]
 
     found = evaluate(csv_lines.is_well_quoted("t"), t=lines)
     assert found == [split_by_hand(line) is not None for line in lines]
 
     good = [line for line, is_good in zip(lines, found) if is_good]
     expected = [[None if f in ("", "NA") else f for f in split_by_hand(line)] for line in good]
-    assert evaluate(csv_lines.field_values("t"), t=good) == expected
+    parsed = [list(record.values())[1:-1] for record in evaluate(csv_lines.record("t", "abcdef"), t=good)]
+    assert parsed == [(fields + [None] * 6)[:6] for fields in expected]
     assert evaluate(csv_lines.field_count("t"), t=good) == [len(fields) for fields in expected]
