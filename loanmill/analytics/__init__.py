@@ -1 +1 @@
-"""The questions that the dimensions exist to answer, and the history hidden in repeated deliveries."""
+"""The questions that the dimensions exist to answer, and the history in repeated deliveries."""

@@ -53,7 +53,9 @@ def seasoning_curves(bronze: DataFrame, as_of: date) -> DataFrame:
     loans = clean_loans(bronze, as_of, [*SILVER_FIELDS, "last_pymnt_d"])
     stop_month = f"greatest({month_boundaries('issue_date', 'last_payment')}, 0)"
     stops = (
-        loans.selectExpr("*", f"if(is_default = 1, {month_start('last_pymnt_d')}, NULL) AS last_payment")
+        loans.selectExpr(
+            "*", f"if(is_default = 1, {month_start('last_pymnt_d')}, NULL) AS last_payment"
+        )
         .groupBy(*named(vintage_date_key="vintage_quarter", stop_month=stop_month))
         .agg(*named(loans="count(*)", defaults="sum(is_default)"))
     )
@@ -74,5 +76,7 @@ def seasoning_curves(bronze: DataFrame, as_of: date) -> DataFrame:
             "coalesce(try_element_at(defaults_by_month, month_no), 0) AS new_defaults",
         )
         .selectExpr("*", f"{so_far} AS cumulative_defaults")
-        .selectExpr("*", f"{ratio('cumulative_defaults', 'cohort_loans')} AS cumulative_default_rate")
+        .selectExpr(
+            "*", f"{ratio('cumulative_defaults', 'cohort_loans')} AS cumulative_default_rate"
+        )
     )

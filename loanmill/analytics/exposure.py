@@ -47,7 +47,9 @@ def expected_loss(loans: DataFrame) -> DataFrame:
     cells = with_fact_columns(loans).groupBy("grade", "status_name").agg(*totals)
 
     def grade_ratio(numerator: str, denominator: str) -> str:
-        return ratio(*(f"sum({total}) OVER (PARTITION BY grade)" for total in (numerator, denominator)))
+        return ratio(
+            *(f"sum({total}) OVER (PARTITION BY grade)" for total in (numerator, denominator))
+        )
 
     figures = named(
         loans="sum(loans)",

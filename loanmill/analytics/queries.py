@@ -25,7 +25,7 @@ def borrower_default_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regional_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether regulation, market size, cost of living or zone affects defaults, given the grades."""
+    """Whether regulation, market size, cost of living or zone affects defaults, beyond grade."""
     return segments.regional_risk_factors(read_clean_loans(spark, data_dir))
 
 

@@ -20,7 +20,7 @@ _IS_PASSED = "loan_id IS NOT NULL AND is_dq_passed"
 
 
 def _month_end_states(bronze: DataFrame, as_of: date, **state: str) -> DataFrame:
-    """Per loan and month with a delivery: its ``state`` as ``after``, and the previous as ``before``.
+    """Per loan and month with a delivery: its ``state`` as ``after``, and the last as ``before``.
 
     A loan brings at most one row per month to the window. Rows without an id are kept, as one row
     per month, so that a month that loaded nothing else still appears.

@@ -17,7 +17,7 @@ from loanmill.models.dimensions import borrower_totals, described
 from loanmill.models.fact import with_fact_columns
 from loanmill.models.star import FICO_BAND, as_totals
 from loanmill.operators.median import exact_median
-from loanmill.operators.ranking import rank_separation
+from loanmill.operators.separation import rank_separation
 from loanmill.session import checkpointed
 
 IS_CLOSED = one_of("loan_status", CLOSED_STATUSES)
@@ -34,10 +34,14 @@ def _by_attribute(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
 
 
 def borrower_default_drivers(loans: DataFrame) -> DataFrame:
-    """Who tends to default: the default rate per level of four attributes, and its lift over all."""
-    profiles = described(borrower_totals(loans, **_COUNTS), "borrower_trust_level", "housing_stability")
+    """Who tends to default: the default rate and its lift, per level of four attributes."""
+    profiles = described(
+        borrower_totals(loans, **_COUNTS), "borrower_trust_level", "housing_stability"
+    )
     attributes = ["income_band", "emp_length_bucket", "borrower_trust_level", "housing_stability"]
-    overall = ratio(*(f"sum({total}) OVER (PARTITION BY attribute)" for total in ("defaults", "loans")))
+    overall = ratio(
+        *(f"sum({total}) OVER (PARTITION BY attribute)" for total in ("defaults", "loans"))
+    )
     return (
         _by_attribute(profiles, attributes)
         .groupBy("attribute", "level")
@@ -54,7 +58,9 @@ def regional_risk_factors(loans: DataFrame) -> DataFrame:
         "cost_of_living_tier",
         "geographic_risk_zone",
     ]
-    grade_rate = ratio(*(f"sum({total}) OVER (PARTITION BY grade)" for total in ("defaults", "loans")))
+    grade_rate = ratio(
+        *(f"sum({total}) OVER (PARTITION BY grade)" for total in ("defaults", "loans"))
+    )
     cells = (
         loans.groupBy(*named(state_code="addr_state"), "us_region", "grade")
         .agg(*named(**_COUNTS))
@@ -91,14 +97,21 @@ def purpose_repayment(loans: DataFrame) -> DataFrame:
         .agg(*figures)
         .join(exact_median(cells, keys, "repayment_ratio", "loans"), keys)
         .selectExpr(
-            *keys, "loans", "default_rate", "mean_repayment", "median AS median_repayment", "mean_lgd"
+            *keys,
+            "loans",
+            "default_rate",
+            "mean_repayment",
+            "median AS median_repayment",
+            "mean_lgd",
         )
     )
 
 
 def grade_fico_default_matrix(loans: DataFrame) -> DataFrame:
     """Realised default by grade and FICO band, with subtotals labelled 'All'."""
-    cells = loans.groupBy("grade", *named(band=FICO_BAND)).agg(*named(**_COUNTS, rates="sum(int_rate)"))
+    cells = loans.groupBy("grade", *named(band=FICO_BAND)).agg(
+        *named(**_COUNTS, rates="sum(int_rate)")
+    )
     figures = {
         "loans": "sum(loans)",
         "defaults": "sum(defaults)",
@@ -110,7 +123,9 @@ def grade_fico_default_matrix(loans: DataFrame) -> DataFrame:
         .agg(*named(**figures))
         .where("loans > 0")
         .selectExpr(
-            "coalesce(grade, 'All') AS grade", "coalesce(string(band), 'All') AS fico_band", *figures
+            "coalesce(grade, 'All') AS grade",
+            "coalesce(string(band), 'All') AS fico_band",
+            *figures,
         )
     )
 
@@ -118,7 +133,9 @@ def grade_fico_default_matrix(loans: DataFrame) -> DataFrame:
 def score_discrimination(loans: DataFrame) -> DataFrame:
     """Per vintage year, how well grade, FICO and rate separate defaulted from repaid loans."""
     scores = "stack(3, 'grade', bigint(ascii(grade)), 'fico_avg', -fico_avg, 'int_rate', int_rate)"
-    scored = loans.where(IS_CLOSED).selectExpr("vintage_year", "is_default", f"{scores} AS (score, risk)")
+    scored = loans.where(IS_CLOSED).selectExpr(
+        "vintage_year", "is_default", f"{scores} AS (score, risk)"
+    )
     separation = rank_separation(scored, ["vintage_year", "score"], "risk", "is_default = 1")
     return separation.withColumnsRenamed({"positives": "defaulted", "negatives": "repaid"})
 

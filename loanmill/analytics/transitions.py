@@ -63,7 +63,7 @@ def roll_rates(bronze: DataFrame) -> DataFrame:
 
 
 def lifetime_default_probability(bronze: DataFrame) -> DataFrame:
-    """Per grade and active status, the chance of ending in default if observed moves go on for ever.
+    """Per grade and active status, the chance of ending in default if the observed moves go on.
 
     A loan's moves all count under the grade of its latest delivery.
     """
@@ -72,8 +72,10 @@ def lifetime_default_probability(bronze: DataFrame) -> DataFrame:
         .selectExpr("id", f"{code('grade')} AS grade")
         .where(one_of("grade", GRADES))
     )
-    moves = status_moves(bronze).selectExpr(
-        "id", "from_status AS source", "to_status AS target", "moves AS weight"
+    moves = (
+        status_moves(bronze)
+        .groupBy("id", *named(source="from_status", target="to_status"))
+        .agg(*named(weight="sum(moves)"))
     )
     outcomes = absorption_probability(
         moves.join(grades, "id"),

@@ -103,11 +103,15 @@ class Job:
         return LandingFolder(self.spark, self.options.landing)
 
     def _slicers(self) -> Slicers:
-        return Slicers(**{field.name: getattr(self.options, field.name) for field in fields(Slicers)})
+        return Slicers(
+            **{field.name: getattr(self.options, field.name) for field in fields(Slicers)}
+        )
 
     def _stream(self, name: str) -> StreamOptions:
         checkpoint = f"{self.warehouse.root}/checkpoints/{name}"
-        return StreamOptions(checkpoint, self.options.every, lambda: self.options.run_time or utc_now())
+        return StreamOptions(
+            checkpoint, self.options.every, lambda: self.options.run_time or utc_now()
+        )
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

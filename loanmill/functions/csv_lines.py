@@ -18,7 +18,7 @@ from loanmill.functions.expressions import literal
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD_AND_COMMA = rf'(?:{_QUOTED},|[^",][^,]*+,|,)'
 
-# Empty fields put around each line, or the parser would drop a leading byte-order mark or a final NUL.
+# Empty fields put around each line, or the parser would drop a leading BOM or a final NUL.
 PADDING = ("_before", "_after")
 
 _MAX_PARSED_FIELDS = 20_480
@@ -39,7 +39,8 @@ def is_csv_name(file_name: str) -> str:
 
 def is_well_quoted(line: str) -> str:
     """Whether a line keeps the quoting rule."""
-    return rf"""(NOT contains({line}, '"') OR concat({line}, ',') RLIKE r'^{_FIELD_AND_COMMA}*+\z')"""
+    is_all_fields = rf"concat({line}, ',') RLIKE r'^{_FIELD_AND_COMMA}*+\z'"
+    return f"""(NOT contains({line}, '"') OR {is_all_fields})"""
 
 
 def field_count(line: str) -> str:

@@ -27,7 +27,9 @@ def band_of(expression: str, comparison: str, limits: Mapping[str, int | None])
     The last band has no limit and takes everything else, nulls included.
     """
     *limited, rest = limits
-    return first_match({band: f"{expression} {comparison} {limits[band]}" for band in limited}, rest)
+    return first_match(
+        {band: f"{expression} {comparison} {limits[band]}" for band in limited}, rest
+    )
 
 
 def lookup(expression: str, table: Mapping[str, Label], otherwise: Label = None) -> str:

@@ -4,7 +4,8 @@
 _MANTISSA = r"(?:\d++\.?+\d*+|\.\d++)"
 _NUMBER = rf"^ *+[+-]?+{_MANTISSA}(?:[eE][+-]?+0*\d{{1,3}})? *+\z"
 # Numbers that round to zero although their exponent is beyond the cast: 0e99, 5e-1000.
-_VANISHING_NUMBER = rf"^ *+[+-]?+(?:(?:0++\.?+0*+|\.0++)[eE][+-]?+\d++|{_MANTISSA}[eE]-0*+\d{{4,}}) *+\z"
+_SCALED_ZERO = r"(?:0++\.?+0*+|\.0++)[eE][+-]?+\d++"
+_VANISHING_NUMBER = rf"^ *+[+-]?+(?:{_SCALED_ZERO}|{_MANTISSA}[eE]-0*+\d{{4,}}) *+\z"
 
 _MONTH_NAMES = "jan feb mar apr may jun jul aug sep oct nov dec".split()
 _MONTH = rf"(?i)^(?:{'|'.join(_MONTH_NAMES)})-(?!0000)\d{{4}}\z"

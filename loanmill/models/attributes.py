@@ -10,7 +10,14 @@ from datetime import date
 from loanmill import domain
 from loanmill.functions.dates import month_boundaries
 from loanmill.functions.expressions import literal, one_of
-from loanmill.functions.labels import band_of, first_match, group_of, lookup, lookup_columns, rank_in
+from loanmill.functions.labels import (
+    band_of,
+    first_match,
+    group_of,
+    lookup,
+    lookup_columns,
+    rank_in,
+)
 
 # Calendar months by season.
 SEASONS = {"Winter": (12, 1, 2), "Spring": (3, 4, 5), "Summer": (6, 7, 8), "Fall": (9, 10, 11)}

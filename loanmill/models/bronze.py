@@ -1,7 +1,7 @@
-"""Bronze: landing lines as rows of 151 text fields, and an account of the lines that have a problem.
+"""Bronze: landing lines as rows of 151 text fields, and an account of the problem lines.
 
-``lines`` has ``file_name``, ``line_text`` and ``is_header``. A file's first line is skipped whatever
-it holds, as are empty lines; every other line is one record.
+``lines`` has ``file_name``, ``line_text`` and ``is_header``. A file's first line is skipped
+whatever it holds, as are empty lines; every other line is one record.
 """
 
 from __future__ import annotations
@@ -33,6 +33,12 @@ def bronze_rows(lines: DataFrame, loaded_at: datetime) -> DataFrame:
     )
 
 
+def abridged(bronze: DataFrame, shown_fields: int = 47) -> DataFrame:
+    """Bronze for reading: the loan and payment fields, and the rest joined as ``other_fields``."""
+    others = f"array_join(array({', '.join(LOAN_FIELDS[shown_fields:])}), '|', '') AS other_fields"
+    return bronze.selectExpr(*LOAN_FIELDS[:shown_fields], others, "_source_file", "_loaded_at")
+
+
 def diagnosed(lines: DataFrame) -> DataFrame:
     """Add ``field_count``, ``is_loaded`` and ``problem``, which is null if there is none."""
     problems = {
@@ -49,9 +55,14 @@ def diagnosed(lines: DataFrame) -> DataFrame:
 def problem_lines(numbered_lines: DataFrame) -> DataFrame:
     """The records of CSV files that are rejected, or loaded with a wrong number of fields."""
     lines = numbered_lines.where(csv_lines.is_csv_name("file_name"))
-    lines = lines.selectExpr("*", "line_no = 1 AS is_header")
-    has_problem = f"{_IS_RECORD} AND NOT field_count <=> {len(LOAN_FIELDS)}"
-    return diagnosed(lines).where(has_problem).selectExpr(*PROBLEM_LINES)
+    headers = lines.groupBy("file_name").agg(*named(line_no="min(line_no)"))
+    # Headers are taken out last, when only the few lines with a problem are left to join.
+    return (
+        diagnosed(lines.selectExpr("*", "false AS is_header"))
+        .where(f"{_IS_RECORD} AND NOT field_count <=> {len(LOAN_FIELDS)}")
+        .join(headers, ["file_name", "line_no"], "left_anti")
+        .selectExpr(*PROBLEM_LINES)
+    )
 
 
 def line_ledger(split_lines: DataFrame) -> DataFrame:

@@ -57,9 +57,10 @@ DIMENSIONS = {
 
 # A borrower member shows the values of its loan with the highest income, a missing income counting
 # as highest; ties go to the smallest emp_length, then loan_id. The id can only matter where '|' in
-# the text lets different profiles share a key, so only such loans carry theirs into the aggregation.
+# the text lets different profiles share a key, so only such loans carry theirs along.
 _BORROWER = DIMENSIONS["dim_borrower"]
-_TIE_BREAK = "if(contains(concat(home_ownership, verification_status), '|'), loan_id, NULL) AS _tie_break"
+_MAY_COLLIDE = "contains(concat(home_ownership, verification_status), '|')"
+_TIE_BREAK = f"if({_MAY_COLLIDE}, loan_id, NULL) AS _tie_break"
 _TOP_INCOME = f"max(coalesce(annual_inc, {2**63 - 1}L))"
 _REPRESENTATIVE = (
     "min(struct(-_top_income, emp_length, _tie_break,"

@@ -19,7 +19,7 @@ from loanmill.models.silver import (
     silver_name,
     standardised,
 )
-from loanmill.plans.data_folder import built_models, read_bronze, read_judged_loans
+from loanmill.plans.data_folder import built_models, drafted_models, read_bronze, read_judged_loans
 from loanmill.sources.tables import SNAPSHOT_DATE
 
 _TEXT_COLUMNS = """
@@ -158,5 +158,5 @@ def mart_slicer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact joined to the seven stored dimensions that every report reads."""
-    gold = built_models(spark, data_dir, "fct_loans", *star.STAR_DIMENSIONS)
+    gold = drafted_models(spark, data_dir, "fct_loans", *star.STAR_DIMENSIONS)
     return star.star_join(gold).selectExpr(*star.STAR_COLUMNS)

@@ -87,7 +87,8 @@ def standardised(deliveries: DataFrame) -> DataFrame:
 
     def read(field: str) -> str:
         value = _READERS[field](without_unit(field)) if field in _READERS else field
-        return f"coalesce({value}, {literal(FILL_VALUES[field])})" if field in FILL_VALUES else value
+        fill = FILL_VALUES.get(field)
+        return value if fill is None else f"coalesce({value}, {literal(fill)})"
 
     columns = {silver_name(field): read(field) for field in deliveries.columns}
     return deliveries.selectExpr(*aliased(columns))

@@ -35,7 +35,7 @@ def new_files(files: DataFrame, bronze: DataFrame, now: datetime) -> DataFrame:
 
 
 def readiness(files: DataFrame, now: datetime) -> DataFrame:
-    """One row that says whether the folder is fit for a run: it is while it holds only CSV files."""
+    """One row that says whether the folder is fit for a run, that is, holds only CSV files."""
     figures = named(
         csv_files=f"count_if({IS_CSV})",
         blocking_files=f"count_if(NOT {IS_CSV})",

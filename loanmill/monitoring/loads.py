@@ -12,6 +12,7 @@ from loanmill.functions.expressions import literal, named
 from loanmill.operators.frames import union_all
 from loanmill.operators.running import with_running
 from loanmill.session import checkpointed
+from loanmill.sources.schemas import LOAN_FIELDS
 
 
 def load_history(
@@ -33,19 +34,65 @@ def load_history(
     )
 
 
+def file_growth(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each file's rows in Bronze before and after some loads, and its distinct loans afterwards."""
+    earlier = before.groupBy("_source_file").agg(*named(rows_before="count(*)"))
+    return (
+        after.groupBy("_source_file")
+        .agg(*named(rows_after="count(*)", loan_ids="count(DISTINCT id)"))
+        .join(earlier, "_source_file", "left")
+        .fillna(0)
+        .selectExpr(
+            "_source_file",
+            "rows_before",
+            "rows_after - rows_before AS rows_added",
+            "rows_after",
+            "loan_ids",
+        )
+    )
+
+
+def file_contents(bronze: DataFrame) -> DataFrame:
+    """How much each file brought: rows, distinct loans, filled fields and characters."""
+    rows = bronze.selectExpr(
+        "_source_file",
+        "id",
+        f"size(array_compact(array({', '.join(LOAN_FIELDS)}))) AS filled_fields",
+        f"length(concat_ws('', {', '.join(LOAN_FIELDS)})) AS characters",
+    )
+    figures = named(
+        row_count="count(*)",
+        loan_ids="count(DISTINCT id)",
+        filled_fields="sum(filled_fields)",
+        characters="sum(characters)",
+    )
+    return rows.groupBy("_source_file").agg(*figures)
+
+
 def load_delta(bronze: DataFrame) -> DataFrame:
-    """Bronze's size before and after each load, and the new and known loans that the load brought."""
-    files = bronze.groupBy("_loaded_at", "_source_file").agg(*named(files="1", rows_added="count(*)"))
+    """Bronze's size before and after each load, and the new and known loans that it brought."""
+    files = bronze.groupBy("_loaded_at", "_source_file").agg(
+        *named(files="1", rows_added="count(*)")
+    )
     deliveries = bronze.where("id IS NOT NULL").select("id", "_loaded_at").distinct()
-    first_deliveries = deliveries.groupBy("id").agg(*named(_loaded_at="min(_loaded_at)", new_loans="1"))
+    first_deliveries = deliveries.groupBy("id").agg(
+        *named(_loaded_at="min(_loaded_at)", new_loans="1")
+    )
     counters = union_all(
         [files, deliveries.selectExpr("_loaded_at", "1 AS loans"), first_deliveries],
         allow_missing_columns=True,
     )
-    totals = {name: f"coalesce(sum({name}), 0)" for name in ("files", "rows_added", "loans", "new_loans")}
+    totals = {
+        name: f"coalesce(sum({name}), 0)" for name in ("files", "rows_added", "loans", "new_loans")
+    }
     loads = checkpointed(counters.groupBy("_loaded_at").agg(*named(**totals)))
     return with_running(
-        loads, "rows_after", "sum", "rows_added", order="_loaded_at", bucket=hour_number("_loaded_at")
+        loads,
+        "rows_after",
+        "sum",
+        "rows_added",
+        order="_loaded_at",
+        bucket=hour_number("_loaded_at"),
     ).selectExpr(
         "_loaded_at",
         "files",

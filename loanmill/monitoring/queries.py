@@ -31,7 +31,9 @@ def new_files(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME)
     return landing.new_files(files, read_table(spark, data_dir, "loans_raw"), now)
 
 
-def landing_readiness(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def landing_readiness(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Whether the landing folder is fit for a run, and since when it has been blocked."""
     return landing.readiness(read_table(spark, data_dir, "landing_files"), now)
 

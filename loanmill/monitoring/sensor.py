@@ -14,7 +14,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from loanmill.functions.dates import epoch_seconds, from_epoch_seconds
-from loanmill.functions.expressions import named
+from loanmill.functions.expressions import literal, named
 from loanmill.monitoring.landing import IS_CSV
 from loanmill.operators.running import with_running
 from loanmill.session import checkpointed, run_concurrently
@@ -109,7 +109,7 @@ def _listed_spans(files: DataFrame, previous: int | None, last: int) -> DataFram
     return files.selectExpr(
         "file_name",
         f"{IS_CSV} AS is_csv",
-        f"greatest({next_poll('arrived_at')}, {'NULL' if previous is None else previous + 1}) AS first_poll",
+        f"greatest({next_poll('arrived_at')}, {literal(previous)} + 1) AS first_poll",
         f"least({next_poll('removed_at')}, {last + 1}) AS end_poll",
     ).where("first_poll < end_poll")
 
@@ -124,7 +124,13 @@ def _pickups(listed: DataFrame) -> DataFrame:
     )
     polls = with_running(changes, "blockers", "sum", "change", order="poll", bucket=_DAY)
     polls = with_running(
-        polls, "next_free", "min", "if(blockers = 0, poll, NULL)", order="poll", bucket=_DAY, descending=True
+        polls,
+        "next_free",
+        "min",
+        "if(blockers = 0, poll, NULL)",
+        order="poll",
+        bucket=_DAY,
+        descending=True,
     )
     return (
         listed.where("is_csv")

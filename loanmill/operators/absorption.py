@@ -28,7 +28,9 @@ def absorption_probability(
     """
     flows = {f"to_{index}": (state,) for index, state in enumerate(transient)}
     flows |= {"to_hit": hits, "to_miss": misses}
-    totals = {flow: f"double(sum(if({one_of('target', to)}, weight, 0)))" for flow, to in flows.items()}
+    totals = {
+        flow: f"double(sum(if({one_of('target', to)}, weight, 0)))" for flow, to in flows.items()
+    }
     matrix = (
         moves.where(one_of("source", transient))
         .groupBy(chain, "source")
@@ -47,4 +49,6 @@ def absorption_probability(
         }
         matrix = matrix.selectExpr("*", f"max({exits}) OVER (PARTITION BY {chain}) AS exits")
         matrix = matrix.selectExpr(chain, "source", "weight", *aliased(rerouted))
-    return matrix.selectExpr(chain, "source", "weight", "to_hit / (to_hit + to_miss) AS probability")
+    return matrix.selectExpr(
+        chain, "source", "weight", "to_hit / (to_hit + to_miss) AS probability"
+    )

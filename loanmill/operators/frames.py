@@ -15,7 +15,9 @@ def union_all(frames: Iterable[DataFrame], allow_missing_columns: bool = False)
     return reduce(lambda rows, more: rows.unionByName(more, allow_missing_columns), frames)
 
 
-def constant_rows(spark: SparkSession, types: Mapping[str, str], rows: Iterable[Sequence]) -> DataFrame:
+def constant_rows(
+    spark: SparkSession, types: Mapping[str, str], rows: Iterable[Sequence]
+) -> DataFrame:
     """A few Python rows, at least one, as a relation that needs no Python workers to read."""
     tuples = ", ".join(f"({', '.join(map(literal, row))})" for row in rows)
     columns = ", ".join(f"CAST({name} AS {type_}) AS {name}" for name, type_ in types.items())

@@ -45,8 +45,11 @@ def exact_median(counts: DataFrame, keys: Sequence[str], value: str, weight: str
         .groupBy(*keys, "_below", "_total", "_value")
         .agg(*named(_weight="sum(_weight)"))
         .selectExpr(
-            "*", f"_below + sum(_weight) OVER (PARTITION BY {group}, _below ORDER BY _value) AS _rank"
+            "*",
+            f"_below + sum(_weight) OVER (PARTITION BY {group}, _below ORDER BY _value) AS _rank",
         )
     )
-    lower, upper = (f"min(if(_rank >= {rank}, _value, NULL))" for rank in (_LOWER_MIDDLE, _UPPER_MIDDLE))
+    lower, upper = (
+        f"min(if(_rank >= {rank}, _value, NULL))" for rank in (_LOWER_MIDDLE, _UPPER_MIDDLE)
+    )
     return ranked.groupBy(*keys).agg(*named(median=f"({lower} + {upper}) / 2"))

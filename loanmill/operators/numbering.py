@@ -1,0 +1,28 @@
+"""Row numbers over a whole table, without sorting it in one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+
+from loanmill.operators.running import with_running
+from loanmill.session import checkpointed
+
+# monotonically_increasing_id keeps the row within its partition in this many low bits.
+_ROW_BITS = 33
+
+
+def numbered(rows: DataFrame, name: str, *order: str | Column) -> DataFrame:
+    """Add the int column ``name``, counting from 1 in ``order``. Computes ``rows`` right away.
+
+    The rows are sorted by range across as many partitions as their size calls for, and each
+    partition continues the count of those before it.
+    """
+    placed = checkpointed(
+        rows.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _place")
+    )
+    if placed.rdd.getNumPartitions() <= 1:
+        counted = placed.selectExpr("*", "_place + 1 AS _number")
+    else:
+        partition = f"shiftright(_place, {_ROW_BITS})"
+        counted = with_running(placed, "_number", "sum", "1", order="_place", bucket=partition)
+    return counted.selectExpr(*rows.columns, f"int(_number) AS {name}")

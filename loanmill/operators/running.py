@@ -31,7 +31,8 @@ def with_running(
     in one task to work out what each bucket inherits. ``rows`` is read twice.
     """
     direction = "DESC" if descending else "ASC"
-    earlier_buckets = f"ORDER BY _bucket {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    preceding = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier_buckets = f"ORDER BY _bucket {direction} {preceding}"
     own_bucket = f"PARTITION BY _bucket ORDER BY {order} {direction} ROWS UNBOUNDED PRECEDING"
 
     bucketed = rows.selectExpr("*", f"{bucket} AS _bucket")

@@ -10,8 +10,10 @@ from loanmill.functions.arithmetic import ratio
 from loanmill.functions.expressions import named
 
 
-def rank_separation(rows: DataFrame, keys: Sequence[str], score: str, is_positive: str) -> DataFrame:
-    """Per group: ``positives``, ``negatives``, and the exact ``auc`` and ``ks`` of a discrete score.
+def rank_separation(
+    rows: DataFrame, keys: Sequence[str], score: str, is_positive: str
+) -> DataFrame:
+    """Per group: ``positives``, ``negatives``, and a discrete score's exact ``auc`` and ``ks``.
 
     ``auc`` is the share of positive-negative pairs in which the positive scores higher, ties
     counting half; ``ks`` is the widest gap between the two cumulative distributions. Both are null
@@ -22,7 +24,9 @@ def rank_separation(rows: DataFrame, keys: Sequence[str], score: str, is_positiv
     sides = ("positives", "negatives")
     histogram = (
         rows.groupBy(*keys, *named(_score=score))
-        .agg(*named(positives=f"count_if({is_positive})", negatives=f"count_if(NOT ({is_positive}))"))
+        .agg(
+            *named(positives=f"count_if({is_positive})", negatives=f"count_if(NOT ({is_positive}))")
+        )
         .selectExpr(
             "*",
             *(f"sum({side}) OVER ({group} ORDER BY _score) AS {side}_so_far" for side in sides),

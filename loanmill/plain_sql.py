@@ -38,5 +38,7 @@ class PlainSql:
             step = waiting.pop()
             graph[step] = self.uses(step)
             waiting += [used for used in graph[step] if used not in graph]
-        steps = (f"{step} AS (\n{self.text(step)}\n)" for step in TopologicalSorter(graph).static_order())
+        steps = (
+            f"{step} AS (\n{self.text(step)}\n)" for step in TopologicalSorter(graph).static_order()
+        )
         return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

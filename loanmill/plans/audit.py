@@ -7,15 +7,18 @@ from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from loanmill.functions.expressions import literal, named
+from loanmill.functions.expressions import aliased, literal
 from loanmill.models.catalog import layer_of
 from loanmill.operators.frames import constant_rows
 from loanmill.plans.warehouse import Warehouse
 from loanmill.sources.releases import Draft
 from loanmill.sources.schemas import AUDIT_LOG
 
+# Every release owns a block of this many ids, so writers need neither each other nor the log.
+MAX_ENTRIES_PER_RELEASE = 100_000
+
+_BRONZE_TABLE = ("BRONZE", "LOANS_RAW")
 _DESCRIPTION = {
     name: AUDIT_LOG[name]
     for name in ("layer", "table_name", "source_file", "rows_loaded", "rows_rejected", "status")
@@ -33,58 +36,53 @@ class Step:
     def log_files(self, draft: Draft, outcomes: DataFrame) -> None:
         """One entry per file; 'PARTIAL' if any of its lines was rejected."""
         entries = outcomes.selectExpr(
-            "'BRONZE' AS layer",
-            "'LOANS_RAW' AS table_name",
-            "file_name AS source_file",
+            *map(literal, _BRONZE_TABLE),
+            "file_name",
             "rows_loaded",
             "rows_rejected",
-            "if(rows_rejected = 0, 'SUCCESS', 'PARTIAL') AS status",
+            "if(rows_rejected = 0, 'SUCCESS', 'PARTIAL')",
         )
-        self._log(draft, entries)
+        self._log(draft, entries.toDF(*_DESCRIPTION))
 
     def log_models(self, draft: Draft, row_counts: Mapping[str, int]) -> None:
         """One entry per model. That of the staging model also counts the quarantined loans."""
         rejected = {"stg_loans": row_counts.get("stg_loans_rejected", 0)}
-        self._log_rows(
-            draft,
-            (
-                (layer_of(name), _table_name(name), None, rows, rejected.get(name, 0), "SUCCESS")
-                for name, rows in row_counts.items()
-            ),
-        )
+        entries = [
+            (*_model_table(name), None, rows, rejected.get(name, 0), "SUCCESS")
+            for name, rows in row_counts.items()
+        ]
+        self._log(draft, constant_rows(self._warehouse.spark, _DESCRIPTION, entries))
 
     def log_failure(self, models: Iterable[str] | None = None) -> None:
         """Publish a 'FAILED' entry for each of ``models``, or for the Bronze load."""
-        tables = [(layer_of(name), _table_name(name)) for name in models or ()]
+        tables = [_BRONZE_TABLE] if models is None else map(_model_table, models)
+        entries = [(*table, None, None, None, "FAILED") for table in tables]
         draft = self._warehouse.failure_store.draft()
-        self._log_rows(
-            draft, ((*table, None, None, None, "FAILED") for table in tables or [("BRONZE", "LOANS_RAW")])
-        )
+        self._log(draft, constant_rows(self._warehouse.spark, _DESCRIPTION, entries))
         draft.publish()
 
-    def _log_rows(self, draft: Draft, rows: Iterable[tuple]) -> None:
-        self._log(draft, constant_rows(self._warehouse.spark, _DESCRIPTION, rows).coalesce(1))
-
     def _log(self, draft: Draft, entries: DataFrame) -> None:
-        # Ids lie above all earlier ones. Each store takes every third number, so that a load and a
-        # build that run side by side cannot pick the same.
-        stores = self._warehouse.stores
-        free = self._warehouse.audit_log().agg(
-            *named(first=f"greatest(max(audit_id), 0) DIV {len(stores)} + 1")
-        )
-        slot = free.scalar() + F.monotonically_increasing_id()
         seconds = round(time.monotonic() - self._began, 3)
-        timed = entries.select(
-            (slot * len(stores) + stores.index(draft.store)).alias("audit_id"),
-            *_DESCRIPTION,
-            *named(
-                started_at=literal(self._started_at),
-                completed_at=literal(self._started_at + timedelta(seconds=seconds)),
-                duration_seconds=literal(seconds),
-            ),
-        )
-        draft.append("audit_log", timed)
+        number = "row_number() OVER (ORDER BY table_name, source_file)"
+        columns = {
+            "audit_id": f"{self._id_block(draft)}L + {number}",
+            **{name: name for name in _DESCRIPTION},
+            "started_at": literal(self._started_at),
+            "completed_at": literal(self._started_at + timedelta(seconds=seconds)),
+            "duration_seconds": literal(seconds),
+        }
+        draft.append("audit_log", entries.selectExpr(*aliased(columns)))
+
+    def _id_block(self, draft: Draft) -> int:
+        """The id after which this release's own begin: above all those of an inherited log."""
+        if "last_inherited_audit_id" not in draft.bookmarks:
+            inherited = self._warehouse.inherited("audit_log")
+            last = inherited.select("audit_id").orderBy("audit_id", ascending=False).first()
+            draft.bookmarks["last_inherited_audit_id"] = last.audit_id if last else 0
+        stores = self._warehouse.stores
+        block = (draft.number - 1) * len(stores) + stores.index(draft.store)
+        return draft.bookmarks["last_inherited_audit_id"] + block * MAX_ENTRIES_PER_RELEASE
 
 
-def _table_name(model: str) -> str:
-    return f"{layer_of(model)}.{model.upper()}"
+def _model_table(model: str) -> tuple[str, str]:
+    return layer_of(model), f"{layer_of(model)}.{model.upper()}"

@@ -23,6 +23,7 @@ from loanmill.models.fact import FACT_COLUMNS, NATURAL_KEYS, fct_loans, with_fac
 from loanmill.models.silver import clean_loans, passed, silver_loans
 from loanmill.models.star import flat_star
 from loanmill.plans.audit import Step
+from loanmill.plans.progress import newest_load
 from loanmill.plans.warehouse import Warehouse
 from loanmill.quality.checks import enforce
 from loanmill.session import checkpointed, run_concurrently, staged
@@ -51,29 +52,34 @@ def build(
     The three Silver models are one stored table and are built together. If a data test fails,
     ``DataTestError`` is raised and readers go on seeing the previous build.
     """
+    step = Step(warehouse, run_time)
+    draft = draft_models(warehouse, run_time, select)
+    row_counts = enforce(StoredModels(draft), _with_all_of_silver(select))
+    step.log_models(draft, row_counts)
+    release = draft.publish()
+    log.info("Published build %d: %s", release.number, row_counts)
+    return StoredModels(release)
+
+
+def draft_models(warehouse: Warehouse, run_time: datetime, select: Collection[str]) -> Draft:
+    """Write the selected models into a draft. Bronze is cleaned once, whatever is selected."""
     if unknown := set(select) - set(ALL_MODELS):
         raise ValueError(f"Unknown models: {', '.join(sorted(unknown))}")
-    stores_silver = not set(select).isdisjoint(SILVER_MODELS)
-    gold = [name for name in ALL_MODELS if name in select and name not in SILVER_MODELS]
-
-    step = Step(warehouse, run_time)
-    draft = warehouse.model_store.draft()
-    if stores_silver:
-        silver = silver_loans(warehouse.bronze(), run_time)
-        loans = passed(draft.replace("silver_loans", silver, SILVER_PARTITIONING))
+    select = _with_all_of_silver(select)
+    bronze, draft = warehouse.bronze(), warehouse.model_store.draft()
+    if "silver_loans" in select:
+        silver = draft.replace("silver_loans", silver_loans(bronze, run_time), SILVER_PARTITIONING)
+        loans = passed(silver)
     else:
-        loans = _unstored_loans(warehouse.bronze(), run_time.date(), gold)
+        loans = _unstored_loans(bronze, run_time.date(), select)
 
-    writes = summary_writes(draft, loans, run_time.date(), gold)
-    if "fct_loans" in gold:
+    writes = summary_writes(draft, loans, run_time.date(), select)
+    if "fct_loans" in select:
         writes.append(lambda: draft.replace("fct_loans", fct_loans(loans, run_time)))
+        if "silver_loans" in select:
+            writes.append(lambda: draft.bookmarks.update(merged_through=newest_load(bronze)))
     run_concurrently(warehouse.spark, writes)
-
-    row_counts = enforce(StoredModels(draft), [*(SILVER_MODELS if stores_silver else ()), *gold])
-    step.log_models(draft, row_counts)
-    release = draft.publish()
-    log.info("Published build %d: %s", release.number, row_counts)
-    return StoredModels(release)
+    return draft
 
 
 def summary_writes(
@@ -99,8 +105,13 @@ def summary_writes(
     return writes + [partial(write_mart, name) for name in MARTS if name in select]
 
 
+def _with_all_of_silver(select: Collection[str]) -> list[str]:
+    silver = () if set(select).isdisjoint(SILVER_MODELS) else SILVER_MODELS
+    return [name for name in ALL_MODELS if name in select or name in silver]
+
+
 def _unstored_loans(bronze: DataFrame, as_of: date, gold: Collection[str]) -> DataFrame:
-    """The passed loans for a build that leaves stored Silver alone; cleaned once in any case."""
+    """The passed loans for a build that leaves stored Silver alone."""
     loans = clean_loans(bronze, as_of, _FACT_FIELDS if "fct_loans" in gold else CORE_FIELDS)
     readers = {"dimensions" if name in DIMENSIONS else name for name in gold}
     if len(readers) == 1:

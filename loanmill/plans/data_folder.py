@@ -8,7 +8,7 @@ from loanmill.models.catalog import ALL_MODELS, StoredModels
 from loanmill.models.deliveries import CORE_FIELDS, latest_deliveries
 from loanmill.models.rules import validated
 from loanmill.models.silver import clean_loans, standardised
-from loanmill.plans.build import build
+from loanmill.plans.build import build, draft_models
 from loanmill.plans.warehouse import Warehouse
 from loanmill.session import scratch_folder
 from loanmill.sources.tables import SNAPSHOT_DATE, SNAPSHOT_TIME, read_table, table_path
@@ -37,4 +37,11 @@ def scratch_warehouse(spark: SparkSession, data_dir: str, *continued: str) -> Wa
 
 def built_models(spark: SparkSession, data_dir: str, *select: str) -> StoredModels:
     """Write, test, log and publish the selected models, or all, in a scratch warehouse."""
-    return build(scratch_warehouse(spark, data_dir, "loans_raw"), SNAPSHOT_TIME, select or ALL_MODELS)
+    warehouse = scratch_warehouse(spark, data_dir, "loans_raw")
+    return build(warehouse, SNAPSHOT_TIME, select or ALL_MODELS)
+
+
+def drafted_models(spark: SparkSession, data_dir: str, *select: str) -> StoredModels:
+    """Only write the selected models, for a query that goes on to read or test them."""
+    warehouse = scratch_warehouse(spark, data_dir, "loans_raw")
+    return StoredModels(draft_models(warehouse, SNAPSHOT_TIME, select))

@@ -76,7 +76,7 @@ _DIALECT = {
 
 
 class ExportFolder:
-    """Successive exports under one root. Each replaces the last as a whole, in a folder of its own."""
+    """Successive exports under one root. Each replaces the last as a whole, in a new folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._store = ReleaseStore(spark, root)

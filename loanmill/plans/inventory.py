@@ -23,9 +23,14 @@ def model_inventory(models: Mapping[str, DataFrame], bronze: DataFrame | None =
         tables["loans_raw"] = ("BRONZE", bronze)
 
     def measures(name: str, rows: DataFrame) -> DataFrame:
-        funded, defaults = ("funded_amnt", "is_default") if name in _LOAN_LEVEL else ("NULL", "NULL")
+        funded, defaults = (
+            "funded_amnt",
+            "is_default",
+        ) if name in _LOAN_LEVEL else ("NULL", "NULL")
         return rows.selectExpr(
-            f"{literal(name)} AS table_name", f"bigint({funded}) AS funded", f"bigint({defaults}) AS defaults"
+            f"{literal(name)} AS table_name",
+            f"bigint({funded}) AS funded",
+            f"bigint({defaults}) AS defaults",
         )
 
     found = (

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from loanmill.functions.expressions import named, one_of
 from loanmill.models import bronze
-from loanmill.plans.audit import Step
+from loanmill.plans.audit import MAX_ENTRIES_PER_RELEASE, Step
 from loanmill.plans.warehouse import Warehouse
 from loanmill.session import checkpointed, run_concurrently
 from loanmill.sources.landing import LandingFolder, with_positions
-from loanmill.sources.schemas import LOADED_FILES
 
 log = logging.getLogger(__name__)
 
@@ -30,28 +29,32 @@ def load_new_files(
     files_per_load: int = FILES_PER_LOAD,
 ) -> int:
     """Load every CSV file that Bronze does not hold yet, and return how many were read."""
-    files = landing.csv_files()
+    files, lines = landing.csv_files(), landing.lines()
     read = 0
     while paths := pending_paths(files, warehouse, files_per_load):
-        load_lines(landing.lines(), paths, warehouse, run_time)
+        load_lines(lines, paths, warehouse, run_time)
         read += len(paths)
         if len(paths) < files_per_load:
             break
+        files = files.where(F.col("path") > paths[-1])
     log.info("Loaded %d new files from %s", read, landing.path)
     return read
 
 
 def pending_paths(files: DataFrame, warehouse: Warehouse, limit: int) -> list[str]:
-    """The paths of the first ``limit`` of ``files`` that are still to be read.
+    """The paths of the first ``limit`` of ``files`` that are still to be read, in order.
 
     A file that gave rows is never read again, whatever it now holds. One that gave none gets
     another try when its size has changed.
     """
-    known = warehouse.loaded_files() if _has_loaded(warehouse) else _files_of_history(warehouse)
+    if not 0 < limit <= MAX_ENTRIES_PER_RELEASE:
+        raise ValueError(f"A load takes 1 to {MAX_ENTRIES_PER_RELEASE} files, not {limit}")
+    loads = warehouse.load_store.current()
+    known = loads.table("loaded_files") if loads.tables else _inherited_files(warehouse)
     known = known.selectExpr("file_name AS known_name", "size_bytes AS known_size", "rows_loaded")
     is_done = F.expr("file_name = known_name AND (rows_loaded > 0 OR size_bytes = known_size)")
     pending = files.join(known, is_done, "left_anti").select("path")
-    return [row.path for row in pending.orderBy("path").limit(limit).collect()]
+    return [row.path for row in pending.orderBy("path").take(limit)]
 
 
 def load_lines(
@@ -62,39 +65,30 @@ def load_lines(
     The text is read twice and never shuffled: once into Bronze, and once into a ledger that keeps
     only counts and problem lines.
     """
-    spark = warehouse.spark
     step = Step(warehouse, loaded_at)
     draft = warehouse.load_store.draft()
     lines = with_positions(lines.where(one_of("path", paths)))
 
+    def write_rows() -> None:
+        draft.append("loans_raw", bronze.bronze_rows(lines, loaded_at))
+
     def account_for_lines() -> DataFrame:
         ledger = checkpointed(bronze.line_ledger(lines))
+        draft.append("problem_lines", bronze.ledger_problems(ledger))
         outcomes = bronze.file_outcomes(ledger)
-        read = outcomes.selectExpr(*LOADED_FILES)
-        if not _has_loaded(warehouse):
-            read = read.unionByName(_files_of_history(warehouse))
-        run_concurrently(
-            spark,
-            [
-                lambda: draft.append("problem_lines", bronze.ledger_problems(ledger)),
-                lambda: draft.append("loaded_files", read),
-            ],
-        )
+        files = outcomes.drop("rows_rejected")
+        if not draft.tables:
+            files = files.unionByName(_inherited_files(warehouse))
+        draft.upsert("loaded_files", files, "file_name")
         return outcomes
 
-    outcomes, _ = run_concurrently(
-        spark,
-        [account_for_lines, lambda: draft.append("loans_raw", bronze.bronze_rows(lines, loaded_at))],
-    )
+    outcomes, _ = run_concurrently(warehouse.spark, [account_for_lines, write_rows])
     step.log_files(draft, outcomes)
     draft.publish()
+    warehouse.load_store.compact()
 
 
-def _has_loaded(warehouse: Warehouse) -> bool:
-    return warehouse.load_store.current().number > 0
-
-
-def _files_of_history(warehouse: Warehouse) -> DataFrame:
-    """The files of an inherited Bronze table. The first load records them, so it is scanned no more."""
-    files = warehouse.bronze().groupBy(*named(file_name="_source_file"))
+def _inherited_files(warehouse: Warehouse) -> DataFrame:
+    """The files of an inherited Bronze table. The first load records them for all later ones."""
+    files = warehouse.inherited("loans_raw").groupBy(*named(file_name="_source_file"))
     return files.agg(*named(size_bytes="bigint(NULL)", rows_loaded="count(*)"))

@@ -12,7 +12,8 @@ from loanmill.models.catalog import STAR_MODELS
 from loanmill.models.dimensions import DIMENSIONS
 from loanmill.models.fact import FACT_COLUMNS
 from loanmill.operators.frames import no_rows, union_all
-from loanmill.plans.data_folder import built_models, scratch_warehouse
+from loanmill.plans.build import build
+from loanmill.plans.data_folder import built_models, drafted_models, scratch_warehouse
 from loanmill.plans.export import EXPORTS, Export, ExportFolder
 from loanmill.plans.inventory import model_inventory
 from loanmill.plans.merge import merge_new_loads
@@ -38,6 +39,14 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_inventory(built_models(spark, data_dir))
 
 
+def build_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit entries that a full build appends, one per model."""
+    warehouse = scratch_warehouse(spark, data_dir, "loans_raw")
+    build(warehouse, SNAPSHOT_TIME)
+    shown = ["layer", "table_name", "rows_loaded", "rows_rejected", "status"]
+    return warehouse.audit_log().select(*shown)
+
+
 def fct_loans_incremental(
     spark: SparkSession, data_dir: str, runs: Sequence[datetime | None] = QUARTERLY_RUNS
 ) -> DataFrame:
@@ -51,7 +60,7 @@ def fct_loans_incremental(
 def export_reports_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the status, geographic and borrower reports, and list the lines as read back."""
     exports = ExportFolder(spark, scratch_folder(spark, "exports"))
-    written = exports.write(dashboard(built_models(spark, data_dir, *STAR_MODELS)))
+    written = exports.write(dashboard(drafted_models(spark, data_dir, *STAR_MODELS)))
 
     def lines(export: Export) -> DataFrame:
         first, second, third, *_ = export.columns

@@ -84,7 +84,7 @@ def refresh_on_arrival(
 
 
 def _record_failure(step: Step, models: Collection[str] | None) -> None:
-    """Whatever broke the step may also break its audit entry; that must not hide the first error."""
+    """What broke the step may also break its audit entry; that must not hide the first error."""
     try:
         step.log_failure(models)
     except Exception:

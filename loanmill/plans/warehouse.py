@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from loanmill.models.catalog import StoredModels
+from loanmill.operators.frames import no_rows
 from loanmill.sources.releases import ReleaseStore
 from loanmill.sources.schemas import SCHEMAS, ddl
 
@@ -42,10 +43,6 @@ class Warehouse:
         """The quarantine of landing lines that were rejected or had a wrong number of fields."""
         return self._appended("problem_lines", self.load_store)
 
-    def loaded_files(self) -> DataFrame:
-        """The files that the loader has read, with their size and the rows that they gave."""
-        return self._appended("loaded_files", self.load_store)
-
     def audit_log(self) -> DataFrame:
         """One entry per loaded file, built model and failed step."""
         return self._appended("audit_log", *self.stores)
@@ -54,11 +51,19 @@ class Warehouse:
         """The Silver and Gold models as last published."""
         return StoredModels(self.model_store.current())
 
+    def inherited(self, name: str) -> DataFrame:
+        """The rows that a table had before the warehouse began; none if it has no history."""
+        return self._read(name, self._history_paths(name))
+
     def _history_paths(self, name: str) -> list[str]:
         return [str(self.history[name])] if name in self.history else []
 
     def _appended(self, name: str, *stores: ReleaseStore) -> DataFrame:
-        paths = self._history_paths(name)
-        paths += [store.pattern(name) for store in stores if store.has_appended(name)]
+        own = [store.pattern(name) for store in stores if store.has_appended(name)]
+        return self._read(name, self._history_paths(name) + own)
+
+    def _read(self, name: str, paths: list[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, SCHEMAS[name])
         reader = self.spark.read.schema(ddl(SCHEMAS[name]))
         return reader.option("recursiveFileLookup", "true").parquet(*paths)

@@ -119,7 +119,9 @@ def run_checks(models: Models, checks: Sequence[Check], count_distinct: bool = T
 
     def probes(model: str) -> DataFrame:
         own = [probe(*subject) for subject in subjects if subject[0] == model]
-        return models[model].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (subject, value, is_bad)")
+        return models[model].selectExpr(
+            f"stack({len(own)}, {', '.join(own)}) AS (subject, value, is_bad)"
+        )
 
     statistics = named(
         rows_checked="sum(count)",
@@ -138,9 +140,21 @@ def run_checks(models: Models, checks: Sequence[Check], count_distinct: bool = T
     )
     declared = constant_rows(
         found.sparkSession,
-        {"check_no": "int", "subject": "int", "model": "string", "column_name": "string", "test": "string"},
+        {
+            "check_no": "int",
+            "subject": "int",
+            "model": "string",
+            "column_name": "string",
+            "test": "string",
+        },
         [
-            (number, subjects.index((check.model, check.subject)), check.model, check.subject, check.name)
+            (
+                number,
+                subjects.index((check.model, check.subject)),
+                check.model,
+                check.subject,
+                check.name,
+            )
             for number, check in enumerate(checks)
         ],
     )
@@ -215,7 +229,9 @@ def silver_violations(silver: DataFrame) -> DataFrame:
         f"{literal(name)}, {value}, {check.violation()}" for name, (check, value) in tests.items()
     )
     return (
-        silver.selectExpr("loan_id", f"stack({len(tests)}, {outcomes}) AS (test, bad_value, broken)")
+        silver.selectExpr(
+            "loan_id", f"stack({len(tests)}, {outcomes}) AS (test, bad_value, broken)"
+        )
         .where("broken")
         .drop("broken")
     )

@@ -38,7 +38,7 @@ def failure_summary(silver: DataFrame) -> DataFrame:
 
 
 def parse_failures(bronze: DataFrame) -> DataFrame:
-    """Per converted Bronze column: missing, parsed and unparsable values, and the commonest bad one.
+    """Per converted column: missing, parsed and unparsable values, and the commonest bad one.
 
     Only unparsable text is told apart in the shuffle; all other cells become two counters.
     """
@@ -46,7 +46,8 @@ def parse_failures(bronze: DataFrame) -> DataFrame:
 
     def cells(own_fields: list[str], parsed: str) -> DataFrame:
         stacked = ", ".join(f"{fields.index(f)}, {f}, {without_unit(f)}" for f in own_fields)
-        return bronze.selectExpr(f"stack({len(own_fields)}, {stacked}) AS (field, raw, text)").selectExpr(
+        unpivoted = bronze.selectExpr(f"stack({len(own_fields)}, {stacked}) AS (field, raw, text)")
+        return unpivoted.selectExpr(
             "field", "raw IS NULL AS is_missing", f"if({parsed} IS NULL, raw, NULL) AS bad_value"
         )
 
@@ -62,18 +63,28 @@ def parse_failures(bronze: DataFrame) -> DataFrame:
         unparsable="sum(if(bad_value IS NULL, 0, count))",
         top_bad_value="min(if(bad_value IS NULL, NULL, struct(-count, bad_value))).bad_value",
     )
-    profile = outcomes.groupBy("field", "is_missing", "bad_value").count().groupBy("field").agg(*figures)
-    names = bronze.sparkSession.sql(f"SELECT posexplode({array_of(fields)}) AS (field, column_name)")
+    profile = outcomes.groupBy(
+        "field", "is_missing", "bad_value"
+    ).count().groupBy("field").agg(*figures)
+    names = bronze.sparkSession.sql(
+        f"SELECT posexplode({array_of(fields)}) AS (field, column_name)"
+    )
     return names.join(profile, "field", "left").drop("field").fillna(0)
 
 
 def duplicate_loan_ids(bronze: DataFrame) -> DataFrame:
     """The ids that Bronze holds more than once, and whether their rows are copies or conflict.
 
-    ``variants`` counts distinct contents, compared exactly. ``latest_is_contested`` says that the
-    newest load brought several, so only a tie-break picks the winner. Lineage and contents are
-    reduced separately, each by partial aggregation, and read disjoint columns.
+    ``variants`` counts distinct contents. ``latest_is_contested`` says that the newest load brought
+    several, so only a tie-break picks the winner. Contents are compared, within one id, by a
+    128-bit fingerprint, which keeps the text out of the shuffle.
     """
+    # Hashes skip nulls, so the pattern of nulls is hashed along with the values.
+    nulls = " | ".join(f"nvl2({field}, 0L, {1 << bit}L)" for bit, field in enumerate(SILVER_FIELDS))
+    fingerprint = named(
+        forwards=f"xxhash64(nulls, {', '.join(SILVER_FIELDS)})",
+        backwards=f"xxhash64(~nulls, {', '.join(reversed(SILVER_FIELDS))})",
+    )
     rows = bronze.where("id IS NOT NULL")
     lineage = named(
         deliveries="count(*)",
@@ -84,7 +95,8 @@ def duplicate_loan_ids(bronze: DataFrame) -> DataFrame:
     )
     repeated = rows.groupBy("id").agg(*lineage).where("deliveries > 1")
     contents = (
-        rows.groupBy("id", *SILVER_FIELDS)
+        rows.selectExpr("*", f"{nulls} AS nulls")
+        .groupBy("id", *fingerprint)
         .agg(*named(last_seen_at="max(_loaded_at)"))
         .groupBy("id", "last_seen_at")
         .count()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanmill.models import bronze
 from loanmill.models.catalog import SILVER_MODELS, STAR_MODELS
-from loanmill.plans.data_folder import built_models, read_bronze, read_judged_loans
+from loanmill.plans.data_folder import drafted_models, read_bronze, read_judged_loans
 from loanmill.quality import checks, profiles, reconciliation
 from loanmill.session import checkpointed, scratch_folder
 from loanmill.sources.releases import ReleaseStore
@@ -19,12 +19,12 @@ log = logging.getLogger(__name__)
 
 def schema_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Silver and the star, and report their not-null, uniqueness and accepted-value tests."""
-    return checks.schema_tests(built_models(spark, data_dir, *SILVER_MODELS, *STAR_MODELS))
+    return checks.schema_tests(drafted_models(spark, data_dir, *SILVER_MODELS, *STAR_MODELS))
 
 
 def assertion_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build Silver and the vintage mart, and report the four assertions about them."""
-    models = built_models(spark, data_dir, *SILVER_MODELS, "mart_vintage_performance")
+    models = drafted_models(spark, data_dir, *SILVER_MODELS, "mart_vintage_performance")
     return checks.assertion_tests(models)
 
 
@@ -50,7 +50,9 @@ def duplicate_loan_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Bronze row of every file accounted for."""
-    return reconciliation.row_counts(read_bronze(spark, data_dir), read_judged_loans(spark, data_dir))
+    return reconciliation.row_counts(
+        read_bronze(spark, data_dir), read_judged_loans(spark, data_dir)
+    )
 
 
 def rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,13 +70,15 @@ def load_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows and money that each dimension join hides from the reports."""
-    return reconciliation.star_join_losses(built_models(spark, data_dir, *STAR_MODELS))
+    return reconciliation.star_join_losses(drafted_models(spark, data_dir, *STAR_MODELS))
 
 
 def bronze_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the landing lines with broken quoting or a wrong number of fields."""
     draft = ReleaseStore(spark, scratch_folder(spark, "quarantine")).draft()
-    draft.replace("problem_lines", bronze.problem_lines(read_table(spark, data_dir, "landing_lines")))
+    draft.replace(
+        "problem_lines", bronze.problem_lines(read_table(spark, data_dir, "landing_lines"))
+    )
     return draft.publish().table("problem_lines")
 
 

@@ -72,7 +72,7 @@ def row_counts(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def star_join_losses(gold: Mapping[str, DataFrame]) -> DataFrame:
-    """The fact rows and money that each dimension's inner join would hide, and all seven together."""
+    """The fact rows and money that each dimension's inner join hides, and the whole star's."""
     keys = {
         name: gold[name].selectExpr(dimension.key, f"true AS in_{name}")
         for name, dimension in DIMENSIONS.items()

@@ -42,7 +42,10 @@ def dashboard(gold: Mapping[str, DataFrame], slicers: Slicers = EVERYTHING) -> d
     grains = [list(grain) for grain in _PANELS_BY_GRAIN]
     columns = [column for grain in grains for column in grain]
     totals = as_totals(star).groupingSets(grains, *columns).agg(*named(**summed()))
-    totals = checkpointed(totals).coalesce(1)
+    totals = checkpointed(totals)
+    if totals.rdd.getNumPartitions() <= 1:
+        # Once Spark knows that the totals lie in one partition, the panels need no shuffle.
+        totals = totals.coalesce(1)
     return {
         panel.__name__: panel(totals.where(f"{grain[0]} IS NOT NULL"))
         for grain, grain_panels in _PANELS_BY_GRAIN.items()

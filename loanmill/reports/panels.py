@@ -2,7 +2,7 @@
 
 Each takes additive totals (see ``loanmill.models.star.as_totals``), per loan or pre-aggregated at
 any grain that still has the panel's keys, and shuffles one row per group and task. Figures are
-rounded exactly; default rates are percentages. Rankings number a panel's own rows, never loans.
+rounded exactly; default rates are percentages.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loanmill.functions.arithmetic import millions, percentage, ratio, rounded_ratio
 from loanmill.functions.expressions import named
+from loanmill.operators.numbering import numbered
 
 # Smaller groups are left out of the rankings, where their default rates would be mostly noise.
 MIN_LOANS = 100
@@ -40,6 +41,7 @@ KPIS = {
 
 
 def _ranked(panel: DataFrame, name: str, order: str) -> DataFrame:
+    """Number a panel whose groups validation limits to a few dozen."""
     return panel.selectExpr("*", f"row_number() OVER (ORDER BY {order}) AS {name}").orderBy(name)
 
 
@@ -136,19 +138,27 @@ def geographic_risk(totals: DataFrame, min_loans: int = MIN_LOANS) -> DataFrame:
         net_loss_m=_NET_LOSS_M,
     )
     states = totals.groupBy("us_region", "state_code").agg(*figures)
-    return _ranked(states.where(F.col("loans") >= min_loans), "row_no", "default_rate DESC, state_code")
+    return _ranked(
+        states.where(F.col("loans") >= min_loans), "row_no", "default_rate DESC, state_code"
+    )
 
 
 def vintage_era_cards(totals: DataFrame, cards: int = ERA_CARDS) -> DataFrame:
     """The vintage eras with the highest default rates."""
-    figures = named(loans=_LOANS, default_rate=_DEFAULT_RATE, avg_fico=_AVG_FICO, avg_rate=_AVG_RATE)
+    figures = named(
+        loans=_LOANS, default_rate=_DEFAULT_RATE, avg_fico=_AVG_FICO, avg_rate=_AVG_RATE
+    )
     eras = totals.groupBy("vintage_era").agg(*figures)
-    return _ranked(eras, "card_no", "default_rate DESC, vintage_era").where(F.col("card_no") <= cards)
+    return _ranked(
+        eras, "card_no", "default_rate DESC, vintage_era"
+    ).where(F.col("card_no") <= cards)
 
 
 def vintage_curve(totals: DataFrame) -> DataFrame:
     """Funded volume, default rate and pricing per vintage year."""
-    figures = named(loans=_LOANS, default_rate=_DEFAULT_RATE, avg_rate=_AVG_RATE, funded_m=_FUNDED_M)
+    figures = named(
+        loans=_LOANS, default_rate=_DEFAULT_RATE, avg_rate=_AVG_RATE, funded_m=_FUNDED_M
+    )
     return totals.groupBy("vintage_year").agg(*figures).orderBy("vintage_year")
 
 
@@ -156,6 +166,7 @@ def borrower_risk_profile(totals: DataFrame, min_loans: int = MIN_LOANS) -> Data
     """Combinations of purpose and home ownership with at least ``min_loans`` loans, riskiest first.
 
     ``home_ownership`` is that of the borrower dimension, and null for loans without a member.
+    Both labels are unchecked text, so nothing limits how many combinations have to be numbered.
     """
     figures = named(
         loans=_LOANS,
@@ -169,4 +180,5 @@ def borrower_risk_profile(totals: DataFrame, min_loans: int = MIN_LOANS) -> Data
         .agg(*figures)
         .where(F.col("loans") >= min_loans)
     )
-    return _ranked(profiles, "row_no", "default_rate DESC, purpose_name, home_ownership")
+    order = [F.desc("default_rate"), "purpose_name", "home_ownership"]
+    return numbered(profiles, "row_no", *order).orderBy("row_no")

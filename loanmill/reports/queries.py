@@ -22,7 +22,7 @@ from loanmill.models.star import (
     summed,
     with_star_columns,
 )
-from loanmill.plans.data_folder import built_models, read_clean_loans
+from loanmill.plans.data_folder import drafted_models, read_clean_loans
 from loanmill.reports import panels
 from loanmill.reports import slicers as slicing
 from loanmill.reports.dashboard import dashboard, panel_summary
@@ -52,14 +52,18 @@ def _totals(spark: SparkSession, data_dir: str, slicers: Slicers) -> DataFrame:
     return as_totals(_star(spark, data_dir, slicers))
 
 
-def sliced_loans(spark: SparkSession, data_dir: str, slicers: Slicers = CORE_REFINANCING) -> DataFrame:
+def sliced_loans(
+    spark: SparkSession, data_dir: str, slicers: Slicers = CORE_REFINANCING
+) -> DataFrame:
     """The star rows that match a selection."""
     return _star(spark, data_dir, slicers).selectExpr(*STAR_COLUMNS)
 
 
 def slicer_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date bounds and the choices that the slicers offer."""
-    return slicing.slicer_options(dimension_members(read_clean_loans(spark, data_dir), STAR_DIMENSIONS))
+    return slicing.slicer_options(
+        dimension_members(read_clean_loans(spark, data_dir), STAR_DIMENSIONS)
+    )
 
 
 def kpis_per_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +72,11 @@ def kpis_per_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return slicing.kpis_per_filter(slicer_totals(_star(spark, data_dir)), filters)
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, slicers: Slicers = SOUTH_AND_WEST) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, slicers: Slicers = SOUTH_AND_WEST
+) -> DataFrame:
     """Build the Gold star, compute all eleven panels from it, and sum each up in a row."""
-    return panel_summary(dashboard(built_models(spark, data_dir, *STAR_MODELS), slicers))
+    return panel_summary(dashboard(drafted_models(spark, data_dir, *STAR_MODELS), slicers))
 
 
 def portfolio_kpis(spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING) -> DataFrame:
@@ -78,7 +84,9 @@ def portfolio_kpis(spark: SparkSession, data_dir: str, slicers: Slicers = EVERYT
     return panels.portfolio_kpis(_totals(spark, data_dir, slicers))
 
 
-def lifecycle_waterfall(spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING) -> DataFrame:
+def lifecycle_waterfall(
+    spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING
+) -> DataFrame:
     """What became of the funded money: paid, outstanding or lost."""
     return panels.lifecycle_waterfall(_totals(spark, data_dir, slicers))
 
@@ -100,7 +108,9 @@ def status_analysis(spark: SparkSession, data_dir: str, slicers: Slicers = EVERY
     return panels.status_analysis(_totals(spark, data_dir, slicers))
 
 
-def risk_segment_cards(spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING) -> DataFrame:
+def risk_segment_cards(
+    spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING
+) -> DataFrame:
     """Default rate, score, pricing and loss per risk segment."""
     return panels.risk_segment_cards(_totals(spark, data_dir, slicers))
 
@@ -115,7 +125,9 @@ def geographic_risk(spark: SparkSession, data_dir: str, slicers: Slicers = EVERY
     return panels.geographic_risk(_totals(spark, data_dir, slicers))
 
 
-def vintage_era_cards(spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING) -> DataFrame:
+def vintage_era_cards(
+    spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING
+) -> DataFrame:
     """The five vintage eras with the highest default rates."""
     return panels.vintage_era_cards(_totals(spark, data_dir, slicers))
 
@@ -128,10 +140,12 @@ def vintage_curve(spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTH
 def borrower_risk_profile(
     spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING
 ) -> DataFrame:
-    """Combinations of purpose and home ownership with at least 100 loans, ranked by default rate."""
+    """Pairs of purpose and home ownership with at least 100 loans, ranked by default rate."""
     # Loans outside the selection lose their purpose instead of their row: the panel skips them, but
     # they still have their say in which profile stands for a borrower key.
     is_selected = F.expr(IN_STAR) & slicers.condition()
     loans = with_star_columns(read_clean_loans(spark, data_dir))
     loans = loans.withColumn("purpose_name", F.when(is_selected, F.col("purpose_name")))
-    return panels.borrower_risk_profile(borrower_totals(as_totals(loans), ["purpose_name"], **summed()))
+    return panels.borrower_risk_profile(
+        borrower_totals(as_totals(loans), ["purpose_name"], **summed())
+    )

@@ -14,6 +14,7 @@ from loanmill.functions.expressions import array_of, named
 from loanmill.models.dimensions import DIMENSIONS
 from loanmill.models.star import STAR_DIMENSIONS
 from loanmill.operators.frames import constant_rows, union_all
+from loanmill.operators.numbering import numbered
 from loanmill.reports.panels import KPIS
 
 # Each multi-choice slicer and the star column that it restricts.
@@ -95,27 +96,22 @@ def slicer_options(members: DataFrame) -> DataFrame:
     offers = [f"'{column}', {column}, 0L" for column in text]
     offers += [f"'{name}', string({value}), bigint({value})" for name, value in numbers.items()]
     offers.append("'date', string(date_key), 0L")
-    choices = (
-        members.selectExpr(f"stack({len(offers)}, {', '.join(offers)}) AS (slicer, choice, number)")
-        .where("choice IS NOT NULL")
-        .distinct()
-        .selectExpr(
-            "slicer",
-            "choice",
-            "row_number() OVER (PARTITION BY slicer ORDER BY number, choice) AS position",
-            "count(*) OVER (PARTITION BY slicer) AS choices",
-        )
-    )
-    date_bounds = "array(if(position = 1, 1, NULL), if(position = choices, 2, NULL))"
-    numbered = choices.selectExpr(
-        "slicer", f"explode(if(slicer = 'date', {date_bounds}, array(position))) AS choice_no", "choice"
+    stacked = f"stack({len(offers)}, {', '.join(offers)}) AS (slicer, choice, number)"
+    choices = members.selectExpr(stacked).where("choice IS NOT NULL").distinct()
+    choices = numbered(choices, "place", "slicer", "number", "choice")
+
+    spans = choices.groupBy("slicer").agg(*named(first="min(place)", last="max(place)"))
+    date_bounds = "array(if(place = first, 1, NULL), if(place = last, 2, NULL))"
+    choice_no = f"explode(if(slicer = 'date', {date_bounds}, array(place - first + 1)))"
+    offered = choices.join(spans, "slicer").selectExpr(
+        "slicer", f"{choice_no} AS choice_no", "choice"
     )
     rate_bands = constant_rows(
         members.sparkSession,
         {"slicer": "string", "choice_no": "int", "choice": "string"},
         [("int_rate_band", number, band) for number, band in enumerate(domain.RATE_BANDS, 1)],
     )
-    return numbered.where("choice_no IS NOT NULL").unionByName(rate_bands)
+    return offered.where("choice_no IS NOT NULL").unionByName(rate_bands)
 
 
 def kpis_per_filter(slicer_totals: DataFrame, filters: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from loanmill.analytics.segments import IS_CLOSED
 from loanmill.functions.expressions import literal, named
 from loanmill.operators.frames import constant_rows
-from loanmill.operators.ranking import rank_separation
+from loanmill.operators.separation import rank_separation
 from loanmill.scoring.logistic import (
     GRADE_STEP,
     LONG_TERM,
@@ -53,7 +53,9 @@ def odds_ratios(loans: DataFrame) -> DataFrame:
     ratios = [None] * (len(ODDS_TERMS) + 1)
     if 0 < totals.defaults < totals.loans:
         design = VectorAssembler(inputCols=list(ODDS_TERMS), outputCol="features").transform(cells)
-        fit = GeneralizedLinearRegression(family="binomial", weightCol="loans", tol=1e-7).fit(design)
+        fit = GeneralizedLinearRegression(
+            family="binomial", weightCol="loans", tol=1e-7
+        ).fit(design)
         ratios = [_odds_ratio(coefficient) for coefficient in (fit.intercept, *fit.coefficients)]
     return constant_rows(
         loans.sparkSession,
@@ -70,7 +72,9 @@ def train_and_score(loans: DataFrame, store: ReleaseStore, newer_from: date) ->
     """
     is_newer = f"issue_date >= {literal(newer_from)} AS is_newer"
     book = staged(
-        loans.selectExpr("loan_id", f"{IS_CLOSED} AS is_closed", "is_default", is_newer, *ORIGINATION_COLUMNS)
+        loans.selectExpr(
+            "loan_id", f"{IS_CLOSED} AS is_closed", "is_default", is_newer, *ORIGINATION_COLUMNS
+        )
     )
     training = book.where("is_closed AND NOT is_newer")
     model = fit_logistic(training, ORIGINATION_FEATURES, "is_default", "default_probability")
@@ -94,7 +98,9 @@ def stored_model(store: ReleaseStore) -> PipelineModel:
 def area_under_curve(scores: DataFrame) -> float | None:
     """The AUC on the closed loans, with probabilities taken to four decimals; None if undefined."""
     closed = scores.where("is_closed")
-    found = rank_separation(closed, ["is_closed"], "round(default_probability, 4)", "is_default = 1").first()
+    found = rank_separation(
+        closed, ["is_closed"], "round(default_probability, 4)", "is_default = 1"
+    ).first()
     return found.auc if found else None
 
 

@@ -48,7 +48,7 @@ def fit_recovery_model(loans: DataFrame) -> PipelineModel:
 
 
 def predicted_losses(loans: DataFrame, model: PipelineModel) -> DataFrame:
-    """Each loan's loss if it defaulted now: a share of ``loan_amnt`` from 0 to 1, and in dollars."""
+    """Each loan's loss if it defaulted now, as a share of ``loan_amnt`` and in dollars."""
     return model.transform(loans).selectExpr(
         "loan_id",
         "grade",
@@ -63,4 +63,6 @@ def predicted_losses(loans: DataFrame, model: PipelineModel) -> DataFrame:
 def active_loan_losses(loans: DataFrame) -> DataFrame:
     """Fit on the defaulted loans and predict for the active ones."""
     book = staged(loans.selectExpr(*_COLUMNS))
-    return predicted_losses(book.where(one_of("loan_status", ACTIVE_STATUSES)), fit_recovery_model(book))
+    return predicted_losses(
+        book.where(one_of("loan_status", ACTIVE_STATUSES)), fit_recovery_model(book)
+    )

@@ -68,4 +68,6 @@ def frequent_job_titles(loans: DataFrame, one_in: int = 200) -> DataFrame:
         .agg(*named(approx_loans="count(*)"))
     )
     titled = titles.agg(F.sum("approx_loans")).scalar()
-    return titles.withColumn("titled_loans", titled).where(f"approx_loans * {one_in} >= titled_loans")
+    return titles.withColumn("titled_loans", titled).where(
+        f"approx_loans * {one_in} >= titled_loans"
+    )

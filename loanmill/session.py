@@ -22,6 +22,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM never compiles a method above 8000 bytes, and Silver's fused projections are larger.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Writes Silver's two partitions side by side, without first sorting the rows by verdict.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -78,7 +78,11 @@ class ReleaseStore:
     def compact(self, max_pending_changes: int = MAX_PENDING_CHANGES) -> None:
         """Rewrite tables with too many sets of changes, so that reading them stays cheap."""
         draft = self.draft()
-        due = [name for name, table in draft.tables.items() if table.releases[max_pending_changes + 1 :]]
+        due = [
+            name
+            for name, table in draft.tables.items()
+            if table.releases[max_pending_changes + 1 :]
+        ]
         for name in due:
             draft.replace(name, draft.table(name), draft.tables[name].partition_by)
         if due:
@@ -124,7 +128,9 @@ class Release:
             self._read(name, number, columns).selectExpr("*", f"{number} AS _release")
             for number in stored.releases
         ]
-        changes = union_all(parts[1:]).selectExpr(f"{stored.key} AS _key", "_release AS _changed_in")
+        changes = union_all(parts[1:]).selectExpr(
+            f"{stored.key} AS _key", "_release AS _changed_in"
+        )
         outdated = F.expr(f"{stored.key} = _key AND _release < _changed_in")
         kept = union_all(parts[:-1]).join(changes, outdated, "left_anti")
         return kept.unionByName(parts[-1]).where("_deleted IS NULL").selectExpr(*stored.columns)

@@ -66,8 +66,6 @@ PROBLEM_LINES = {
     "line_text": "string",
 }
 
-LOADED_FILES = {"file_name": "string", "size_bytes": "bigint", "rows_loaded": "bigint"}
-
 LANDING_LINES = {"file_name": "string", "line_no": "bigint", "line_text": "string"}
 
 LANDING_FILES = {
@@ -96,7 +94,6 @@ SCHEMAS = {
     "loans_raw": LOANS_RAW,
     "audit_log": AUDIT_LOG,
     "problem_lines": PROBLEM_LINES,
-    "loaded_files": LOADED_FILES,
     "landing_lines": LANDING_LINES,
     "landing_files": LANDING_FILES,
     "split_manifest": SPLIT_MANIFEST,

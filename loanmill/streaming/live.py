@@ -22,7 +22,9 @@ _GROUP = ("addr_state", "risk_segment")
 _TOTALS = ("loans", "funded", "outstanding", "defaults")
 
 
-def start_latest_loans(bronze: DataFrame, store: ReleaseStore, options: StreamOptions) -> StreamingQuery:
+def start_latest_loans(
+    bronze: DataFrame, store: ReleaseStore, options: StreamOptions
+) -> StreamingQuery:
     """Keep table ``latest_loans``: each loan's raw status and balances, and its delivery count."""
     shown = ["loan_status", "out_prncp", "total_pymnt"]
     history = {"deliveries": "count(*)", "first_loaded_at": "min(_loaded_at)"}
@@ -79,7 +81,7 @@ def start_portfolio_totals(
 def apply_contributions(store: ReleaseStore, winners: DataFrame, as_of: date) -> None:
     """Take back what these loans added to the totals before, and add what they contribute now.
 
-    Contributions and totals are published together, so a repeated call takes back just what it adds.
+    Contributions and totals are published together, so a repeated call takes back what it adds.
     """
     loans = enriched(validated(standardised(winners), as_of), as_of)
     values = {**{name: name for name in _GROUP}, **{name: LOAN_TOTALS[name] for name in _TOTALS}}
@@ -87,7 +89,9 @@ def apply_contributions(store: ReleaseStore, winners: DataFrame, as_of: date) ->
 
     previous = store.current()
     draft = store.draft()
-    added = draft.upsert("contributions", loans.selectExpr("loan_id", *aliased(if_passed)), "loan_id")
+    added = draft.upsert(
+        "contributions", loans.selectExpr("loan_id", *aliased(if_passed)), "loan_id"
+    )
     changes = [added.drop("loan_id")]
     if "contributions" in previous.tables:
         replaced = previous.table("contributions").join(added, "loan_id", "left_semi")

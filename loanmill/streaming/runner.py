@@ -69,6 +69,8 @@ def start(
         .trigger(**trigger)
         .foreachBatch(lambda batch, _: handle(batch))
     )
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    unset = {
+        key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None
+    }
     with session_settings(spark, unset):
         return writer.start()

@@ -22,7 +22,16 @@ _USUAL = {
     "purpose": ["credit_card", "", 'it\'s "été", no\\', "SMALL_BUSINESS"],
     "home_ownership": ["RENT", "rent ", "RENT", "mortgage"],
     "verification_status": ["Verified", "source verified", "Not Verified"],
-    "emp_length": ["< 1 year", "0 years", "1 year", "1 years", "3 years", "9 years", "10+ years", None],
+    "emp_length": [
+        "< 1 year",
+        "0 years",
+        "1 year",
+        "1 years",
+        "3 years",
+        "9 years",
+        "10+ years",
+        None,
+    ],
     "emp_title": ["Nurse", " nurse", "NURSE\t", "Técnico", "  ", None],
     "annual_inc": ["24999.5", "24999.4", "50000", "149999", "1e6", "-5", None],
     "int_rate": ["9.49%", "9.5%", "19.5", " 40.4 %", "0", "13"],
@@ -78,7 +87,12 @@ def write_awkward_folder(folder: Path) -> None:
 
 
 def _loans(rng: random.Random) -> list[dict]:
-    days = [datetime(2020, 11, 30), datetime(2020, 12, 31), datetime(2021, 3, 14), datetime(2021, 4, 1)]
+    days = [
+        datetime(2020, 11, 30),
+        datetime(2020, 12, 31),
+        datetime(2021, 3, 14),
+        datetime(2021, 4, 1),
+    ]
     loads = [day + timedelta(minutes=150 * step) for day in days for step in range(12)]
     rows = []
     for _ in range(3600):
@@ -100,19 +114,36 @@ def _loans(rng: random.Random) -> list[dict]:
             row[field] = rng.choice(_RARE[field])
         rows.append(row)
         if rng.random() < 0.15:
-            rows.append(row | rng.choice([{}, {"hardship_flag": "y"}, {"last_pymnt_d": "May-2019"}]))
+            rows.append(
+                row | rng.choice([{}, {"hardship_flag": "y"}, {"last_pymnt_d": "May-2019"}])
+            )
     return [*rows, loan(None, _loaded_at=datetime(2021, 5, 5), _source_file="landing/no_ids.csv")]
 
 
 def _landing_lines(rng: random.Random) -> list[dict]:
     def noise() -> str:
-        return "".join(rng.choices(['"', '"', '""', ",", ",", "a", " ", "\\", "NA", "é"], k=rng.randrange(9)))
+        return "".join(
+            rng.choices(['"', '"', '""', ",", ",", "a", " ", "\\", "NA", "é"], k=rng.randrange(9))
+        )
 
     full = csv_line(loan(9001))
     files = {
         "landing/noise.csv": ["header", *(noise() for _ in range(600))],
-        "landing/50% +plus 'q' [x].CSV": ["", full, full, f"{full},", full[:-1], "", " ", "\ufeff1,🏠"],
-        "landing/sub/deep.csv": ['"torn header', csv_line(loan(5, grade="Z")), csv_line(loan(9002))],
+        "landing/50% +plus 'q' [x].CSV": [
+            "",
+            full,
+            full,
+            f"{full},",
+            full[:-1],
+            "",
+            " ",
+            "\ufeff1,🏠",
+        ],
+        "landing/sub/deep.csv": [
+            '"torn header',
+            csv_line(loan(5, grade="Z")),
+            csv_line(loan(9002)),
+        ],
         "landing/f1.csv": ["already loaded", csv_line(loan(9003))],
         "landing/header_only.csv": [full],
         "landing/torn.csv": ["header", '"open', '"a"b'],
@@ -126,22 +157,31 @@ def _landing_lines(rng: random.Random) -> list[dict]:
 
 
 def _landing_files(rng: random.Random) -> list[dict]:
-    starts = [datetime(2021, 3, 14, 1, 50), datetime(2021, 6, 27, 23, 45), NOW - timedelta(minutes=25)]
+    starts = [
+        datetime(2021, 3, 14, 1, 50),
+        datetime(2021, 6, 27, 23, 45),
+        NOW - timedelta(minutes=25),
+    ]
     rows = []
     for number in range(240):
         is_csv = rng.random() < 0.8
+        endings = [".csv", ".CSV"] if is_csv else [".csv ", "_csv"]
         arrived = rng.choice(starts) + timedelta(seconds=15 * rng.randrange(120))
         arrived += timedelta(microseconds=rng.choice([0, 0, 1]))
         removed = arrived + timedelta(seconds=15 * rng.randrange(-1, 14))
         rows.append(
             {
-                "file_name": f"landing/f{number}{rng.choice(['.csv', '.CSV'] if is_csv else ['.csv ', '_csv'])}",
+                "file_name": f"landing/f{number}{rng.choice(endings)}",
                 "size_bytes": rng.randrange(3),
                 "arrived_at": arrived,
                 "removed_at": None if is_csv and rng.random() < 0.6 else removed,
             }
         )
-    stuck = {"file_name": "landing/notes.txt", "size_bytes": 0, "arrived_at": NOW - timedelta(minutes=1)}
+    stuck = {
+        "file_name": "landing/notes.txt",
+        "size_bytes": 0,
+        "arrived_at": NOW - timedelta(minutes=1),
+    }
     return [*rows, stuck]
 
 
@@ -158,7 +198,13 @@ def _manifest(rng: random.Random) -> list[dict]:
 
 
 def _audit_log(rng: random.Random) -> list[dict]:
-    tables = [("BRONZE", "LOANS_RAW"), ("BRONZE", "X"), ("SILVER", "X"), ("GOLD", "X"), ("gold", "X")]
+    tables = [
+        ("BRONZE", "LOANS_RAW"),
+        ("BRONZE", "X"),
+        ("SILVER", "X"),
+        ("GOLD", "X"),
+        ("gold", "X"),
+    ]
     rows = []
     for audit_id in rng.sample(range(-20, 2000), 600):
         layer, table_name = rng.choice(tables)

@@ -120,7 +120,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows
     exact = [(f.name, "ascending") for f in actual.schema if not pa.types.is_floating(f.type)]
     for got, wanted in zip(actual.sort_by(exact).to_pylist(), expected.sort_by(exact).to_pylist()):
-        different = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
+        different = {
+            name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])
+        }
         assert not different, f"{different} in {got}"
 
 

@@ -17,19 +17,22 @@ def broken(spark, tmp_path_factory):
     built = build(Warehouse(spark, folder / "warehouse", history), NOW)
     models = {name: built[name] for name in ALL_MODELS}
 
-    leaked = models["stg_loans_rejected"]
+    leaked, mart = models["stg_loans_rejected"], models["mart_vintage_performance"]
     return models | {
-        "stg_loans": models["stg_loans"].union(leaked).union(leaked).replace(704, 900, "fico_range_high"),
+        "stg_loans": models["stg_loans"].union(leaked).union(leaked).replace(
+            704, 900, "fico_range_high"
+        ),
         "fct_loans": models["fct_loans"].replace(10000, None, "loan_amnt"),
         "dim_geography": models["dim_geography"].where("state_code = 'CA'"),
-        "mart_vintage_performance": models["mart_vintage_performance"].replace(0, 12, "default_rate"),
+        "mart_vintage_performance": mart.replace(0, 12, "default_rate"),
     }
 
 
 def test_schema_tests_count_null_rows_repeated_values_and_bad_values(broken):
     results = records(checks.schema_tests(broken))
     assert len(results) == 31
-    assert {(r["model"], r["column_name"], r["test"]): r["failures"] for r in results if r["failures"]} == {
+    failed = [row for row in results if row["failures"]]
+    assert {(r["model"], r["column_name"], r["test"]): r["failures"] for r in failed} == {
         ("stg_loans", "loan_id", "unique"): 1,
         ("stg_loans", "grade", "accepted_values"): 1,
         ("fct_loans", "loan_amnt", "not_null"): 3,
@@ -57,7 +60,8 @@ def test_enforce_hands_over_the_violating_rows(broken):
 
 def test_join_losses_see_absent_members_as_well_as_null_keys(broken):
     losses = by_key(reconciliation.star_join_losses(broken), "dimension")
-    assert {name: row["unmatched_funded"] for name, row in losses.items() if row["unmatched_rows"]} == {
+    lossy = {name: row for name, row in losses.items() if row["unmatched_rows"]}
+    assert {name: row["unmatched_funded"] for name, row in lossy.items()} == {
         "dim_geography": 10_000,
         "dim_purpose": 10_000,
         "star_join": 20_000,

@@ -36,7 +36,16 @@ NOT_NUMBERS = [
     "999999999999999999.5",
 ]
 MONTHS = {"Mar-2017": date(2017, 3, 1), "dEC-1969": date(1969, 12, 1), "Jan-0001": date(1, 1, 1)}
-NOT_MONTHS = [None, "Mar-17", "March-2017", "Mar-2017 ", "Mar-2017\n", "Mar-0000", "ſep-2017", "2017-03"]
+NOT_MONTHS = [
+    None,
+    "Mar-17",
+    "March-2017",
+    "Mar-2017 ",
+    "Mar-2017\n",
+    "Mar-0000",
+    "ſep-2017",
+    "2017-03",
+]
 
 
 @pytest.fixture
@@ -89,7 +98,9 @@ def test_rounded_ratio_is_exact(evaluate, digits):
         return (units if numerator > 0 else -units) / 10**digits
 
     n, d = map(list, zip(*pairs))
-    assert evaluate(arithmetic.rounded_ratio("n", "d", digits), n=n, d=d) == [exact(*p) for p in pairs]
+    assert evaluate(
+        arithmetic.rounded_ratio("n", "d", digits), n=n, d=d
+    ) == [exact(*p) for p in pairs]
 
 
 def test_ratios_of_nothing_are_null(evaluate):
@@ -145,7 +156,11 @@ def test_csv_lines_agree_with_a_character_by_character_reading(evaluate):
     rng = random.Random(1)
     pieces = ['"', '"', '""', ",", ",", ',"', '",', "a", "NA", " ", "\\", "#", "\0", "\ufeff", "🏠"]
     lines = ["".join(rng.choices(pieces, k=rng.randrange(1, 12))) for _ in range(20_000)]
-    lines += ['"' + 'long "" text, ' * 50_000 + '",x', ",".join(['"a"'] * 30_000), '"' + "a" * 500_000]
+    lines += [
+        '"' + 'long "" text, ' * 50_000 + '",x',
+        ",".join(['"a"'] * 30_000),
+        '"' + "a" * 500_000,
+    ]
     lines += ["," * commas for commas in range(20_470, 20_490)]
 
     found = evaluate(csv_lines.is_well_quoted("t"), t=lines)
@@ -153,6 +168,8 @@ def test_csv_lines_agree_with_a_character_by_character_reading(evaluate):
 
     good = [line for line, is_good in zip(lines, found) if is_good]
     expected = [[None if f in ("", "NA") else f for f in split_by_hand(line)] for line in good]
-    parsed = [list(record.values())[1:-1] for record in evaluate(csv_lines.record("t", "abcdef"), t=good)]
+    parsed = [
+        list(record.values())[1:-1] for record in evaluate(csv_lines.record("t", "abcdef"), t=good)
+    ]
     assert parsed == [(fields + [None] * 6)[:6] for fields in expected]
     assert evaluate(csv_lines.field_count("t"), t=good) == [len(fields) for fields in expected]

@@ -25,7 +25,9 @@ def fail(*_, **__):
 
 @pytest.fixture
 def deliver(tmp_path):
-    return lambda name, *rows: write_parquet(tmp_path / "bronze" / f"{name}.parquet", "loans_raw", rows)
+    return lambda name, *rows: write_parquet(
+        tmp_path / "bronze" / f"{name}.parquet", "loans_raw", rows
+    )
 
 
 @pytest.fixture
@@ -43,7 +45,9 @@ def landing(spark, tmp_path):
 def test_a_build_that_fails_its_tests_is_not_published(warehouse, deliver, monkeypatch):
     build(warehouse, NOW, ["fct_loans"])
     deliver("second", loan(4))
-    monkeypatch.setattr("loanmill.plans.build.fct_loans", lambda loans, at: fact.fct_loans(loans.union(loans), at))
+    monkeypatch.setattr(
+        "loanmill.plans.build.fct_loans", lambda loans, at: fact.fct_loans(loans.union(loans), at)
+    )
     with pytest.raises(DataTestError) as failure:
         build(warehouse, NOW, ["fct_loans"])
 
@@ -57,7 +61,9 @@ def test_unknown_models_are_refused(warehouse):
         build(warehouse, NOW, ["dim_weather"])
 
 
-def test_merges_write_only_changes_and_equal_a_full_build(spark, tmp_path, warehouse, deliver, monkeypatch):
+def test_merges_write_only_changes_and_equal_a_full_build(
+    spark, tmp_path, warehouse, deliver, monkeypatch
+):
     deliver("untouched", loan(9, addr_state="NY"))
     assert merge_new_loads(warehouse, NOW)
     changes = [loan(1, issue_d="May-2019"), loan(2, grade="Z"), loan(3), loan(4)]
@@ -97,7 +103,9 @@ def test_refresh_moves_loans_in_and_out_of_gold_and_logs_every_step(warehouse, l
 
     entries = by_key(warehouse.audit_log(), "audit_id").values()
     assert len(entries) == 1 + 2 * len(ALL_MODELS)
-    counts = {entry["table_name"]: (entry["rows_loaded"], entry["rows_rejected"]) for entry in entries}
+    counts = {
+        entry["table_name"]: (entry["rows_loaded"], entry["rows_rejected"]) for entry in entries
+    }
     assert (counts["LOANS_RAW"], counts["SILVER.STG_LOANS"], counts["GOLD.DIM_PURPOSE"]) == (
         (3, 0),
         (3, 1),
@@ -105,7 +113,9 @@ def test_refresh_moves_loans_in_and_out_of_gold_and_logs_every_step(warehouse, l
     )
 
 
-def test_a_failing_load_is_retried_twice_then_reported_and_nothing_is_built(warehouse, landing, monkeypatch):
+def test_a_failing_load_is_retried_twice_then_reported_and_nothing_is_built(
+    warehouse, landing, monkeypatch
+):
     alerts = []
     monkeypatch.setattr("loanmill.plans.refresh.load_new_files", fail)
     with pytest.raises(OSError):
@@ -124,7 +134,9 @@ def test_the_sensor_holds_back_runs_and_asks_again_after_a_failure(
     def poll(minute: int) -> bool:
         sensor = LandingSensor(spark, tmp_path / "sensor")
         now = NOW + timedelta(minutes=minute, seconds=7)
-        return refresh_on_arrival(sensor, landing, warehouse, now, FailurePolicy(alert=alerts.append))
+        return refresh_on_arrival(
+            sensor, landing, warehouse, now, FailurePolicy(alert=alerts.append)
+        )
 
     upload = tmp_path / "landing" / "c.csv.tmp"
     upload.touch()

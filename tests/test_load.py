@@ -30,7 +30,14 @@ def warehouse(spark, tmp_path):
 
 
 def test_lines_load_by_position_and_bad_ones_are_quarantined(folder, landing, warehouse):
-    lines = ['1,"a, ""b""", x ,NA,"NA",""', '2,"open', "", csv_line(loan(3)) + ",extra", loan(4), '5,a"b\\']
+    lines = [
+        '1,"a, ""b""", x ,NA,"NA",""',
+        '2,"open',
+        "",
+        csv_line(loan(3)) + ",extra",
+        loan(4),
+        '5,a"b\\',
+    ]
     write_csv(folder / "new 100%.CSV", *lines, header="")
     write_csv(folder / "notes.txt", loan(6))
 
@@ -39,7 +46,14 @@ def test_lines_load_by_position_and_bad_ones_are_quarantined(folder, landing, wa
     assert dict(warehouse.bronze().dtypes) == LOANS_RAW
     rows = by_key(warehouse.bronze(), "id")
     assert rows.keys() == {"1", "3", "4", "5"}
-    assert list(rows["1"].values()) == ["1", 'a, "b"', " x ", *[None] * 148, "landing/new 100%.CSV", NOW]
+    assert list(rows["1"].values()) == [
+        "1",
+        'a, "b"',
+        " x ",
+        *[None] * 148,
+        "landing/new 100%.CSV",
+        NOW,
+    ]
     assert rows["5"]["member_id"] == 'a"b\\'
     problems = by_key(warehouse.problem_lines(), "line_no")
     assert {number: (row["problem"], row["field_count"]) for number, row in problems.items()} == {
@@ -58,17 +72,23 @@ def test_a_large_file_is_split_yet_loses_only_its_first_line(spark, folder, land
     write_csv(folder / "large.csv", *lines)
     write_csv(folder / "small.csv", loan("small"))
     settings = {"spark.sql.files.maxPartitionBytes": "70k", "spark.sql.files.openCostInBytes": "0"}
-    with session_settings(spark, {**settings, "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+    with session_settings(
+        spark, {**settings, "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
+    ):
         assert landing.lines().select("split_start").distinct().count() > 10
         load_new_files(landing, warehouse, NOW)
 
-    assert by_key(warehouse.bronze(), "id").keys() == {"small", *(str(n) for n in range(2, 3000) if n % 97)}
+    assert by_key(warehouse.bronze(), "id").keys() == {
+        "small", *(str(n) for n in range(2, 3000) if n % 97)
+    }
     problems = {row["line_no"]: row["line_text"] for row in records(warehouse.problem_lines())}
     assert problems == {n: f'"{n}' for n in range(97, 3000, 97)}
 
 
 def test_each_file_loads_once_on_top_of_an_inherited_table(spark, tmp_path, folder, landing):
-    history = write_parquet(tmp_path / "old.parquet", "loans_raw", [loan(1, _source_file="landing/a.csv")])
+    history = write_parquet(
+        tmp_path / "old.parquet", "loans_raw", [loan(1, _source_file="landing/a.csv")]
+    )
     warehouse = Warehouse(spark, tmp_path / "warehouse", {"loans_raw": history})
     for name in "abcd":
         write_csv(folder / f"{name}.csv", loan(name))

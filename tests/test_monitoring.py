@@ -60,5 +60,7 @@ def test_load_history_includes_both_ends_of_its_period(table):
         {"audit_id": second, "layer": "BRONZE", "table_name": "LOANS_RAW", "started_at": at(second)}
         for second in range(6)
     )
-    history = loads.load_history(table("audit_log", entries), end=at(4), period=timedelta(seconds=2))
+    history = loads.load_history(
+        table("audit_log", entries), end=at(4), period=timedelta(seconds=2)
+    )
     assert sorted(column(history, "audit_id")) == [2, 3, 4]

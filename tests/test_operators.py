@@ -7,14 +7,17 @@ from datetime import datetime, timedelta
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from loanmill.operators.absorption import absorption_probability
 from loanmill.operators.latest import greatest_row
 from loanmill.operators.median import exact_median
-from loanmill.operators.ranking import rank_separation
+from loanmill.operators.numbering import numbered
 from loanmill.operators.running import with_running
 from loanmill.operators.runs import value_runs
+from loanmill.operators.separation import rank_separation
+from loanmill.session import session_settings
 from tests.support import by_key, records
 
 
@@ -29,23 +32,50 @@ def frame(spark):
 
 
 def test_greatest_row_compares_left_to_right_with_null_lowest(frame):
-    rows = [(1, "a", "z"), (1, "b", None), (2, None, "z"), (2, "", "a"), (3, "\uffff", "a"), (3, "🏠", "b")]
+    rows = [
+        (1, "a", "z"),
+        (1, "b", None),
+        (2, None, "z"),
+        (2, "", "a"),
+        (3, "\uffff", "a"),
+        (3, "🏠", "b"),
+    ]
     winners = greatest_row(frame("k x y", rows), ["k"], ["x", "y"], rows="count(*)")
-    assert sorted(map(tuple, winners.collect())) == [(1, "b", None, 2), (2, "", "a", 2), (3, "🏠", "b", 2)]
+    assert sorted(map(tuple, winners.collect())) == [
+        (1, "b", None, 2),
+        (2, "", "a", 2),
+        (3, "🏠", "b", 2),
+    ]
 
 
 @pytest.mark.parametrize("descending", [False, True])
 @pytest.mark.parametrize("function", [sum, min])
 def test_running_aggregate_crosses_buckets(frame, function, descending):
     rng = random.Random(2)
-    rows = sorted(((t, rng.randrange(-50, 50)) for t in rng.sample(range(900), 150)), reverse=descending)
+    rows = sorted(
+        ((t, rng.randrange(-50, 50)) for t in rng.sample(range(900), 150)), reverse=descending
+    )
     found = with_running(
-        frame("t v", rows), "r", function.__name__, "v", order="t", bucket="t DIV 20", descending=descending
+        frame("t v", rows),
+        "r",
+        function.__name__,
+        "v",
+        order="t",
+        bucket="t DIV 20",
+        descending=descending,
     )
     expected = {t: function(v for _, v in rows[: index + 1]) for index, (t, _) in enumerate(rows)}
     assert {row["t"]: row["r"] for row in records(found)} == expected
 
 
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_numbering_continues_across_partitions(spark, frame, coalesce):
+    values = random.Random(1).sample(range(10_000), 300)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": coalesce}):
+        found = numbered(frame("v", zip(values)), "n", F.desc("v"))
+    assert dict(found.collect()) == {v: n for n, v in enumerate(sorted(values, reverse=True), 1)}
+
+
 def test_runs_join_across_days_and_stay_apart_within_them(frame):
     rng = random.Random(3)
     timelines = {
@@ -62,7 +92,9 @@ def test_runs_join_across_days_and_stay_apart_within_them(frame):
             expected.add((key, run[0][1], run[0][0], *following[0], len(run)))
 
     rows = [(key, *seen) for key, timeline in timelines.items() for seen in timeline]
-    found = [tuple(row.values()) for row in records(value_runs(frame("k t v", rows), "k", "t", "v"))]
+    found = [
+        tuple(row.values()) for row in records(value_runs(frame("k t v", rows), "k", "t", "v"))
+    ]
     assert len(found) == len(expected) and set(found) == expected
 
 
@@ -85,7 +117,9 @@ def test_rank_separation_equals_comparing_all_pairs(frame):
     rng = random.Random(5)
     bad = [rng.randrange(3, 12) for _ in range(40)]
     good = [rng.randrange(9) for _ in range(70)]
-    rows = [("both", s, True) for s in bad] + [("both", s, False) for s in good] + [("one", 1, True)]
+    rows = [("both", s, True) for s in bad] + [
+        ("both", s, False) for s in good
+    ] + [("one", 1, True)]
     found = by_key(rank_separation(frame("g s bad", rows), ["g"], "s", "bad"), "g")
 
     wins = [(b > g) + (b == g) / 2 for b in bad for g in good]
@@ -108,15 +142,27 @@ def test_absorption_is_the_limit_of_rolling_forward(frame):
 
     expected = {}
     for chain, moves in chains.items():
-        leaving = {s: total for s in "abcd" if (total := sum(w for e, w in moves.items() if e[0] == s))}
+        leaving = {
+            s: total for s in "abcd" if (total := sum(w for e, w in moves.items() if e[0] == s))
+        }
         chance = {"hit": 1.0}
         for _ in range(3000):
             for state, total in leaving.items():
-                chance[state] = sum(w * chance.get(t, 0) for (s, t), w in moves.items() if s == state) / total
+                chance[state] = sum(
+                    w * chance.get(t, 0) for (s, t), w in moves.items() if s == state
+                ) / total
         expected |= {(chain, state): chance[state] for state in leaving}
 
-    rows = [(chain, *edge, weight) for chain, moves in chains.items() for edge, weight in moves.items()]
+    rows = [
+        (chain, *edge, weight) for chain, moves in chains.items() for edge, weight in moves.items()
+    ]
     found = absorption_probability(
-        frame("chain source target weight", rows), "chain", transient="abcd", hits=["hit"], misses=["miss"]
+        frame("chain source target weight", rows),
+        "chain",
+        transient="abcd",
+        hits=["hit"],
+        misses=["miss"],
     )
-    assert {(r["chain"], r["source"]): r["probability"] for r in records(found)} == pytest.approx(expected)
+    assert {
+        (r["chain"], r["source"]): r["probability"] for r in records(found)
+    } == pytest.approx(expected)

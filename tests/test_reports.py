@@ -51,7 +51,8 @@ def test_stored_dimensions_offer_the_same_choices(spark, data_dir, gold):
 
 def test_an_empty_selection_still_has_its_kpi_row_and_waterfall(gold):
     summary = by_key(panel_summary(dashboard(gold, NOTHING)), "panel")
-    assert {name: (row["row_count"], row["loans"]) for name, row in summary.items() if row["row_count"]} == {
+    filled = {name: row for name, row in summary.items() if row["row_count"]}
+    assert {name: (row["row_count"], row["loans"]) for name, row in filled.items()} == {
         "portfolio_kpis": (1, 0),
         "lifecycle_waterfall": (4, None),
     }

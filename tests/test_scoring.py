@@ -45,7 +45,8 @@ def log_loss(probabilities, outcomes) -> float:
 def test_distinct_loans_are_within_five_percent(spark, data_dir, exact):
     expected = exact.connection.sql("""
         SELECT state, ifnull(month, 'All'), count(*), count(DISTINCT id)
-        FROM (SELECT id, upper(trim(addr_state, ' ')) AS state, strftime(_loaded_at, '%Y-%m') AS month
+        FROM (
+            SELECT id, upper(trim(addr_state, ' ')) AS state, strftime(_loaded_at, '%Y-%m') AS month
             FROM loans_raw WHERE id IS NOT NULL AND addr_state IS NOT NULL)
         GROUP BY state, ROLLUP (month)
     """).fetchall()
@@ -55,9 +56,13 @@ def test_distinct_loans_are_within_five_percent(spark, data_dir, exact):
 
 def test_distinct_loans_stay_accurate_beyond_the_size_of_the_sketch(spark):
     rows = spark.range(600_000).selectExpr(
-        "string(id DIV 2) AS id", "'CA' AS addr_state", "make_timestamp_ntz(2021, id % 2 + 1, 1, 0, 0, 0) AS _loaded_at"
+        "string(id DIV 2) AS id",
+        "'CA' AS addr_state",
+        "make_timestamp_ntz(2021, id % 2 + 1, 1, 0, 0, 0) AS _loaded_at",
     )
-    assert column(sketches.distinct_loans(rows), "approx_loans") == pytest.approx([300_000] * 3, rel=0.03)
+    assert column(
+        sketches.distinct_loans(rows), "approx_loans"
+    ) == pytest.approx([300_000] * 3, rel=0.03)
 
 
 def test_quantiles_are_real_values_within_one_point_of_their_rank(spark, data_dir, exact):
@@ -65,7 +70,8 @@ def test_quantiles_are_real_values_within_one_point_of_their_rank(spark, data_di
     found = records(queries.approx_grade_quantiles(spark, data_dir))
     assert len(found) == len(GRADES) * 3 * len(sketches.PERCENTILES)
     for row in found:
-        values, quantile = loans[loans.grade == row["grade"]][row["measure"]].dropna(), row["quantile_value"]
+        values = loans[loans.grade == row["grade"]][row["measure"]].dropna()
+        quantile = row["quantile_value"]
         assert row["loans"] == len(values) and (values == quantile).any()
         assert 100 * (values < quantile).mean() <= row["pct"] + 1
         assert 100 * (values <= quantile).mean() >= row["pct"] - 1
@@ -75,7 +81,10 @@ def test_lifetime_default_probability_is_the_limit_of_rolling_forward(spark, dat
     grades = exact["loans_text_cleaned"].to_pandas().set_index("loan_id").grade
     moves = exact["status_moves"].to_pandas().join(grades, on="id")
     moves = moves[moves.grade.isin(GRADES) & moves.from_status.isin(ACTIVE_STATUSES)]
-    targets = {key: rows.to_status.value_counts().to_dict() for key, rows in moves.groupby(["grade", "from_status"])}
+    targets = {
+        key: rows.to_status.value_counts().to_dict()
+        for key, rows in moves.groupby(["grade", "from_status"])
+    }
     chance = {(grade, status): 1.0 for grade in GRADES for status in DEFAULT_STATUSES}
     for _ in range(2000):
         for (grade, status), counts in targets.items():
@@ -83,13 +92,21 @@ def test_lifetime_default_probability_is_the_limit_of_rolling_forward(spark, dat
             chance[grade, status] = reached / sum(counts.values())
 
     found = {row[:2]: row[2:] for row in lifetime_default_probability(spark, data_dir).collect()}
-    assert found == {key: (sum(to.values()), pytest.approx(chance[key], abs=1e-12)) for key, to in targets.items()}
+    assert found == {
+        key: (sum(to.values()), pytest.approx(chance[key], abs=1e-12))
+        for key, to in targets.items()
+    }
 
 
 def test_odds_ratios_equal_newtons_method_on_single_loans(spark, data_dir, exact):
     loans = exact["clean_loans"].to_pandas()
     loans = loans[(loans.outcome != "active") & loans.term_months.notna()]
-    terms = [loans.grade.map(GRADES.index), (loans.fico_avg - 700) / 20, loans.dti / 10, loans.term_months > 36]
+    terms = [
+        loans.grade.map(GRADES.index),
+        (loans.fico_avg - 700) / 20,
+        loans.dti / 10,
+        loans.term_months > 36,
+    ]
     design, outcomes = np.column_stack([np.ones(len(loans)), *terms]), loans.is_default.to_numpy()
     coefficients = np.zeros(5)
     for _ in range(30):
@@ -98,12 +115,20 @@ def test_odds_ratios_equal_newtons_method_on_single_loans(spark, data_dir, exact
         coefficients += np.linalg.solve(curvature, design.T @ (outcomes - fitted))
 
     found = records(queries.default_odds_fit(spark, data_dir))
-    assert [row["term"] for row in found] == ["intercept", "grade_step", "fico_20", "dti_10", "long_term"]
+    assert [row["term"] for row in found] == [
+        "intercept",
+        "grade_step",
+        "fico_20",
+        "dti_10",
+        "long_term",
+    ]
     assert [row["odds_ratio"] for row in found] == pytest.approx(np.exp(coefficients), rel=1e-9)
     assert {(row["loans"], row["defaults"]) for row in found} == {(len(loans), outcomes.sum())}
 
 
-def test_default_scores_beat_the_baselines_on_newer_loans_and_can_be_reloaded(spark, tmp_path, book):
+def test_default_scores_beat_the_baselines_on_newer_loans_and_can_be_reloaded(
+    spark, tmp_path, book
+):
     store = ReleaseStore(spark, tmp_path)
     scores = default_risk.train_and_score(book, store, NEWER_FROM).toPandas().set_index("loan_id")
     loans = book.toPandas().set_index("loan_id")
@@ -118,30 +143,45 @@ def test_default_scores_beat_the_baselines_on_newer_loans_and_can_be_reloaded(sp
     assert log_loss(closed.default_probability, closed.is_default) <= 0.98 * always_the_mean
     assert store.current().bookmarks["auc_on_newer_loans"] == pytest.approx(model_auc, abs=1e-3)
 
-    again = default_risk.stored_model(store).transform(book).select("loan_id", "default_probability")
+    again = default_risk.stored_model(store).transform(book).select(
+        "loan_id", "default_probability"
+    )
     rescored = again.toPandas().set_index("loan_id").default_probability[scores.index]
     assert rescored.tolist() == pytest.approx(scores.default_probability.tolist())
 
 
 def test_outcomes_of_newer_loans_do_not_move_a_score(spark, tmp_path, bronze):
     older = [
-        loan(n, issue_d="Jan-2015", grade=GRADES[n % 7], loan_status="Default" if n % 5 < n % 7 - 2 else "Fully Paid")
+        loan(
+            n,
+            issue_d="Jan-2015",
+            grade=GRADES[n % 7],
+            loan_status="Default" if n % 5 < n % 7 - 2 else "Fully Paid",
+        )
         for n in range(70)
     ]
 
     def score(**outcome) -> float:
-        newer = loan("new", annual_inc=None, term=None, home_ownership=None, revol_util=None, **outcome)
+        newer = loan(
+            "new", annual_inc=None, term=None, home_ownership=None, revol_util=None, **outcome
+        )
         loans = clean_loans(bronze([*older, newer]), TODAY)
-        return default_risk.train_and_score(loans, ReleaseStore(spark, tmp_path), NEWER_FROM).first()[-1]
+        return default_risk.train_and_score(
+            loans, ReleaseStore(spark, tmp_path), NEWER_FROM
+        ).first()[-1]
 
-    assert score(loan_status="Fully Paid") == pytest.approx(score(loan_status="Default", total_pymnt="0"))
+    assert score(loan_status="Fully Paid") == pytest.approx(
+        score(loan_status="Default", total_pymnt="0")
+    )
 
 
 def test_loss_model_beats_simpler_guesses_on_held_out_defaults(book):
     is_held_out = "pmod(xxhash64(loan_id), 3) = 0"
     model = loss_severity.fit_recovery_model(book.where(f"NOT {is_held_out}"))
     held_out = book.where(f"{is_held_out} AND is_default = 1 AND recoveries IS NOT NULL")
-    actual = held_out.selectExpr("loan_id", "greatest(1 - (total_pymnt + recoveries) / loan_amnt, 0) AS lgd")
+    actual = held_out.selectExpr(
+        "loan_id", "greatest(1 - (total_pymnt + recoveries) / loan_amnt, 0) AS lgd"
+    )
     loans = loss_severity.predicted_losses(held_out, model).join(actual, "loan_id").toPandas()
 
     def error(guess) -> float:
@@ -154,15 +194,24 @@ def test_loss_model_beats_simpler_guesses_on_held_out_defaults(book):
 
 def test_every_active_loan_gets_a_loss_share(spark, data_dir, exact):
     found = by_key(queries.loss_given_default_model(spark, data_dir), "loan_id")
-    assert found.keys() == {r["loan_id"] for r in exact["clean_loans"].to_pylist() if r["outcome"] == "active"}
+    assert found.keys() == {
+        r["loan_id"] for r in exact["clean_loans"].to_pylist() if r["outcome"] == "active"
+    }
     assert all(0 <= row["predicted_lgd"] <= row["unpaid_share"] <= 1 for row in found.values())
 
 
 @pytest.mark.parametrize("statuses", [[], ["Fully Paid"], ["Fully Paid", "Default"]])
-def test_books_with_next_to_nothing_to_learn_from_still_give_results(spark, tmp_path, bronze, statuses):
-    older = [loan(n, issue_d="Jan-2015", loan_status=status, grade=GRADES[n]) for n, status in enumerate(statuses)]
+def test_books_with_next_to_nothing_to_learn_from_still_give_results(
+    spark, tmp_path, bronze, statuses
+):
+    older = [
+        loan(n, issue_d="Jan-2015", loan_status=status, grade=GRADES[n])
+        for n, status in enumerate(statuses)
+    ]
     loans = staged(clean_loans(bronze([*older, loan("new")]), TODAY))
     assert column(default_risk.odds_ratios(loans), "loans") == [len(statuses)] * 5
-    (score,) = records(default_risk.train_and_score(loans, ReleaseStore(spark, tmp_path), NEWER_FROM))
+    (score,) = records(
+        default_risk.train_and_score(loans, ReleaseStore(spark, tmp_path), NEWER_FROM)
+    )
     assert 0 < score["default_probability"] < 1
     assert column(loss_severity.active_loan_losses(loans), "loan_id") == ["new"]

@@ -50,18 +50,33 @@ VERDICTS = [
     ({"pub_rec": None}, "invalid_credit_accounts"),
     ({"issue_d": "Jun-2021"}, ""),
     ({"issue_d": "Jul-2021"}, "invalid_loan_date"),
-    ({"issue_d": "2017", "grade": None}, "invalid_grade, invalid_credit_history, invalid_loan_date"),
+    (
+        {"issue_d": "2017", "grade": None},
+        "invalid_grade, invalid_credit_history, invalid_loan_date",
+    ),
 ]
 
 # Changes to a valid loan, and values that Silver must then show.
 DERIVATIONS = [
     ({}, {"fico_avg": 702, "int_rate": 13, "term_months": 36, "vintage_quarter": date(2017, 1, 1)}),
     ({}, {"credit_history_years": 16, "loan_age_months": 51, "mort_acc": 0, "delinq_2yrs": None}),
-    ({}, {"borrower_key": "Rent||Verified||4-6 years||50K-75K", "credit_profile_key": "B||Near-Prime"}),
+    (
+        {},
+        {
+            "borrower_key": "Rent||Verified||4-6 years||50K-75K",
+            "credit_profile_key": "B||Near-Prime",
+        },
+    ),
     ({}, {"loan_terms_key": "36||Medium (10-20%)||Individual", "_silver_processed_at": NOW}),
-    ({"fico_range_low": "719", "fico_range_high": "720"}, {"fico_avg": 720, "risk_segment": "Prime"}),
+    (
+        {"fico_range_low": "719", "fico_range_high": "720"},
+        {"fico_avg": 720, "risk_segment": "Prime"},
+    ),
     ({"fico_range_low": None}, {"fico_avg": None, "risk_segment": "Deep-Subprime"}),
-    ({"annual_inc": None, "revol_util": None}, {"income_band": "150K+", "revol_util_band": "High (70%+)"}),
+    (
+        {"annual_inc": None, "revol_util": None},
+        {"income_band": "150K+", "revol_util_band": "High (70%+)"},
+    ),
     ({"int_rate": "9.5%"}, {"int_rate_band": "Medium (10-20%)"}),
     ({"emp_length": "1 year"}, {"emp_length_bucket": "Unknown"}),
     ({"emp_length": "< 1 year"}, {"emp_length_bucket": "<1 year"}),

@@ -1,7 +1,7 @@
 """Streams over late rows, restarts and replayed batches."""
 
 from datetime import datetime
-from pathlib import Path
+from operator import itemgetter
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,7 +20,10 @@ JANUARY, FEBRUARY, MARCH = (datetime(2021, month, 1) for month in (1, 2, 3))
 # a tie whose stronger row comes first.
 WAVES = [
     [loan(1), loan(2, addr_state="NY"), loan(3, grade="Z"), loan(4, total_pymnt="9"), loan(None)],
-    [loan(1, addr_state="TX", loan_status="Default", _loaded_at=MARCH), loan(2, dti="999", _loaded_at=MARCH)],
+    [
+        loan(1, addr_state="TX", loan_status="Default", _loaded_at=MARCH),
+        loan(2, dti="999", _loaded_at=MARCH),
+    ],
     [loan(2, _loaded_at=FEBRUARY), loan(3, _loaded_at=FEBRUARY), loan(4, total_pymnt="8"), loan(1)],
 ]
 
@@ -40,7 +43,9 @@ def crash_once(monkeypatch):
         raise OSError("died before the checkpoint")
 
     def run(start):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="died before"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="died before"
+        ):
             patch.setattr(Draft, "publish", publish_then_die)
             start().awaitTermination()
 
@@ -60,31 +65,49 @@ def after_each_wave(spark, tmp_path, crash_once):
     return run
 
 
-def test_fact_upsert_moves_loans_between_fact_and_quarantine(spark, tmp_path, options, after_each_wave):
+def test_fact_upsert_moves_loans_between_fact_and_quarantine(
+    spark, tmp_path, options, after_each_wave
+):
     warehouse = Warehouse(spark, tmp_path / "warehouse")
     states = []
-    for _ in after_each_wave(lambda rows: ingest.start_fact_upsert(rows, warehouse, options, ["dim_geography"])):
+    for _ in after_each_wave(
+        lambda rows: ingest.start_fact_upsert(rows, warehouse, options, ["dim_geography"])
+    ):
         models = warehouse.models()
-        keys = {"fct_loans": "loan_id", "stg_loans_rejected": "loan_id", "dim_geography": "state_code"}
+        keys = {
+            "fct_loans": "loan_id",
+            "stg_loans_rejected": "loan_id",
+            "dim_geography": "state_code",
+        }
         states.append([" ".join(sorted(column(models[name], key))) for name, key in keys.items()])
     assert states == [["1 2 4", "3", "CA NY"], ["1 4", "2 3", "CA TX"], ["1 3 4", "2", "CA TX"]]
     assert by_key(warehouse.models()["fct_loans"], "loan_id")["4"]["total_pymnt"] == 9
 
 
-def test_totals_follow_corrections_and_drop_emptied_groups(spark, tmp_path, options, after_each_wave):
+def test_totals_follow_corrections_and_drop_emptied_groups(
+    spark, tmp_path, options, after_each_wave
+):
     store = ReleaseStore(spark, tmp_path / "live")
     states = [
-        {r["addr_state"]: (r["loans"], r["defaults"]) for r in records(store.current().table("portfolio_totals"))}
+        {
+            r["addr_state"]: (r["loans"], r["defaults"])
+            for r in records(store.current().table("portfolio_totals"))
+        }
         for _ in after_each_wave(lambda rows: live.start_portfolio_totals(rows, store, options))
     ]
-    assert states == [{"CA": (2, 0), "NY": (1, 0)}, {"CA": (1, 0), "TX": (1, 1)}, {"CA": (2, 0), "TX": (1, 1)}]
+    assert states == [
+        {"CA": (2, 0), "NY": (1, 0)},
+        {"CA": (1, 0), "TX": (1, 1)},
+        {"CA": (2, 0), "TX": (1, 1)},
+    ]
 
 
 def test_latest_loans_count_every_delivery_once(spark, tmp_path, options, after_each_wave):
     store = ReleaseStore(spark, tmp_path / "live")
     list(after_each_wave(lambda rows: live.start_latest_loans(rows, store, options)))
     loans = by_key(store.current().table("latest_loans"), "id")
-    assert {key: (r["deliveries"], r["first_loaded_at"], r["_loaded_at"]) for key, r in loans.items()} == {
+    history = itemgetter("deliveries", "first_loaded_at", "_loaded_at")
+    assert {key: history(row) for key, row in loans.items()} == {
         "1": (3, JANUARY, MARCH),
         "2": (3, JANUARY, MARCH),
         "3": (2, JANUARY, FEBRUARY),
@@ -97,14 +120,15 @@ def test_late_rows_count_in_their_own_day(spark, tmp_path, options, after_each_w
     store = ReleaseStore(spark, tmp_path / "live")
     list(after_each_wave(lambda rows: live.start_quality_monitor(rows, store, options, as_of)))
     days = by_key(store.current().table("daily_quality"), "load_day")
-    assert {day.month: (r["deliveries"], r["null_id_rows"], r["failed_rows"]) for day, r in days.items()} == {
+    counts = itemgetter("deliveries", "null_id_rows", "failed_rows")
+    assert {day.month: counts(row) for day, row in days.items()} == {
         1: (7, 1, 1),
         2: (2, 0, 0),
         3: (2, 0, 1),
     }
 
 
-def test_files_stream_through_bronze_into_the_fact_once(spark, tmp_path: Path, options, crash_once):
+def test_files_stream_through_bronze_into_the_fact_once(spark, tmp_path, options, crash_once):
     folder, warehouse = tmp_path / "landing", Warehouse(spark, tmp_path / "warehouse")
     write_csv(folder / "by batch.csv", loan(1))
     landing = LandingFolder(spark, folder)
@@ -120,5 +144,7 @@ def test_files_stream_through_bronze_into_the_fact_once(spark, tmp_path: Path, o
     assert sorted(column(warehouse.audit_log(), "status")) == ["PARTIAL", "SUCCESS", "SUCCESS"]
 
     rows = bronze_stream(spark, *warehouse.bronze_paths())
-    ingest.start_fact_upsert(rows, warehouse, StreamOptions(tmp_path / "merge"), ()).awaitTermination()
+    ingest.start_fact_upsert(
+        rows, warehouse, StreamOptions(tmp_path / "merge"), ()
+    ).awaitTermination()
     assert by_key(warehouse.models()["fct_loans"], "loan_id").keys() == {"1", "2", "3"}
