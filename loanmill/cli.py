@@ -20,10 +20,11 @@ from loanmill.plans.merge import merge_new_loads
 from loanmill.plans.refresh import refresh, refresh_on_arrival
 from loanmill.plans.warehouse import Warehouse
 from loanmill.quality.checks import DataTestError, enforce
-from loanmill.reports.dashboard import dashboard
+from loanmill.reports.dashboard import dashboard, publish_panels
 from loanmill.reports.slicers import SLICER_COLUMNS, Slicers, slicer_options, stored_members
 from loanmill.session import build_session
 from loanmill.sources.landing import LandingFolder
+from loanmill.sources.releases import ReleaseStore
 from loanmill.streaming.ingest import start_bronze_load, start_fact_upsert
 from loanmill.streaming.runner import StreamOptions, bronze_stream, utc_now
 
@@ -72,10 +73,14 @@ class Job:
         log.info("All data tests passed: %s", enforce(models, models.available() or ALL_MODELS))
 
     def dashboard(self) -> None:
-        """Print the slicers' choices and every panel for a selection."""
+        """Print the slicers' choices and every panel of a selection, or publish them."""
         gold = self.warehouse.models()
         panels = {"slicer_options": slicer_options(stored_members(gold))}
-        for name, panel in (panels | dashboard(gold, self._slicers())).items():
+        panels |= dashboard(gold, self._slicers())
+        if self.options.to:
+            print(publish_panels(panels, ReleaseStore(self.spark, self.options.to)).folder)
+            return
+        for name, panel in panels.items():
             print(name)
             _show(panel)
 
@@ -100,7 +105,7 @@ class Job:
             print(folder)
 
     def _landing(self) -> LandingFolder:
-        return LandingFolder(self.spark, self.options.landing)
+        return LandingFolder(self.spark, self.options.landing, exact_width=self.options.exact_width)
 
     def _slicers(self) -> Slicers:
         return Slicers(
@@ -141,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--bronze-history", help="an existing Bronze table to continue")
     common.add_argument("--audit-history", help="an existing audit log to continue")
     landing.add_argument("--landing", required=True, help="folder into which CSV files are dropped")
+    landing.add_argument("--exact-width", action="store_true", help="reject short and long lines")
     stream.add_argument("--every", help="such as '30 seconds'; default: catch up, then stop")
     slicers.add_argument("--start-date", type=date.fromisoformat)
     slicers.add_argument("--end-date", type=date.fromisoformat)
@@ -163,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     command(Job.build).add_argument("--select", nargs="+", choices=ALL_MODELS, default=ALL_MODELS)
     command(Job.merge)
     command(Job.test)
-    command(Job.dashboard, slicers)
+    command(Job.dashboard, slicers).add_argument("--to", help="folder to publish the panels in")
     command(Job.export, slicers).add_argument("--to", required=True, help="folder of the exports")
     command(Job.stream_load, landing, stream)
     command(Job.stream_merge, stream)

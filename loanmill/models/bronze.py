@@ -16,18 +16,20 @@ from loanmill.functions.labels import first_match
 from loanmill.sources.schemas import LOAN_FIELDS, PROBLEM_LINES
 
 _IS_RECORD = "(NOT is_header AND line_text <> '')"
-_IS_ACCEPTED = f"{_IS_RECORD} AND {csv_lines.is_well_quoted('line_text')}"
+_IS_PARSABLE = f"{_IS_RECORD} AND {csv_lines.is_well_quoted('line_text')}"
 
 
-def bronze_rows(lines: DataFrame, loaded_at: datetime) -> DataFrame:
+def bronze_rows(lines: DataFrame, loaded_at: datetime, exact_width: bool = False) -> DataFrame:
     """One row per well-quoted record, with its lineage.
 
-    Fields fill the columns by position: missing ones are null, extra ones are dropped, and nothing
-    is trimmed.
+    Fields fill the columns by position and nothing is trimmed. Missing ones are null and extra ones
+    are dropped, unless ``exact_width`` rejects such lines.
     """
+    accepted = lines.where(_IS_PARSABLE)
+    if exact_width:
+        accepted = accepted.where(f"{csv_lines.field_count('line_text')} = {len(LOAN_FIELDS)}")
     return (
-        lines.where(_IS_ACCEPTED)
-        .selectExpr("file_name", f"{csv_lines.record('line_text', LOAN_FIELDS)} AS record")
+        accepted.selectExpr("file_name", f"{csv_lines.record('line_text', LOAN_FIELDS)} AS record")
         .selectExpr("record.*", "file_name AS _source_file", f"{literal(loaded_at)} AS _loaded_at")
         .drop(*csv_lines.PADDING)
     )
@@ -39,16 +41,17 @@ def abridged(bronze: DataFrame, shown_fields: int = 47) -> DataFrame:
     return bronze.selectExpr(*LOAN_FIELDS[:shown_fields], others, "_source_file", "_loaded_at")
 
 
-def diagnosed(lines: DataFrame) -> DataFrame:
+def diagnosed(lines: DataFrame, exact_width: bool = False) -> DataFrame:
     """Add ``field_count``, ``is_loaded`` and ``problem``, which is null if there is none."""
     problems = {
         "bad_quoting": f"{_IS_RECORD} AND field_count IS NULL",
         "too_few_fields": f"field_count < {len(LOAN_FIELDS)}",
         "too_many_fields": f"field_count > {len(LOAN_FIELDS)}",
     }
-    field_count = f"if({_IS_ACCEPTED}, {csv_lines.field_count('line_text')}, NULL)"
+    field_count = f"if({_IS_PARSABLE}, {csv_lines.field_count('line_text')}, NULL)"
+    is_loaded = f"field_count <=> {len(LOAN_FIELDS)}" if exact_width else "field_count IS NOT NULL"
     return lines.selectExpr("*", f"{field_count} AS field_count").selectExpr(
-        "*", "field_count IS NOT NULL AS is_loaded", f"{first_match(problems)} AS problem"
+        "*", f"{is_loaded} AS is_loaded", f"{first_match(problems)} AS problem"
     )
 
 
@@ -65,18 +68,19 @@ def problem_lines(numbered_lines: DataFrame) -> DataFrame:
     )
 
 
-def line_ledger(split_lines: DataFrame) -> DataFrame:
+def line_ledger(split_lines: DataFrame, exact_width: bool = False) -> DataFrame:
     """Condense lines with positions: each problem line stays, the rest are counted per split."""
     kept = {name: f"if(problem IS NULL, NULL, {name})" for name in ("position", "line_text")}
     keys = ["file_name", "size_bytes", "split_start", "problem", "field_count", "is_loaded"]
-    return diagnosed(split_lines).groupBy(*keys, *named(**kept)).agg(*named(lines="count(*)"))
+    lines = diagnosed(split_lines, exact_width)
+    return lines.groupBy(*keys, *named(**kept)).agg(*named(lines="count(*)"))
 
 
 def file_outcomes(ledger: DataFrame) -> DataFrame:
     """Each file's loaded and rejected rows, from a ``line_ledger``."""
     counts = named(
         rows_loaded="sum(if(is_loaded, lines, 0))",
-        rows_rejected="sum(if(problem = 'bad_quoting', lines, 0))",
+        rows_rejected="sum(if(problem IS NOT NULL AND NOT is_loaded, lines, 0))",
     )
     return ledger.groupBy("file_name", "size_bytes").agg(*counts)
 

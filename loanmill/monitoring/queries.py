@@ -21,7 +21,7 @@ def landing_sensor(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_
     sensor = LandingSensor(spark, scratch_folder(spark, "sensor"))
     with sensor.advance(files, now) as report:
         if alert := report.alert():
-            log.info(alert)
+            log.warning(alert)
     return sensor.pickups(files)
 
 

@@ -26,7 +26,13 @@ from loanmill.plans.audit import Step
 from loanmill.plans.progress import newest_load
 from loanmill.plans.warehouse import Warehouse
 from loanmill.quality.checks import enforce
-from loanmill.session import checkpointed, run_concurrently, staged
+from loanmill.session import (
+    WIDE_ROW_SETTINGS,
+    checkpointed,
+    default_settings,
+    run_concurrently,
+    staged,
+)
 from loanmill.sources.releases import Draft
 
 log = logging.getLogger(__name__)
@@ -67,18 +73,21 @@ def draft_models(warehouse: Warehouse, run_time: datetime, select: Collection[st
         raise ValueError(f"Unknown models: {', '.join(sorted(unknown))}")
     select = _with_all_of_silver(select)
     bronze, draft = warehouse.bronze(), warehouse.model_store.draft()
-    if "silver_loans" in select:
-        silver = draft.replace("silver_loans", silver_loans(bronze, run_time), SILVER_PARTITIONING)
-        loans = passed(silver)
-    else:
-        loans = _unstored_loans(bronze, run_time.date(), select)
-
-    writes = summary_writes(draft, loans, run_time.date(), select)
-    if "fct_loans" in select:
-        writes.append(lambda: draft.replace("fct_loans", fct_loans(loans, run_time)))
+    with default_settings(warehouse.spark, WIDE_ROW_SETTINGS):
         if "silver_loans" in select:
+            silver = silver_loans(bronze, run_time)
+            loans = passed(draft.replace("silver_loans", silver, SILVER_PARTITIONING))
+        else:
+            loans = _unstored_loans(bronze, run_time.date(), select)
+
+        writes = summary_writes(draft, loans, run_time.date(), select)
+        if "fct_loans" in select:
+            # Date order within each file lets a date slicer skip pages, and costs no shuffle.
+            fact = fct_loans(loans, run_time).sortWithinPartitions("date_key")
+            writes.append(lambda: draft.replace("fct_loans", fact))
+        if {"silver_loans", "fct_loans"} <= set(select):
             writes.append(lambda: draft.bookmarks.update(merged_through=newest_load(bronze)))
-    run_concurrently(warehouse.spark, writes)
+        run_concurrently(warehouse.spark, writes)
     return draft
 
 

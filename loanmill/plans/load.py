@@ -32,7 +32,7 @@ def load_new_files(
     files, lines = landing.csv_files(), landing.lines()
     read = 0
     while paths := pending_paths(files, warehouse, files_per_load):
-        load_lines(lines, paths, warehouse, run_time)
+        load_lines(lines, paths, warehouse, run_time, landing.exact_width)
         read += len(paths)
         if len(paths) < files_per_load:
             break
@@ -58,7 +58,11 @@ def pending_paths(files: DataFrame, warehouse: Warehouse, limit: int) -> list[st
 
 
 def load_lines(
-    lines: DataFrame, paths: Sequence[str], warehouse: Warehouse, loaded_at: datetime
+    lines: DataFrame,
+    paths: Sequence[str],
+    warehouse: Warehouse,
+    loaded_at: datetime,
+    exact_width: bool = False,
 ) -> None:
     """Publish the rows, problem lines and audit entries of the files at ``paths``, all together.
 
@@ -70,10 +74,10 @@ def load_lines(
     lines = with_positions(lines.where(one_of("path", paths)))
 
     def write_rows() -> None:
-        draft.append("loans_raw", bronze.bronze_rows(lines, loaded_at))
+        draft.append("loans_raw", bronze.bronze_rows(lines, loaded_at, exact_width))
 
     def account_for_lines() -> DataFrame:
-        ledger = checkpointed(bronze.line_ledger(lines))
+        ledger = checkpointed(bronze.line_ledger(lines, exact_width))
         draft.append("problem_lines", bronze.ledger_problems(ledger))
         outcomes = bronze.file_outcomes(ledger)
         files = outcomes.drop("rows_rejected")

@@ -76,15 +76,10 @@ def duplicate_loan_ids(bronze: DataFrame) -> DataFrame:
     """The ids that Bronze holds more than once, and whether their rows are copies or conflict.
 
     ``variants`` counts distinct contents. ``latest_is_contested`` says that the newest load brought
-    several, so only a tie-break picks the winner. Contents are compared, within one id, by a
-    128-bit fingerprint, which keeps the text out of the shuffle.
+    several, so only a tie-break picks the winner. Contents are compared by their SHA-256, which
+    keeps the text out of the shuffle.
     """
-    # Hashes skip nulls, so the pattern of nulls is hashed along with the values.
-    nulls = " | ".join(f"nvl2({field}, 0L, {1 << bit}L)" for bit, field in enumerate(SILVER_FIELDS))
-    fingerprint = named(
-        forwards=f"xxhash64(nulls, {', '.join(SILVER_FIELDS)})",
-        backwards=f"xxhash64(~nulls, {', '.join(reversed(SILVER_FIELDS))})",
-    )
+    digest = f"unhex(sha2(to_json(array({', '.join(SILVER_FIELDS)})), 256))"
     rows = bronze.where("id IS NOT NULL")
     lineage = named(
         deliveries="count(*)",
@@ -95,8 +90,7 @@ def duplicate_loan_ids(bronze: DataFrame) -> DataFrame:
     )
     repeated = rows.groupBy("id").agg(*lineage).where("deliveries > 1")
     contents = (
-        rows.selectExpr("*", f"{nulls} AS nulls")
-        .groupBy("id", *fingerprint)
+        rows.groupBy("id", *named(digest=digest))
         .agg(*named(last_seen_at="max(_loaded_at)"))
         .groupBy("id", "last_seen_at")
         .count()

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from loanmill.functions.expressions import literal, named
 from loanmill.models.star import as_totals, join_dimension, star_join, summed
-from loanmill.operators.frames import union_all
+from loanmill.operators.frames import constant_rows, union_all
 from loanmill.reports import panels
 from loanmill.reports.slicers import EVERYTHING, Slicers
-from loanmill.session import checkpointed
+from loanmill.session import checkpointed, run_concurrently
+from loanmill.sources.releases import Release, ReleaseStore
 
 # The grains that are added up, each with the panels that roll up from it. A grain's first column
 # is never null in the star, so it tells which grain a row of totals belongs to.
@@ -53,18 +55,34 @@ def dashboard(gold: Mapping[str, DataFrame], slicers: Slicers = EVERYTHING) -> d
     }
 
 
-def panel_summary(dashboard_panels: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per panel: its rows, the loans it covers and its highest default rate."""
+def publish_panels(panels_by_name: Mapping[str, DataFrame], store: ReleaseStore) -> Release:
+    """Store all panels as one release, so that a front end reads small tables that fit together."""
+    draft = store.draft()
+    writes = [partial(draft.replace, name, panel) for name, panel in panels_by_name.items()]
+    run_concurrently(store.spark, writes)
+    return draft.publish()
 
-    def summary(name: str, panel: DataFrame) -> DataFrame:
-        columns = panel.columns
-        count = next((column for column in _LOAN_COUNT_COLUMNS if column in columns), None)
-        figures = named(
-            panel=literal(name),
-            row_count="count(*)",
-            loans=f"coalesce(sum({count}), 0)" if count else "bigint(NULL)",
-            max_default_rate="max(default_rate)" if "default_rate" in columns else "double(NULL)",
-        )
-        return panel.agg(*figures)
 
-    return union_all(summary(name, panel) for name, panel in dashboard_panels.items())
+def panel_summary(published: Release) -> DataFrame:
+    """One row per published panel: its rows, the loans it covers and its highest default rate."""
+
+    def first_present(name: str, *columns: str) -> str | None:
+        return next((c for c in columns if c in published.tables[name].columns), None)
+
+    loan_counts = {name: first_present(name, *_LOAN_COUNT_COLUMNS) for name in published.tables}
+    panel_rows = [
+        published.table(name).selectExpr(
+            f"{literal(name)} AS panel",
+            "1 AS row_count",
+            f"bigint({loans or 'NULL'}) AS loans",
+            f"double({first_present(name, 'default_rate') or 'NULL'}) AS default_rate",
+        )
+        for name, loans in loan_counts.items()
+    ]
+    if_empty = constant_rows(
+        published.store.spark,
+        {"panel": "string", "row_count": "int", "loans": "bigint", "default_rate": "double"},
+        [(name, 0, 0 if loans else None, None) for name, loans in loan_counts.items()],
+    )
+    figures = named(**summed(["row_count", "loans"]), max_default_rate="max(default_rate)")
+    return union_all([if_empty, *panel_rows]).groupBy("panel").agg(*figures)

@@ -25,8 +25,10 @@ from loanmill.models.star import (
 from loanmill.plans.data_folder import drafted_models, read_clean_loans
 from loanmill.reports import panels
 from loanmill.reports import slicers as slicing
-from loanmill.reports.dashboard import dashboard, panel_summary
+from loanmill.reports.dashboard import dashboard, panel_summary, publish_panels
 from loanmill.reports.slicers import EVERYTHING, Slicers
+from loanmill.session import scratch_folder
+from loanmill.sources.releases import ReleaseStore
 from loanmill.sources.tables import read_table
 
 # Two standing selections: the core of the refinancing business, and the two largest regions.
@@ -75,8 +77,10 @@ def kpis_per_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, slicers: Slicers = SOUTH_AND_WEST
 ) -> DataFrame:
-    """Build the Gold star, compute all eleven panels from it, and sum each up in a row."""
-    return panel_summary(dashboard(drafted_models(spark, data_dir, *STAR_MODELS), slicers))
+    """Build the Gold star, publish all eleven panels from it, and sum each up in a row."""
+    selected = dashboard(drafted_models(spark, data_dir, *STAR_MODELS), slicers)
+    store = ReleaseStore(spark, scratch_folder(spark, "dashboard"))
+    return panel_summary(publish_panels(selected, store))
 
 
 def portfolio_kpis(spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING) -> DataFrame:

@@ -24,11 +24,20 @@ class LandingFolder:
     A file's name is its path below ``names_from``, by default the folder's parent, as in
     ``landing/loans_01.csv``. As everywhere in Spark, files that start with ``_`` or ``.`` are
     hidden, which is how an upload in progress stays out of sight.
+
+    With ``exact_width``, lines with too few or too many fields are rejected instead of loaded.
     """
 
-    def __init__(self, spark: SparkSession, path: str, names_from: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        names_from: str | None = None,
+        exact_width: bool = False,
+    ):
         self.spark = spark
         self.path = str(path)
+        self.exact_width = exact_width
         files = FileSystem(spark, self.path)
         if names_from is None:
             base = posixpath.dirname(files.absolute_path(self.path))

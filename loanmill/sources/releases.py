@@ -60,9 +60,13 @@ class ReleaseStore:
         folder = self.files.last_match(f"{self.root}/{_ANY_RELEASE}")
         if folder is None:
             return Release(self, 0, {}, {})
-        manifest = json.loads(self.files.read_text(f"{folder}/{_MANIFEST}"))
+        return self.release(int(folder[-_DIGITS:]))
+
+    def release(self, number: int) -> Release:
+        """An earlier state of the tables, for as long as its folders have not been expired."""
+        manifest = json.loads(self.files.read_text(f"{self.folder(number)}/{_MANIFEST}"))
         tables = {name: StoredTable(**table) for name, table in manifest["tables"].items()}
-        return Release(self, int(folder[-_DIGITS:]), tables, manifest["bookmarks"])
+        return Release(self, number, tables, manifest["bookmarks"])
 
     def draft(self) -> Draft:
         """Start the next release from the current one."""
@@ -91,14 +95,13 @@ class ReleaseStore:
     def superseded_folders(self) -> list[str]:
         """Table folders that the current release does not use, for a retention policy to expire."""
         current = self.current()
-        earlier = range(1, current.number)
-        folders = (
+        in_use = {(name, n) for name, table in current.tables.items() for n in table.releases}
+        return [
             f"{self.folder(number)}/{name}"
-            for name, table in current.tables.items()
-            for number in earlier
-            if number not in table.releases
-        )
-        return [folder for folder in folders if self.files.exists(folder)]
+            for number in range(1, current.number)
+            for name, table in self.release(number).tables.items()
+            if number in table.releases and (name, number) not in in_use
+        ]
 
 
 class Release:

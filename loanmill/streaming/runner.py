@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loanmill.operators.frames import union_all
-from loanmill.session import session_settings
+from loanmill.session import WIDE_ROW_SETTINGS, default_settings, is_local
 from loanmill.sources.schemas import LOANS_RAW, ddl
 
 # State holds a row per loan, far more than fits on the heap. Changelogs keep the cost of a
@@ -59,7 +59,7 @@ def start(
 ) -> StreamingQuery:
     """Start a stream that hands each batch of ``rows`` to ``handle``.
 
-    State settings that the session has made itself are respected.
+    Settings that the session has made itself are respected.
     """
     spark = rows.sparkSession
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
@@ -69,8 +69,12 @@ def start(
         .trigger(**trigger)
         .foreachBatch(lambda batch, _: handle(batch))
     )
-    unset = {
-        key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None
-    }
-    with session_settings(spark, unset):
+    partitions = {"spark.sql.shuffle.partitions": str(_state_partitions(spark))}
+    with default_settings(spark, _STATE_SETTINGS | partitions | WIDE_ROW_SETTINGS):
         return writer.start()
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """One store per core. A cluster may still be growing, so it gets Spark's 200 at least."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, 200)

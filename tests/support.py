@@ -154,6 +154,22 @@ class SqlResults:
             self._done.add(name)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply runtime settings inside a ``with`` block and restore the previous ones after it."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @contextmanager
 def running(spark: SparkSession, data_dir: str, queries: Iterable[Callable]):
     """Run queries a few at a time; yields ``query -> future of its rows``."""

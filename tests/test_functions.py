@@ -9,8 +9,7 @@ import pytest
 
 from loanmill.functions import arithmetic, csv_lines, dates, parsing
 from loanmill.functions.expressions import literal
-from loanmill.session import session_settings
-from tests.support import column
+from tests.support import column, session_settings
 
 NUMBERS = {
     "12000": 12000,

@@ -6,11 +6,20 @@ import pytest
 
 from loanmill.plans.load import load_new_files
 from loanmill.plans.warehouse import Warehouse
-from loanmill.session import session_settings
 from loanmill.sources.landing import LandingFolder
 from loanmill.sources.releases import Draft
 from loanmill.sources.schemas import LOANS_RAW
-from tests.support import NOW, by_key, column, csv_line, loan, records, write_csv, write_parquet
+from tests.support import (
+    NOW,
+    by_key,
+    column,
+    csv_line,
+    loan,
+    records,
+    session_settings,
+    write_csv,
+    write_parquet,
+)
 
 
 @pytest.fixture
@@ -67,6 +76,14 @@ def test_lines_load_by_position_and_bad_ones_are_quarantined(folder, landing, wa
     assert entry["completed_at"] == NOW + timedelta(seconds=entry["duration_seconds"]) > NOW
 
 
+def test_exact_width_rejects_short_and_long_lines(spark, folder, warehouse):
+    write_csv(folder / "a.csv", loan(1), "2,short", csv_line(loan(3)) + ",long", "")
+    load_new_files(LandingFolder(spark, folder, exact_width=True), warehouse, NOW)
+    assert column(warehouse.bronze(), "id") == ["1"]
+    assert column(warehouse.problem_lines(), "is_loaded") == [False, False]
+    assert column(warehouse.audit_log(), "rows_rejected") == [2]
+
+
 def test_a_large_file_is_split_yet_loses_only_its_first_line(spark, folder, landing, warehouse):
     lines = [f'"{n}' if n % 97 == 0 else csv_line(loan(n)) for n in range(2, 3000)]
     write_csv(folder / "large.csv", *lines)

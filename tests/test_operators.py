@@ -17,8 +17,7 @@ from loanmill.operators.numbering import numbered
 from loanmill.operators.running import with_running
 from loanmill.operators.runs import value_runs
 from loanmill.operators.separation import rank_separation
-from loanmill.session import session_settings
-from tests.support import by_key, records
+from tests.support import by_key, records, session_settings
 
 
 @pytest.fixture

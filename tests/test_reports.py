@@ -10,8 +10,9 @@ from loanmill.models.star import STAR_COLUMNS, flat_star, star_join
 from loanmill.plans.data_folder import built_models, read_clean_loans
 from loanmill.plans.export import EXPORTS, ExportFolder
 from loanmill.reports import panels, queries
-from loanmill.reports.dashboard import dashboard, panel_summary
+from loanmill.reports.dashboard import dashboard, panel_summary, publish_panels
 from loanmill.reports.slicers import Slicers, slicer_options, stored_members
+from loanmill.sources.releases import ReleaseStore
 from tests.support import assert_same_rows, by_key, column, records
 
 SELECTION = Slicers(start_date=date(2006, 1, 1), end_date=date(2021, 3, 1), grades=list("ABCDEF"))
@@ -49,8 +50,9 @@ def test_stored_dimensions_offer_the_same_choices(spark, data_dir, gold):
     assert_same_rows(slicer_options(stored_members(gold)), queries.slicer_options(spark, data_dir))
 
 
-def test_an_empty_selection_still_has_its_kpi_row_and_waterfall(gold):
-    summary = by_key(panel_summary(dashboard(gold, NOTHING)), "panel")
+def test_an_empty_selection_still_has_its_kpi_row_and_waterfall(spark, tmp_path, gold):
+    published = publish_panels(dashboard(gold, NOTHING), ReleaseStore(spark, tmp_path))
+    summary = by_key(panel_summary(published), "panel")
     filled = {name: row for name, row in summary.items() if row["row_count"]}
     assert {name: (row["row_count"], row["loans"]) for name, row in filled.items()} == {
         "portfolio_kpis": (1, 0),

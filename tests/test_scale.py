@@ -16,9 +16,9 @@ from loanmill.plans.warehouse import Warehouse
 from loanmill.quality import queries as quality
 from loanmill.reports import queries as reports
 from loanmill.reports.slicers import Slicers
-from loanmill.session import session_settings, shared_folder
+from loanmill.session import shared_folder
 from loanmill.sources.landing import LandingFolder
-from tests.support import loan, write_csv, write_parquet
+from tests.support import loan, session_settings, write_csv, write_parquet
 
 
 @pytest.fixture(autouse=True)
