@@ -63,15 +63,14 @@ class Step:
 
     def _log(self, draft: Draft, entries: DataFrame) -> None:
         seconds = round(time.monotonic() - self._began, 3)
-        number = "row_number() OVER (ORDER BY table_name, source_file)"
         columns = {
-            "audit_id": f"{self._id_block(draft)}L + {number}",
+            "audit_id": f"{self._id_block(draft)}L + 1 + monotonically_increasing_id()",
             **{name: name for name in _DESCRIPTION},
             "started_at": literal(self._started_at),
             "completed_at": literal(self._started_at + timedelta(seconds=seconds)),
             "duration_seconds": literal(seconds),
         }
-        draft.append("audit_log", entries.selectExpr(*aliased(columns)))
+        draft.append("audit_log", entries.coalesce(1).selectExpr(*aliased(columns)))
 
     def _id_block(self, draft: Draft) -> int:
         """The id after which this release's own begin: above all those of an inherited log."""

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanmill.models.catalog import StoredModels
 from loanmill.operators.frames import no_rows
+from loanmill.sources.filesystem import FileSystem, existing_location
 from loanmill.sources.releases import ReleaseStore
 from loanmill.sources.schemas import SCHEMAS, ddl
 
+_INHERITABLE = ("loans_raw", "audit_log")
+
 
 class Warehouse:
     """Everything that the jobs store under one root folder.
@@ -19,13 +22,13 @@ class Warehouse:
     ``failures/`` the audit entries of failed steps. One loader and one builder may run at a time.
 
     ``history`` names existing Parquet tables that the warehouse continues, as ``loans_raw`` or
-    ``audit_log`` -> path. They are read in place and never changed.
+    ``audit_log`` -> path. They are read in place, never changed, and remembered from then on.
     """
 
     def __init__(self, spark: SparkSession, root: str, history: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.history = dict(history or {})
+        self.history = self._remembered(history or {})
         self.load_store = ReleaseStore(spark, f"{self.root}/loads")
         self.model_store = ReleaseStore(spark, f"{self.root}/models")
         self.failure_store = ReleaseStore(spark, f"{self.root}/failures")
@@ -55,6 +58,23 @@ class Warehouse:
         """The rows that a table had before the warehouse began; none if it has no history."""
         return self._read(name, self._history_paths(name))
 
+    def _remembered(self, given: Mapping[str, str]) -> dict[str, str]:
+        """Record newly given history, so that a later run cannot rebuild without it by accident."""
+        if unknown := set(given) - set(_INHERITABLE):
+            raise ValueError(f"Only {_INHERITABLE} can have a history, not {sorted(unknown)}")
+        files, history = FileSystem(self.spark, self.root), {}
+        for name in _INHERITABLE:
+            record = f"{self.root}/history/{name}"
+            path = existing_location(self.spark, given[name]) if name in given else None
+            if files.exists(record):
+                history[name] = files.read_text(record)
+                if path not in (None, history[name]):
+                    raise ValueError(f"{name} already continues {history[name]}, not {path}")
+            elif path is not None:
+                files.write_text(record, path)
+                history[name] = path
+        return history
+
     def _history_paths(self, name: str) -> list[str]:
         return [str(self.history[name])] if name in self.history else []
 

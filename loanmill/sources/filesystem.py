@@ -12,6 +12,10 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and authority, valid from any working directory."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def absolute_path(self, path: str) -> str:
         """The path from the root of the file system, without scheme or authority."""
         return self._fs.makeQualified(self._path(path)).toUri().getPath()
@@ -62,3 +66,11 @@ class FileSystem:
 
     def _glob(self, pattern: str):
         return self._fs.globStatus(self._path(pattern)) or []
+
+
+def existing_location(spark: SparkSession, path: str) -> str:
+    """The qualified form of a path, which must exist."""
+    files = FileSystem(spark, str(path))
+    if not files.exists(str(path)):
+        raise FileNotFoundError(path)
+    return files.qualified(str(path))

@@ -56,6 +56,14 @@ def test_a_build_that_fails_its_tests_is_not_published(warehouse, deliver, monke
     assert by_key(warehouse.models()["fct_loans"], "loan_id").keys() == {"1", "2"}
 
 
+def test_a_warehouse_remembers_its_history(spark, tmp_path, warehouse):
+    assert Warehouse(spark, warehouse.root).bronze().count() == 3
+    with pytest.raises(ValueError, match="already continues"):
+        Warehouse(spark, warehouse.root, {"loans_raw": tmp_path})
+    with pytest.raises(FileNotFoundError):
+        Warehouse(spark, warehouse.root, {"audit_log": tmp_path / "mistyped"})
+
+
 def test_unknown_models_are_refused(warehouse):
     with pytest.raises(ValueError, match="dim_weather"):
         build(warehouse, NOW, ["dim_weather"])
