@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -106,68 +107,65 @@ class DataTestError(Exception):
 def run_checks(models: Models, checks: Sequence[Check], count_distinct: bool = True) -> DataFrame:
     """One row per check, in one job that reads each model once.
 
-    Tested values are counted per distinct value, from which every kind of failure follows. Without
-    ``count_distinct``, values that only need to be non-null are not told apart, and not shuffled.
+    Without ``count_distinct``, values that only need to be non-null are not told apart, which
+    keeps them out of the shuffle.
     """
-    subjects = list(dict.fromkeys((check.model, check.subject) for check in checks))
-
-    def probe(model: str, subject: str) -> str:
-        own = [check for check in checks if (check.model, check.subject) == (model, subject)]
-        judged = [check.violation() for check in own if check.name != "not_null"]
-        value = f"string({subject})" if count_distinct or judged else f"nvl2({subject}, '', NULL)"
-        return f"{subjects.index((model, subject))}, {value}, {' OR '.join(['false', *judged])}"
-
-    def probes(model: str) -> DataFrame:
-        own = [probe(*subject) for subject in subjects if subject[0] == model]
-        return models[model].selectExpr(
-            f"stack({len(own)}, {', '.join(own)}) AS (subject, value, is_bad)"
+    by_subject = defaultdict(list)
+    for check in checks:
+        by_subject[check.model, check.subject].append(check)
+    groups = list(by_subject.values())
+
+    statistics = _subject_statistics(models, groups, count_distinct)
+    types = {"subject_no": "int", "check_no": "int"}
+    types |= dict.fromkeys(["model", "column_name", "test"], "string")
+    declared = [
+        (subject_no, checks.index(check), check.model, check.subject, check.name)
+        for subject_no, group in enumerate(groups)
+        for check in group
+    ]
+    failures = " ".join(f"WHEN {literal(name)} THEN {column}" for name, column in _FAILURES.items())
+    return (
+        constant_rows(statistics.sparkSession, types, declared)
+        .join(statistics, "subject_no", "left")
+        .fillna(0)
+        .selectExpr(
+            "check_no",
+            "model",
+            "column_name",
+            "test",
+            "rows_checked",
+            "distinct_values",
+            f"CASE test {failures} ELSE bad_rows END AS failures",
         )
+    )
 
+
+def _subject_statistics(
+    models: Models, groups: Sequence[Sequence[Check]], count_distinct: bool
+) -> DataFrame:
+    """Per group of checks that share a subject, the counts from which their failures follow."""
+    probes = defaultdict(list)
+    for subject_no, group in enumerate(groups):
+        model, subject = group[0].model, group[0].subject
+        violations = [check.violation() for check in group if check.name != "not_null"]
+        needs_values = count_distinct or violations
+        value = f"string({subject})" if needs_values else f"nvl2({subject}, '', NULL)"
+        probes[model].append(f"{subject_no}, {value}, {' OR '.join(violations) or 'false'}")
+
+    values = union_all(
+        models[model].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (subject_no, value, bad)")
+        for model, own in probes.items()
+    )
     statistics = named(
         rows_checked="sum(count)",
         distinct_values="count(value)",
         null_rows="sum(if(value IS NULL, count, 0))",
         repeated_values="count_if(value IS NOT NULL AND count > 1)",
-        bad_values="count_if(is_bad)",
-        bad_rows="sum(if(is_bad, count, 0))",
-    )
-    found = (
-        union_all(map(probes, dict.fromkeys(model for model, _ in subjects)))
-        .groupBy("subject", "value", "is_bad")
-        .count()
-        .groupBy("subject")
-        .agg(*statistics)
-    )
-    declared = constant_rows(
-        found.sparkSession,
-        {
-            "check_no": "int",
-            "subject": "int",
-            "model": "string",
-            "column_name": "string",
-            "test": "string",
-        },
-        [
-            (
-                number,
-                subjects.index((check.model, check.subject)),
-                check.model,
-                check.subject,
-                check.name,
-            )
-            for number, check in enumerate(checks)
-        ],
-    )
-    failures = " ".join(f"WHEN {literal(name)} THEN {column}" for name, column in _FAILURES.items())
-    return declared.join(found, "subject", "left").selectExpr(
-        "check_no",
-        "model",
-        "column_name",
-        "test",
-        "coalesce(rows_checked, 0) AS rows_checked",
-        "coalesce(distinct_values, 0) AS distinct_values",
-        f"coalesce(CASE test {failures} ELSE bad_rows END, 0) AS failures",
+        bad_values="count_if(bad)",
+        bad_rows="sum(if(bad, count, 0))",
     )
+    frequencies = values.groupBy("subject_no", "value", "bad").count()
+    return frequencies.groupBy("subject_no").agg(*statistics)
 
 
 def schema_tests(models: Models) -> DataFrame:
@@ -200,6 +198,7 @@ def enforce(models: Models, names: Collection[str]) -> dict[str, int]:
     Raises ``DataTestError`` if a test fails.
     """
     checks = [check for check in (*SCHEMA_CHECKS, *ASSERTIONS) if check.model in names]
+    # A model without tests gets an assertion that cannot fail, so that its rows are counted too.
     tested = {check.model for check in checks}
     checks += [Check(name, "row_count", "false") for name in names if name not in tested]
     results = run_checks(models, checks, count_distinct=False).collect()
@@ -228,13 +227,8 @@ def silver_violations(silver: DataFrame) -> DataFrame:
     outcomes = ", ".join(
         f"{literal(name)}, {value}, {check.violation()}" for name, (check, value) in tests.items()
     )
-    return (
-        silver.selectExpr(
-            "loan_id", f"stack({len(tests)}, {outcomes}) AS (test, bad_value, broken)"
-        )
-        .where("broken")
-        .drop("broken")
-    )
+    stacked = f"stack({len(tests)}, {outcomes}) AS (test, bad_value, broken)"
+    return silver.selectExpr("loan_id", stacked).where("broken").drop("broken")
 
 
 def _silver_balance(models: Models) -> DataFrame:

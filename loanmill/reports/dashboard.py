@@ -65,24 +65,17 @@ def publish_panels(panels_by_name: Mapping[str, DataFrame], store: ReleaseStore)
 
 def panel_summary(published: Release) -> DataFrame:
     """One row per published panel: its rows, the loans it covers and its highest default rate."""
-
-    def first_present(name: str, *columns: str) -> str | None:
-        return next((c for c in columns if c in published.tables[name].columns), None)
-
-    loan_counts = {name: first_present(name, *_LOAN_COUNT_COLUMNS) for name in published.tables}
-    panel_rows = [
-        published.table(name).selectExpr(
-            f"{literal(name)} AS panel",
-            "1 AS row_count",
-            f"bigint({loans or 'NULL'}) AS loans",
-            f"double({first_present(name, 'default_rate') or 'NULL'}) AS default_rate",
+    panel_rows, if_empty = [], []
+    for name, table in published.tables.items():
+        loans = next((column for column in _LOAN_COUNT_COLUMNS if column in table.columns), None)
+        rate = "default_rate" if "default_rate" in table.columns else None
+        counted = named(
+            panel=literal(name), row_count="1", loans=loans or "NULL", rate=rate or "NULL"
         )
-        for name, loans in loan_counts.items()
-    ]
-    if_empty = constant_rows(
-        published.store.spark,
-        {"panel": "string", "row_count": "int", "loans": "bigint", "default_rate": "double"},
-        [(name, 0, 0 if loans else None, None) for name, loans in loan_counts.items()],
-    )
-    figures = named(**summed(["row_count", "loans"]), max_default_rate="max(default_rate)")
-    return union_all([if_empty, *panel_rows]).groupBy("panel").agg(*figures)
+        panel_rows.append(published.table(name).select(*counted))
+        if_empty.append((name, 0, 0 if loans else None, None))
+
+    types = {"panel": "string", "row_count": "int", "loans": "bigint", "rate": "double"}
+    rows = union_all([constant_rows(published.store.spark, types, if_empty), *panel_rows])
+    figures = named(row_count="sum(row_count)", loans="sum(loans)", max_default_rate="max(rate)")
+    return rows.groupBy("panel").agg(*figures)

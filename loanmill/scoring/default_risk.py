@@ -53,9 +53,8 @@ def odds_ratios(loans: DataFrame) -> DataFrame:
     ratios = [None] * (len(ODDS_TERMS) + 1)
     if 0 < totals.defaults < totals.loans:
         design = VectorAssembler(inputCols=list(ODDS_TERMS), outputCol="features").transform(cells)
-        fit = GeneralizedLinearRegression(
-            family="binomial", weightCol="loans", tol=1e-7
-        ).fit(design)
+        regression = GeneralizedLinearRegression(family="binomial", weightCol="loans", tol=1e-7)
+        fit = regression.fit(design)
         ratios = [_odds_ratio(coefficient) for coefficient in (fit.intercept, *fit.coefficients)]
     return constant_rows(
         loans.sparkSession,
@@ -97,10 +96,8 @@ def stored_model(store: ReleaseStore) -> PipelineModel:
 
 def area_under_curve(scores: DataFrame) -> float | None:
     """The AUC on the closed loans, with probabilities taken to four decimals; None if undefined."""
-    closed = scores.where("is_closed")
-    found = rank_separation(
-        closed, ["is_closed"], "round(default_probability, 4)", "is_default = 1"
-    ).first()
+    closed = scores.where("is_closed").selectExpr("*", "round(default_probability, 4) AS score")
+    found = rank_separation(closed, ["is_closed"], "score", "is_default = 1").first()
     return found.auc if found else None
 
 

@@ -21,34 +21,36 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # The JVM never compiles a method above 8000 bytes, and Silver's fused projections are larger.
 WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
-# No result depends on these; they only make the jobs faster.
-RECOMMENDED_SETTINGS = {
-    **WIDE_ROW_SETTINGS,
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
-
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings; master and sizing come from spark-submit."""
-    options = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    """A session for the jobs. Master and sizing come from ``settings`` or from spark-submit.
+
+    Any other session gives the same results; this one only gets there a little faster.
+    """
+    options = {"spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    _set_where_unset(spark, WIDE_ROW_SETTINGS)
+    return spark
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Inside a ``with`` block, apply those of ``settings`` that the session has not made itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    applied = _set_where_unset(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)
 
 
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

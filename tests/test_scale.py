@@ -16,7 +16,6 @@ from loanmill.plans.warehouse import Warehouse
 from loanmill.quality import queries as quality
 from loanmill.reports import queries as reports
 from loanmill.reports.slicers import Slicers
-from loanmill.session import shared_folder
 from loanmill.sources.landing import LandingFolder
 from tests.support import loan, session_settings, write_csv, write_parquet
 
@@ -107,10 +106,3 @@ def test_a_load_opens_only_the_chosen_landing_files(spark, tmp_path):
     lines = landing.lines()
     chosen = lines.where(lines.path.isin(landing.csv_files().first().path))
     assert metric(chosen, "Scan", "numOutputRows") == 2
-
-
-def test_scratch_space_is_the_folder_that_the_session_names(spark, tmp_path):
-    settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
-    with session_settings(spark, settings):
-        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-            assert shared_folder(spark) == str(tmp_path)

@@ -126,6 +126,11 @@ def test_odds_ratios_equal_newtons_method_on_single_loans(spark, data_dir, exact
     assert {(row["loans"], row["defaults"]) for row in found} == {(len(loans), outcomes.sum())}
 
 
+def test_a_term_that_never_varies_does_not_break_the_odds_fit(book):
+    found = by_key(default_risk.odds_ratios(book.where("term_months = 60")), "term")
+    assert len(found) == 5 and found["grade_step"]["odds_ratio"] > 1
+
+
 def test_default_scores_beat_the_baselines_on_newer_loans_and_can_be_reloaded(
     spark, tmp_path, book
 ):

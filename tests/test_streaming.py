@@ -128,6 +128,40 @@ def test_late_rows_count_in_their_own_day(spark, tmp_path, options, after_each_w
     }
 
 
+def test_a_stream_reads_an_inherited_table_as_well_as_later_loads(spark, tmp_path, options):
+    history = {
+        "loans_raw": write_parquet(tmp_path / "old.parquet", "loans_raw", [loan(1), loan(2)])
+    }
+    warehouse = Warehouse(spark, tmp_path / "warehouse", history)
+
+    def merged_loans() -> set[str]:
+        rows = bronze_stream(spark, *warehouse.bronze_paths())
+        ingest.start_fact_upsert(rows, warehouse, options, summaries=()).awaitTermination()
+        return set(column(warehouse.models()["fct_loans"], "loan_id"))
+
+    assert merged_loans() == {"1", "2"}
+    write_csv(tmp_path / "landing" / "b.csv", loan(2, grade="Z"), loan(3))
+    load_new_files(LandingFolder(spark, tmp_path / "landing"), warehouse, NOW)
+    assert merged_loans() == {"1", "3"}
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
+    store, folder = ReleaseStore(spark, tmp_path / "live"), tmp_path / "bronze"
+    folder.mkdir()
+    options = StreamOptions(tmp_path / "checkpoint", interval="100 milliseconds")
+    query = live.start_latest_loans(bronze_stream(spark, folder), store, options)
+    try:
+        for number in (1, 2):
+            write_parquet(tmp_path / "upload.parquet", "loans_raw", [loan(1)])
+            (tmp_path / "upload.parquet").rename(folder / f"{number}.parquet")
+            # The first call can be answered by a poll that began before the file arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert column(store.current().table("latest_loans"), "deliveries") == [number]
+    finally:
+        query.stop()
+
+
 def test_files_stream_through_bronze_into_the_fact_once(spark, tmp_path, options, crash_once):
     folder, warehouse = tmp_path / "landing", Warehouse(spark, tmp_path / "warehouse")
     write_csv(folder / "by batch.csv", loan(1))
