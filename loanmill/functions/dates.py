@@ -26,8 +26,3 @@ def epoch_seconds(timestamp: str) -> str:
 def from_epoch_seconds(seconds: str) -> str:
     """Whole seconds since 1970 as a zoneless timestamp."""
     return f"{_EPOCH} + CAST({seconds} AS INTERVAL SECOND)"
-
-
-def hour_number(timestamp: str) -> str:
-    """Whole hours since 1970: a bucket that never falls as time goes on."""
-    return f"(unix_date({day_of(timestamp)}) * 24 + hour({timestamp}))"

@@ -10,7 +10,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from loanmill.functions.csv_lines import is_csv_name
-from loanmill.functions.dates import hour_number
 from loanmill.functions.expressions import literal, named
 from loanmill.operators.running import with_running
 
@@ -67,9 +66,7 @@ def landing_rejects(files: DataFrame, now: datetime) -> DataFrame:
         .groupBy("moment")
         .agg(*named(arrivals="sum(arrivals)"))
     )
-    counted = with_running(
-        moments, "arrivals_so_far", "sum", "arrivals", order="moment", bucket=hour_number("moment")
-    )
+    counted = with_running(moments, "arrivals_so_far", "sum", "arrivals", "moment")
     return (
         ends.join(counted, "moment")
         .groupBy(*stays.columns)

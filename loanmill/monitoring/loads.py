@@ -7,7 +7,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanmill.functions.dates import day_of, hour_number
 from loanmill.functions.expressions import literal, named
 from loanmill.operators.frames import union_all
 from loanmill.operators.running import with_running
@@ -85,15 +84,8 @@ def load_delta(bronze: DataFrame) -> DataFrame:
     totals = {
         name: f"coalesce(sum({name}), 0)" for name in ("files", "rows_added", "loans", "new_loans")
     }
-    loads = checkpointed(counters.groupBy("_loaded_at").agg(*named(**totals)))
-    return with_running(
-        loads,
-        "rows_after",
-        "sum",
-        "rows_added",
-        order="_loaded_at",
-        bucket=hour_number("_loaded_at"),
-    ).selectExpr(
+    loads = counters.groupBy("_loaded_at").agg(*named(**totals))
+    return with_running(loads, "rows_after", "sum", "rows_added", "_loaded_at").selectExpr(
         "_loaded_at",
         "files",
         "rows_after - rows_added AS rows_before",
@@ -107,8 +99,9 @@ def load_delta(bronze: DataFrame) -> DataFrame:
 def layer_changes(audit_log: DataFrame) -> DataFrame:
     """Each successful build of a Silver or Gold model against that model's previous one.
 
-    Entries are linked within each day first. A build with a neighbour on both sides is then final,
-    so at most three entries per model and day meet to be linked across days.
+    The log is cut into ranges of equal size, and entries are linked within each range first. A
+    build with a neighbour on both sides is then final, so at most three entries per model and range
+    meet to be linked across ranges.
     """
     entries = audit_log.where(
         "layer IN ('SILVER', 'GOLD') AND status IN ('SUCCESS', 'FAILED')"
@@ -123,8 +116,11 @@ def layer_changes(audit_log: DataFrame) -> DataFrame:
         "if(false, struct(rows_loaded), NULL) AS previous",
         "false AS has_next",
     )
-    within_days = _link_builds(entries, lane=day_of("started_at"))
-    builds = _link_builds(within_days, lane="if(previous IS NOT NULL AND has_next, audit_id, NULL)")
+    ranges = entries.repartitionByRange("layer", "table_name", "started_at", "audit_id")
+    ranges = checkpointed(ranges.selectExpr("*", "spark_partition_id() AS range_no"))
+    within_ranges = _link_builds(ranges, lane="range_no")
+    is_final = "previous IS NOT NULL AND has_next"
+    builds = _link_builds(within_ranges, lane=f"if({is_final}, audit_id, NULL)")
     return builds.where("is_success").selectExpr(
         "audit_id",
         "layer",

@@ -12,20 +12,19 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanmill.functions.dates import epoch_seconds, from_epoch_seconds
 from loanmill.functions.expressions import literal, named
 from loanmill.monitoring.landing import IS_CSV
 from loanmill.operators.running import with_running
-from loanmill.session import checkpointed, run_concurrently
+from loanmill.session import run_concurrently
 from loanmill.sources.releases import ReleaseStore
 
 POLL_SECONDS = 30
 
 _EPOCH = datetime(1970, 1, 1)
 _POLL_INTERVAL = timedelta(seconds=POLL_SECONDS)
-_POLLS_PER_DAY = 24 * 60 * 60 // POLL_SECONDS
-_DAY = f"floor(poll / {_POLLS_PER_DAY})"
 
 
 @dataclass(frozen=True)
@@ -116,22 +115,14 @@ def _listed_spans(files: DataFrame, previous: int | None, last: int) -> DataFram
 
 def _pickups(listed: DataFrame) -> DataFrame:
     """Each CSV file with the first unblocked poll that lists it, if there is one."""
-    changes = checkpointed(
+    changes = (
         listed.selectExpr("stack(2, first_poll, 1, end_poll, -1) AS (poll, change)", "is_csv")
         .where("change = 1 OR NOT is_csv")
         .groupBy("poll")
         .agg(*named(change="sum(if(is_csv, 0, change))"))
     )
-    polls = with_running(changes, "blockers", "sum", "change", order="poll", bucket=_DAY)
-    polls = with_running(
-        polls,
-        "next_free",
-        "min",
-        "if(blockers = 0, poll, NULL)",
-        order="poll",
-        bucket=_DAY,
-        descending=True,
-    )
+    polls = with_running(changes, "blockers", "sum", "change", "poll")
+    polls = with_running(polls, "next_free", "min", "if(blockers = 0, poll, NULL)", F.desc("poll"))
     return (
         listed.where("is_csv")
         .join(polls.selectExpr("poll AS first_poll", "next_free"), "first_poll")

@@ -1,45 +1,50 @@
-"""Running aggregates over a whole table, without sorting it in one task."""
+"""Running aggregates and row numbers over a whole table, without sorting it in one task."""
 
 from __future__ import annotations
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from loanmill.functions.expressions import named
+from loanmill.session import checkpointed
 
 _COMBINE = {
     "sum": "coalesce({0}, 0) + coalesce({1}, 0)",
     "min": "least({0}, {1})",
 }
+_OWN_RANGE = "PARTITION BY _range ORDER BY _place ROWS UNBOUNDED PRECEDING"
+_EARLIER_RANGES = "ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def with_running(
-    rows: DataFrame,
-    name: str,
-    function: Literal["sum", "min"],
-    value: str,
-    *,
-    order: str,
-    bucket: str,
-    descending: bool = False,
+    rows: DataFrame, name: str, function: Literal["sum", "min"], value: str, *order: str | Column
 ) -> DataFrame:
-    """Add ``function(value)`` over each row and all rows before it in ``order``, as ``name``.
+    """Add ``function(value)`` over each row and all rows before it in the unique ``order``.
 
-    ``order`` is unique, and ``bucket`` is a coarser expression that never falls as it rises, such
-    as the hour of a time. Buckets are scanned in parallel; only their totals, one row each, meet
-    in one task to work out what each bucket inherits. ``rows`` is read twice.
+    The rows are sorted into ranges of equal size, however their values cluster, and the ranges are
+    scanned in parallel. Only their totals, one row per partition, meet in one task to work out
+    what each range inherits. ``rows`` is computed right away, so that the ranges stay fixed.
     """
-    direction = "DESC" if descending else "ASC"
-    preceding = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    earlier_buckets = f"ORDER BY _bucket {direction} {preceding}"
-    own_bucket = f"PARTITION BY _bucket ORDER BY {order} {direction} ROWS UNBOUNDED PRECEDING"
-
-    bucketed = rows.selectExpr("*", f"{bucket} AS _bucket")
-    inherited = (
-        bucketed.groupBy("_bucket")
-        .agg(*named(_total=f"{function}({value})"))
-        .selectExpr("_bucket", f"{function}(_total) OVER ({earlier_buckets}) AS _inherited")
+    placed = checkpointed(
+        rows.orderBy(*order).selectExpr(
+            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _place"
+        )
     )
-    running = _COMBINE[function].format("_inherited", f"{function}({value}) OVER ({own_bucket})")
-    return bucketed.join(inherited, "_bucket").selectExpr(*rows.columns, f"{running} AS {name}")
+    if placed.rdd.getNumPartitions() <= 1:
+        placed = placed.coalesce(1).selectExpr("*", "NULL AS _inherited")
+    else:
+        inherited = (
+            placed.groupBy("_range")
+            .agg(*named(_total=f"{function}({value})"))
+            .selectExpr("_range", f"{function}(_total) OVER ({_EARLIER_RANGES}) AS _inherited")
+        )
+        placed = placed.join(F.broadcast(inherited), "_range")
+    running = _COMBINE[function].format("_inherited", f"{function}({value}) OVER ({_OWN_RANGE})")
+    return placed.selectExpr(*rows.columns, f"{running} AS {name}")
+
+
+def numbered(rows: DataFrame, name: str, *order: str | Column) -> DataFrame:
+    """Add the int column ``name``, which counts from 1 in ``order``."""
+    return with_running(rows, name, "sum", "1", *order).withColumn(name, F.col(name).cast("int"))

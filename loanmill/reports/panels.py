@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loanmill.functions.arithmetic import millions, percentage, ratio, rounded_ratio
 from loanmill.functions.expressions import named
-from loanmill.operators.numbering import numbered
+from loanmill.operators.running import numbered
 
 # Smaller groups are left out of the rankings, where their default rates would be mostly noise.
 MIN_LOANS = 100

@@ -14,7 +14,7 @@ from loanmill.functions.expressions import array_of, named
 from loanmill.models.dimensions import DIMENSIONS
 from loanmill.models.star import STAR_DIMENSIONS
 from loanmill.operators.frames import constant_rows, union_all
-from loanmill.operators.numbering import numbered
+from loanmill.operators.running import numbered
 from loanmill.reports.panels import KPIS
 
 # Each multi-choice slicer and the star column that it restricts.

@@ -9,7 +9,7 @@ import pytest
 from loanmill.session import build_session
 from loanmill.sources.schemas import SCHEMAS, ddl
 from tests.awkward_data import write_awkward_folder
-from tests.support import INPUT_TABLES, write_parquet
+from tests.support import INPUT_TABLES, session_settings, write_parquet
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +32,13 @@ def spark():
     return session
 
 
+@pytest.fixture(params=["true", "false"], ids=["one partition", "many partitions"])
+def one_or_many_partitions(request, spark):
+    """Small shuffles normally end up in one partition, which would hide mistakes at the seams."""
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": request.param}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_folder(tmp_path_factory):
     """``name -> path`` of a given data folder, or of the made-up 'awkward' and 'empty' ones."""

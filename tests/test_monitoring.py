@@ -1,11 +1,14 @@
-"""The sensor across restarts, and the parameters of the load history."""
+"""The sensor across restarts, timelines across partitions, and the load history's period."""
 
 from datetime import datetime, timedelta
 
+import pytest
+
 from loanmill.monitoring import loads, queries
 from loanmill.monitoring.sensor import LandingSensor
+from loanmill.plain_sql import PlainSql
 from loanmill.sources.tables import read_table
-from tests.support import NOW, assert_same_rows, by_key, column, records
+from tests.support import NOW, SqlResults, assert_same_rows, by_key, column, records
 
 
 def at(seconds: float) -> datetime:
@@ -55,6 +58,16 @@ def test_a_restarted_sensor_carries_on_where_it_stopped(spark, tmp_path, data_fo
     assert_same_rows(sensor.pickups(files), queries.landing_sensor(spark, data_folder("awkward")))
 
 
+@pytest.mark.usefixtures("one_or_many_partitions")
+@pytest.mark.parametrize(
+    "name", ["landing_sensor", "landing_rejects", "load_delta", "layer_audit_changes"]
+)
+def test_timelines_are_stitched_across_partitions(spark, data_folder, name):
+    data_dir = data_folder("awkward")
+    expected = SqlResults(data_dir, PlainSql())[name]
+    assert_same_rows(getattr(queries, name)(spark, data_dir), expected)
+
+
 def test_load_history_includes_both_ends_of_its_period(table):
     entries = (
         {"audit_id": second, "layer": "BRONZE", "table_name": "LOANS_RAW", "started_at": at(second)}

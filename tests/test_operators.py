@@ -13,11 +13,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from loanmill.operators.absorption import absorption_probability
 from loanmill.operators.latest import greatest_row
 from loanmill.operators.median import exact_median
-from loanmill.operators.numbering import numbered
-from loanmill.operators.running import with_running
+from loanmill.operators.running import numbered, with_running
 from loanmill.operators.runs import value_runs
 from loanmill.operators.separation import rank_separation
-from tests.support import by_key, records, session_settings
+from tests.support import by_key, records
 
 
 @pytest.fixture
@@ -47,31 +46,22 @@ def test_greatest_row_compares_left_to_right_with_null_lowest(frame):
     ]
 
 
-@pytest.mark.parametrize("descending", [False, True])
+@pytest.mark.usefixtures("one_or_many_partitions")
+@pytest.mark.parametrize("order", [F.asc, F.desc])
 @pytest.mark.parametrize("function", [sum, min])
-def test_running_aggregate_crosses_buckets(frame, function, descending):
+def test_running_aggregate_continues_across_partitions(frame, function, order):
     rng = random.Random(2)
-    rows = sorted(
-        ((t, rng.randrange(-50, 50)) for t in rng.sample(range(900), 150)), reverse=descending
-    )
-    found = with_running(
-        frame("t v", rows),
-        "r",
-        function.__name__,
-        "v",
-        order="t",
-        bucket="t DIV 20",
-        descending=descending,
-    )
+    rows = [(t, rng.randrange(-50, 50)) for t in rng.sample(range(900), 150)]
+    rows.sort(reverse=order is F.desc)
+    found = with_running(frame("t v", rows), "r", function.__name__, "v", order("t"))
     expected = {t: function(v for _, v in rows[: index + 1]) for index, (t, _) in enumerate(rows)}
     assert {row["t"]: row["r"] for row in records(found)} == expected
 
 
-@pytest.mark.parametrize("coalesce", ["true", "false"])
-def test_numbering_continues_across_partitions(spark, frame, coalesce):
+@pytest.mark.usefixtures("one_or_many_partitions")
+def test_numbering_continues_across_partitions(frame):
     values = random.Random(1).sample(range(10_000), 300)
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": coalesce}):
-        found = numbered(frame("v", zip(values)), "n", F.desc("v"))
+    found = numbered(frame("v", zip(values)), "n", F.desc("v"))
     assert dict(found.collect()) == {v: n for n, v in enumerate(sorted(values, reverse=True), 1)}
 
 
