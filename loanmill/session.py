@@ -25,9 +25,14 @@ WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Master and sizing come from ``settings`` or from spark-submit.
 
-    Any other session gives the same results; this one only gets there a little faster.
+    Any other session gives the same results; this one is only a little faster and tidier.
     """
-    options = {"spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})}
+    options = {
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A stream that runs for months would otherwise keep every batch's checkpoint files.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        **(settings or {}),
+    }
     spark = SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
     _set_where_unset(spark, WIDE_ROW_SETTINGS)
     return spark

@@ -23,6 +23,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def matches(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, in order."""
         return [status.getPath().toString() for status in self._glob(pattern)]

@@ -26,8 +26,10 @@ from loanmill.operators.frames import union_all
 from loanmill.sources.filesystem import FileSystem
 from loanmill.sources.schemas import ddl
 
-# How many sets of changes a table may collect before it is rewritten as one.
+# How many sets of changes a table may collect before they are folded together.
 MAX_PENDING_CHANGES = 10
+# A part is rewritten only once it is at most this many times as large as all that follow it.
+_FOLD_RATIO = 4
 
 _DIGITS = 8
 _ANY_RELEASE = "[0-9]" * _DIGITS
@@ -80,15 +82,12 @@ class ReleaseStore:
         return self.files.last_match(self.pattern(name)) is not None
 
     def compact(self, max_pending_changes: int = MAX_PENDING_CHANGES) -> None:
-        """Rewrite tables with too many sets of changes, so that reading them stays cheap."""
+        """Fold the changes of tables that have too many, so that reading them stays cheap."""
         draft = self.draft()
-        due = [
-            name
-            for name, table in draft.tables.items()
-            if table.releases[max_pending_changes + 1 :]
-        ]
+        pending = {name: len(table.releases) - 1 for name, table in draft.tables.items()}
+        due = [name for name, changes in pending.items() if changes > max_pending_changes]
         for name in due:
-            draft.replace(name, draft.table(name), draft.tables[name].partition_by)
+            draft.fold(name)
         if due:
             draft.publish()
 
@@ -121,28 +120,33 @@ class Release:
         if name not in self.tables:
             raise LookupError(f"Table {name} has not been published under {self.store.root}")
         stored = self.tables[name]
-        base, *later = stored.releases
-        if not later:
-            rows = self._read(name, base, stored.columns)
-            return rows.selectExpr(*stored.columns) if stored.partition_by else rows
+        if len(stored.releases) > 1:
+            return self._live(name, stored.releases)
+        rows = self._read(name, stored.releases[0], stored.columns)
+        return rows.selectExpr(*stored.columns) if stored.partition_by else rows
+
+    def written(self, name: str) -> DataFrame:
+        """Only the rows that this release inserted or replaced."""
+        return self._live(name, [self.number])
+
+    def _live(self, name: str, releases: Sequence[int]) -> DataFrame:
+        rows = self._newest_per_key(name, releases).where("_deleted IS NULL")
+        return rows.selectExpr(*self.tables[name].columns)
 
+    def _newest_per_key(self, name: str, releases: Sequence[int]) -> DataFrame:
+        """Each key's row, or its ``_deleted`` marker, from the last of ``releases`` with one."""
+        stored = self.tables[name]
         columns = {**stored.columns, "_deleted": "boolean"}
-        parts = [
+        *older, newest = (
             self._read(name, number, columns).selectExpr("*", f"{number} AS _release")
-            for number in stored.releases
-        ]
-        changes = union_all(parts[1:]).selectExpr(
-            f"{stored.key} AS _key", "_release AS _changed_in"
+            for number in releases
         )
-        outdated = F.expr(f"{stored.key} = _key AND _release < _changed_in")
-        kept = union_all(parts[:-1]).join(changes, outdated, "left_anti")
-        return kept.unionByName(parts[-1]).where("_deleted IS NULL").selectExpr(*stored.columns)
-
-    def written(self, name: str) -> DataFrame:
-        """Only the rows that this release inserted or replaced."""
-        columns = self.tables[name].columns
-        rows = self._read(name, self.number, {**columns, "_deleted": "boolean"})
-        return rows.where("_deleted IS NULL").selectExpr(*columns)
+        if older:
+            changes = union_all([*older[1:], newest])
+            changed = changes.selectExpr(f"{stored.key} AS _key", "_release AS _changed_in")
+            outdated = F.expr(f"{stored.key} = _key AND _release < _changed_in")
+            newest = union_all(older).join(changed, outdated, "left_anti").unionByName(newest)
+        return newest.drop("_release")
 
     def _read(self, name: str, number: int, columns: dict[str, str]) -> DataFrame:
         folder = self.folder if number == self.number else self.store.folder(number)
@@ -180,15 +184,22 @@ class Draft(Release):
         """
         if name not in self.tables:
             return self.replace(name, rows, partition_by)
-        stored = self.tables[name]
         if deleted_keys is not None:
             markers = deleted_keys.selectExpr(key, "true AS _deleted")
             rows = rows.unionByName(markers, allowMissingColumns=True)
-        rows.write.partitionBy(*stored.partition_by).parquet(f"{self.folder}/{name}")
-        releases = [*stored.releases, self.number]
-        self.tables[name] = StoredTable(stored.columns, stored.partition_by, releases, key)
+        self._write_on_top(name, rows, self.tables[name].releases, key)
         return self.written(name)
 
+    def fold(self, name: str) -> None:
+        """Rewrite a table's newest parts as one, leaving the much larger older ones alone."""
+        stored = self.tables[name]
+        sizes = [self.store.files.size(f"{self.store.folder(n)}/{name}") for n in stored.releases]
+        kept = 0
+        while kept < len(sizes) - 2 and sizes[kept] > _FOLD_RATIO * sum(sizes[kept + 1 :]):
+            kept += 1
+        rows = self._newest_per_key(name, stored.releases[kept:]) if kept else self.table(name)
+        self._write_on_top(name, rows, stored.releases[:kept], stored.key)
+
     def withdraw(self, names: Iterable[str]) -> None:
         """Leave tables out of this release. Their files stay where they are."""
         for name in names:
@@ -202,3 +213,9 @@ class Draft(Release):
         self.store.files.write_text(f"{self.folder}/{_MANIFEST}", manifest)
         self.store.files.rename(self.folder, self.store.folder(self.number))
         return Release(self.store, self.number, self.tables, bookmarks)
+
+    def _write_on_top(self, name: str, rows: DataFrame, below: Sequence[int], key: str) -> None:
+        stored = self.tables[name]
+        rows.write.partitionBy(*stored.partition_by).parquet(f"{self.folder}/{name}")
+        releases = [*below, self.number]
+        self.tables[name] = StoredTable(stored.columns, stored.partition_by, releases, key)

@@ -60,6 +60,33 @@ def test_upserts_deletes_and_compaction_behave_like_a_dictionary(store, rows):
         assert len(store.current().tables["t"].releases) <= 4
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, store, rows):
+    draft = store.draft()
+    draft.replace("t", spark.range(50_000).selectExpr("int(id) AS k", "hash(id) AS v"))
+    draft.publish()
+    expected = contents(store) | {1: -1, 2: -3}
+    del expected[3]
+
+    for changed, deleted in [({1: -1}, 2), ({3: -2}, 4), ({2: -3, 4: expected[4]}, 3)]:
+        draft = store.draft()
+        draft.upsert("t", rows(changed), "k", rows({deleted: None}))
+        draft.publish()
+    store.compact(max_pending_changes=2)
+    assert store.current().tables["t"].releases == [1, 5]
+    assert contents(store) == expected
+
+
+def test_a_row_that_changes_partition_leaves_no_old_row_behind(store, rows):
+    for values in ({1: 0, 2: 0}, {1: 1}, {3: 1}):
+        draft = store.draft()
+        draft.upsert("t", rows(values), "k", partition_by=["v"])
+        draft.publish()
+    for _ in range(2):
+        assert dict(store.current().table("t").where("v = 0").collect()) == {2: 0}
+        assert contents(store) == {1: 1, 2: 0, 3: 1}
+        store.compact(max_pending_changes=1)
+
+
 def test_replaced_tables_stay_readable_and_are_listed_as_superseded(store, rows):
     releases = []
     for value in (1, 2):
