@@ -23,20 +23,14 @@ def model_inventory(models: Mapping[str, DataFrame], bronze: DataFrame | None =
         tables["loans_raw"] = ("BRONZE", bronze)
 
     def measures(name: str, rows: DataFrame) -> DataFrame:
-        funded, defaults = (
-            "funded_amnt",
-            "is_default",
-        ) if name in _LOAN_LEVEL else ("NULL", "NULL")
-        return rows.selectExpr(
-            f"{literal(name)} AS table_name",
-            f"bigint({funded}) AS funded",
-            f"bigint({defaults}) AS defaults",
-        )
+        if name not in _LOAN_LEVEL:
+            rows = rows.selectExpr("NULL AS funded_amnt", "NULL AS is_default")
+        return rows.selectExpr(f"{literal(name)} AS table_name", "funded_amnt", "is_default")
 
     found = (
         union_all(measures(name, rows) for name, (_, rows) in tables.items())
         .groupBy("table_name")
-        .agg(*named(row_count="count(*)", funded="sum(funded)", defaults="sum(defaults)"))
+        .agg(*named(row_count="count(*)", funded="sum(funded_amnt)", defaults="sum(is_default)"))
     )
     listed = constant_rows(
         found.sparkSession,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,15 +11,18 @@ from pyspark.sql import DataFrame
 from loanmill.functions.expressions import literal, named, one_of
 from loanmill.session import checkpointed
 
+log = logging.getLogger(__name__)
+
 # With more new files than this, naming them all would cost more than skipping the others saves.
 _MAX_NAMED_FILES = 20_000
 
 
 class LoadMark(NamedTuple):
-    """The newest load that has been merged: its stamp, as text, and the rows that it had then."""
+    """The newest merged load: its stamp as text, its rows, and the rows of all loads before it."""
 
     loaded_at: str
     rows: int
+    earlier_rows: int
 
     @property
     def stamp(self) -> str:
@@ -27,31 +32,39 @@ class LoadMark(NamedTuple):
 def newest_load(bronze: DataFrame, rows: str = "1") -> LoadMark | None:
     """The mark that covers all of ``bronze``, whose rows each stand for ``rows``; None if empty."""
     loads = bronze.groupBy("_loaded_at").agg(*named(rows=f"sum({rows})"))
-    newest = loads.selectExpr("string(max(_loaded_at))", "max_by(rows, _loaded_at)").first()
-    return None if newest[0] is None else LoadMark(*newest)
+    figures = ["string(max(_loaded_at))", "max_by(rows, _loaded_at)", "sum(rows)"]
+    loaded_at, own_rows, all_rows = loads.selectExpr(*figures).first()
+    return None if loaded_at is None else LoadMark(loaded_at, own_rows, all_rows - own_rows)
 
 
-def rows_after(bronze: DataFrame, mark: LoadMark | None) -> tuple[DataFrame, LoadMark | None]:
-    """The Bronze rows that ``mark`` does not cover, and the mark that covers them too.
+def rows_after(
+    bronze: DataFrame, mark: LoadMark | None, loaded_before: datetime | None = None
+) -> tuple[DataFrame, LoadMark | None]:
+    """The Bronze rows to merge on top of ``mark``, and the mark that covers them too.
 
-    The marked load counts as new again if it has grown, because a long backlog is published in
-    several parts under one stamp.
+    Usually these are the later loads. The marked load counts again if it has grown, because a long
+    backlog is published in several parts under one stamp. If rows with still older stamps have
+    appeared, any loan may be affected, and all rows are returned.
 
     Parquet statistics cannot skip by a zoneless timestamp. So the stamps, one tiny column, are read
     first, and the returned rows are confined to the files that hold new ones.
     """
+    if loaded_before is not None:
+        is_merged = f"_loaded_at <= {mark.stamp}" if mark else "false"
+        bronze = bronze.where(f"_loaded_at < {literal(loaded_before)} OR {is_merged}")
     if mark is None:
         return bronze, newest_load(bronze)
-    recent = checkpointed(
-        bronze.where(f"_loaded_at >= {mark.stamp}")
-        .groupBy("_loaded_at", *named(path="_metadata.file_path"))
-        .count()
-    )
-    has_grown = newest_load(recent.where(f"_loaded_at = {mark.stamp}"), "count") != mark
-    is_new = f"_loaded_at {'>=' if has_grown else '>'} {mark.stamp}"
-    files = recent.where(is_new).select("path").distinct().take(_MAX_NAMED_FILES + 1)
+
+    loads = checkpointed(bronze.groupBy("_loaded_at", *named(path="_metadata.file_path")).count())
+    recounted = newest_load(loads.where(f"_loaded_at <= {mark.stamp}"), "count")
+    if recounted is None or recounted.earlier_rows != mark.earlier_rows:
+        log.warning("Bronze has changed before %s; merging all of it again", mark.loaded_at)
+        return bronze, newest_load(loads, "count")
+
+    is_new = f"_loaded_at {'>' if recounted == mark else '>='} {mark.stamp}"
+    files = loads.where(is_new).select("path").distinct().take(_MAX_NAMED_FILES + 1)
     if not files:
         return bronze.limit(0), mark
     if len(files) <= _MAX_NAMED_FILES:
         bronze = bronze.where(one_of("_metadata.file_path", (file.path for file in files)))
-    return bronze.where(is_new), newest_load(recent, "count")
+    return bronze.where(is_new), newest_load(loads, "count")

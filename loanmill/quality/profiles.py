@@ -63,9 +63,8 @@ def parse_failures(bronze: DataFrame) -> DataFrame:
         unparsable="sum(if(bad_value IS NULL, 0, count))",
         top_bad_value="min(if(bad_value IS NULL, NULL, struct(-count, bad_value))).bad_value",
     )
-    profile = outcomes.groupBy(
-        "field", "is_missing", "bad_value"
-    ).count().groupBy("field").agg(*figures)
+    frequencies = outcomes.groupBy("field", "is_missing", "bad_value").count()
+    profile = frequencies.groupBy("field").agg(*figures)
     names = bronze.sparkSession.sql(
         f"SELECT posexplode({array_of(fields)}) AS (field, column_name)"
     )

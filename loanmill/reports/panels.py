@@ -149,9 +149,8 @@ def vintage_era_cards(totals: DataFrame, cards: int = ERA_CARDS) -> DataFrame:
         loans=_LOANS, default_rate=_DEFAULT_RATE, avg_fico=_AVG_FICO, avg_rate=_AVG_RATE
     )
     eras = totals.groupBy("vintage_era").agg(*figures)
-    return _ranked(
-        eras, "card_no", "default_rate DESC, vintage_era"
-    ).where(F.col("card_no") <= cards)
+    ranked = _ranked(eras, "card_no", "default_rate DESC, vintage_era")
+    return ranked.where(F.col("card_no") <= cards)
 
 
 def vintage_curve(totals: DataFrame) -> DataFrame:

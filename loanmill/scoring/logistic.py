@@ -59,9 +59,8 @@ def fit_logistic(
     If the label never varies there is nothing to learn, and the model predicts its smoothed mean.
     """
     labelled = rows.selectExpr("*", f"double({label}) AS label", f"double({weight}) AS weight")
-    seen = labelled.agg(
-        *named(rows="count(*)", total="sum(label)", varies="min(label) < max(label)")
-    ).first()
+    figures = named(rows="count(*)", total="sum(label)", varies="min(label) < max(label)")
+    seen = labelled.agg(*figures).first()
     if not seen.varies:
         mean = ((seen.total or 0.0) + 0.5) / (seen.rows + 1)
         return PipelineModel([_adding(f"{literal(mean)} AS {output}")])

@@ -4,6 +4,7 @@ from pathlib import Path
 
 from loanmill.cli import main
 from loanmill.plans.warehouse import Warehouse
+from loanmill.quality.checks import DataTestError
 from tests.support import loan, write_csv
 
 
@@ -29,3 +30,12 @@ def test_from_landing_files_to_exports(spark, tmp_path, capsys):
 
     Warehouse(spark, tmp_path / "warehouse").models().register_views()
     assert spark.sql("SELECT sum(net_loss_amount) FROM fct_loans").first()[0] == 3000
+
+
+def test_a_failed_data_test_shows_its_rows_and_exits_with_1(spark, tmp_path, capsys, monkeypatch):
+    def fail(*_):
+        raise DataTestError({"unique on fct_loans.loan_id": spark.range(4711, 4712)})
+
+    monkeypatch.setattr("loanmill.cli.build", fail)
+    assert main(["build", "--warehouse", str(tmp_path)]) == 1
+    assert "4711" in capsys.readouterr().out

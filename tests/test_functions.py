@@ -97,9 +97,8 @@ def test_rounded_ratio_is_exact(evaluate, digits):
         return (units if numerator > 0 else -units) / 10**digits
 
     n, d = map(list, zip(*pairs))
-    assert evaluate(
-        arithmetic.rounded_ratio("n", "d", digits), n=n, d=d
-    ) == [exact(*p) for p in pairs]
+    found = evaluate(arithmetic.rounded_ratio("n", "d", digits), n=n, d=d)
+    assert found == [exact(*pair) for pair in pairs]
 
 
 def test_ratios_of_nothing_are_null(evaluate):

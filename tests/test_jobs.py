@@ -102,6 +102,16 @@ def test_a_load_that_grows_after_its_merge_is_merged_again(warehouse, deliver):
     assert by_key(warehouse.models()["fct_loans"], "loan_id").keys() == {"1", "2", "4"}
 
 
+def test_a_merge_goes_on_from_a_build_and_notices_a_backfill(warehouse, deliver):
+    build(warehouse, NOW, ["silver_loans", "fct_loans"])
+    assert not merge_new_loads(warehouse, NOW)
+    assert not merge_new_loads(warehouse, NOW, loaded_before=datetime(2020, 1, 1))
+
+    deliver("backfill", *(loan(number, _loaded_at=datetime(2020, 5, 1)) for number in (3, 4)))
+    assert merge_new_loads(warehouse, NOW, summaries=())
+    assert by_key(warehouse.models()["fct_loans"], "loan_id").keys() == {"1", "2", "4"}
+
+
 def test_refresh_moves_loans_in_and_out_of_gold_and_logs_every_step(warehouse, landing):
     for _ in range(2):
         models = refresh(landing, warehouse, NOW)

@@ -137,9 +137,8 @@ def test_absorption_is_the_limit_of_rolling_forward(frame):
         chance = {"hit": 1.0}
         for _ in range(3000):
             for state, total in leaving.items():
-                chance[state] = sum(
-                    w * chance.get(t, 0) for (s, t), w in moves.items() if s == state
-                ) / total
+                flows = (w * chance.get(t, 0) for (s, t), w in moves.items() if s == state)
+                chance[state] = sum(flows) / total
         expected |= {(chain, state): chance[state] for state in leaving}
 
     rows = [

@@ -94,8 +94,8 @@ def test_a_merge_opens_only_the_bronze_files_with_new_rows(spark, tmp_path):
         write_parquet(tmp_path / "bronze" / f"month {month}.parquet", "loans_raw", rows)
     warehouse = Warehouse(spark, tmp_path / "warehouse", {"loans_raw": tmp_path / "bronze"})
 
-    rows, mark = rows_after(warehouse.bronze(), LoadMark("2021-02-01 00:00:00", 1))
-    assert mark == LoadMark("2021-03-01 00:00:00", 1)
+    rows, mark = rows_after(warehouse.bronze(), LoadMark("2021-02-01 00:00:00", 1, 1))
+    assert mark == LoadMark("2021-03-01 00:00:00", 1, 2)
     assert metric(rows.select("id"), "Scan", "numOutputRows") == 1
 
 

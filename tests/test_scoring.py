@@ -60,9 +60,8 @@ def test_distinct_loans_stay_accurate_beyond_the_size_of_the_sketch(spark):
         "'CA' AS addr_state",
         "make_timestamp_ntz(2021, id % 2 + 1, 1, 0, 0, 0) AS _loaded_at",
     )
-    assert column(
-        sketches.distinct_loans(rows), "approx_loans"
-    ) == pytest.approx([300_000] * 3, rel=0.03)
+    estimates = column(sketches.distinct_loans(rows), "approx_loans")
+    assert estimates == pytest.approx([300_000] * 3, rel=0.03)
 
 
 def test_quantiles_are_real_values_within_one_point_of_their_rank(spark, data_dir, exact):

@@ -178,7 +178,6 @@ def test_files_stream_through_bronze_into_the_fact_once(spark, tmp_path, options
     assert sorted(column(warehouse.audit_log(), "status")) == ["PARTIAL", "SUCCESS", "SUCCESS"]
 
     rows = bronze_stream(spark, *warehouse.bronze_paths())
-    ingest.start_fact_upsert(
-        rows, warehouse, StreamOptions(tmp_path / "merge"), ()
-    ).awaitTermination()
+    merging = StreamOptions(tmp_path / "merge")
+    ingest.start_fact_upsert(rows, warehouse, merging, summaries=()).awaitTermination()
     assert by_key(warehouse.models()["fct_loans"], "loan_id").keys() == {"1", "2", "3"}
