@@ -71,7 +71,7 @@ def problem_lines(numbered_lines: DataFrame) -> DataFrame:
 def line_ledger(split_lines: DataFrame, exact_width: bool = False) -> DataFrame:
     """Condense lines with positions: each problem line stays, the rest are counted per split."""
     kept = {name: f"if(problem IS NULL, NULL, {name})" for name in ("position", "line_text")}
-    keys = ["file_name", "size_bytes", "split_start", "problem", "field_count", "is_loaded"]
+    keys = ["path", "file_name", "size_bytes", "split_start", "problem", "field_count", "is_loaded"]
     lines = diagnosed(split_lines, exact_width)
     return lines.groupBy(*keys, *named(**kept)).agg(*named(lines="count(*)"))
 

@@ -1,9 +1,12 @@
-"""The Bronze load: each landing file once, whole or not at all."""
+"""The Bronze load: each landing file once, whole or not at all.
+
+The text is read twice and never shuffled: once into a ledger that keeps only counts and problem
+lines, and once into Bronze.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -29,10 +32,14 @@ def load_new_files(
     files_per_load: int = FILES_PER_LOAD,
 ) -> int:
     """Load every CSV file that Bronze does not hold yet, and return how many were read."""
-    files, lines = landing.csv_files(), landing.lines()
+    check_load_size(files_per_load)
+    files, all_lines = landing.csv_files(), landing.lines()
     read = 0
-    while paths := pending_paths(files, warehouse, files_per_load):
-        load_lines(lines, paths, warehouse, run_time, landing.exact_width)
+    while paths := _pending_paths(files, warehouse, files_per_load):
+        step = Step(warehouse, run_time)
+        lines = with_positions(all_lines.where(one_of("path", paths)))
+        ledger = checkpointed(bronze.line_ledger(lines, landing.exact_width))
+        _publish(warehouse, step, bronze.bronze_rows(lines, run_time, landing.exact_width), ledger)
         read += len(paths)
         if len(paths) < files_per_load:
             break
@@ -41,14 +48,32 @@ def load_new_files(
     return read
 
 
-def pending_paths(files: DataFrame, warehouse: Warehouse, limit: int) -> list[str]:
+def load_offered_lines(
+    lines: DataFrame, warehouse: Warehouse, run_time: datetime, exact_width: bool = False
+) -> None:
+    """Load the lines of whole files, as a stream offers them, except those of known files."""
+    step = Step(warehouse, run_time)
+    lines = with_positions(lines)
+    ledger = checkpointed(bronze.line_ledger(lines, exact_width))
+    files = ledger.select("path", "file_name", "size_bytes").distinct()
+    if paths := _pending_paths(files, warehouse, MAX_ENTRIES_PER_RELEASE):
+        is_new = one_of("path", paths)
+        rows = bronze.bronze_rows(lines.where(is_new), run_time, exact_width)
+        _publish(warehouse, step, rows, ledger.where(is_new))
+
+
+def check_load_size(files_per_load: int) -> None:
+    """Each file of a load needs one of its release's audit ids."""
+    if not 0 < files_per_load <= MAX_ENTRIES_PER_RELEASE:
+        raise ValueError(f"A load takes 1 to {MAX_ENTRIES_PER_RELEASE} files, not {files_per_load}")
+
+
+def _pending_paths(files: DataFrame, warehouse: Warehouse, limit: int) -> list[str]:
     """The paths of the first ``limit`` of ``files`` that are still to be read, in order.
 
     A file that gave rows is never read again, whatever it now holds. One that gave none gets
     another try when its size has changed.
     """
-    if not 0 < limit <= MAX_ENTRIES_PER_RELEASE:
-        raise ValueError(f"A load takes 1 to {MAX_ENTRIES_PER_RELEASE} files, not {limit}")
     loads = warehouse.load_store.current()
     known = loads.table("loaded_files") if loads.tables else _inherited_files(warehouse)
     known = known.selectExpr("file_name AS known_name", "size_bytes AS known_size", "rows_loaded")
@@ -57,36 +82,19 @@ def pending_paths(files: DataFrame, warehouse: Warehouse, limit: int) -> list[st
     return [row.path for row in pending.orderBy("path").take(limit)]
 
 
-def load_lines(
-    lines: DataFrame,
-    paths: Sequence[str],
-    warehouse: Warehouse,
-    loaded_at: datetime,
-    exact_width: bool = False,
-) -> None:
-    """Publish the rows, problem lines and audit entries of the files at ``paths``, all together.
-
-    The text is read twice and never shuffled: once into Bronze, and once into a ledger that keeps
-    only counts and problem lines.
-    """
-    step = Step(warehouse, loaded_at)
+def _publish(warehouse: Warehouse, step: Step, rows: DataFrame, ledger: DataFrame) -> None:
+    """Publish a load's rows, problem lines, file list and audit entries, all together."""
     draft = warehouse.load_store.draft()
-    lines = with_positions(lines.where(one_of("path", paths)))
-
-    def write_rows() -> None:
-        draft.append("loans_raw", bronze.bronze_rows(lines, loaded_at, exact_width))
-
-    def account_for_lines() -> DataFrame:
-        ledger = checkpointed(bronze.line_ledger(lines, exact_width))
-        draft.append("problem_lines", bronze.ledger_problems(ledger))
-        outcomes = bronze.file_outcomes(ledger)
-        files = outcomes.drop("rows_rejected")
-        if not draft.tables:
-            files = files.unionByName(_inherited_files(warehouse))
-        draft.upsert("loaded_files", files, "file_name")
-        return outcomes
-
-    outcomes, _ = run_concurrently(warehouse.spark, [account_for_lines, write_rows])
+    outcomes = bronze.file_outcomes(ledger)
+    files = outcomes.drop("rows_rejected")
+    if not draft.tables:
+        files = files.unionByName(_inherited_files(warehouse))
+    writes = [
+        lambda: draft.append("loans_raw", rows),
+        lambda: draft.append("problem_lines", bronze.ledger_problems(ledger)),
+        lambda: draft.upsert("loaded_files", files, "file_name"),
+    ]
+    run_concurrently(warehouse.spark, writes)
     step.log_files(draft, outcomes)
     draft.publish()
     warehouse.load_store.compact()
