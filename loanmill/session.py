@@ -21,6 +21,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # The JVM never compiles a method above 8000 bytes, and Silver's fused projections are larger.
 WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
+# Once a table is written, the shuffles that led to it need not wait for garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Master and sizing come from ``settings`` or from spark-submit.
@@ -34,14 +37,14 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
         **(settings or {}),
     }
     spark = SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
-    _set_where_unset(spark, WIDE_ROW_SETTINGS)
+    set_where_unset(spark, WIDE_ROW_SETTINGS)
     return spark
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Inside a ``with`` block, apply those of ``settings`` that the session has not made itself."""
-    applied = _set_where_unset(spark, settings)
+    applied = set_where_unset(spark, settings)
     try:
         yield
     finally:
@@ -49,7 +52,8 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of ``settings`` that the session has not made itself, and return their keys."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
@@ -57,7 +61,12 @@ def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[s
 
 
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session is set to broadcast in a join; negative if none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -93,7 +102,8 @@ def staged(rows: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: for large tables whose readers need few columns."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'staged')}/rows"
-    rows.write.parquet(path)
+    with default_settings(spark, _FREE_SHUFFLES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
