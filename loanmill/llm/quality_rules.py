@@ -33,7 +33,7 @@ class Thresholds:
     min_words: int = 10
     max_repeated_percent: int = 20
     # Where most of a corpus is good, good text scores near zero and junk far below.
-    min_log_ratio: float = -0.15
+    min_log_ratio: float = -0.12
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ class LikelihoodRatios:
 
     @classmethod
     def fit(
-        cls, trusted: DataFrame, raw: DataFrame, bits: int = 20, smoothing: float = 1.0
+        cls, trusted: DataFrame, raw: DataFrame, bits: int = 20, smoothing: float = 10.0
     ) -> LikelihoodRatios:
         """Count every n-gram of both sets of documents.
 
