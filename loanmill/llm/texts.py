@@ -131,12 +131,22 @@ class Runs:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each run, which is the same in every batch."""
-        return mixed(RollingHash(self.texts.data).between(self.starts, self.ends))
+        return mixed(self._hasher.between(self.starts, self.ends))
+
+    def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each run of at least ``length`` bytes, its text and another hash of those bytes."""
+        long = np.flatnonzero(self.ends - self.starts >= length)
+        starts = self.starts[long]
+        return self.owners[long], mixed(~self._hasher.between(starts, starts + length))
 
     def count(self, marked: np.ndarray) -> np.ndarray:
         """How many of each text's runs are marked."""
         return np.bincount(self.owners[marked], minlength=len(self.texts))
 
+    @cached_property
+    def _hasher(self) -> RollingHash:
+        return RollingHash(self.texts.data)
+
 
 class RollingHash:
     """Polynomial hashes, modulo 2 ** 64, of any stretches of a byte array."""

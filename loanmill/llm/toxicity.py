@@ -23,6 +23,8 @@ CUES = {
 }
 
 _TERM_BITS = 22
+# The beginnings of words count as terms too, so that rare forms of a word share its evidence.
+_STEM_BYTES = (5, 7)
 # Saying a word more often than this adds no evidence.
 _MAX_USES = 3
 
@@ -33,7 +35,7 @@ def fit_toxicity_model(
     categories: Sequence[str] = ("toxic",),
     cues: Mapping[str, str] = CUES,
     folds: int = 3,
-    max_rows: int = 20_000,
+    max_rows: int = 10_000,
 ) -> ClassifierChain:
     """Fit a chain to the 0/1 columns ``categories`` of ``labels``; the last is the overall verdict.
 
@@ -82,9 +84,11 @@ def drop_toxic(documents: DataFrame, chain: ClassifierChain, threshold: float =
 
 
 def term_matrix(texts: Texts) -> TermMatrix:
-    """How often each text uses each hashed term."""
-    terms = texts.terms()
-    rows, buckets, uses = tally(terms.owners, buckets_of(terms.hashes(), _TERM_BITS))
+    """How often each text uses each hashed word and stem."""
+    words = texts.terms()
+    terms = [(words.owners, words.hashes()), *map(words.stems, _STEM_BYTES)]
+    owners, hashes = map(np.concatenate, zip(*terms))
+    rows, buckets, uses = tally(owners, buckets_of(hashes, _TERM_BITS))
     return TermMatrix(len(texts), rows, buckets, np.minimum(uses, _MAX_USES))
 
 
