@@ -33,8 +33,13 @@ def code(text: str) -> str:
 
 
 def category(text: str) -> str:
-    """A category without outer spaces, capitalised at its start and after each space."""
-    return f"initcap(trim({text}))"
+    """A category without outer spaces, in upper case at its start and after each space.
+
+    Beyond ASCII, ``initcap`` gives title case, which for ß, ligatures and digraphs is not the same.
+    """
+    words = f"split(lower(trim({text})), ' ')"
+    capitalised = f"array_join(transform({words}, w -> upper(left(w, 1)) || substr(w, 2)), ' ')"
+    return f"if(octet_length({text}) = length({text}), initcap(trim({text})), {capitalised})"
 
 
 def free_text(text: str) -> str:

@@ -80,6 +80,8 @@ def test_category_capitalises_after_spaces_only(evaluate):
         " source  verified ": "Source  Verified",
         "a\tB-C\u00a0D": "A\tb-c\u00a0d",
         "ÉTUDES à": "Études À",
+        " ßeta  ﬁx ": "SSeta  FIx",
+        "ǆa": "Ǆa",
         "  ": "",
         None: None,
     }
