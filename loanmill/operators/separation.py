@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 
 from loanmill.functions.arithmetic import ratio
 from loanmill.functions.expressions import named
+from loanmill.operators.running import with_running
+
+_HALF_WINS = "sum(CAST(positives AS DECIMAL(18, 0)) * (2 * negatives_so_far - negatives))"
+_AUC = ratio(_HALF_WINS, "2D * sum(positives) * sum(negatives)")
 
 
 def rank_separation(
@@ -18,27 +22,32 @@ def rank_separation(
     ``auc`` is the share of positive-negative pairs in which the positive scores higher, ties
     counting half; ``ks`` is the widest gap between the two cumulative distributions. Both are null
     if a side is empty. No pairs are formed: the rows are counted per score value, and only that
-    histogram is sorted, so round a continuous score first.
+    histogram is sorted, group by group. For a continuous score, use ``exact_auc``.
     """
     group = f"PARTITION BY {', '.join(keys)}"
     sides = ("positives", "negatives")
-    histogram = (
-        rows.groupBy(*keys, *named(_score=score))
-        .agg(
-            *named(positives=f"count_if({is_positive})", negatives=f"count_if(NOT ({is_positive}))")
-        )
-        .selectExpr(
-            "*",
-            *(f"sum({side}) OVER ({group} ORDER BY _score) AS {side}_so_far" for side in sides),
-            *(f"sum({side}) OVER ({group}) AS all_{side}" for side in sides),
-        )
+    histogram = _histogram(rows, keys, score, is_positive).selectExpr(
+        "*",
+        *(f"sum({side}) OVER ({group} ORDER BY _score) AS {side}_so_far" for side in sides),
+        *(f"sum({side}) OVER ({group}) AS all_{side}" for side in sides),
     )
-    half_wins = "sum(CAST(positives AS DECIMAL(18, 0)) * (2 * negatives_so_far - negatives))"
     gap = " - ".join(ratio(f"{side}_so_far", f"all_{side}") for side in sides)
     figures = named(
         positives="sum(positives)",
         negatives="sum(negatives)",
-        auc=ratio(half_wins, "2D * sum(positives) * sum(negatives)"),
+        auc=_AUC,
         ks=f"max(abs({gap}))",
     )
     return histogram.groupBy(*keys).agg(*figures)
+
+
+def exact_auc(rows: DataFrame, score: str, is_positive: str) -> float | None:
+    """The ``auc`` of all rows, for a score with any number of values, which many tasks sort."""
+    histogram = _histogram(rows, [], score, is_positive)
+    ranked = with_running(histogram, "negatives_so_far", "sum", "negatives", "_score")
+    return ranked.selectExpr(_AUC).first()[0]
+
+
+def _histogram(rows: DataFrame, keys: Sequence[str], score: str, is_positive: str) -> DataFrame:
+    counts = named(positives=f"count_if({is_positive})", negatives=f"count_if(NOT ({is_positive}))")
+    return rows.groupBy(*keys, *named(_score=score)).agg(*counts)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from loanmill.analytics.segments import IS_CLOSED
 from loanmill.functions.expressions import literal, named
 from loanmill.operators.frames import constant_rows
-from loanmill.operators.separation import rank_separation
+from loanmill.operators.separation import exact_auc
 from loanmill.scoring.logistic import (
     GRADE_STEP,
     LONG_TERM,
@@ -95,10 +95,8 @@ def stored_model(store: ReleaseStore) -> PipelineModel:
 
 
 def area_under_curve(scores: DataFrame) -> float | None:
-    """The AUC on the closed loans, with probabilities taken to four decimals; None if undefined."""
-    closed = scores.where("is_closed").selectExpr("*", "round(default_probability, 4) AS score")
-    found = rank_separation(closed, ["is_closed"], "score", "is_default = 1").first()
-    return found.auc if found else None
+    """The exact AUC of the probabilities on the closed loans; None without both outcomes."""
+    return exact_auc(scores.where("is_closed"), "default_probability", "is_default = 1")
 
 
 def _odds_ratio(coefficient: float) -> float | None:

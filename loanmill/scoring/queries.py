@@ -7,10 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from loanmill.plans.data_folder import read_bronze, read_clean_loans
-from loanmill.scoring import default_risk, loss_severity, sketches
+from loanmill.scoring import default_risk, drift, loss_severity, sketches
 from loanmill.session import scratch_folder
 from loanmill.sources.releases import ReleaseStore
 
+# The risk models learn from the loans issued before this day.
+NEWER_FROM = date(2017, 1, 1)
+
 
 def approx_distinct_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct loans per state and load month, without de-duplicating."""
@@ -33,7 +36,7 @@ def default_odds_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_risk_scores(
-    spark: SparkSession, data_dir: str, newer_from: date = date(2017, 1, 1)
+    spark: SparkSession, data_dir: str, newer_from: date = NEWER_FROM
 ) -> DataFrame:
     """Each newer loan's default probability, from a model trained on older closed loans."""
     store = ReleaseStore(spark, scratch_folder(spark, "default-model"))
@@ -43,3 +46,10 @@ def default_risk_scores(
 def loss_given_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active loan's predicted loss if it defaulted, learned from the defaulted loans."""
     return loss_severity.active_loan_losses(read_clean_loans(spark, data_dir))
+
+
+def population_stability(
+    spark: SparkSession, data_dir: str, newer_from: date = NEWER_FROM
+) -> DataFrame:
+    """How far each newer vintage's borrower mix has drifted from what the models learn from."""
+    return drift.population_stability(read_clean_loans(spark, data_dir), newer_from)

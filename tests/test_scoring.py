@@ -145,7 +145,7 @@ def test_default_scores_beat_the_baselines_on_newer_loans_and_can_be_reloaded(
     assert model_auc >= auc(closed.int_rate, closed.is_default) - 0.02
     always_the_mean = log_loss(older.is_default.mean(), closed.is_default)
     assert log_loss(closed.default_probability, closed.is_default) <= 0.98 * always_the_mean
-    assert store.current().bookmarks["auc_on_newer_loans"] == pytest.approx(model_auc, abs=1e-3)
+    assert store.current().bookmarks["auc_on_newer_loans"] == pytest.approx(model_auc, abs=1e-12)
 
     again = default_risk.stored_model(store).transform(book).select(
         "loan_id", "default_probability"
@@ -196,6 +196,28 @@ def test_loss_model_beats_simpler_guesses_on_held_out_defaults(book):
     assert error(loans.predicted_lgd) < 0.8 * error(loans.unpaid_share)
 
 
+def test_loss_model_as_served_predicts_finished_workouts_of_another_book(spark, data_folder, book):
+    unseen = read_clean_loans(spark, data_folder("sf0.1")).join(book, "loan_id", "left_anti")
+    months_unpaid = "loan_age_months - try_divide(total_pymnt, installment)"
+    finished = staged(
+        unseen.where(f"is_default = 1 AND {months_unpaid} >= {loss_severity.WORKOUT_MONTHS}")
+        .where("recoveries IS NOT NULL")
+        .selectExpr("*", "greatest(1 - (total_pymnt + recoveries) / loan_amnt, 0) AS lgd")
+    )
+    as_if_active = finished.drop("is_default", "recoveries").selectExpr(
+        "*", "0 AS is_default", "0 AS recoveries"
+    )
+    predicted = loss_severity.predicted_losses(as_if_active, loss_severity.fit_recovery_model(book))
+    loans = predicted.join(finished.select("loan_id", "lgd"), "loan_id").toPandas()
+
+    def error(guess) -> float:
+        return ((guess - loans.lgd) ** 2).mean() ** 0.5
+
+    assert len(loans) > 1000
+    assert error(loans.predicted_lgd) < 0.3 * error(loans.lgd.mean())
+    assert error(loans.predicted_lgd) < 0.8 * error(loans.unpaid_share)
+
+
 def test_every_active_loan_gets_a_loss_share(spark, data_dir, exact):
     found = by_key(queries.loss_given_default_model(spark, data_dir), "loan_id")
     assert found.keys() == {
