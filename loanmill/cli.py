@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import logging
+import re
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime
@@ -21,6 +24,7 @@ from loanmill.plans.refresh import refresh, refresh_on_arrival
 from loanmill.plans.warehouse import Warehouse
 from loanmill.quality.checks import DataTestError, enforce
 from loanmill.reports.dashboard import dashboard, publish_panels
+from loanmill.reports.mart_views import views
 from loanmill.reports.slicers import SLICER_COLUMNS, Slicers, slicer_options, stored_members
 from loanmill.session import build_session
 from loanmill.sources.landing import LandingFolder
@@ -30,8 +34,6 @@ from loanmill.streaming.runner import StreamOptions, bronze_stream, utc_now
 
 log = logging.getLogger("loanmill")
 
-_SHOWN_ROWS = 200
-
 
 class Job:
     """The commands, over the warehouse and options of one invocation."""
@@ -46,14 +48,16 @@ class Job:
         )
 
     def refresh(self) -> None:
-        """Load new landing files, then rebuild and test Silver and Gold."""
-        models = refresh(self._landing(), self.warehouse, self.run_time)
+        """Load new landing files, rebuild and test Silver and Gold, and publish the panels."""
+        models = refresh(self._landing(), self.warehouse, self.run_time, panels=self._panels())
         _show(model_inventory(models, self.warehouse.bronze()))
 
     def sense(self) -> None:
         """Poll the landing folder once; refresh if it has new files and all are CSV."""
         sensor = LandingSensor(self.spark, f"{self.warehouse.root}/sensor")
-        refresh_on_arrival(sensor, self._landing(), self.warehouse, self.run_time)
+        refresh_on_arrival(
+            sensor, self._landing(), self.warehouse, self.run_time, panels=self._panels()
+        )
 
     def load(self) -> None:
         """Load new landing files into Bronze."""
@@ -84,6 +88,11 @@ class Job:
             print(name)
             _show(panel)
 
+    def kpis(self) -> None:
+        """Print a selection's headline figures and their breakdowns, from the slicer mart alone."""
+        mart = self.warehouse.models()["mart_slicer_totals"]
+        _show(views(mart, self._slicers()).orderBy("breakdown", "label"))
+
     def export(self) -> None:
         """Export the status, geographic and borrower reports of a selection as CSV."""
         panels = dashboard(self.warehouse.models(), self._slicers())
@@ -104,6 +113,20 @@ class Job:
         for folder in self.warehouse.model_store.superseded_folders():
             print(folder)
 
+    def report(self, error: DataTestError) -> None:
+        """Store all rows that made data tests fail, and print where, with the first few."""
+        draft = ReleaseStore(self.spark, f"{self.warehouse.root}/violations").draft()
+        tables = {test: re.sub(r"\W+", "_", test) for test in error.violations}
+        for test, rows in error.violations.items():
+            draft.append(tables[test], rows)
+        release = draft.publish()
+        for test, table in tables.items():
+            print(f"{test}: {release.folder}/{table}")
+            release.appended(table).show(truncate=False)
+
+    def _panels(self) -> ReleaseStore | None:
+        return ReleaseStore(self.spark, self.options.panels) if self.options.panels else None
+
     def _landing(self) -> LandingFolder:
         return LandingFolder(self.spark, self.options.landing, exact_width=self.options.exact_width)
 
@@ -124,19 +147,21 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
+    job = Job(build_session(f"loanmill {options.command}"), options)
     try:
-        options.run(Job(build_session(f"loanmill {options.command}"), options))
+        options.run(job)
     except DataTestError as error:
         log.error("%s", error)
-        for test, rows in error.violations.items():
-            print(test)
-            _show(rows)
+        job.report(error)
         return 1
     return 0
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
+    """Print every row, separated by tabs, fetching one partition at a time."""
+    output = csv.writer(sys.stdout, "excel-tab", lineterminator="\n")
+    output.writerow(rows.columns)
+    output.writerows(rows.toLocalIterator())
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -163,13 +188,14 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(run=run)
         return own
 
-    command(Job.refresh, landing)
-    command(Job.sense, landing)
+    for scheduled in (Job.refresh, Job.sense):
+        command(scheduled, landing).add_argument("--panels", help="folder to publish the panels in")
     command(Job.load, landing)
     command(Job.build).add_argument("--select", nargs="+", choices=ALL_MODELS, default=ALL_MODELS)
     command(Job.merge)
     command(Job.test)
     command(Job.dashboard, slicers).add_argument("--to", help="folder to publish the panels in")
+    command(Job.kpis, slicers)
     command(Job.export, slicers).add_argument("--to", required=True, help="folder of the exports")
     command(Job.stream_load, landing, stream)
     command(Job.stream_merge, stream)

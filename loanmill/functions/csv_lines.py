@@ -49,6 +49,24 @@ def field_count(line: str) -> str:
     return f"""size(split(if(contains({line}, '"'), {without_quoted}, {line}), ','))"""
 
 
+def all_fields(line: str) -> str:
+    """The unquoted fields of a well-quoted line as an array; none is read as missing."""
+    fields = f"regexp_extract_all(concat(',', {line}), r',({_QUOTED}|[^,]*+)', 1)"
+    unquoted = """replace(substr(raw, 2, length(raw) - 2), '""', '"')"""
+    return f"""transform({fields}, raw -> if(startswith(raw, '"'), {unquoted}, raw))"""
+
+
+def broken_field_number(line: str) -> str:
+    """The position, from 1, of the first field that makes a line badly quoted."""
+    return field_count(f"regexp_extract({line}, r'^{_FIELD_AND_COMMA}*+', 0)")
+
+
+def quoting_error(line: str) -> str:
+    """What is wrong with that field: 'text_after_quote' or 'unclosed_quote'."""
+    closes = f"{line} RLIKE r'^{_FIELD_AND_COMMA}*+{_QUOTED}'"
+    return f"if({closes}, 'text_after_quote', 'unclosed_quote')"
+
+
 def record(line: str, fields: Sequence[str]) -> str:
     """A well-quoted line as a struct of the named text fields, by position, within ``PADDING``."""
     # The parser gives up on a line with too many fields, so the extra ones are cut off beforehand.

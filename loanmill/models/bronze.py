@@ -71,7 +71,7 @@ def problem_lines(numbered_lines: DataFrame) -> DataFrame:
 def line_ledger(split_lines: DataFrame, exact_width: bool = False) -> DataFrame:
     """Condense lines with positions: each problem line stays, the rest are counted per split."""
     kept = {name: f"if(problem IS NULL, NULL, {name})" for name in ("position", "line_text")}
-    keys = ["path", "file_name", "size_bytes", "split_start", "problem", "field_count", "is_loaded"]
+    keys = ["file_name", "size_bytes", "split_start", "problem", "field_count", "is_loaded"]
     lines = diagnosed(split_lines, exact_width)
     return lines.groupBy(*keys, *named(**kept)).agg(*named(lines="count(*)"))
 
@@ -79,10 +79,11 @@ def line_ledger(split_lines: DataFrame, exact_width: bool = False) -> DataFrame:
 def file_outcomes(ledger: DataFrame) -> DataFrame:
     """Each file's loaded and rejected rows, from a ``line_ledger``."""
     counts = named(
+        size_bytes="max(size_bytes)",
         rows_loaded="sum(if(is_loaded, lines, 0))",
         rows_rejected="sum(if(problem IS NOT NULL AND NOT is_loaded, lines, 0))",
     )
-    return ledger.groupBy("file_name", "size_bytes").agg(*counts)
+    return ledger.groupBy("file_name").agg(*counts)
 
 
 def ledger_problems(ledger: DataFrame) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from loanmill.models.dimensions import DIMENSIONS
+from loanmill.models.marts import SLICER_GRAIN
 from loanmill.models.silver import passed, rejected
 from loanmill.sources.releases import Release
 
@@ -13,6 +16,13 @@ STAR_MODELS = (*DIMENSIONS, "fct_loans")
 MARTS = ("mart_vintage_performance", "mart_slicer_totals")
 ALL_MODELS = (*SILVER_MODELS, *STAR_MODELS, *MARTS)
 
+GOLD_KEYS = {
+    **{name: [dimension.key] for name, dimension in DIMENSIONS.items()},
+    "fct_loans": ["loan_id"],
+    "mart_vintage_performance": ["vintage_date_key"],
+    "mart_slicer_totals": SLICER_GRAIN,
+}
+
 # Silver is stored once, partitioned by verdict; staging and the quarantine are its two partitions.
 SILVER_PARTITIONING = ("is_dq_passed",)
 _SILVER_PARTITIONS = {"stg_loans": passed, "stg_loans_rejected": rejected}
@@ -22,6 +32,16 @@ def layer_of(model: str) -> str:
     return "SILVER" if model in SILVER_MODELS else "GOLD"
 
 
+def logged_name(model: str) -> str:
+    """A model's name in the audit log, like ``GOLD.FCT_LOANS``."""
+    return f"{layer_of(model)}.{model.upper()}"
+
+
+def _models_in(tables: Collection[str]) -> list[str]:
+    silver = SILVER_MODELS if "silver_loans" in tables else ()
+    return [name for name in ALL_MODELS if name in tables or name in silver]
+
+
 class StoredModels(dict):
     """``name -> DataFrame`` for the models of one release, each opened on first use."""
 
@@ -38,9 +58,17 @@ class StoredModels(dict):
 
     def available(self) -> list[str]:
         """The names of the models that the release holds."""
-        stored = self.release.tables
-        silver = SILVER_MODELS if "silver_loans" in stored else ()
-        return [name for name in ALL_MODELS if name in stored or name in silver]
+        return _models_in(self.release.tables)
+
+    def rebuilt(self) -> list[str]:
+        """The names of the models that the release wrote whole."""
+        tables, own = self.release.tables, [self.release.number]
+        return _models_in([name for name in tables if tables[name].releases == own])
+
+    def row_count(self, name: str) -> int:
+        """A model's number of rows as recorded when it was published, or else as counted now."""
+        recorded = self.release.bookmarks.get("row_counts", {})
+        return recorded[name] if name in recorded else self[name].count()
 
     def register_views(self) -> None:
         """Make every model available to ``spark.sql`` under its name."""

@@ -41,12 +41,17 @@ def fields_through(last: str) -> list[str]:
 CORE_FIELDS = fields_through("application_type")
 
 
+def precedence(fields: Sequence[str]) -> list[str]:
+    """The columns that decide between a loan's deliveries, in the order in which they count."""
+    return ["_loaded_at", "_source_file", *fields]
+
+
 def winning_rows(
     bronze: DataFrame, keys: Sequence[str], fields: Sequence[str], **aggregates: str
 ) -> DataFrame:
     """The winning delivery within each group of ``keys``, with ``fields`` and its lineage."""
-    precedence = [name for name in ("_loaded_at", "_source_file", *fields) if name not in keys]
-    return greatest_row(bronze, keys, precedence, **aggregates)
+    deciding = [name for name in precedence(fields) if name not in keys]
+    return greatest_row(bronze, keys, deciding, **aggregates)
 
 
 def latest_deliveries(

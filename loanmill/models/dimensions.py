@@ -96,14 +96,14 @@ def described(rows: DataFrame, *names: str, as_of: date | None = None) -> DataFr
 
 
 def dimension_members(loans: DataFrame, names: Iterable[str] = DIMENSIONS) -> DataFrame:
-    """The distinct members of the named dimensions; a row is null in all other dimensions."""
+    """The members of the named dimensions with their ``loans``; a row is null in all the others."""
     sets = [
         [*DIMENSIONS[name].columns, *(["_tie_break"] if name == "dim_borrower" else [])]
         for name in names
     ]
     rows = with_fact_columns(loans).selectExpr("*", _TIE_BREAK)
     columns = [column for members in sets for column in members]
-    return rows.groupingSets(sets, *columns).agg(*named(_top_income=_TOP_INCOME))
+    return rows.groupingSets(sets, *columns).agg(*named(loans="count(*)", _top_income=_TOP_INCOME))
 
 
 def dimension_table(members: DataFrame, name: str, as_of: date) -> DataFrame:

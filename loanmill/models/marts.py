@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from loanmill.functions.arithmetic import ratio
 from loanmill.functions.expressions import named
-from loanmill.models.star import as_totals
+from loanmill.models.star import as_totals, summed
 
 SLICER_GRAIN = """
     date_key grade risk_segment us_region purpose_name status_name term_months int_rate_band
@@ -16,20 +16,24 @@ SLICER_GRAIN = """
 KPI_TOTALS = """
     loans defaults funded requested outstanding payments net_loss fico_sum dti_sum rate_funded_sum
 """.split()
+VINTAGE_TOTALS = "loans funded defaults fico_sum rate_funded_sum net_loss".split()
 
 
-def vintage_performance(fact: DataFrame) -> DataFrame:
-    """Unrounded performance per origination quarter; ``default_rate`` is a fraction."""
+def vintage_totals(fact: DataFrame) -> DataFrame:
+    """Additive totals per origination quarter."""
+    vintages = as_totals(fact).groupBy("vintage_date_key", "vintage_year")
+    return vintages.agg(*named(**summed(VINTAGE_TOTALS)))
+
+
+def vintage_performance(totals: DataFrame) -> DataFrame:
+    """Unrounded performance from ``vintage_totals``; ``default_rate`` is a fraction."""
     figures = named(
-        loans="sum(loans)",
-        funded="sum(funded)",
-        defaults="sum(defaults)",
-        default_rate=ratio("sum(defaults)", "sum(loans)"),
-        avg_fico=ratio("sum(fico_sum)", "sum(loans)"),
-        wavg_rate=ratio("sum(rate_funded_sum)", "sum(funded)"),
-        net_loss="CAST(sum(net_loss) AS BIGINT)",
+        default_rate=ratio("defaults", "loans"),
+        avg_fico=ratio("fico_sum", "loans"),
+        wavg_rate=ratio("rate_funded_sum", "funded"),
+        net_loss="CAST(net_loss AS BIGINT)",
     )
-    return as_totals(fact).groupBy("vintage_date_key", "vintage_year").agg(*figures)
+    return totals.select("vintage_date_key", "vintage_year", "loans", "funded", "defaults", *figures)
 
 
 def slicer_totals(star: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ def standardised(deliveries: DataFrame) -> DataFrame:
     return deliveries.selectExpr(*aliased(columns))
 
 
-def enriched(loans: DataFrame, as_of: date) -> DataFrame:
+def enriched(loans: DataFrame, as_of: date | None) -> DataFrame:
     """Add scores, ages, bands, segments and the composite dimension keys to standardised loans."""
     fico_avg = halved("fico_range_low + fico_range_high")
     emp_length = "if(startswith(emp_length, '<'), '0 years', emp_length)"

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from loanmill.monitoring import landing, loads
-from loanmill.monitoring.sensor import LandingSensor
+from loanmill.monitoring.sensor import LandingSensor, blocking_files
 from loanmill.session import scratch_folder
 from loanmill.sources.tables import SNAPSHOT_TIME, read_table
 
@@ -20,11 +20,17 @@ def landing_sensor(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_
     files = read_table(spark, data_dir, "landing_files")
     sensor = LandingSensor(spark, scratch_folder(spark, "sensor"))
     with sensor.advance(files, now) as report:
-        if alert := report.alert():
-            log.warning(alert)
+        for blocker in report.blockers.toLocalIterator():
+            level = logging.WARNING if blocker.is_blocking else logging.INFO
+            log.log(level, "%s has blocked %d polls", blocker.file_name, blocker.blocked_polls)
     return sensor.pickups(files)
 
 
+def landing_blockers(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Every non-CSV file that has blocked a poll: since when, how often, and whether it still does."""
+    return blocking_files(read_table(spark, data_dir, "landing_files"), now)
+
+
 def new_files(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The CSV files in the landing folder that Bronze does not hold yet."""
     files = read_table(spark, data_dir, "landing_files")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from loanmill.functions.dates import epoch_seconds, from_epoch_seconds
 from loanmill.functions.expressions import literal, named
 from loanmill.monitoring.landing import IS_CSV
+from loanmill.operators.lookup import looked_up
 from loanmill.operators.running import with_running
 from loanmill.session import run_concurrently
 from loanmill.sources.releases import ReleaseStore
@@ -38,14 +39,11 @@ class SensorReport:
     picked_up: DataFrame
     blockers: DataFrame
 
-    def alert(self, max_names: int = 20) -> str | None:
-        """A message that names the files now blocking runs, if there are any."""
-        blocking = self.blockers.where("is_blocking").orderBy("file_name").take(max_names + 1)
-        if not blocking:
-            return None
-        names = ", ".join(row.file_name for row in blocking[:max_names])
-        more = " and more" if len(blocking) > max_names else ""
-        return f"Runs are held back until these non-CSV files are removed: {names}{more}"
+    def alert(self) -> str | None:
+        """A message that names all files now blocking runs, if there are any."""
+        blocking = self.blockers.where("is_blocking").orderBy("file_name").toLocalIterator()
+        names = ", ".join(row.file_name for row in blocking)
+        return f"Runs are held back by these non-CSV files: {names}" if names else None
 
 
 class LandingSensor:
@@ -87,7 +85,13 @@ class LandingSensor:
         seen = self._store.current().table("seen_files")
         runs = seen.groupBy("picked_up_at").agg(*named(files_in_run="count(*)"))
         names = files.where(IS_CSV).select("file_name")
-        return names.join(seen.join(runs, "picked_up_at"), "file_name", "left")
+        return names.join(looked_up(seen, runs, ["picked_up_at"]), "file_name", "left")
+
+
+def blocking_files(files: DataFrame, until: datetime) -> DataFrame:
+    """The ``blockers`` that a sensor would report for all polls up to ``until``."""
+    last = (until - _EPOCH) // _POLL_INTERVAL
+    return _blockers(_listed_spans(files, None, last), last)
 
 
 def latest_poll(now: datetime) -> datetime:

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from loanmill.functions.expressions import aliased, literal
-from loanmill.models.catalog import layer_of
+from loanmill.models.catalog import layer_of, logged_name
 from loanmill.operators.frames import constant_rows
 from loanmill.plans.warehouse import Warehouse
 from loanmill.sources.releases import Draft
@@ -18,7 +18,11 @@ from loanmill.sources.schemas import AUDIT_LOG
 # Every release owns a block of this many ids, so writers need neither each other nor the log.
 MAX_ENTRIES_PER_RELEASE = 100_000
 
-_BRONZE_TABLE = ("BRONZE", "LOANS_RAW")
+# What an entry is about: a layer and a name.
+Table = tuple[str, str]
+BRONZE = ("BRONZE", "LOANS_RAW")
+PANELS = ("GOLD", "DASHBOARD")
+
 _DESCRIPTION = {
     name: AUDIT_LOG[name]
     for name in ("layer", "table_name", "source_file", "rows_loaded", "rows_rejected", "status")
@@ -36,7 +40,7 @@ class Step:
     def log_files(self, draft: Draft, outcomes: DataFrame) -> None:
         """One entry per file; 'PARTIAL' if any of its lines was rejected."""
         entries = outcomes.selectExpr(
-            *map(literal, _BRONZE_TABLE),
+            *map(literal, BRONZE),
             "file_name",
             "rows_loaded",
             "rows_rejected",
@@ -48,14 +52,13 @@ class Step:
         """One entry per model. That of the staging model also counts the quarantined loans."""
         rejected = {"stg_loans": row_counts.get("stg_loans_rejected", 0)}
         entries = [
-            (*_model_table(name), None, rows, rejected.get(name, 0), "SUCCESS")
+            (*model_table(name), None, rows, rejected.get(name, 0), "SUCCESS")
             for name, rows in row_counts.items()
         ]
         self._log(draft, constant_rows(self._warehouse.spark, _DESCRIPTION, entries))
 
-    def log_failure(self, models: Iterable[str] | None = None) -> None:
-        """Publish a 'FAILED' entry for each of ``models``, or for the Bronze load."""
-        tables = [_BRONZE_TABLE] if models is None else map(_model_table, models)
+    def log_failure(self, tables: Iterable[Table]) -> None:
+        """Publish a 'FAILED' entry for each of ``tables``."""
         entries = [(*table, None, None, None, "FAILED") for table in tables]
         draft = self._warehouse.failure_store.draft()
         self._log(draft, constant_rows(self._warehouse.spark, _DESCRIPTION, entries))
@@ -83,5 +86,5 @@ class Step:
         return draft.bookmarks["last_inherited_audit_id"] + block * MAX_ENTRIES_PER_RELEASE
 
 
-def _model_table(model: str) -> tuple[str, str]:
-    return layer_of(model), f"{layer_of(model)}.{model.upper()}"
+def model_table(model: str) -> Table:
+    return layer_of(model), logged_name(model)

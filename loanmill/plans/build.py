@@ -3,126 +3,101 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Collection, Mapping
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from loanmill.models import marts
-from loanmill.models.catalog import (
-    ALL_MODELS,
-    MARTS,
-    SILVER_MODELS,
-    SILVER_PARTITIONING,
-    StoredModels,
-)
+from loanmill.models.catalog import ALL_MODELS, SILVER_MODELS, SILVER_PARTITIONING, StoredModels
 from loanmill.models.deliveries import CORE_FIELDS, fields_through
-from loanmill.models.dimensions import DIMENSIONS, dimension_members, dimension_table
-from loanmill.models.fact import FACT_COLUMNS, NATURAL_KEYS, fct_loans, with_fact_columns
+from loanmill.models.dimensions import DIMENSIONS
+from loanmill.models.fact import FACT_COLUMNS, NATURAL_KEYS, fct_loans
 from loanmill.models.silver import clean_loans, passed, silver_loans
-from loanmill.models.star import flat_star
 from loanmill.plans.audit import Step
-from loanmill.plans.progress import newest_load
+from loanmill.plans.progress import Backlog, forget_progress
+from loanmill.plans.summaries import summary_writes, withdraw_summaries
 from loanmill.plans.warehouse import Warehouse
-from loanmill.quality.checks import enforce
-from loanmill.session import (
-    WIDE_ROW_SETTINGS,
-    checkpointed,
-    default_settings,
-    run_concurrently,
-    staged,
-)
-from loanmill.sources.releases import Draft
+from loanmill.quality.checks import checks_of, enforce
+from loanmill.session import WIDE_ROW_SETTINGS, default_settings, run_concurrently, staged
+from loanmill.sources.releases import Draft, Release
 
 log = logging.getLogger(__name__)
 
-_FACT_FIELDS = fields_through("pub_rec_bankruptcies")
-_GOLD_INPUTS = {
+# The Silver columns that Gold is made of.
+GOLD_INPUTS = {
     *FACT_COLUMNS,
     *NATURAL_KEYS.values(),
     *(column for dimension in DIMENSIONS.values() for column in dimension.columns),
 }
 
-_MART_BUILDERS = {
-    "mart_vintage_performance": lambda loans: marts.vintage_performance(with_fact_columns(loans)),
-    "mart_slicer_totals": lambda loans: marts.slicer_totals(flat_star(loans)),
-}
+_FACT_FIELDS = fields_through("pub_rec_bankruptcies")
 
 
 def build(
-    warehouse: Warehouse, run_time: datetime, select: Collection[str] = ALL_MODELS
+    warehouse: Warehouse,
+    run_time: datetime,
+    select: Collection[str] = ALL_MODELS,
+    started_at: datetime | None = None,
 ) -> StoredModels:
-    """Rebuild the selected models from all of Bronze, and return the published models.
+    """Rebuild the selected models, and return the published models.
+
+    The published models always describe the same loans. So Gold that is selected without Silver is
+    built from the stored Silver, and a build that reads Bronze also rebuilds all stored Gold.
 
-    The three Silver models are one stored table and are built together. If a data test fails,
-    ``DataTestError`` is raised and readers go on seeing the previous build.
+    If a data test fails, ``DataTestError`` is raised and readers go on seeing the previous build.
+    The audit entries begin at ``started_at``, by default the run time.
     """
-    step = Step(warehouse, run_time)
-    draft = draft_models(warehouse, run_time, select)
-    row_counts = enforce(StoredModels(draft), _with_all_of_silver(select))
-    step.log_models(draft, row_counts)
-    release = draft.publish()
-    log.info("Published build %d: %s", release.number, row_counts)
-    return StoredModels(release)
+    step = Step(warehouse, started_at or run_time)
+    models = StoredModels(draft_models(warehouse, run_time, select))
+    return StoredModels(publish_models(step, models.release, enforce(models, models.rebuilt())))
 
 
 def draft_models(warehouse: Warehouse, run_time: datetime, select: Collection[str]) -> Draft:
-    """Write the selected models into a draft. Bronze is cleaned once, whatever is selected."""
+    """Write the models of a build into a draft. Bronze is cleaned at most once."""
     if unknown := set(select) - set(ALL_MODELS):
         raise ValueError(f"Unknown models: {', '.join(sorted(unknown))}")
-    select = _with_all_of_silver(select)
-    bronze, draft = warehouse.bronze(), warehouse.model_store.draft()
+    draft, writes = warehouse.model_store.draft(), []
+    builds_silver = not set(select).isdisjoint(SILVER_MODELS)
+    if builds_silver or "silver_loans" not in draft.tables:
+        select = {*select, *StoredModels(draft).available()}
+        withdraw_summaries(draft)
+
     with default_settings(warehouse.spark, WIDE_ROW_SETTINGS):
-        if "silver_loans" in select:
-            silver = silver_loans(bronze, run_time)
-            loans = passed(draft.replace("silver_loans", silver, SILVER_PARTITIONING))
+        if builds_silver:
+            forget_progress(draft)
+            everything = Backlog(warehouse, draft)
+            silver = silver_loans(everything.rows, run_time)
+            draft.replace("silver_loans", silver, SILVER_PARTITIONING)
+            writes.append(everything.record)
+        if "silver_loans" in draft.tables:
+            loans = passed(draft.table("silver_loans"))
         else:
-            loans = _unstored_loans(bronze, run_time.date(), select)
+            loans = _unstored_loans(warehouse.bronze(), run_time.date(), select)
 
-        writes = summary_writes(draft, loans, run_time.date(), select)
+        writes += summary_writes(draft, loans, run_time.date(), select)
         if "fct_loans" in select:
             # Date order within each file lets a date slicer skip pages, and costs no shuffle.
             fact = fct_loans(loans, run_time).sortWithinPartitions("date_key")
             writes.append(lambda: draft.replace("fct_loans", fact))
-        if {"silver_loans", "fct_loans"} <= set(select):
-            writes.append(lambda: draft.bookmarks.update(merged_through=newest_load(bronze)))
         run_concurrently(warehouse.spark, writes)
     return draft
 
 
-def summary_writes(
-    draft: Draft, loans: DataFrame, as_of: date, select: Collection[str]
-) -> list[Callable[[], object]]:
-    """Independent actions that write the selected dimensions and marts from all passed loans."""
-    dimensions = [name for name in DIMENSIONS if name in select]
-
-    def write_dimension(name: str, members: DataFrame) -> None:
-        draft.replace(name, dimension_table(members, name, as_of))
-
-    def write_dimensions() -> None:
-        members = dimension_members(loans, dimensions)
-        if len(dimensions) > 1:
-            members = checkpointed(members)
-        writes = [partial(write_dimension, name, members) for name in dimensions]
-        run_concurrently(draft.store.spark, writes)
-
-    def write_mart(name: str) -> None:
-        draft.replace(name, _MART_BUILDERS[name](loans))
-
-    writes = [write_dimensions] if dimensions else []
-    return writes + [partial(write_mart, name) for name in MARTS if name in select]
-
-
-def _with_all_of_silver(select: Collection[str]) -> list[str]:
-    silver = () if set(select).isdisjoint(SILVER_MODELS) else SILVER_MODELS
-    return [name for name in ALL_MODELS if name in select or name in silver]
+def publish_models(step: Step, draft: Draft, row_counts: Mapping[str, int]) -> Release:
+    """Log and publish models that have passed their tests, given how many rows each now holds."""
+    step.log_models(draft, row_counts)
+    release = draft.publish(
+        row_counts={**draft.bookmarks.get("row_counts", {}), **row_counts},
+        tests_passed={name: len(checks_of([name])) for name in row_counts},
+    )
+    log.info("Published release %d of the models: %s", release.number, row_counts)
+    return release
 
 
 def _unstored_loans(bronze: DataFrame, as_of: date, gold: Collection[str]) -> DataFrame:
-    """The passed loans for a build that leaves stored Silver alone."""
+    """The passed loans for a warehouse that keeps no Silver."""
     loans = clean_loans(bronze, as_of, _FACT_FIELDS if "fct_loans" in gold else CORE_FIELDS)
     readers = {"dimensions" if name in DIMENSIONS else name for name in gold}
     if len(readers) == 1:
         return loans
-    return staged(loans.selectExpr(*(column for column in loans.columns if column in _GOLD_INPUTS)))
+    return staged(loans.selectExpr(*(column for column in loans.columns if column in GOLD_INPUTS)))

@@ -1,16 +1,29 @@
-"""What a warehouse holds, one row per table, measured on the stored data."""
+"""What a warehouse holds and how it changed, one row per table, measured on the stored data."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from loanmill.functions.expressions import literal, named
-from loanmill.models.catalog import SILVER_MODELS, STAR_MODELS, layer_of
+from loanmill.models.catalog import (
+    GOLD_KEYS,
+    SILVER_MODELS,
+    STAR_MODELS,
+    StoredModels,
+    layer_of,
+    logged_name,
+)
 from loanmill.operators.frames import constant_rows, union_all
+from loanmill.sources.releases import Release
 
 _LOAN_LEVEL = (*SILVER_MODELS, "fct_loans")
+_CHANGES = {
+    "rows_added": "count_if(before IS NULL AND after IS NOT NULL)",
+    "rows_removed": "count_if(before IS NOT NULL AND after IS NULL)",
+    "rows_changed": "count_if(before <> after)",
+}
 
 
 def model_inventory(models: Mapping[str, DataFrame], bronze: DataFrame | None = None) -> DataFrame:
@@ -44,3 +57,51 @@ def model_inventory(models: Mapping[str, DataFrame], bronze: DataFrame | None =
         "coalesce(funded, empty_sum) AS funded",
         "coalesce(defaults, empty_sum) AS defaults",
     )
+
+
+def gold_changes(runs: Sequence[Release]) -> DataFrame:
+    """Per run, from 1, and Gold model: its logged rows, what changed, and the tests that it passed.
+
+    ``runs`` are releases that hold all of Gold. Each is compared with the one before by key and by
+    a digest of the row, in which the time of processing plays no part.
+    """
+
+    def versions(run_no: int, name: str, rows: DataFrame) -> DataFrame:
+        content = ", ".join(column for column in rows.columns if column != "_gold_processed_at")
+        return rows.selectExpr(
+            f"{run_no} AS stored_in",
+            f"{literal(logged_name(name))} AS table_name",
+            f"to_json(struct({', '.join(GOLD_KEYS[name])})) AS key",
+            f"unhex(sha2(to_json(struct({content})), 256)) AS digest",
+        )
+
+    numbered = list(enumerate(runs, 1))
+    changes = (
+        union_all(
+            versions(run_no, name, StoredModels(run)[name])
+            for run_no, run in numbered
+            for name in GOLD_KEYS
+        )
+        .groupBy("table_name", "key")
+        .agg(*named(digests="map_from_entries(collect_list(struct(stored_in, digest)))"))
+        .selectExpr("*", f"explode(sequence(1, {len(runs)})) AS run_no")
+        .selectExpr("*", "digests[run_no - 1] AS before", "digests[run_no] AS after")
+        .groupBy("run_no", "table_name")
+        .agg(*named(**_CHANGES))
+    )
+    logged = union_all(
+        run.appended("audit_log").selectExpr(f"{run_no} AS run_no", "table_name", "rows_loaded")
+        for run_no, run in numbered
+    )
+    tested = constant_rows(
+        logged.sparkSession,
+        {"run_no": "int", "table_name": "string", "tests_passed": "int"},
+        [
+            (run_no, logged_name(name), run.bookmarks["tests_passed"][name])
+            for run_no, run in numbered
+            for name in GOLD_KEYS
+        ],
+    )
+    keys = ["run_no", "table_name"]
+    report = logged.join(tested, keys).join(changes, keys, "left").fillna(0)
+    return report.select(*keys, "rows_loaded", *_CHANGES, "tests_passed")

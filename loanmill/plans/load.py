@@ -7,13 +7,16 @@ lines, and once into Bronze.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from datetime import datetime
+from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from loanmill.functions.expressions import named, one_of
 from loanmill.models import bronze
+from loanmill.operators.frames import constant_rows
 from loanmill.plans.audit import MAX_ENTRIES_PER_RELEASE, Step
 from loanmill.plans.warehouse import Warehouse
 from loanmill.session import checkpointed, run_concurrently
@@ -24,40 +27,51 @@ log = logging.getLogger(__name__)
 # Files that are published together. A longer backlog is worked off in several such loads.
 FILES_PER_LOAD = 10_000
 
+_FILE = {"file_name": "string", "size_bytes": "bigint"}
+
 
 def load_new_files(
     landing: LandingFolder,
     warehouse: Warehouse,
     run_time: datetime,
     files_per_load: int = FILES_PER_LOAD,
+    started_at: datetime | None = None,
+    only: str = "true",
 ) -> int:
-    """Load every CSV file that Bronze does not hold yet, and return how many were read."""
+    """Load every CSV file that Bronze does not hold yet, and return how many were read.
+
+    ``only`` is a condition on the ``csv_files``. Rows are stamped with the run time, and the audit
+    entries begin at ``started_at``, by default the same.
+    """
     check_load_size(files_per_load)
-    files, all_lines = landing.csv_files(), landing.lines()
     read = 0
-    while paths := _pending_paths(files, warehouse, files_per_load):
-        step = Step(warehouse, run_time)
-        lines = with_positions(all_lines.where(one_of("path", paths)))
+    for files in _pending(landing.csv_files().where(only), warehouse, files_per_load):
+        step = Step(warehouse, started_at or run_time)
+        lines = with_positions(landing.lines(files))
         ledger = checkpointed(bronze.line_ledger(lines, landing.exact_width))
+        if empty := [(file.file_name, 0) for file in files if not file.size_bytes]:
+            unread = constant_rows(landing.spark, _FILE, empty)
+            ledger = ledger.unionByName(unread, allowMissingColumns=True)
         _publish(warehouse, step, bronze.bronze_rows(lines, run_time, landing.exact_width), ledger)
-        read += len(paths)
-        if len(paths) < files_per_load:
-            break
-        files = files.where(F.col("path") > paths[-1])
+        read += len(files)
     log.info("Loaded %d new files from %s", read, landing.path)
     return read
 
 
 def load_offered_lines(
-    lines: DataFrame, warehouse: Warehouse, run_time: datetime, exact_width: bool = False
+    lines: DataFrame,
+    warehouse: Warehouse,
+    run_time: datetime,
+    exact_width: bool = False,
+    files_per_load: int = FILES_PER_LOAD,
 ) -> None:
     """Load the lines of whole files, as a stream offers them, except those of known files."""
+    check_load_size(files_per_load)
     step = Step(warehouse, run_time)
     lines = with_positions(lines)
     ledger = checkpointed(bronze.line_ledger(lines, exact_width))
-    files = ledger.select("path", "file_name", "size_bytes").distinct()
-    if paths := _pending_paths(files, warehouse, MAX_ENTRIES_PER_RELEASE):
-        is_new = one_of("path", paths)
+    for files in _pending(ledger.select(*_FILE).distinct(), warehouse, files_per_load):
+        is_new = one_of("file_name", (file.file_name for file in files))
         rows = bronze.bronze_rows(lines.where(is_new), run_time, exact_width)
         _publish(warehouse, step, rows, ledger.where(is_new))
 
@@ -68,8 +82,8 @@ def check_load_size(files_per_load: int) -> None:
         raise ValueError(f"A load takes 1 to {MAX_ENTRIES_PER_RELEASE} files, not {files_per_load}")
 
 
-def _pending_paths(files: DataFrame, warehouse: Warehouse, limit: int) -> list[str]:
-    """The paths of the first ``limit`` of ``files`` that are still to be read, in order.
+def _pending(files: DataFrame, warehouse: Warehouse, files_per_load: int) -> Iterator[list[Row]]:
+    """Those of ``files`` that are still to be read, worked out once and handed over load by load.
 
     A file that gave rows is never read again, whatever it now holds. One that gave none gets
     another try when its size has changed.
@@ -78,8 +92,9 @@ def _pending_paths(files: DataFrame, warehouse: Warehouse, limit: int) -> list[s
     known = loads.table("loaded_files") if loads.tables else _inherited_files(warehouse)
     known = known.selectExpr("file_name AS known_name", "size_bytes AS known_size", "rows_loaded")
     is_done = F.expr("file_name = known_name AND (rows_loaded > 0 OR size_bytes = known_size)")
-    pending = files.join(known, is_done, "left_anti").select("path")
-    return [row.path for row in pending.orderBy("path").take(limit)]
+    pending = files.join(known, is_done, "left_anti").orderBy("file_name").toLocalIterator()
+    while load := list(islice(pending, files_per_load)):
+        yield load
 
 
 def _publish(warehouse: Warehouse, step: Step, rows: DataFrame, ledger: DataFrame) -> None:

@@ -1,70 +1,93 @@
-"""How much of Bronze the stored models already contain."""
+"""How much of Bronze the stored Silver already contains."""
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from loanmill.functions.expressions import literal, named, one_of
-from loanmill.session import checkpointed
+from loanmill.operators.frames import no_rows
+from loanmill.plans.warehouse import Warehouse
+from loanmill.sources.releases import Draft
 
-log = logging.getLogger(__name__)
+# Per Bronze file, the stamp of its first load that is not merged yet; null if there is none.
+_LEDGER = "merged_files"
+_FILE = {"path": "_metadata.file_path", "size_bytes": "_metadata.file_size"}
+# The last load release that is merged whole. Its folder and all earlier ones are never looked at.
+_BOOKMARK = "merged_loads"
 
-# With more new files than this, naming them all would cost more than skipping the others saves.
-_MAX_NAMED_FILES = 20_000
 
+def forget_progress(draft: Draft) -> None:
+    """Make all of Bronze the backlog again."""
+    draft.withdraw([_LEDGER])
+    draft.bookmarks.pop(_BOOKMARK, None)
 
-class LoadMark(NamedTuple):
-    """The newest merged load: its stamp as text, its rows, and the rows of all loads before it."""
 
-    loaded_at: str
-    rows: int
-    earlier_rows: int
+class Backlog:
+    """The Bronze ``rows`` that a draft has not seen, if given only those ``loaded_before`` a time.
 
-    @property
-    def stamp(self) -> str:
-        return f"TIMESTAMP_NTZ {literal(self.loaded_at)}"
-
-
-def newest_load(bronze: DataFrame, rows: str = "1") -> LoadMark | None:
-    """The mark that covers all of ``bronze``, whose rows each stand for ``rows``; None if empty."""
-    loads = bronze.groupBy("_loaded_at").agg(*named(rows=f"sum({rows})"))
-    figures = ["string(max(_loaded_at))", "max_by(rows, _loaded_at)", "sum(rows)"]
-    loaded_at, own_rows, all_rows = loads.selectExpr(*figures).first()
-    return None if loaded_at is None else LoadMark(loaded_at, own_rows, all_rows - own_rows)
-
-
-def rows_after(
-    bronze: DataFrame, mark: LoadMark | None, loaded_before: datetime | None = None
-) -> tuple[DataFrame, LoadMark | None]:
-    """The Bronze rows to merge on top of ``mark``, and the mark that covers them too.
-
-    Usually these are the later loads. The marked load counts again if it has grown, because a long
-    backlog is published in several parts under one stamp. If rows with still older stamps have
-    appeared, any loan may be affected, and all rows are returned.
-
-    Parquet statistics cannot skip by a zoneless timestamp. So the stamps, one tiny column, are read
-    first, and the returned rows are confined to the files that hold new ones.
+    Progress is kept by file and not by load time, so a backfilled file is as new as any other.
+    Finding the backlog opens no Bronze file, and reading it opens only those that have news.
     """
-    if loaded_before is not None:
-        is_merged = f"_loaded_at <= {mark.stamp}" if mark else "false"
-        bronze = bronze.where(f"_loaded_at < {literal(loaded_before)} OR {is_merged}")
-    if mark is None:
-        return bronze, newest_load(bronze)
-
-    loads = checkpointed(bronze.groupBy("_loaded_at", *named(path="_metadata.file_path")).count())
-    recounted = newest_load(loads.where(f"_loaded_at <= {mark.stamp}"), "count")
-    if recounted is None or recounted.earlier_rows != mark.earlier_rows:
-        log.warning("Bronze has changed before %s; merging all of it again", mark.loaded_at)
-        return bronze, newest_load(loads, "count")
-
-    is_new = f"_loaded_at {'>' if recounted == mark else '>='} {mark.stamp}"
-    files = loads.where(is_new).select("path").distinct().take(_MAX_NAMED_FILES + 1)
-    if not files:
-        return bronze.limit(0), mark
-    if len(files) <= _MAX_NAMED_FILES:
-        bronze = bronze.where(one_of("_metadata.file_path", (file.path for file in files)))
-    return bronze.where(is_new), newest_load(loads, "count")
+
+    def __init__(self, warehouse: Warehouse, draft: Draft, loaded_before: datetime | None = None):
+        self._draft, self._loaded_before = draft, loaded_before
+        self._last_load = warehouse.load_store.current().number
+        first_load = draft.bookmarks.get(_BOOKMARK, 0) + 1
+        folders = warehouse.bronze_folders(range(first_load, self._last_load + 1))
+
+        # Listed first: a file that lands in between is then merged twice rather than never.
+        self._files = _listing(warehouse, folders)
+        self._unseen = warehouse.read("loans_raw", folders)
+        self.has_files = bool(folders)
+        if folders and _LEDGER in draft.tables:
+            self._skip_merged(draft.table(_LEDGER))
+        self.rows = self._unseen.where(self._is_due("_loaded_at"))
+
+    def record(self) -> None:
+        """Note in the draft that the rows have been merged."""
+        files = self._files
+        if self._loaded_before is None:
+            self._draft.bookmarks[_BOOKMARK] = self._last_load
+        elif self.has_files:
+            left_over = self._unseen.where(f"NOT {self._is_due('_loaded_at')}")
+            files = (
+                files.union(left_over.select(*named(**_FILE), "_loaded_at"))
+                .groupBy(*_FILE)
+                .agg(*named(next_load="min(next_load)"))
+            )
+        self._draft.replace(_LEDGER, files)
+
+    def _skip_merged(self, ledger: DataFrame) -> None:
+        files = self._files.select(*_FILE).join(
+            ledger.selectExpr("*", "true AS is_known"), list(_FILE), "left"
+        )
+        is_due = f"is_known IS NULL OR {self._is_due('next_load')}"
+        figures = ["collect_list(path)", "collect_list(if(is_known, path, NULL))"]
+        due, resumed, resume_at = (
+            files.where(is_due).selectExpr(*figures, "string(min(next_load))").first()
+        )
+        self._files = files.selectExpr(*_FILE, f"if({is_due}, NULL, next_load) AS next_load")
+        self.has_files = bool(due)
+        self._unseen = self._unseen.where(one_of(_FILE["path"], due) if due else "false")
+        if resumed:
+            is_earlier = f"_loaded_at < TIMESTAMP_NTZ {literal(resume_at)}"
+            self._unseen = self._unseen.where(
+                f"NOT ({is_earlier} AND {one_of(_FILE['path'], resumed)})"
+            )
+
+    def _is_due(self, stamp: str) -> str:
+        if self._loaded_before is None:
+            return f"{stamp} IS NOT NULL"
+        return f"{stamp} < {literal(self._loaded_before)}"
+
+
+def _listing(warehouse: Warehouse, folders: list[str]) -> DataFrame:
+    """The ledger as it is once all files in some folders have been merged."""
+    if not folders:
+        files = no_rows(warehouse.spark, {"path": "string", "size_bytes": "bigint"})
+    else:
+        reader = warehouse.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        files = reader.load(folders).select(*named(**_FILE))
+    return files.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS next_load")

@@ -15,7 +15,7 @@ from loanmill.operators.frames import no_rows, union_all
 from loanmill.plans.build import build
 from loanmill.plans.data_folder import built_models, drafted_models, scratch_warehouse
 from loanmill.plans.export import EXPORTS, Export, ExportFolder
-from loanmill.plans.inventory import model_inventory
+from loanmill.plans.inventory import gold_changes, model_inventory
 from loanmill.plans.merge import merge_new_loads
 from loanmill.reports.dashboard import dashboard
 from loanmill.session import scratch_folder
@@ -57,6 +57,16 @@ def fct_loans_incremental(
     return warehouse.models()["fct_loans"].selectExpr(*FACT_COLUMNS)
 
 
+def gold_incremental_refresh(
+    spark: SparkSession, data_dir: str, runs: Sequence[datetime | None] = QUARTERLY_RUNS[:-1]
+) -> DataFrame:
+    """Keep all of Gold current over a series of runs, and show what each did to each model."""
+    warehouse = scratch_warehouse(spark, data_dir, "loans_raw")
+    return gold_changes(
+        [merge_new_loads(warehouse, SNAPSHOT_TIME, before, even_if_idle=True) for before in runs]
+    )
+
+
 def export_reports_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the status, geographic and borrower reports, and list the lines as read back."""
     exports = ExportFolder(spark, scratch_folder(spark, "exports"))

@@ -1,4 +1,4 @@
-"""The scheduled entry point: load what has landed, then rebuild and test the warehouse."""
+"""The scheduled entry point: load what has landed, rebuild and test the warehouse, publish."""
 
 from __future__ import annotations
 
@@ -11,11 +11,13 @@ from typing import TypeVar
 
 from loanmill.models.catalog import ALL_MODELS, StoredModels
 from loanmill.monitoring.sensor import LandingSensor, latest_poll
-from loanmill.plans.audit import Step
+from loanmill.plans.audit import BRONZE, PANELS, Step, Table, model_table
 from loanmill.plans.build import build
 from loanmill.plans.load import load_new_files
 from loanmill.plans.warehouse import Warehouse
+from loanmill.reports.dashboard import dashboard, publish_panels
 from loanmill.sources.landing import LandingFolder
+from loanmill.sources.releases import ReleaseStore
 
 log = logging.getLogger(__name__)
 
@@ -36,30 +38,39 @@ def refresh(
     warehouse: Warehouse,
     run_time: datetime,
     on_failure: FailurePolicy = FailurePolicy(),
+    panels: ReleaseStore | None = None,
 ) -> StoredModels:
     """Load the new landing files and, if that succeeds, rebuild Silver and Gold.
 
-    Each step publishes all of its work or none, so a run that stopped anywhere can simply be
-    started again.
+    Given a store for ``panels``, the whole dashboard is then published there from the new Gold.
+    Each step publishes all of its work or none, so a run that stopped anywhere leaves the earlier
+    models and panels in place and can simply be started again.
     """
+    began = time.monotonic()
 
-    def attempt(name: str, action: Callable[[], T], models: Collection[str] | None = None) -> T:
+    def attempt(name: str, action: Callable[[datetime], T], tables: Collection[Table]) -> T:
         failures = 0
         while True:
-            step = Step(warehouse, run_time)
+            # Each attempt has a start of its own, so that the log shows them in their order.
+            started_at = run_time + timedelta(seconds=round(time.monotonic() - began, 3))
+            step = Step(warehouse, started_at)
             try:
-                return action()
+                return action(started_at)
             except Exception as error:
                 failures += 1
                 log.warning("Attempt %d of the %s failed", failures, name, exc_info=True)
-                _record_failure(step, models)
+                _record_failure(step, tables)
                 if failures > on_failure.retries:
                     on_failure.alert(f"The {name} of the refresh at {run_time} failed: {error}")
                     raise
                 time.sleep(on_failure.delay.total_seconds())
 
-    attempt("load", lambda: load_new_files(landing, warehouse, run_time))
-    return attempt("build", lambda: build(warehouse, run_time), ALL_MODELS)
+    attempt("load", lambda at: load_new_files(landing, warehouse, run_time, started_at=at), [BRONZE])
+    built = [model_table(name) for name in ALL_MODELS]
+    models = attempt("build", lambda at: build(warehouse, run_time, started_at=at), built)
+    if panels is not None:
+        attempt("publication", lambda _: publish_panels(dashboard(models), panels), [PANELS])
+    return models
 
 
 def refresh_on_arrival(
@@ -68,6 +79,7 @@ def refresh_on_arrival(
     warehouse: Warehouse,
     now: datetime,
     on_failure: FailurePolicy = FailurePolicy(),
+    panels: ReleaseStore | None = None,
 ) -> bool:
     """Poll the landing folder once, and refresh if that picks up files; return whether it did.
 
@@ -79,13 +91,13 @@ def refresh_on_arrival(
             on_failure.alert(alert)
         if report.picked_up.isEmpty():
             return False
-        refresh(landing, warehouse, now, on_failure)
+        refresh(landing, warehouse, now, on_failure, panels)
         return True
 
 
-def _record_failure(step: Step, models: Collection[str] | None) -> None:
+def _record_failure(step: Step, tables: Collection[Table]) -> None:
     """What broke the step may also break its audit entry; that must not hide the first error."""
     try:
-        step.log_failure(models)
+        step.log_failure(tables)
     except Exception:
         log.exception("The failure could not be written to the audit log")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +42,11 @@ class Warehouse:
         """Where a stream finds every published Bronze file, present and future."""
         return [*self._history_paths("loans_raw"), self.load_store.pattern("loans_raw")]
 
+    def bronze_folders(self, loads: Iterable[int]) -> list[str]:
+        """Where the inherited Bronze rows lie, and those of some load releases."""
+        folders = (f"{self.load_store.folder(number)}/loans_raw" for number in loads)
+        return [*self._history_paths("loans_raw"), *filter(self.load_store.files.exists, folders)]
+
     def problem_lines(self) -> DataFrame:
         """The quarantine of landing lines that were rejected or had a wrong number of fields."""
         return self._appended("problem_lines", self.load_store)
@@ -56,7 +61,14 @@ class Warehouse:
 
     def inherited(self, name: str) -> DataFrame:
         """The rows that a table had before the warehouse began; none if it has no history."""
-        return self._read(name, self._history_paths(name))
+        return self.read(name, self._history_paths(name))
+
+    def read(self, name: str, paths: list[str]) -> DataFrame:
+        """The rows of an append-only table that lie in some files and folders."""
+        if not paths:
+            return no_rows(self.spark, SCHEMAS[name])
+        reader = self.spark.read.schema(ddl(SCHEMAS[name]))
+        return reader.option("recursiveFileLookup", "true").parquet(*paths)
 
     def _remembered(self, given: Mapping[str, str]) -> dict[str, str]:
         """Record newly given history, so that a later run cannot rebuild without it by accident."""
@@ -79,11 +91,5 @@ class Warehouse:
         return [str(self.history[name])] if name in self.history else []
 
     def _appended(self, name: str, *stores: ReleaseStore) -> DataFrame:
-        own = [store.pattern(name) for store in stores if store.has_appended(name)]
-        return self._read(name, self._history_paths(name) + own)
-
-    def _read(self, name: str, paths: list[str]) -> DataFrame:
-        if not paths:
-            return no_rows(self.spark, SCHEMAS[name])
-        reader = self.spark.read.schema(ddl(SCHEMAS[name]))
-        return reader.option("recursiveFileLookup", "true").parquet(*paths)
+        own = [store.pattern(name) for store in stores if store.current().number]
+        return self.read(name, self._history_paths(name) + own)

@@ -13,6 +13,7 @@ from loanmill.functions.expressions import literal, named, one_of
 from loanmill.models.catalog import SILVER_MODELS
 from loanmill.models.dimensions import DIMENSIONS
 from loanmill.operators.frames import constant_rows, union_all
+from loanmill.session import run_concurrently
 
 Models = Mapping[str, DataFrame]
 
@@ -192,20 +193,50 @@ def unreconciled_loans(models: Models) -> DataFrame:
     return balances.where("balance <> 0")
 
 
+def orphaned_dimensions(models: Models, names: Collection[str]) -> list[str]:
+    """The dimensions among ``names`` that lack a member for some key of the fact, if it is too."""
+    keys = {name: dimension.key for name, dimension in DIMENSIONS.items() if name in names}
+    if not keys or "fct_loans" not in names:
+        return []
+    pairs = {name: (literal(name), f"string({key})") for name, key in keys.items()}
+    stacked = ", ".join(value for pair in pairs.values() for value in pair)
+    sides = [models["fct_loans"].selectExpr(f"stack({len(pairs)}, {stacked})", "false")]
+    sides += [models[name].selectExpr(*pair, "true") for name, pair in pairs.items()]
+    orphans = (
+        union_all(side.toDF("dimension", "key", "is_member") for side in sides)
+        .groupBy("dimension", "key")
+        .agg(*named(is_member="bool_or(is_member)"))
+        .where("key IS NOT NULL AND NOT is_member")
+    )
+    return orphans.selectExpr("collect_set(dimension)").first()[0]
+
+
+def checks_of(names: Collection[str]) -> list[Check]:
+    """The schema tests and assertions of some models."""
+    return [check for check in (*SCHEMA_CHECKS, *ASSERTIONS) if check.model in names]
+
+
 def enforce(models: Models, names: Collection[str]) -> dict[str, int]:
-    """Run every test of the named models, and return their row counts.
+    """Run every test of the named models and of the keys between them; return their row counts.
 
     Raises ``DataTestError`` if a test fails.
     """
-    checks = [check for check in (*SCHEMA_CHECKS, *ASSERTIONS) if check.model in names]
+    checks = checks_of(names)
     # A model without tests gets an assertion that cannot fail, so that its rows are counted too.
     tested = {check.model for check in checks}
     checks += [Check(name, "row_count", "false") for name in names if name not in tested]
-    results = run_checks(models, checks, count_distinct=False).collect()
+    outcomes = run_checks(models, checks, count_distinct=False)
+    results, orphaned = run_concurrently(
+        outcomes.sparkSession, [outcomes.collect, lambda: orphaned_dimensions(models, names)]
+    )
 
     counts = {result.model: result.rows_checked for result in results}
     failed = (checks[result.check_no] for result in results if result.failures)
     violations = {str(check): check.violating_rows(models) for check in failed}
+    for name in orphaned:
+        key = DIMENSIONS[name].key
+        facts = models["fct_loans"].dropna(subset=[key])
+        violations[f"foreign_key on fct_loans.{key}"] = facts.join(models[name], key, "left_anti")
     if counts.keys() >= set(SILVER_MODELS):
         whole, *parts = (counts[name] for name in SILVER_MODELS)
         if whole != sum(parts):

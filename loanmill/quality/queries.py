@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from loanmill.models import bronze
 from loanmill.models.catalog import SILVER_MODELS, STAR_MODELS
 from loanmill.plans.data_folder import drafted_models, read_bronze, read_judged_loans
-from loanmill.quality import checks, profiles, reconciliation
+from loanmill.quality import checks, landing, profiles, quarantine, reconciliation
 from loanmill.session import checkpointed, scratch_folder
 from loanmill.sources.releases import ReleaseStore
-from loanmill.sources.tables import read_table
+from loanmill.sources.tables import SNAPSHOT_DATE, read_table
 
 log = logging.getLogger(__name__)
 
@@ -82,6 +82,21 @@ def bronze_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return draft.publish().table("problem_lines")
 
 
+def first_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each landing file's load goes, and where and why its first line is rejected."""
+    return landing.first_load_errors(read_table(spark, data_dir, "landing_lines"))
+
+
+def landing_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each landing file's header is as expected, or missing, reordered or changed."""
+    return landing.header_check(read_table(spark, data_dir, "landing_lines"))
+
+
+def quarantine_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each quarantined loan has waited, and what exposure left Gold with it."""
+    return quarantine.aging(read_bronze(spark, data_dir), SNAPSHOT_DATE)
+
+
 def _rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = read_table(spark, data_dir, "split_manifest")
     return reconciliation.rows_per_file(read_bronze(spark, data_dir), manifest)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,8 @@ from loanmill.reports.slicers import EVERYTHING, Slicers
 from loanmill.session import checkpointed, run_concurrently
 from loanmill.sources.releases import Release, ReleaseStore
 
+_FREE_TEXT_GRAIN = ("purpose_name", "home_ownership")
+
 # The grains that are added up, each with the panels that roll up from it. A grain's first column
 # is never null in the star, so it tells which grain a row of totals belongs to.
 _PANELS_BY_GRAIN = {
@@ -29,10 +31,22 @@ _PANELS_BY_GRAIN = {
     ("status_name", "performance_category"): (panels.status_analysis,),
     ("risk_segment", "fico_band"): (panels.risk_segment_cards, panels.fico_bands),
     ("state_code", "us_region"): (panels.geographic_risk,),
-    ("purpose_name", "home_ownership"): (panels.borrower_risk_profile,),
+    _FREE_TEXT_GRAIN: (panels.borrower_risk_profile,),
 }
 
-_LOAN_COUNT_COLUMNS = ("loans", "loan_count", "total_loans")
+# The figures that panels have in common, each with its type and the columns that may hold it.
+_COMMON_FIGURES = {
+    "key_1": (
+        "string",
+        "stage_no year_quarter_label calendar_year status_name risk_segment fico_band state_code"
+        " vintage_era vintage_year purpose_name",
+    ),
+    "key_2": ("string", "home_ownership"),
+    "loans": ("bigint", "loans loan_count total_loans"),
+    "amount": ("double", "total_funded funded funded_m amount_m"),
+    "default_rate": ("double", "default_rate"),
+    "avg_fico": ("bigint", "avg_fico"),
+}
 
 
 def dashboard(gold: Mapping[str, DataFrame], slicers: Slicers = EVERYTHING) -> dict[str, DataFrame]:
@@ -45,11 +59,14 @@ def dashboard(gold: Mapping[str, DataFrame], slicers: Slicers = EVERYTHING) -> d
     columns = [column for grain in grains for column in grain]
     totals = as_totals(star).groupingSets(grains, *columns).agg(*named(**summed()))
     totals = checkpointed(totals)
-    if totals.rdd.getNumPartitions() <= 1:
-        # Once Spark knows that the totals lie in one partition, the panels need no shuffle.
-        totals = totals.coalesce(1)
+
+    def totals_at(grain: tuple[str, ...]) -> DataFrame:
+        rows = totals.where(f"{grain[0]} IS NOT NULL")
+        # Validation limits the other grains; in one partition, their panels need no shuffle.
+        return rows if grain == _FREE_TEXT_GRAIN else rows.coalesce(1)
+
     return {
-        panel.__name__: panel(totals.where(f"{grain[0]} IS NOT NULL"))
+        panel.__name__: panel(totals_at(grain))
         for grain, grain_panels in _PANELS_BY_GRAIN.items()
         for panel in grain_panels
     }
@@ -67,8 +84,7 @@ def panel_summary(published: Release) -> DataFrame:
     """One row per published panel: its rows, the loans it covers and its highest default rate."""
     panel_rows, if_empty = [], []
     for name, table in published.tables.items():
-        loans = next((column for column in _LOAN_COUNT_COLUMNS if column in table.columns), None)
-        rate = "default_rate" if "default_rate" in table.columns else None
+        loans, rate = (_column_for(figure, table.columns) for figure in ("loans", "default_rate"))
         counted = named(
             panel=literal(name), row_count="1", loans=loans or "NULL", rate=rate or "NULL"
         )
@@ -79,3 +95,21 @@ def panel_summary(published: Release) -> DataFrame:
     rows = union_all([constant_rows(published.store.spark, types, if_empty), *panel_rows])
     figures = named(row_count="sum(row_count)", loans="sum(loans)", max_default_rate="max(rate)")
     return rows.groupBy("panel").agg(*figures)
+
+
+def panel_figures(published: Release) -> DataFrame:
+    """The rows of all published panels in one table: up to two keys, and the common figures."""
+
+    def figures(panel: str, columns: Collection[str]) -> DataFrame:
+        values = {
+            figure: f"CAST({_column_for(figure, columns) or 'NULL'} AS {type_})"
+            for figure, (type_, _) in _COMMON_FIGURES.items()
+        }
+        return published.table(panel).select(*named(panel=literal(panel), **values))
+
+    rows = union_all(figures(name, table.columns) for name, table in published.tables.items())
+    return rows.fillna("")
+
+
+def _column_for(figure: str, columns: Collection[str]) -> str | None:
+    return next((name for name in _COMMON_FIGURES[figure][1].split() if name in columns), None)

@@ -22,8 +22,8 @@ from loanmill.models.star import (
     summed,
     with_star_columns,
 )
-from loanmill.plans.data_folder import drafted_models, read_clean_loans
-from loanmill.reports import panels
+from loanmill.plans.data_folder import built_models, drafted_models, read_clean_loans
+from loanmill.reports import mart_views, panels
 from loanmill.reports import slicers as slicing
 from loanmill.reports.dashboard import dashboard, panel_summary, publish_panels
 from loanmill.reports.slicers import EVERYTHING, Slicers
@@ -74,6 +74,12 @@ def kpis_per_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return slicing.kpis_per_filter(slicer_totals(_star(spark, data_dir)), filters)
 
 
+def dashboard_from_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the slicer mart, and answer the main views of every saved selection from it alone."""
+    mart = built_models(spark, data_dir, "mart_slicer_totals")["mart_slicer_totals"]
+    return mart_views.views_per_filter(mart, read_table(spark, data_dir, "dashboard_filters"))
+
+
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, slicers: Slicers = SOUTH_AND_WEST
 ) -> DataFrame:

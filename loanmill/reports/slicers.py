@@ -115,7 +115,13 @@ def slicer_options(members: DataFrame) -> DataFrame:
 
 
 def kpis_per_filter(slicer_totals: DataFrame, filters: DataFrame) -> DataFrame:
-    """The headline figures of every saved selection, from the slicer-grain mart in one pass.
+    """The headline figures of every saved selection, from the slicer-grain mart in one pass."""
+    figures = totals_per_filter(slicer_totals, filters).groupBy("filter_id").agg(*named(**KPIS))
+    return filters.select("filter_id").join(figures, "filter_id", "left").fillna({"total_loans": 0})
+
+
+def totals_per_filter(slicer_totals: DataFrame, filters: DataFrame) -> DataFrame:
+    """Each mart row once for every saved selection that it matches, with that ``filter_id``.
 
     Each selection is spelled out over the grades, segments and regions that it admits, at most 112
     rows, so that selections meet the mart in an equi-join. A null or empty list restricts nothing;
@@ -132,11 +138,8 @@ def kpis_per_filter(slicer_totals: DataFrame, filters: DataFrame) -> DataFrame:
         for slicer, column in SLICER_COLUMNS.items()
         if slicer not in _CLOSED_SLICERS
     ]
-    figures = (
-        slicer_totals.selectExpr("*", "year(date_key) AS vintage_year")
+    return (
+        slicer_totals.withColumn("vintage_year", F.year("date_key"))
         .join(selections, [SLICER_COLUMNS[slicer] for slicer in _CLOSED_SLICERS])
         .where(" AND ".join(matches))
-        .groupBy("filter_id")
-        .agg(*named(**KPIS))
     )
-    return filters.select("filter_id").join(figures, "filter_id", "left").fillna({"total_loans": 0})

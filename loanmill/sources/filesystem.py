@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# How Hadoop prints a file's status: its path, after any scheme and authority, and its length.
+_STATUS = r"(?s)path=[^/]*+(?://[^/]*+)?(.*); isDirectory=false; length=(\d+)"
 
 
 class FileSystem:
     """The Hadoop file system that holds ``location``: local, HDFS or a cloud store."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -29,12 +37,29 @@ class FileSystem:
 
     def matches(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, in order."""
-        return [status.getPath().toString() for status in self._glob(pattern)]
-
-    def last_match(self, pattern: str) -> str | None:
-        """The greatest path that matches a glob pattern, if any does."""
-        statuses = self._glob(pattern)
-        return statuses[len(statuses) - 1].getPath().toString() if statuses else None
+        statuses = self._fs.globStatus(self._path(pattern)) or []
+        return [status.getPath().toString() for status in statuses]
+
+    def all_files(self, folder: str) -> DataFrame:
+        """The absolute ``path`` and ``size_bytes`` of every file below a folder.
+
+        Spark's own listing leaves out empty files and names that start with ``_`` or ``.``. This
+        one goes from the file system straight into a DataFrame, without passing through Python.
+        """
+        jvm = self._spark._jvm
+        listed = self._fs.listFiles(self._path(folder), True)
+        statuses = jvm.org.apache.hadoop.util.functional.RemoteIterators.toList(listed)
+        collections = jvm.org.apache.commons.collections4
+        texts = collections.CollectionUtils.collect(
+            statuses, collections.TransformerUtils.stringValueTransformer()
+        )
+        rows = self._spark._jsparkSession.createDataset(
+            texts, jvm.org.apache.spark.sql.Encoders.STRING()
+        )
+        return DataFrame(rows.toDF(), self._spark).select(
+            F.regexp_extract("value", _STATUS, 1).alias("path"),
+            F.regexp_extract("value", _STATUS, 2).cast("bigint").alias("size_bytes"),
+        )
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
@@ -71,9 +96,6 @@ class FileSystem:
         finally:
             stream.close()
 
-    def _glob(self, pattern: str):
-        return self._fs.globStatus(self._path(pattern)) or []
-
 
 def existing_location(spark: SparkSession, path: str) -> str:
     """The qualified form of a path, which must exist."""
@@ -81,3 +103,8 @@ def existing_location(spark: SparkSession, path: str) -> str:
     if not files.exists(str(path)):
         raise FileNotFoundError(path)
     return files.qualified(str(path))
+
+
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """An existing path as a URI that Arrow's file systems can open in a Python worker."""
+    return quote(re.sub("^s3a:", "s3:", existing_location(spark, path)), safe=":/@")

@@ -3,27 +3,40 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterator
+import shutil
+import uuid
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from loanmill.functions.expressions import literal
-from loanmill.sources.filesystem import FileSystem
+from loanmill.functions.csv_lines import is_csv_name
+from loanmill.functions.expressions import literal, one_of
+from loanmill.session import scratch_folder
+from loanmill.sources.filesystem import FileSystem, arrow_uri
 
-_ALL_FILES = {"recursiveFileLookup": "true"}
-_CSV_FILES = {**_ALL_FILES, "pathGlobFilter": "*.[cC][sS][vV]"}
+_CSV_FILES = {
+    "recursiveFileLookup": "true",
+    "pathGlobFilter": "*.[cC][sS][vV]",
+    # On a local disk, Hadoop's search for a checksum file fails if the name has a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+# Paths that Spark's readers may pass over.
+_HIDDEN = r"/[_.]|\._COPYING_/"
 
 
 class LandingFolder:
     """A folder into which whole files are dropped.
 
     A file's name is its path below ``names_from``, by default the folder's parent, as in
-    ``landing/loans_01.csv``. As everywhere in Spark, files that start with ``_`` or ``.`` are
-    hidden, which is how an upload in progress stays out of sight.
+    ``landing/loans_01.csv``. Every file counts, whatever it is called. Spark's readers do not open
+    paths with a part that starts with ``_`` or ``.``; executors copy such files to the shared
+    folder, and they are read there under their true names.
 
     With ``exact_width``, lines with too few or too many fields are rejected instead of loaded.
     """
@@ -38,53 +51,94 @@ class LandingFolder:
         self.spark = spark
         self.path = str(path)
         self.exact_width = exact_width
-        files = FileSystem(spark, self.path)
+        self._files = FileSystem(spark, self.path)
+        folder = self._files.absolute_path(self.path)
         if names_from is None:
-            base = posixpath.dirname(files.absolute_path(self.path))
+            base = posixpath.dirname(folder)
         else:
-            base = files.absolute_path(str(names_from))
-        self._name_starts_at = len(base.rstrip("/")) + 2
+            base = self._files.absolute_path(str(names_from))
+        self._folder = f"{folder.rstrip('/')}/"
+        self._name_prefix = self._folder[len(base.rstrip("/")) + 1 :]
 
     def listing(self, now: datetime) -> DataFrame:
         """Every file that is there, of any kind and size, as seen by a poll at ``now``."""
-        paths = self.spark.read.options(**_ALL_FILES).text(self.path).inputFiles()
-        listed = self.spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-        return listed.selectExpr(
-            f"{self._name_of('path')} AS file_name",
+        return self._all_files().selectExpr(
+            "file_name",
             f"{literal(now)} AS arrived_at",
             "CAST(NULL AS TIMESTAMP_NTZ) AS removed_at",
         )
 
     def csv_files(self) -> DataFrame:
-        """``path``, ``file_name`` and ``size_bytes`` of the non-empty CSV files; none is opened."""
-        files = self.spark.read.format("binaryFile").options(**_CSV_FILES).load(self.path)
-        return files.selectExpr(*self._file_columns())
+        """``file_name``, ``size_bytes`` and ``is_hidden`` of the CSV files; none is opened."""
+        return self._all_files().where(is_csv_name("file_name"))
 
-    def lines(self) -> DataFrame:
-        """The lines of the CSV files. A filter on ``path`` keeps other files from being opened."""
-        return self._lines(self.spark.read.options(**_CSV_FILES).text(self.path))
+    def lines(self, files: Sequence[Row]) -> DataFrame:
+        """The lines of some of the ``csv_files``, at least one. No other file is opened."""
+        lines = self._visible_lines(self.spark.read.options(**_CSV_FILES).text(self.path))
+        lines = lines.where(one_of("file_name", (file.file_name for file in files)))
+        hidden = [file.file_name for file in files if file.is_hidden]
+        return lines.union(self._copied_lines(hidden)) if hidden else lines
 
     def line_stream(self, max_files_per_batch: int) -> DataFrame:
-        """The lines of the CSV files as they arrive."""
+        """The lines of the CSV files that are not hidden, as they arrive."""
         reader = self.spark.readStream.options(**_CSV_FILES, maxFilesPerTrigger=max_files_per_batch)
         # Copies often keep their old modification time; by default Spark would skip week-old files.
-        return self._lines(reader.option("maxFileAge", "36500d").text(self.path))
+        return self._visible_lines(reader.option("maxFileAge", "36500d").text(self.path))
 
-    def _lines(self, text: DataFrame) -> DataFrame:
-        return text.selectExpr(
-            *self._file_columns(), "_metadata.file_block_start AS split_start", "value AS line_text"
+    def _all_files(self) -> DataFrame:
+        inner_path = f"substr(path, {len(self._folder) + 1})"
+        return self._files.all_files(self.path).selectExpr(
+            self._file_name(inner_path), "size_bytes", f"{_is_hidden(inner_path)} AS is_hidden"
         )
 
-    def _file_columns(self) -> list[str]:
-        return [
-            "_metadata.file_path AS path",
-            f"{self._name_of('_metadata.file_path')} AS file_name",
+    def _visible_lines(self, text: DataFrame) -> DataFrame:
+        inner_path = _path_below(self._folder)
+        return self._lines(text.where(f"NOT {_is_hidden(inner_path)}"), inner_path)
+
+    def _copied_lines(self, names: Sequence[str]) -> DataFrame:
+        """Copy files so that every part of their paths starts with an 'x', and read the copies."""
+        copies = scratch_folder(self.spark, "hidden-files")
+        source_uri, target_uri = arrow_uri(self.spark, self.path), arrow_uri(self.spark, copies)
+
+        def copy(inner_path: str) -> None:
+            source, source_root = fs.FileSystem.from_uri(source_uri)
+            target, target_root = fs.FileSystem.from_uri(target_uri)
+            unfinished = f"{target_root}/_{uuid.uuid4().hex}"
+            with (
+                source.open_input_stream(f"{source_root}/{inner_path}") as original,
+                target.open_output_stream(unfinished) as duplicate,
+            ):
+                shutil.copyfileobj(original, duplicate, 1 << 20)
+            finished = f"{target_root}/x{inner_path.replace('/', '/x')}"
+            target.create_dir(posixpath.dirname(finished))
+            target.move(unfinished, finished)
+
+        inner_paths = [name.removeprefix(self._name_prefix) for name in names]
+        self.spark.sparkContext.parallelize(inner_paths, len(names)).foreach(copy)
+        copied_path = _path_below(f"{FileSystem(self.spark, copies).absolute_path(copies)}/x")
+        text = self.spark.read.options(**_CSV_FILES).text(copies)
+        return self._lines(text, f"replace({copied_path}, '/x', '/')")
+
+    def _lines(self, text: DataFrame, inner_path: str) -> DataFrame:
+        return text.selectExpr(
+            self._file_name(inner_path),
             "_metadata.file_size AS size_bytes",
-        ]
+            "_metadata.file_block_start AS split_start",
+            "value AS line_text",
+        )
+
+    def _file_name(self, inner_path: str) -> str:
+        return f"concat({literal(self._name_prefix)}, {inner_path}) AS file_name"
+
+
+def _is_hidden(inner_path: str) -> str:
+    return f"(concat('/', {inner_path}) RLIKE r'{_HIDDEN}')"
+
 
-    def _name_of(self, uri: str) -> str:
-        encoded_path = f"regexp_replace({uri}, r'^[^/]*+(//[^/]*+)?', '')"
-        return f"substr(url_decode(replace({encoded_path}, '+', '%2B')), {self._name_starts_at})"
+def _path_below(prefix: str) -> str:
+    """What follows ``prefix`` in the absolute path of the file that a row was read from."""
+    encoded_path = "regexp_replace(_metadata.file_path, r'^[^/]*+(//[^/]*+)?', '')"
+    return f"substr(url_decode(replace({encoded_path}, '+', '%2B')), {len(prefix) + 1})"
 
 
 def with_positions(lines: DataFrame) -> DataFrame:
@@ -108,6 +162,6 @@ def with_positions(lines: DataFrame) -> DataFrame:
             yield pa.array(np.concatenate(positions))
 
     # Marked non-deterministic so that no later filter removes lines before they are counted.
-    position = count_within_split.asNondeterministic()(F.xxhash64("path", "split_start"))
+    position = count_within_split.asNondeterministic()(F.xxhash64("file_name", "split_start"))
     counted = lines.withColumn("position", position)
     return counted.selectExpr("*", "split_start = 0 AND position = 0 AS is_header")

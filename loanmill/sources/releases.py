@@ -17,9 +17,9 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanmill.operators.frames import union_all
@@ -28,6 +28,10 @@ from loanmill.sources.schemas import ddl
 
 # How many sets of changes a table may collect before they are folded together.
 MAX_PENDING_CHANGES = 10
+# Keys are broadcast while a hash table of them is at most this large. Changes whose keys outgrow it
+# are folded into their table at once, so that no reader has to shuffle the table.
+MAX_KEY_BYTES = 256 << 20
+_BYTES_BESIDE_A_KEY = 64
 # A part is rewritten only once it is at most this many times as large as all that follow it.
 _FOLD_RATIO = 4
 
@@ -44,6 +48,7 @@ class StoredTable:
     partition_by: list[str]
     releases: list[int]
     key: str | None = None
+    changed_key_bytes: int = 0
 
 
 class ReleaseStore:
@@ -59,10 +64,14 @@ class ReleaseStore:
 
     def current(self) -> Release:
         """The newest release; number 0, without tables, before the first."""
-        folder = self.files.last_match(f"{self.root}/{_ANY_RELEASE}")
-        if folder is None:
-            return Release(self, 0, {}, {})
-        return self.release(int(folder[-_DIGITS:]))
+        # Releases are numbered without gaps, so a few probes find the last, and nothing is listed.
+        number, stride = 0, 1
+        while self.files.exists(self.folder(number + stride)):
+            number, stride = number + stride, 2 * stride
+        while stride := stride // 2:
+            if self.files.exists(self.folder(number + stride)):
+                number += stride
+        return self.release(number) if number else Release(self, 0, {}, {})
 
     def release(self, number: int) -> Release:
         """An earlier state of the tables, for as long as its folders have not been expired."""
@@ -78,14 +87,15 @@ class ReleaseStore:
         """A glob pattern for a table's folder in every release, to read appended rows."""
         return f"{self.root}/{_ANY_RELEASE}/{name}"
 
-    def has_appended(self, name: str) -> bool:
-        return self.files.last_match(self.pattern(name)) is not None
-
     def compact(self, max_pending_changes: int = MAX_PENDING_CHANGES) -> None:
-        """Fold the changes of tables that have too many, so that reading them stays cheap."""
+        """Fold changes that are too many or too large, so that reading a table stays cheap."""
         draft = self.draft()
-        pending = {name: len(table.releases) - 1 for name, table in draft.tables.items()}
-        due = [name for name, changes in pending.items() if changes > max_pending_changes]
+        due = [
+            name
+            for name, table in draft.tables.items()
+            if len(table.releases) - 1 > max_pending_changes
+            or table.changed_key_bytes > MAX_KEY_BYTES
+        ]
         for name in due:
             draft.fold(name)
         if due:
@@ -125,6 +135,20 @@ class Release:
         rows = self._read(name, stored.releases[0], stored.columns)
         return rows.selectExpr(*stored.columns) if stored.partition_by else rows
 
+    def matching(self, name: str, keys: DataFrame, key: str) -> DataFrame:
+        """The table's rows joined to ``keys``, which are read twice.
+
+        Parquet pages outside the keys' range are skipped, and unless the keys are too large to
+        broadcast, nothing of the table is shuffled.
+        """
+        low, high, key_bytes = keys.agg(F.min(key), F.max(key), _key_bytes(key)).first()
+        in_range = self.table(name).where(F.col(key).between(low, high))
+        return in_range.join(_broadcast_if_small(keys, key_bytes), key)
+
+    def appended(self, name: str) -> DataFrame:
+        """The rows that this release added to an append-only table."""
+        return self.store.spark.read.parquet(f"{self.folder}/{name}")
+
     def written(self, name: str) -> DataFrame:
         """Only the rows that this release inserted or replaced."""
         return self._live(name, [self.number])
@@ -144,6 +168,7 @@ class Release:
         if older:
             changes = union_all([*older[1:], newest])
             changed = changes.selectExpr(f"{stored.key} AS _key", "_release AS _changed_in")
+            changed = _broadcast_if_small(changed, stored.changed_key_bytes)
             outdated = F.expr(f"{stored.key} = _key AND _release < _changed_in")
             newest = union_all(older).join(changed, outdated, "left_anti").unionByName(newest)
         return newest.drop("_release")
@@ -158,6 +183,7 @@ class Draft(Release):
 
     def __init__(self, base: Release):
         super().__init__(base.store, base.number + 1, dict(base.tables), dict(base.bookmarks))
+        self.base = base
         self.folder = f"{self.store.root}/drafts/{uuid.uuid4().hex}"
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -187,7 +213,12 @@ class Draft(Release):
         if deleted_keys is not None:
             markers = deleted_keys.selectExpr(key, "true AS _deleted")
             rows = rows.unionByName(markers, allowMissingColumns=True)
-        self._write_on_top(name, rows, self.tables[name].releases, key)
+        stored = self.tables[name]
+        self._write_on_top(name, rows, stored.releases)
+        (key_bytes,) = self._read(name, self.number, stored.columns).agg(_key_bytes(key)).first()
+        self.tables[name] = replace(
+            self.tables[name], key=key, changed_key_bytes=stored.changed_key_bytes + key_bytes
+        )
         return self.written(name)
 
     def fold(self, name: str) -> None:
@@ -197,8 +228,11 @@ class Draft(Release):
         kept = 0
         while kept < len(sizes) - 2 and sizes[kept] > _FOLD_RATIO * sum(sizes[kept + 1 :]):
             kept += 1
-        rows = self._newest_per_key(name, stored.releases[kept:]) if kept else self.table(name)
-        self._write_on_top(name, rows, stored.releases[:kept], stored.key)
+        if kept and stored.changed_key_bytes <= MAX_KEY_BYTES:
+            changes = self._newest_per_key(name, stored.releases[kept:])
+            self._write_on_top(name, changes, stored.releases[:kept])
+        else:
+            self.replace(name, self.table(name), stored.partition_by)
 
     def withdraw(self, names: Iterable[str]) -> None:
         """Leave tables out of this release. Their files stay where they are."""
@@ -214,8 +248,15 @@ class Draft(Release):
         self.store.files.rename(self.folder, self.store.folder(self.number))
         return Release(self.store, self.number, self.tables, bookmarks)
 
-    def _write_on_top(self, name: str, rows: DataFrame, below: Sequence[int], key: str) -> None:
+    def _write_on_top(self, name: str, rows: DataFrame, below: Sequence[int]) -> None:
         stored = self.tables[name]
         rows.write.partitionBy(*stored.partition_by).parquet(f"{self.folder}/{name}")
-        releases = [*below, self.number]
-        self.tables[name] = StoredTable(stored.columns, stored.partition_by, releases, key)
+        self.tables[name] = replace(stored, releases=[*below, self.number])
+
+
+def _key_bytes(key: str) -> Column:
+    return F.expr(f"coalesce(sum(octet_length(string({key})) + {_BYTES_BESIDE_A_KEY}), 0)")
+
+
+def _broadcast_if_small(keys: DataFrame, key_bytes: int) -> DataFrame:
+    return F.broadcast(keys) if 0 < key_bytes <= MAX_KEY_BYTES else keys

@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from loanmill.functions.arithmetic import ratio
 from loanmill.functions.dates import day_of
-from loanmill.functions.expressions import aliased, named
-from loanmill.models.deliveries import CORE_FIELDS, LINEAGE, fields_through, latest_deliveries
+from loanmill.functions.expressions import named
+from loanmill.models.deliveries import (
+    CORE_FIELDS,
+    LINEAGE,
+    fields_through,
+    latest_deliveries,
+    precedence,
+)
 from loanmill.models.rules import FLAGS, validated
 from loanmill.models.silver import enriched, standardised
 from loanmill.models.star import LOAN_TOTALS, summed
-from loanmill.operators.frames import union_all
 from loanmill.sources.releases import ReleaseStore
 from loanmill.streaming.runner import StreamOptions, start
+from loanmill.streaming.succession import successions
 
 _GROUP = ("addr_state", "risk_segment")
 _TOTALS = ("loans", "funded", "outstanding", "defaults")
@@ -30,7 +37,7 @@ def start_latest_loans(
     history = {"deliveries": "count(*)", "first_loaded_at": "min(_loaded_at)"}
     loans = latest_deliveries(bronze, fields_through(shown[-1]), **history)
 
-    def upsert(touched: DataFrame) -> None:
+    def upsert(touched: DataFrame, _: int) -> None:
         draft = store.draft()
         draft.upsert("latest_loans", touched, "id")
         draft.publish()
@@ -59,7 +66,7 @@ def start_quality_monitor(
 ) -> StreamingQuery:
     """Keep table ``daily_quality``. Without ``as_of``, each batch is judged as of its own day."""
 
-    def replace(days: DataFrame) -> None:
+    def replace(days: DataFrame, _: int) -> None:
         draft = store.draft()
         draft.replace("daily_quality", days)
         draft.publish()
@@ -68,36 +75,35 @@ def start_quality_monitor(
 
 
 def start_portfolio_totals(
-    bronze: DataFrame, store: ReleaseStore, options: StreamOptions
+    bronze: DataFrame, store: ReleaseStore, options: StreamOptions, as_of: date | None = None
 ) -> StreamingQuery:
-    """Keep table ``portfolio_totals``: loans, volume and defaults per state and risk segment."""
-
-    def update(winners: DataFrame) -> None:
-        apply_contributions(store, winners, options.clock().date())
-
-    return start(latest_deliveries(bronze, CORE_FIELDS), "update", update, options)
-
+    """Keep table ``portfolio_totals``: loans, volume and defaults per state and risk segment.
 
-def apply_contributions(store: ReleaseStore, winners: DataFrame, as_of: date) -> None:
-    """Take back what these loans added to the totals before, and add what they contribute now.
-
-    Contributions and totals are published together, so a repeated call takes back what it adds.
+    The state store remembers what each loan contributes. A batch takes that back for the loans
+    that have a new winner, adds what they contribute now, and reads no table but the totals.
+    Without ``as_of``, each batch is judged as of its own day.
     """
-    loans = enriched(validated(standardised(winners), as_of), as_of)
+    fields = ["id", *CORE_FIELDS, *LINEAGE]
+    raw = f"struct({', '.join(fields)}) AS raw"
+    deliveries = standardised(bronze.where("id IS NOT NULL").selectExpr(*fields, raw))
     values = {**{name: name for name in _GROUP}, **{name: LOAN_TOTALS[name] for name in _TOTALS}}
-    if_passed = {name: f"if(is_dq_passed, {value}, NULL)" for name, value in values.items()}
+    changes = successions(
+        enriched(validated(deliveries, as_of), as_of),
+        "loan_id",
+        [f"raw.{name}" for name in precedence(CORE_FIELDS)],
+        {name: f"if(is_dq_passed, {value}, NULL)" for name, value in values.items()},
+    )
+    signed = changes.selectExpr(*_GROUP, *(f"sign * {name} AS {name}" for name in _TOTALS))
+    return start(signed, "append", partial(_add_to_totals, store), options)
 
-    previous = store.current()
+
+def _add_to_totals(store: ReleaseStore, differences: DataFrame, batch_no: int) -> None:
+    """A replayed batch starts from the same totals as the first time, and the first from none."""
     draft = store.draft()
-    added = draft.upsert(
-        "contributions", loans.selectExpr("loan_id", *aliased(if_passed)), "loan_id"
-    )
-    changes = [added.drop("loan_id")]
-    if "contributions" in previous.tables:
-        replaced = previous.table("contributions").join(added, "loan_id", "left_semi")
-        changes.append(replaced.selectExpr(*_GROUP, *(f"-{name} AS {name}" for name in _TOTALS)))
-        changes.append(previous.table("portfolio_totals"))
-    totals = union_all(changes).groupBy(*_GROUP).agg(*named(**summed(_TOTALS)))
+    is_replay = draft.bookmarks.get("batch_no") == batch_no
+    base = draft.bookmarks["built_on"] if is_replay else draft.base.number
+    if batch_no:
+        differences = differences.unionByName(store.release(base).table("portfolio_totals"))
+    totals = differences.groupBy(*_GROUP).agg(*named(**summed(_TOTALS)))
     draft.replace("portfolio_totals", totals.where("loans > 0"))
-    draft.publish()
-    store.compact()
+    draft.publish(batch_no=batch_no, built_on=base)

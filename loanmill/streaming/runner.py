@@ -55,9 +55,12 @@ def bronze_stream(
 
 
 def start(
-    rows: DataFrame, output_mode: str, handle: Callable[[DataFrame], None], options: StreamOptions
+    rows: DataFrame,
+    output_mode: str,
+    handle: Callable[[DataFrame, int], None],
+    options: StreamOptions,
 ) -> StreamingQuery:
-    """Start a stream that hands each batch of ``rows`` to ``handle``.
+    """Start a stream that hands each batch of ``rows``, and its number, to ``handle``.
 
     Settings that the session has made itself are respected.
     """
@@ -67,7 +70,7 @@ def start(
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", str(options.checkpoint))
         .trigger(**trigger)
-        .foreachBatch(lambda batch, _: handle(batch))
+        .foreachBatch(handle)
     )
     partitions = {"spark.sql.shuffle.partitions": str(_state_partitions(spark))}
     with default_settings(spark, _STATE_SETTINGS | partitions | WIDE_ROW_SETTINGS):

@@ -10,6 +10,7 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from loanmill.domain import LOAN_STATUSES
+from loanmill.sources.schemas import LOAN_FIELDS
 from tests.support import NOW, csv_line, loan, write_parquet
 
 _MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
@@ -127,6 +128,7 @@ def _landing_lines(rng: random.Random) -> list[dict]:
         )
 
     full = csv_line(loan(9001))
+    header = ",".join(LOAN_FIELDS).replace("loan_desc", "desc")
     files = {
         "landing/noise.csv": ["header", *(noise() for _ in range(600))],
         "landing/50% +plus 'q' [x].CSV": [
@@ -148,6 +150,11 @@ def _landing_lines(rng: random.Random) -> list[dict]:
         "landing/header_only.csv": [full],
         "landing/torn.csv": ["header", '"open', '"a"b'],
         "landing/skipped.csv.tmp": ["header", full],
+        "landing/_late.csv": [header, csv_line(loan(9004)), f'{full},"beyond'],
+        "landing/.dot.csv": [f'\ufeff" ID ",{header[3:].upper()}', csv_line(loan(9005))],
+        "landing/_fix/x.csv": [f"{header[3:]},id", csv_line(loan(9006)), '"a,b",x"y,"c""'],
+        "landing/_batch=1/x.csv": [f"{header},id", csv_line(loan(9007)), ',"a"""b'],
+        "landing/loans_06:00.csv": ["id,,term", csv_line(loan(9008))],
     }
     return [
         {"file_name": name, "line_no": number, "line_text": text}

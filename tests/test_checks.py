@@ -53,7 +53,8 @@ def test_enforce_hands_over_the_violating_rows(broken):
     with pytest.raises(checks.DataTestError) as failure:
         checks.enforce(broken, ALL_MODELS)
     violations = failure.value.violations
-    assert len(violations) == 7
+    assert len(violations) == 8
+    assert column(violations["foreign_key on fct_loans.state_code"], "loan_id") == ["2"]
     assert column(violations["accepted_values on stg_loans.grade"], "grade") == ["Z", "Z"]
     assert records(violations["row_count_reconciliation"]) == [{"loan_id": "4", "balance": -2}]
 

@@ -24,6 +24,8 @@ def test_from_landing_files_to_exports(spark, tmp_path, capsys):
     run("test", 29)
     assert "dim_date" in run("superseded", 29)
     assert "Mature Era" in run("dashboard", 29, "--terms", 36)
+    assert "status\tDefault\t1\t10000\t100.0" in run("kpis", 29, "--vintage-years", 2017)
+    assert "portfolio\tAll\t0" in run("kpis", 29, "--grades", "G")
 
     (exported,) = run("export", 29, "--to", tmp_path / "exports", "--regions", "West").split()
     assert Path(exported).read_text().splitlines()[1:] == ["Default,Loss,1,0.0,13.0,702,0.0,0.0"]
@@ -32,10 +34,11 @@ def test_from_landing_files_to_exports(spark, tmp_path, capsys):
     assert spark.sql("SELECT sum(net_loss_amount) FROM fct_loans").first()[0] == 3000
 
 
-def test_a_failed_data_test_shows_its_rows_and_exits_with_1(spark, tmp_path, capsys, monkeypatch):
+def test_a_failed_test_stores_all_its_rows_and_exits_with_1(spark, tmp_path, capsys, monkeypatch):
     def fail(*_):
-        raise DataTestError({"unique on fct_loans.loan_id": spark.range(4711, 4712)})
+        raise DataTestError({"unique on fct_loans.loan_id": spark.range(300)})
 
     monkeypatch.setattr("loanmill.cli.build", fail)
     assert main(["build", "--warehouse", str(tmp_path)]) == 1
-    assert "4711" in capsys.readouterr().out
+    test, path = capsys.readouterr().out.splitlines()[0].split(": ")
+    assert (test, spark.read.parquet(path).count()) == ("unique on fct_loans.loan_id", 300)

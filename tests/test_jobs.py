@@ -6,14 +6,18 @@ import pytest
 
 from loanmill.models import fact
 from loanmill.models.catalog import ALL_MODELS
+from loanmill.models.star import star_join
+from loanmill.monitoring.loads import layer_changes
 from loanmill.monitoring.sensor import LandingSensor
 from loanmill.plans.build import build
+from loanmill.plans.load import load_new_files
 from loanmill.plans.merge import merge_new_loads
 from loanmill.plans.refresh import FailurePolicy, refresh, refresh_on_arrival
 from loanmill.plans.warehouse import Warehouse
 from loanmill.quality.checks import DataTestError
+from loanmill.reports.dashboard import panel_figures
 from loanmill.sources.landing import LandingFolder
-from loanmill.sources.releases import Draft
+from loanmill.sources.releases import Draft, ReleaseStore
 from tests.support import NOW, assert_same_rows, by_key, column, loan, write_csv, write_parquet
 
 FEBRUARY = datetime(2021, 2, 1)
@@ -112,6 +116,92 @@ def test_a_merge_goes_on_from_a_build_and_notices_a_backfill(warehouse, deliver)
     assert by_key(warehouse.models()["fct_loans"], "loan_id").keys() == {"1", "2", "4"}
 
 
+def test_a_tie_with_a_stored_loan_is_broken_by_the_raw_values(warehouse, deliver):
+    merge_new_loads(warehouse, NOW, summaries=())
+    deliver("rest of first", loan(1, total_pymnt="8"), loan(2, total_pymnt="9"))
+    merge_new_loads(warehouse, NOW, summaries=())
+    payments = warehouse.models()["fct_loans"].select("loan_id", "total_pymnt").collect()
+    assert dict(payments) == {"1": 8, "2": 7000}
+
+
+def test_a_one_row_merge_writes_one_loan_but_tests_and_logs_whole_models(
+    warehouse, deliver, monkeypatch
+):
+    deliver("many", *map(loan, range(100, 198)))
+    build(warehouse, NOW)
+    deliver("backfill", loan(4, addr_state="NY", _loaded_at=datetime(2020, 5, 1)))
+
+    with monkeypatch.context() as patch, pytest.raises(DataTestError, match="foreign_key"):
+        patch.setattr("loanmill.plans.summaries._adjusted_members", lambda _, stored, *__: stored)
+        merge_new_loads(warehouse, NOW)
+
+    release = merge_new_loads(warehouse, NOW)
+    assert column(release.written("fct_loans"), "loan_id") == ["4"]
+    logged = dict(release.appended("audit_log").select("table_name", "rows_loaded").collect())
+    assert len(logged) == len(ALL_MODELS)
+    shown = ["GOLD.FCT_LOANS", "SILVER.SILVER_LOANS", "SILVER.STG_LOANS_REJECTED"]
+    assert [logged[name] for name in (*shown, "GOLD.DIM_GEOGRAPHY")] == [101, 102, 1, 2]
+
+
+def test_a_member_gets_a_new_representative_when_its_own_leaves(warehouse, deliver):
+    richest = loan(5, annual_inc="70000", emp_length="4 years", sub_grade="B1")
+    deliver("more", richest, loan(6, annual_inc="51000", emp_length="4 years"))
+
+    def representatives() -> list[str]:
+        release = merge_new_loads(warehouse, NOW, summaries=["dim_borrower", "dim_credit_profile"])
+        borrower, credit = release.table("dim_borrower"), release.table("dim_credit_profile")
+        return column(borrower, "emp_length") + column(credit, "sub_grade")
+
+    assert representatives() == ["4 years", "B1"]
+    deliver("second", loan(5, grade="Z", _loaded_at=FEBRUARY))
+    assert representatives() == ["5 years", "B3"]
+
+
+def test_partial_builds_keep_all_models_about_the_same_loans(warehouse, deliver):
+    build(warehouse, NOW)
+    deliver("new state", loan(4, addr_state="NY"))
+    for select, loans in [("fct_loans", 2), ("stg_loans", 3)]:
+        models = build(warehouse, NOW, [select])
+        tables = (models["stg_loans"], models["fct_loans"], star_join(models))
+        assert [rows.count() for rows in tables] == [loans] * 3
+
+
+def test_a_retry_is_logged_after_its_failure_and_panels_follow_only_a_good_run(
+    spark, tmp_path, warehouse, landing, monkeypatch
+):
+    panels, at_once = ReleaseStore(spark, tmp_path / "panels"), FailurePolicy(delay=timedelta(0))
+    attempts = iter([fail, build, fail, fail, fail])
+    monkeypatch.setattr("loanmill.plans.refresh.build", lambda *a, **k: next(attempts)(*a, **k))
+    refresh(landing, warehouse, NOW, at_once, panels)
+    assert set(column(layer_changes(warehouse.audit_log()), "failures_since")) == {1}
+
+    write_csv(tmp_path / "landing" / "c.csv", loan(5))
+    with pytest.raises(OSError):
+        refresh(landing, warehouse, NOW, at_once, panels)
+    headline = panel_figures(panels.current()).where("panel = 'portfolio_kpis'")
+    assert column(headline, "loans") == [3]
+
+
+def test_merged_bronze_files_are_never_opened_again(tmp_path, warehouse, landing, deliver):
+    def spoil_bronze() -> None:
+        """Deliberately corrupts the files, so that any attempt to read them fails."""
+        for file in [*tmp_path.glob("bronze/*.parquet"), *tmp_path.rglob("loans_raw/*.parquet")]:
+            file.write_bytes(b"?" * file.stat().st_size)
+
+    load_new_files(landing, warehouse, NOW)
+    build(warehouse, NOW, ["silver_loans", "fct_loans"])
+    spoil_bronze()
+    write_csv(tmp_path / "landing" / "c.csv", loan(4, grade="Z"))
+    load_new_files(landing, warehouse, NOW)
+    assert merge_new_loads(warehouse, NOW, summaries=())
+    spoil_bronze()
+    assert not merge_new_loads(warehouse, NOW)
+
+    deliver("second", loan(5))
+    assert merge_new_loads(warehouse, NOW, summaries=())
+    assert by_key(warehouse.models()["fct_loans"], "loan_id").keys() == {"2", "3", "5"}
+
+
 def test_refresh_moves_loans_in_and_out_of_gold_and_logs_every_step(warehouse, landing):
     for _ in range(2):
         models = refresh(landing, warehouse, NOW)
@@ -158,11 +248,14 @@ def test_the_sensor_holds_back_runs_and_asks_again_after_a_failure(
 
     upload = tmp_path / "landing" / "c.csv.tmp"
     upload.touch()
+    notes = tmp_path / "landing" / "_notes.xlsx"
+    notes.touch()
     monkeypatch.setattr("loanmill.plans.refresh.refresh", fail)
     assert not poll(0)
-    assert "landing/c.csv.tmp" in alerts.pop()
+    assert "landing/_notes.xlsx, landing/c.csv.tmp" in alerts.pop()
 
     upload.rename(upload.with_suffix(""))
+    notes.rename(notes.with_suffix(".csv"))
     with pytest.raises(OSError):
         poll(1)
     monkeypatch.setattr("loanmill.plans.refresh.refresh", lambda *arguments: runs.append(arguments))

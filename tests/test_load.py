@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import pytest
 
-from loanmill.plans.load import load_new_files
+from loanmill.plans.load import load_new_files, load_offered_lines
 from loanmill.plans.warehouse import Warehouse
 from loanmill.sources.landing import LandingFolder
 from loanmill.sources.releases import Draft
@@ -92,7 +92,8 @@ def test_a_large_file_is_split_yet_loses_only_its_first_line(spark, folder, land
     with session_settings(
         spark, {**settings, "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
     ):
-        assert landing.lines().select("split_start").distinct().count() > 10
+        splits = landing.lines(landing.csv_files().collect()).select("split_start")
+        assert splits.distinct().count() > 10
         load_new_files(landing, warehouse, NOW)
 
     assert by_key(warehouse.bronze(), "id").keys() == {
@@ -133,3 +134,24 @@ def test_a_load_that_stops_midway_leaves_nothing_behind(folder, landing, warehou
 
     load_new_files(landing, warehouse, NOW)
     assert column(warehouse.bronze(), "id") == ["1"]
+
+
+def test_every_file_is_loaded_once_and_audited_whatever_its_name_or_size(folder, landing, warehouse):
+    names = ["_late.csv", ".dot.csv", "_fix/x.csv", "_metadata.csv", "at 06:00.csv", "_a/x/.b:%.csv"]
+    for number, name in enumerate(names):
+        write_csv(folder / name, loan(number))
+    (folder / "empty.csv").touch()
+
+    assert [load_new_files(landing, warehouse, NOW) for _ in range(2)] == [7, 0]
+    expected = {f"landing/{name}": 1 for name in names}
+    assert dict(warehouse.bronze().groupBy("_source_file").count().collect()) == expected
+    logged = warehouse.audit_log().select("source_file", "rows_loaded").collect()
+    assert sorted(logged) == sorted([*expected.items(), ("landing/empty.csv", 0)])
+
+
+def test_offered_lines_are_all_loaded_however_many_loads_that_takes(folder, landing, warehouse):
+    for name in "abc":
+        write_csv(folder / f"{name}.csv", loan(name))
+    lines = landing.lines(landing.csv_files().collect())
+    load_offered_lines(lines, warehouse, NOW, files_per_load=2)
+    assert sorted(column(warehouse.bronze(), "id")) == ["a", "b", "c"]

@@ -77,3 +77,10 @@ def test_load_history_includes_both_ends_of_its_period(table):
         table("audit_log", entries), end=at(4), period=timedelta(seconds=2)
     )
     assert sorted(column(history, "audit_id")) == [2, 3, 4]
+
+
+def test_an_alert_names_every_blocking_file(spark, tmp_path, table):
+    names = [f"stray {number}.xlsx" for number in range(25)]
+    files = table("landing_files", ({"file_name": name, "arrived_at": at(0)} for name in names))
+    with LandingSensor(spark, tmp_path).advance(files, at(0)) as report:
+        assert report.alert().endswith(", ".join(sorted(names)))

@@ -6,13 +6,14 @@ import pytest
 
 from loanmill.analytics import queries as analytics
 from loanmill.models import queries as models
+from loanmill.models.catalog import GOLD_KEYS, logged_name
 from loanmill.monitoring import queries as monitoring
 from loanmill.plain_sql import PlainSql
 from loanmill.plans import queries as jobs
 from loanmill.quality import queries as quality
 from loanmill.reports import queries as reports
 from loanmill.scoring import queries as scoring
-from tests.support import SqlResults, assert_same_rows, running, selected_queries
+from tests.support import SqlResults, assert_same_rows, records, running, selected_queries
 
 SQL = PlainSql()
 QUERIES = [
@@ -36,12 +37,13 @@ def test_query_matches_its_sql(results, query):
     assert_same_rows(actual[query].result(), expected[query.__name__])
 
 
-def test_only_estimates_and_fits_have_no_sql():
+def test_only_estimates_fits_and_series_of_runs_have_no_sql():
     assert {query.__name__ for query in QUERIES if query.__name__ not in SQL} == {
         "approx_distinct_loans",
         "approx_grade_quantiles",
         "default_odds_fit",
         "default_risk_scores",
+        "gold_incremental_refresh",
         "lifetime_default_probability",
         "loss_given_default_model",
     }
@@ -51,3 +53,22 @@ def test_a_composed_statement_stands_alone(data_folder):
     results = SqlResults(data_folder("sf0.001"), SQL)
     composed = results.connection.sql(SQL.statement("portfolio_kpis")).to_arrow_table()
     assert_same_rows(composed, results["portfolio_kpis"])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "awkward", "empty"])
+def test_each_incremental_run_changes_gold_as_the_sql_of_its_loads_does(spark, data_folder, folder):
+    tests = {"fct_loans": 4, "dim_credit_profile": 3, "mart_vintage_performance": 1}
+    tests["mart_slicer_totals"] = 0
+    data_dir, expected, earlier = data_folder(folder), set(), {}
+    for run_no, limit in enumerate(["2021-01-01", "2021-04-01", "infinity"], 1):
+        so_far = SqlResults(data_dir, SQL)
+        bronze = so_far.connection.read_parquet(f"{data_dir}/loans_raw.parquet")
+        bronze.filter(f"_loaded_at < '{limit}'").create_view("loans_raw")
+        for name, keys in GOLD_KEYS.items():
+            old = earlier.get(name, {})
+            new = earlier[name] = {tuple(map(row.get, keys)): row for row in so_far[name].to_pylist()}
+            changed = sum(new[key] != old[key] for key in new.keys() & old.keys())
+            counts = (len(new), len(new.keys() - old), len(old.keys() - new), changed)
+            expected.add((run_no, logged_name(name), *counts, tests.get(name, 2)))
+    found = records(jobs.gold_incremental_refresh(spark, data_dir))
+    assert sorted(tuple(row.values()) for row in found) == sorted(expected)

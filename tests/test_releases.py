@@ -96,3 +96,20 @@ def test_replaced_tables_stay_readable_and_are_listed_as_superseded(store, rows)
         releases.append(draft.publish())
     assert [release.table("t").first().v for release in releases] == [1, 2]
     assert [Path(folder).parts[-2:] for folder in store.superseded_folders()] == [("00000001", "t")]
+
+
+def test_changes_too_large_to_broadcast_are_folded_at_once(store, rows, monkeypatch):
+    monkeypatch.setattr("loanmill.sources.releases.MAX_KEY_BYTES", 150)
+    parts = []
+    for key in range(4):
+        draft = store.draft()
+        draft.upsert("t", rows({key: key}), "k")
+        draft.publish()
+        store.compact()
+        parts.append(len(store.current().tables["t"].releases))
+    assert parts == [1, 2, 3, 1]
+    assert contents(store) == {0: 0, 1: 1, 2: 2, 3: 3}
+
+
+def test_the_current_release_is_found_among_any_number(store):
+    assert [store.draft().publish().number for _ in range(40)] == list(range(1, 41))

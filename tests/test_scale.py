@@ -9,15 +9,27 @@ from loanmill.analytics import queries as analytics
 from loanmill.models import queries as models
 from loanmill.models.catalog import STAR_MODELS
 from loanmill.models.deliveries import latest_deliveries
-from loanmill.models.star import star_join
+from loanmill.models.star import join_dimension, star_join
+from loanmill.operators.lookup import looked_up
+from loanmill.plans.build import build
 from loanmill.plans.data_folder import drafted_models
-from loanmill.plans.progress import LoadMark, rows_after
+from loanmill.plans.merge import merge_new_loads
+from loanmill.plans.progress import Backlog
+from loanmill.plans.summaries import summary_writes
 from loanmill.plans.warehouse import Warehouse
 from loanmill.quality import queries as quality
 from loanmill.reports import queries as reports
 from loanmill.reports.slicers import Slicers
+from loanmill.session import staged
 from loanmill.sources.landing import LandingFolder
-from tests.support import loan, session_settings, write_csv, write_parquet
+from tests.support import NOW, column, loan, session_settings, write_csv, write_parquet
+
+SMALL_PARTITIONS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    "spark.sql.shuffle.partitions": "32",
+}
 
 
 @pytest.fixture(autouse=True)
@@ -35,6 +47,11 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_as_run(frame) -> str:
+    frame.collect()
+    return plan_of(frame)
+
+
 def metric(frame, node_name: str, name: str) -> int:
     """Run a plan without joins, and read a metric of its topmost node of a kind."""
     frame.collect()
@@ -88,21 +105,54 @@ def test_a_hot_id_sends_one_row_per_task_into_the_shuffle(bronze):
     assert metric(latest_deliveries(rows), "Exchange", "shuffleRecordsWritten") == 1
 
 
-def test_a_merge_opens_only_the_bronze_files_with_new_rows(spark, tmp_path):
-    for month in (1, 2, 3):
-        rows = [loan(month, _loaded_at=datetime(2021, month, 1))]
-        write_parquet(tmp_path / "bronze" / f"month {month}.parquet", "loans_raw", rows)
+def test_a_merge_goes_on_in_the_middle_of_a_file_and_opens_no_other(spark, tmp_path):
+    for name, months in {"old": [1], "both": [2, 3], "later": [5]}.items():
+        rows = [loan(month, _loaded_at=datetime(2021, month, 1)) for month in months]
+        write_parquet(tmp_path / "bronze" / f"{name} rows.parquet", "loans_raw", rows)
     warehouse = Warehouse(spark, tmp_path / "warehouse", {"loans_raw": tmp_path / "bronze"})
+    draft = warehouse.model_store.draft()
+    Backlog(warehouse, draft, loaded_before=datetime(2021, 3, 1)).record()
+
+    rows = Backlog(warehouse, draft, loaded_before=datetime(2021, 4, 1)).rows.select("id")
+    assert metric(rows, "Scan", "numOutputRows") == 2
+    assert column(rows, "id") == ["3"]
+
+
+def test_after_a_merge_neither_summaries_nor_readers_go_through_all_loans(
+    spark, tmp_path, monkeypatch
+):
+    write_parquet(tmp_path / "bronze" / "1.parquet", "loans_raw", map(loan, range(100)))
+    warehouse = Warehouse(spark, tmp_path / "warehouse", {"loans_raw": tmp_path / "bronze"})
+    build(warehouse, NOW)
+    changed = (loan(number, loan_status="Default", _loaded_at=NOW) for number in range(10))
+    write_parquet(tmp_path / "bronze" / "2.parquet", "loans_raw", changed)
+
+    def without_loans(draft, loans, *more):
+        return summary_writes(draft, loans.where("assert_true(loan_id = '') IS NULL"), *more)
+
+    monkeypatch.setattr("loanmill.plans.merge.summary_writes", without_loans)
+    merge_new_loads(warehouse, NOW)
+    gold = warehouse.models()
+    assert sorted(column(gold["mart_slicer_totals"], "loans")) == [10, 90]
+    assert "hashpartitioning(loan_id" not in plan_of(star_join(gold))
+
+
+def test_the_star_join_splits_a_hot_purpose_if_its_dimension_is_not_broadcast(spark, data_folder):
+    stored = drafted_models(spark, data_folder("sf0.001"), "fct_loans", "dim_purpose")
+    fact = staged(stored["fct_loans"].repartition(8))
+    with session_settings(spark, SMALL_PARTITIONS):
+        assert "skew=true" in plan_as_run(join_dimension(fact, stored, "dim_purpose"))
+
 
-    rows, mark = rows_after(warehouse.bronze(), LoadMark("2021-02-01 00:00:00", 1, 1))
-    assert mark == LoadMark("2021-03-01 00:00:00", 1, 2)
-    assert metric(rows.select("id"), "Scan", "numOutputRows") == 1
+def test_a_lookup_between_two_aggregates_splits_a_hot_key(spark):
+    rows = spark.range(0, 30_000, 1, 8).selectExpr("id", "if(id % 2 = 0, 0, id % 500) AS key")
+    joined = looked_up(rows, rows.groupBy("key").count(), ["key"], "left")
+    with session_settings(spark, SMALL_PARTITIONS):
+        assert "skew=true" in plan_as_run(joined.groupBy("key").sum("id", "count"))
 
 
 def test_a_load_opens_only_the_chosen_landing_files(spark, tmp_path):
     for name in "abc":
         write_csv(tmp_path / f"{name}.csv", loan(name))
     landing = LandingFolder(spark, tmp_path)
-    lines = landing.lines()
-    chosen = lines.where(lines.path.isin(landing.csv_files().first().path))
-    assert metric(chosen, "Scan", "numOutputRows") == 2
+    assert metric(landing.lines(landing.csv_files().take(1)), "Scan", "numOutputRows") == 2

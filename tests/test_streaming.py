@@ -171,7 +171,7 @@ def test_files_stream_through_bronze_into_the_fact_once(spark, tmp_path, options
     write_csv(folder / "a.csv", loan(2), '"made-up torn line')
     write_csv(folder / "notes.txt", loan(0))
     crash_once(lambda: ingest.start_bronze_load(landing, warehouse, options))
-    write_csv(folder / "b.CSV", loan(3))
+    write_csv(folder / "b 06:00.CSV", loan(3))
     for _ in range(2):
         ingest.start_bronze_load(landing, warehouse, options).awaitTermination()
         assert sorted(column(warehouse.bronze(), "id")) == ["1", "2", "3"]
@@ -181,3 +181,30 @@ def test_files_stream_through_bronze_into_the_fact_once(spark, tmp_path, options
     merging = StreamOptions(tmp_path / "merge")
     ingest.start_fact_upsert(rows, warehouse, merging, summaries=()).awaitTermination()
     assert by_key(warehouse.models()["fct_loans"], "loan_id").keys() == {"1", "2", "3"}
+
+
+def test_a_running_load_takes_a_hidden_file_that_arrives_alone(spark, tmp_path):
+    folder, warehouse = tmp_path / "landing", Warehouse(spark, tmp_path / "warehouse")
+    folder.mkdir()
+    options = StreamOptions(tmp_path / "checkpoint", interval="1 second")
+    query = ingest.start_bronze_load(LandingFolder(spark, folder), warehouse, options)
+    try:
+        write_csv(tmp_path / "upload", loan(1))
+        (tmp_path / "upload").rename(folder / "_late.csv")
+        for _ in range(300):
+            if warehouse.load_store.current().number or query.awaitTermination(0.2):
+                break
+    finally:
+        query.stop()
+    assert column(warehouse.bronze(), "_source_file") == ["landing/_late.csv"]
+
+
+def test_totals_need_no_table_of_loans_and_start_afresh_with_a_new_checkpoint(spark, tmp_path):
+    store = ReleaseStore(spark, tmp_path / "live")
+    ties = [loan(1, emp_title=title, out_prncp=str(n)) for n, title in enumerate([None, "", "\0"])]
+    write_parquet(tmp_path / "bronze" / "1.parquet", "loans_raw", [*ties, loan(2)])
+    for checkpoint in ("first", "second"):
+        rows, options = bronze_stream(spark, tmp_path / "bronze"), StreamOptions(tmp_path / checkpoint)
+        live.start_portfolio_totals(rows, store, options).awaitTermination()
+    assert list(store.current().tables) == ["portfolio_totals"]
+    assert column(store.current().table("portfolio_totals"), "outstanding") == [402]
