@@ -129,7 +129,7 @@ class _Level:
         falling = filter(len, (block.compress(_induced(block), axis=0) for block in upward))
         stack = [self.spill.put(block) for block in falling]
 
-        def turned_round() -> Iterator[np.ndarray]:
+        def backwards() -> Iterator[np.ndarray]:
             shared = [0]
             while stack:
                 block = self.spill.take(stack.pop())[::-1].copy()
@@ -139,7 +139,7 @@ class _Level:
                 block[:, _SHARED] = shared[:-1]
                 yield block
 
-        return _Sweep(self, True, max_shared).run(turned_round())
+        return _Sweep(self, True, max_shared).run(backwards())
 
 
 class _Sweep:

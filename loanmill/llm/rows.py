@@ -51,8 +51,11 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> D
     its labels and the greatest of its texts count. Null ids are never drawn.
     """
     names = [name for name in labels.columns if name != "doc_id"]
+    # About twice as many ids as are wanted pass this bar, so that the final ranking stays small.
+    (ids,) = labels.agg(F.approx_count_distinct("doc_id")).first()
+    bar = 2.0**64 * ((2 * max_rows + 100) / max(ids, 1) - 0.5)
     drawn = (
-        labels.where(F.col("doc_id").isNotNull())
+        labels.where(F.col("doc_id").isNotNull() & (F.xxhash64("doc_id") < bar))
         .groupBy("doc_id")
         .agg(F.struct(*(F.max(name).alias(name) for name in names)).alias("labels"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
