@@ -54,7 +54,7 @@ class Vocabulary:
         return cls([by_rank[rank] for rank in range(len(by_rank))])
 
     def encode(self, texts: Iterable[list[str]]) -> pa.ListArray:
-        """The ids of one or more texts, given as their pieces. Each distinct piece is merged once."""
+        """The ids of one or more texts, given as pieces. Each distinct piece is merged once."""
         split = pa.concat_arrays([pa.array([pieces], pa.list_(pa.string())) for pieces in texts])
         numbered = split.flatten().dictionary_encode()
         pieces = Texts.of(numbered.dictionary)
@@ -105,7 +105,8 @@ class Vocabulary:
         pairs, ranks = self._merges
         following = np.minimum(at + 1, len(ids) - 1)
         found = pairs.get_indexer(ids[at] * len(self.tokens) + ids[following])
-        return np.where((following > at) & (owners[at] == owners[following]), ranks[found], _NO_MERGE)
+        has_next = (following > at) & (owners[at] == owners[following])
+        return np.where(has_next, ranks[found], _NO_MERGE)
 
     def _merge_alone(self, piece: bytes) -> list[int]:
         """Merge one piece of any length in the same order, with a heap of its pairs."""
@@ -176,10 +177,9 @@ def encode(
         return pa.array(map(piece_lengths, chunks.to_pylist()), pa.list_(pa.int32()))
 
     def stitch(chunks: pa.Array, lengths: pa.Array) -> pa.Array:
-        return shared.value.encode(
-            stitched(chunk_chars, texts.as_py(), [part.values.to_numpy().tolist() for part in parts])
-            for texts, parts in zip(chunks, lengths)
-        )
+        per_chunk = ([part.values.to_numpy().tolist() for part in parts] for parts in lengths)
+        pieces = map(partial(stitched, chunk_chars), chunks.to_pylist(), per_chunk)
+        return shared.value.encode(pieces)
 
     text = text_bytes().cast("string")
     is_long = (F.octet_length("text") > chunk_chars).eqNullSafe(True)
@@ -187,6 +187,7 @@ def encode(
         "doc_id", batch_function(spark, whole, "array<int>")(text).alias("ids")
     )
     chunks = F.posexplode(batch_function(spark, cut, "array<string>")(text))
+    ids = batch_function(spark, stitch, "array<int>")("parts.chunk", "parts.lengths")
     long = (
         documents.where(is_long)
         .select("doc_id", *aliased(**row_key()), chunks.alias("number", "chunk"))
@@ -196,7 +197,7 @@ def encode(
         .repartition(*ROW_KEY)
         .groupBy("doc_id", *ROW_KEY, "copies")
         .agg(F.sort_array(F.collect_list(F.struct("number", "chunk", "lengths"))).alias("parts"))
-        .withColumn("ids", batch_function(spark, stitch, "array<int>")("parts.chunk", "parts.lengths"))
+        .withColumn("ids", ids)
         .select("doc_id", "ids", F.explode(F.sequence(F.lit(1), "copies")))
     )
     return short.union(long.select("doc_id", "ids"))

@@ -43,7 +43,7 @@ def is_held_out() -> Column:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being toxic, by kind and overall, and whether it is flagged."""
+    """Each document's probability of being toxic, by kind and overall, and the verdict."""
     documents = _texts(spark, data_dir)
     chain = fit_toxicity_model(documents, corpus_table(spark, data_dir, "labels"))
     return score_toxicity(documents, chain).drop("text")
@@ -113,10 +113,11 @@ def token_round_trips(
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a digest of its ids."""
+    """Where each piece of a document lies in the training sequences, with a digest of its ids."""
     tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
-    return pack_documents(_texts(spark, data_dir), tokenizer, END_OF_DOCUMENT).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    digest = F.crc32("ids").alias("ids_crc32")
+    return pack_documents(_texts(spark, data_dir), tokenizer, END_OF_DOCUMENT).select(
+        "doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset"
     )
 
 

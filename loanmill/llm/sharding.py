@@ -55,7 +55,7 @@ def shuffle_into_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder per shard, without another shuffle. Each file is in the order of ``slot``."""
+    """Write one folder per shard, without another shuffle. Each file is ordered by slot."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
@@ -82,8 +82,8 @@ def fisher_yates(size: Column, seed: Column) -> Column:
     def with_sources(by_place: Column) -> Column:
         def linked(visit: Column, at: Column) -> Column:
             before = F.get(by_place, at + 1)
-            source = F.when(before.place == visit.place, before.step)
-            return _struct(own_turn=visit.own_turn, step=visit.step, place=visit.place, source=source)
+            own = {name: visit[name] for name in ("own_turn", "step", "place")}
+            return _struct(**own, source=F.when(before.place == visit.place, before.step))
 
         return F.sort_array(F.transform(by_place, linked))
 

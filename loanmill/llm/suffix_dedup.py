@@ -193,7 +193,8 @@ def _repeats_in_shard(
         positions = np.append(positions[-1], block)
         equal = np.concatenate([[False], shared >= window, [False]])
         repeated = positions[equal[:-1] | equal[1:]]
-        by_batch.push(np.column_stack([np.searchsorted(batch_ends, repeated, "right") - 1, repeated]))
+        batch_numbers = np.searchsorted(batch_ends, repeated, "right") - 1
+        by_batch.push(np.column_stack([batch_numbers, repeated]))
 
     for block in by_batch:
         entries = directory[block[0, 0]]
@@ -311,9 +312,10 @@ def _cut_out(whole_characters: bool, text: pa.Array, spans: pa.Array) -> pa.Stru
         start=(starts - texts.offsets[owners]).astype(np.int32),
         end=(ends - texts.offsets[owners]).astype(np.int32),
     )
+    kept = Texts(texts.data[stays], offsets_of(texts.lengths - lost))
     return as_struct(
         removed=as_lists(np.bincount(owners, minlength=len(texts)), runs),
-        kept=Texts(texts.data[stays], offsets_of(texts.lengths - lost)).to_arrow().cast(pa.binary()),
+        kept=kept.to_arrow().cast(pa.binary()),
     )
 
 

@@ -115,10 +115,11 @@ def bloom_filter(entries: DataFrame, blocks: int) -> DataFrame:
 def with_possible_hits(rows: DataFrame, bloom: DataFrame, blocks: int) -> DataFrame:
     """Add ``possible_hit``, which is true for every ``canonical`` URL in the filter."""
     is_set = (F.col("words")[word].bitwiseAND(bit) != 0 for word, bit in enumerate(_bits()))
+    is_hit = reduce(and_, is_set, F.isnotnull("canonical")).eqNullSafe(True)
     return (
         rows.withColumn("block", _block(blocks))
         .join(F.broadcast(bloom), "block", "left")
-        .withColumn("possible_hit", F.isnotnull("canonical") & reduce(and_, is_set).eqNullSafe(True))
+        .withColumn("possible_hit", is_hit)
         .drop("block", "words")
     )
 

@@ -63,7 +63,8 @@ def test_every_long_established_character_is_split_like_the_library(vocabulary,
     characters = map(chr, range(sys.maxunicode + 1))
     known = [c for c in characters if unicodedata.ucd_3_2_0.category(c) not in ("Cn", "Cs", "Co")]
     text = "".join(f" {character}{character}'s" for character in known)
-    assert vocabulary.encode([PIECE.findall(text)]).flatten().to_numpy().tolist() == library_ids(text)
+    ids = vocabulary.encode([PIECE.findall(text)]).flatten()
+    assert ids.to_numpy().tolist() == library_ids(text)
 
 
 def test_awkward_rows_encode_like_the_library_and_decode_to_themselves(

@@ -20,7 +20,9 @@ from tests.llm.corpus import awkward_rows, documents, prose, with_clashing_colum
 from tests.support import records
 
 TOKENIZER = "byte_bpe_50k.json"
-TRICKY = st.lists(st.sampled_from([*"'srel   \n\t1.,é🙂\xa0\u2003\x85\x1c", "'re", " the"])).map("".join)
+TRICKY = st.lists(
+    st.sampled_from([*"'srel   \n\t1.,é🙂\xa0\u2003\x85\x1c", "'re", " the"])
+).map("".join)
 
 
 def library_tokenizer(name: str = TOKENIZER):
@@ -75,11 +77,12 @@ def test_related_documents_share_sequences_whatever_the_row_order(spark):
     def about(subject: int, seed: int) -> str:
         return " ".join(f"{word}{'xyz'[subject]}" for word in re.findall(r"\w+", prose(seed, 25)))
 
+    def sequences(rows) -> dict:
+        pieces = records(pack_documents(rows, tokenizer_file(TOKENIZER), 1, 400))
+        return grouped(pieces, "sequence_id", "offset")
+
     rows = documents(spark, [(n, about(n % 3, n)) for n in range(150)])
-    pieces, again = (
-        grouped(records(pack_documents(side, tokenizer_file(TOKENIZER), 1, 400)), "sequence_id", "offset")
-        for side in (rows, rows.repartition(5))
-    )
+    pieces, again = sequences(rows), sequences(rows.repartition(5))
     mixed = [own for own in pieces.values() if len({piece["doc_id"] % 3 for piece in own}) > 1]
     assert pieces == again and len(pieces) > 25 and len(mixed) <= 3
 
