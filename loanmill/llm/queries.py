@@ -17,11 +17,12 @@ from loanmill.llm.neighbours import nearest_neighbours
 from loanmill.llm.packing import pack_documents
 from loanmill.llm.quality_classifier import fit_quality_model, score_quality
 from loanmill.llm.quality_rules import LikelihoodRatios, judge_quality
-from loanmill.llm.rows import labelled_sample
-from loanmill.llm.sharding import shuffle_into_shards
+from loanmill.llm.rows import texts_with_ids
+from loanmill.llm.sharding import shuffle_into_shards, write_shards
 from loanmill.llm.simhash import near_duplicate_groups
 from loanmill.llm.suffix_dedup import find_repeats
 from loanmill.llm.toxicity import fit_toxicity_model, score_toxicity
+from loanmill.session import scratch_folder
 from loanmill.sources.tables import table_path
 
 END_OF_DOCUMENT = 1
@@ -85,14 +86,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str, max_trusted: int = 50_000) -> DataFrame:
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word and repetition counts, and whether the quality rules keep it.
 
-    The trusted target is at most ``max_trusted`` documents labelled good; the raw corpus is all.
+    The trusted target is all documents that are labelled good, and the raw corpus all documents.
     """
     documents = _texts(spark, data_dir)
-    good = corpus_table(spark, data_dir, "labels").select("doc_id", "quality").where("quality = 1")
-    ratios = LikelihoodRatios.fit(labelled_sample(documents, good, max_trusted), documents)
+    good = corpus_table(spark, data_dir, "labels").where("quality = 1")
+    ratios = LikelihoodRatios.fit(texts_with_ids(documents, good), documents)
     return judge_quality(documents, ratios).drop("text")
 
 
@@ -122,11 +123,12 @@ def packed_sequences(
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot after a shuffle, with its stored size and a checksum.
+    """Write the shuffled shards, and list each stored document's place, size and checksum.
 
     The shards are balanced by rows, so a document has no fixed place under another shard count.
     """
-    return shuffle_into_shards(_texts(spark, data_dir), TRAINING_SHARDS).selectExpr(
+    sharded = shuffle_into_shards(_texts(spark, data_dir), TRAINING_SHARDS)
+    return write_shards(sharded, f"{scratch_folder(spark, 'corpus')}/shards").selectExpr(
         "doc_id",
         "coalesce(octet_length(text), 0) + 16L AS size",
         "crc32(coalesce(text, '')) AS text_crc32",

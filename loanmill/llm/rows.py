@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanmill.llm.bloom import BlockedBloomFilter
+
 ROW_KEY = ["row_id", "row_hash"]
 
 
@@ -43,6 +45,14 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     return frame.withColumns(fields).drop(spare)
 
 
+def texts_with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents among any number of ids; hardly any other moves."""
+    doc_id = F.col("doc_id").cast("long")
+    ids = ids.select(doc_id)
+    likely = BlockedBloomFilter.of(ids, "doc_id").probe(documents.select(doc_id, "text"))
+    return likely.where("possible_hit").drop("possible_hit").join(ids, "doc_id", "left_semi")
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """``doc_id``, ``text`` and the struct ``labels`` of at most ``max_rows`` labelled documents.
 

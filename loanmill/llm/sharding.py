@@ -2,7 +2,7 @@
 
 The first pass scatters the rows by a seeded hash into buckets that fit in memory. The second
 shuffles each bucket with Fisher-Yates. The buckets, end to end, are then a uniformly random order.
-Texts cross the network once and are never sorted, and all of it is Spark expressions.
+Texts cross the network once, nothing is sorted globally, and all of it is Spark expressions.
 """
 
 from __future__ import annotations
@@ -54,9 +54,13 @@ def shuffle_into_shards(
     return unboxed(placed, "shard", "slot")
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder per shard, without another shuffle. Each file is ordered by slot."""
+def write_shards(sharded: DataFrame, path: str) -> DataFrame:
+    """Write one folder per shard, without another shuffle, and return the rows as stored.
+
+    Each file is in the order of ``slot``. ``path`` must not exist yet.
+    """
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
 def swap_target(seed: Column, step: Column) -> Column:

@@ -9,14 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanmill.llm.bloom import MAX_BLOCKS, BlockedBloomFilter
 from loanmill.llm.rows import boxed, unboxed
 from loanmill.operators.lookup import looked_up
 from loanmill.session import staged
@@ -26,11 +25,6 @@ _HOST_DECORATION = r"^(?s:.*@)?(?:www\.)?|\.?(?::(?:80|443)?)?\z"
 # Query parameters that track the visitor and do not choose the page.
 _TRACKING = r"^(?:utm_\w+|ref|fbclid|gclid)(?:=|\z)"
 
-# A block is one cache line. A URL sets one bit in each of its words; at 32 URLs to a block, about
-# one other URL in a thousand finds all its bits set.
-_WORDS_PER_BLOCK = 8
-_URLS_PER_BLOCK = 32
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -72,7 +66,7 @@ def canonical(url: Column) -> Column:
 
 
 def judge_urls(
-    pages: DataFrame, listed: DataFrame, rules: Sequence[Rule] = (), max_blocks: int = 1 << 19
+    pages: DataFrame, listed: DataFrame, rules: Sequence[Rule] = (), max_blocks: int = MAX_BLOCKS
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to pages, by their ``url``.
 
@@ -86,14 +80,11 @@ def judge_urls(
     """
     entries = listed.select(canonical(F.col("url")).alias("canonical")).dropna().distinct()
     entries = staged(entries)
-    blocks = min(1 + entries.count() // _URLS_PER_BLOCK, max_blocks)
+    bloom = BlockedBloomFilter.of(entries, "canonical", max_blocks)
 
     url = F.col("url").cast("string")
-    probed = with_possible_hits(
-        boxed(pages, host=host_of(url), path=path_of(url), canonical=canonical(url)),
-        bloom_filter(entries, blocks),
-        blocks,
-    ).withColumn("ruling", _ruling(rules))
+    parsed = boxed(pages, host=host_of(url), path=path_of(url), canonical=canonical(url))
+    probed = bloom.probe(parsed).withColumn("ruling", _ruling(rules))
     in_doubt = F.col("possible_hit") & F.isnull("ruling")
     confirmed = entries.withColumn("listed", F.lit("block")).hint("shuffle_hash")
     judged = looked_up(probed.where(in_doubt), confirmed, ["canonical"], "left").unionByName(
@@ -106,36 +97,6 @@ def judge_urls(
     return unboxed(judged.withColumns(verdicts), "host", "path", "rule", "verdict")
 
 
-def bloom_filter(entries: DataFrame, blocks: int) -> DataFrame:
-    """The ``words`` of each ``block`` in which some ``canonical`` URL sets bits."""
-    words = F.array(*(F.bit_or(bit) for bit in _bits()))
-    return entries.groupBy(_block(blocks).alias("block")).agg(words.alias("words"))
-
-
-def with_possible_hits(rows: DataFrame, bloom: DataFrame, blocks: int) -> DataFrame:
-    """Add ``possible_hit``, which is true for every ``canonical`` URL in the filter."""
-    is_set = (F.col("words")[word].bitwiseAND(bit) != 0 for word, bit in enumerate(_bits()))
-    is_hit = reduce(and_, is_set, F.isnotnull("canonical")).eqNullSafe(True)
-    return (
-        rows.withColumn("block", _block(blocks))
-        .join(F.broadcast(bloom), "block", "left")
-        .withColumn("possible_hit", is_hit)
-        .drop("block", "words")
-    )
-
-
-def _block(blocks: int) -> Column:
-    return F.pmod(F.hash("canonical"), blocks)
-
-
-def _bits() -> list[Column]:
-    """One bit for each word of a block, each chosen by another six bits of a hash."""
-    return [
-        F.expr(f"shiftleft(1L, int(shiftright(xxhash64(canonical), {6 * word}) & 63))")
-        for word in range(_WORDS_PER_BLOCK)
-    ]
-
-
 def _ruling(rules: Sequence[Rule]) -> Column:
     dotted = F.concat(F.lit("."), "host")
     rulings = (

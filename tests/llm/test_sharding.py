@@ -1,6 +1,7 @@
 """The external shuffle: a true Fisher-Yates, balanced shards, and the same order every time."""
 
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from loanmill.llm.queries import shuffled_shards
 from loanmill.llm.sharding import fisher_yates, shuffle_into_shards, swap_target, write_shards
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
@@ -77,5 +79,16 @@ def test_shards_are_written_in_slot_order_without_python(spark, tmp_path):
     assert len(list((tmp_path / "shards").glob("shard=*"))) == 3
 
 
-def test_an_empty_table(spark):
-    assert records(shuffle_into_shards(documents(spark, []), 40)) == []
+def test_an_empty_table(spark, tmp_path):
+    sharded = shuffle_into_shards(documents(spark, []), 40)
+    assert records(write_shards(sharded, str(tmp_path / "shards"))) == []
+
+
+def test_the_query_describes_every_stored_document(spark, tmp_path):
+    documents(spark, awkward_rows()).write.parquet(str(tmp_path / "documents.parquet"))
+    found = shuffled_shards(spark, str(tmp_path)).collect()
+    stored = [(doc_id, (text or "").encode()) for doc_id, text in awkward_rows()]
+    assert Counter(row[:4] for row in found) == Counter(
+        (doc_id, len(text) + 16, zlib.crc32(text), "rows") for doc_id, text in stored
+    )
+    assert len({row.shard for row in found}) == len(found)

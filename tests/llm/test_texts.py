@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loanmill.llm.rows import labelled_sample
+from loanmill.llm.rows import labelled_sample, texts_with_ids
 from loanmill.llm.texts import SLICE_BYTES, Runs, Texts
 from loanmill.llm.workers import corpus_counts
 from tests.llm.corpus import awkward_rows, documents, labels
@@ -61,3 +61,9 @@ def test_a_labelled_sample_is_bounded_and_repeatable(spark):
     drawn = by_key(labelled_sample(texts, marks, 10), "doc_id")
     assert len(drawn) == 10 and max(drawn) < 30
     assert set(column(labelled_sample(texts.repartition(5), marks, 10), "doc_id")) == drawn.keys()
+
+
+def test_exactly_the_texts_with_given_ids_are_chosen(spark):
+    texts = documents(spark, [(None, "no id"), *((n, "text") for n in range(20_000))])
+    ids = spark.range(3000).selectExpr("if(id = 0, NULL, int(id % 1000 * 7)) AS doc_id")
+    assert sorted(column(texts_with_ids(texts, ids), "doc_id")) == list(range(0, 7000, 7))

@@ -6,7 +6,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from loanmill.llm.url_filter import Rule, bloom_filter, canonical, judge_urls, with_possible_hits
+from loanmill.llm.bloom import BlockedBloomFilter
+from loanmill.llm.url_filter import Rule, canonical, judge_urls
 from tests.llm.corpus import assert_clashing_columns_survive, frame, with_clashing_columns
 from tests.support import by_key, column, records
 
@@ -61,7 +62,7 @@ def test_spellings_of_a_page_have_one_canonical_form(spark):
 
 def test_the_filter_passes_every_entry_and_hardly_anything_else(spark):
     rows = spark.range(40_000).selectExpr("id < 3200 AS is_entry", "'a.com/' || id AS canonical")
-    probed = with_possible_hits(rows, bloom_filter(rows.where("is_entry"), 100), 100)
+    probed = BlockedBloomFilter.of(rows.where("is_entry"), "canonical").probe(rows)
     hits = dict(probed.groupBy("is_entry").agg(F.count_if("possible_hit")).collect())
     assert hits[True] == 3200 and hits[False] < 120
 
