@@ -280,13 +280,11 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = Texts.of(batch["text"])
+        texts, owners = batch["text"].to_pylist(), batch["wanted"].value_parent_indices()
         wanted = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
-        starts = texts.offsets[batch["wanted"].value_parent_indices()] + wanted["start"].to_numpy()
-        excerpts = texts.excerpts(starts, wanted["length"].to_numpy())
-        yield wanted.drop_columns(["start", "length"]).append_column(
-            "text", excerpts.to_arrow().cast(pa.binary())
-        )
+        places = np.column_stack([owners, wanted["start"], wanted["length"]]).tolist()
+        excerpts = [texts[owner][start : start + length] for owner, start, length in places]
+        yield wanted.drop_columns(["start", "length"]).append_column("text", pa.array(excerpts))
 
 
 def _cut_out(whole_characters: bool, text: pa.Array, spans: pa.Array) -> pa.StructArray:

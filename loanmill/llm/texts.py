@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from loanmill.llm.arrays import mixed, offsets_of, ranges
+from loanmill.llm.arrays import mixed, offsets_of
 
 # Texts are worked on in slices of about this size, whose scratch arrays fit a processor's cache.
 SLICE_BYTES = 1 << 18
@@ -72,10 +72,6 @@ class Texts:
             yield Texts(self.data[begin : offsets[-1]], offsets - begin)
             first = last
 
-    def excerpts(self, starts: np.ndarray, lengths: np.ndarray) -> Texts:
-        """Some stretches of the bytes, as texts of their own."""
-        return Texts(self.data[ranges(starts, lengths)], offsets_of(lengths))
-
     def count(self, marked: np.ndarray) -> np.ndarray:
         """How many of each text's bytes are marked."""
         return np.diff(np.searchsorted(np.flatnonzero(marked), self.offsets))
