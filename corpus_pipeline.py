@@ -59,10 +59,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored in the shared folder."""
+    """Apply the stages to the folder's documents, handing over Parquet in the shared folder."""
     docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        docs = stage(spark, staged(docs) if number else docs, sf_dir)
     return docs
 
 
