@@ -17,20 +17,25 @@ from loanmill.sources.schemas import LOAN_FIELDS, PROBLEM_LINES
 
 _IS_RECORD = "(NOT is_header AND line_text <> '')"
 _IS_PARSABLE = f"{_IS_RECORD} AND {csv_lines.is_well_quoted('line_text')}"
+_DIAGNOSIS = ["size_bytes", "split_start", "problem", "field_count", "is_loaded"]
+_EVIDENCE = ["position", "line_text"]
 
 
-def bronze_rows(lines: DataFrame, loaded_at: datetime, exact_width: bool = False) -> DataFrame:
-    """One row per well-quoted record, with its lineage.
+def parsed_lines(split_lines: DataFrame, loaded_at: datetime, exact_width: bool) -> DataFrame:
+    """Every line, given with its position, as a Bronze row followed by a few columns of diagnosis.
 
-    Fields fill the columns by position and nothing is trimmed. Missing ones are null and extra ones
-    are dropped, unless ``exact_width`` rejects such lines.
+    A well-quoted record ``is_loaded``. Its fields fill the columns by position and nothing is
+    trimmed. Missing ones are null and extra ones are dropped, unless ``exact_width`` rejects such
+    lines. Only problem lines keep their position and text.
     """
-    accepted = lines.where(_IS_PARSABLE)
-    if exact_width:
-        accepted = accepted.where(f"{csv_lines.field_count('line_text')} = {len(LOAN_FIELDS)}")
+    record = csv_lines.record("accepted", LOAN_FIELDS)
+    evidence = (f"if(problem IS NULL, NULL, {name}) AS {name}" for name in _EVIDENCE)
+    lineage = ["file_name AS _source_file", f"{literal(loaded_at)} AS _loaded_at"]
     return (
-        accepted.selectExpr("file_name", f"{csv_lines.record('line_text', LOAN_FIELDS)} AS record")
-        .selectExpr("record.*", "file_name AS _source_file", f"{literal(loaded_at)} AS _loaded_at")
+        diagnosed(split_lines, exact_width)
+        .selectExpr("*", "if(is_loaded, line_text, NULL) AS accepted")
+        .selectExpr("*", f"{record} AS record")
+        .selectExpr("record.*", *lineage, *_DIAGNOSIS, *evidence)
         .drop(*csv_lines.PADDING)
     )
 
@@ -68,12 +73,10 @@ def problem_lines(numbered_lines: DataFrame) -> DataFrame:
     )
 
 
-def line_ledger(split_lines: DataFrame, exact_width: bool = False) -> DataFrame:
-    """Condense lines with positions: each problem line stays, the rest are counted per split."""
-    kept = {name: f"if(problem IS NULL, NULL, {name})" for name in ("position", "line_text")}
-    keys = ["file_name", "size_bytes", "split_start", "problem", "field_count", "is_loaded"]
-    lines = diagnosed(split_lines, exact_width)
-    return lines.groupBy(*keys, *named(**kept)).agg(*named(lines="count(*)"))
+def line_ledger(parsed: DataFrame) -> DataFrame:
+    """Condense ``parsed_lines``: each problem line stays, the rest are counted per split."""
+    keys = [*named(file_name="_source_file"), *_DIAGNOSIS, *_EVIDENCE]
+    return parsed.groupBy(*keys).agg(*named(lines="count(*)"))
 
 
 def file_outcomes(ledger: DataFrame) -> DataFrame:

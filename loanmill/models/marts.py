@@ -16,13 +16,14 @@ SLICER_GRAIN = """
 KPI_TOTALS = """
     loans defaults funded requested outstanding payments net_loss fico_sum dti_sum rate_funded_sum
 """.split()
+
+_VINTAGE = ["vintage_date_key", "vintage_year"]
 VINTAGE_TOTALS = "loans funded defaults fico_sum rate_funded_sum net_loss".split()
 
 
 def vintage_totals(fact: DataFrame) -> DataFrame:
     """Additive totals per origination quarter."""
-    vintages = as_totals(fact).groupBy("vintage_date_key", "vintage_year")
-    return vintages.agg(*named(**summed(VINTAGE_TOTALS)))
+    return as_totals(fact).groupBy(*_VINTAGE).agg(*named(**summed(VINTAGE_TOTALS)))
 
 
 def vintage_performance(totals: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def vintage_performance(totals: DataFrame) -> DataFrame:
         wavg_rate=ratio("rate_funded_sum", "funded"),
         net_loss="CAST(net_loss AS BIGINT)",
     )
-    return totals.select("vintage_date_key", "vintage_year", "loans", "funded", "defaults", *figures)
+    return totals.select(*_VINTAGE, "loans", "funded", "defaults", *figures)
 
 
 def slicer_totals(star: DataFrame) -> DataFrame:

@@ -26,8 +26,10 @@ def landing_sensor(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_
     return sensor.pickups(files)
 
 
-def landing_blockers(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Every non-CSV file that has blocked a poll: since when, how often, and whether it still does."""
+def landing_blockers(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Every non-CSV file that has blocked polls: since when, how many, and if it still does."""
     return blocking_files(read_table(spark, data_dir, "landing_files"), now)
 
 

@@ -1,7 +1,7 @@
 """The Bronze load: each landing file once, whole or not at all.
 
-The text is read twice and never shuffled: once into a ledger that keeps only counts and problem
-lines, and once into Bronze.
+The text is parsed once and never shuffled. Counts and problem lines come from a few narrow columns
+that are written along with the Bronze rows.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from loanmill.models import bronze
 from loanmill.operators.frames import constant_rows
 from loanmill.plans.audit import MAX_ENTRIES_PER_RELEASE, Step
 from loanmill.plans.warehouse import Warehouse
-from loanmill.session import checkpointed, run_concurrently
+from loanmill.session import checkpointed, default_settings, run_concurrently
 from loanmill.sources.landing import LandingFolder, with_positions
+from loanmill.sources.releases import Draft
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +29,8 @@ log = logging.getLogger(__name__)
 FILES_PER_LOAD = 10_000
 
 _FILE = {"file_name": "string", "size_bytes": "bigint"}
+# Loaded and other lines are written side by side, instead of being sorted apart first.
+_OPEN_WRITERS = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 def load_new_files(
@@ -46,13 +49,9 @@ def load_new_files(
     check_load_size(files_per_load)
     read = 0
     for files in _pending(landing.csv_files().where(only), warehouse, files_per_load):
-        step = Step(warehouse, started_at or run_time)
         lines = with_positions(landing.lines(files))
-        ledger = checkpointed(bronze.line_ledger(lines, landing.exact_width))
-        if empty := [(file.file_name, 0) for file in files if not file.size_bytes]:
-            unread = constant_rows(landing.spark, _FILE, empty)
-            ledger = ledger.unionByName(unread, allowMissingColumns=True)
-        _publish(warehouse, step, bronze.bronze_rows(lines, run_time, landing.exact_width), ledger)
+        parsed = bronze.parsed_lines(lines, run_time, landing.exact_width)
+        _publish(warehouse, Step(warehouse, started_at or run_time), files, parsed)
         read += len(files)
     log.info("Loaded %d new files from %s", read, landing.path)
     return read
@@ -67,13 +66,10 @@ def load_offered_lines(
 ) -> None:
     """Load the lines of whole files, as a stream offers them, except those of known files."""
     check_load_size(files_per_load)
-    step = Step(warehouse, run_time)
-    lines = with_positions(lines)
-    ledger = checkpointed(bronze.line_ledger(lines, exact_width))
-    for files in _pending(ledger.select(*_FILE).distinct(), warehouse, files_per_load):
-        is_new = one_of("file_name", (file.file_name for file in files))
-        rows = bronze.bronze_rows(lines.where(is_new), run_time, exact_width)
-        _publish(warehouse, step, rows, ledger.where(is_new))
+    for files in _pending(lines.select(*_FILE).distinct(), warehouse, files_per_load):
+        new = lines.where(one_of("file_name", (file.file_name for file in files)))
+        parsed = bronze.parsed_lines(with_positions(new), run_time, exact_width)
+        _publish(warehouse, Step(warehouse, run_time), files, parsed)
 
 
 def check_load_size(files_per_load: int) -> None:
@@ -97,24 +93,39 @@ def _pending(files: DataFrame, warehouse: Warehouse, files_per_load: int) -> Ite
         yield load
 
 
-def _publish(warehouse: Warehouse, step: Step, rows: DataFrame, ledger: DataFrame) -> None:
+def _publish(warehouse: Warehouse, step: Step, files: list[Row], parsed: DataFrame) -> None:
     """Publish a load's rows, problem lines, file list and audit entries, all together."""
     draft = warehouse.load_store.draft()
+    ledger = _write_bronze(draft, parsed)
+    if empty := [(file.file_name, 0) for file in files if not file.size_bytes]:
+        without_lines = constant_rows(warehouse.spark, _FILE, empty)
+        ledger = ledger.unionByName(without_lines, allowMissingColumns=True)
     outcomes = bronze.file_outcomes(ledger)
-    files = outcomes.drop("rows_rejected")
+    known = outcomes.drop("rows_rejected")
     if not draft.tables:
-        files = files.unionByName(_inherited_files(warehouse))
+        known = known.unionByName(_inherited_files(warehouse))
     writes = [
-        lambda: draft.append("loans_raw", rows),
         lambda: draft.append("problem_lines", bronze.ledger_problems(ledger)),
-        lambda: draft.upsert("loaded_files", files, "file_name"),
+        lambda: draft.upsert("loaded_files", known, "file_name"),
+        lambda: step.log_files(draft, outcomes),
     ]
     run_concurrently(warehouse.spark, writes)
-    step.log_files(draft, outcomes)
     draft.publish()
     warehouse.load_store.compact()
 
 
+def _write_bronze(draft: Draft, parsed: DataFrame) -> DataFrame:
+    """Append the loaded lines to the draft's Bronze, and return the ledger of all lines."""
+    spark, folder = parsed.sparkSession, f"{draft.folder}/lines"
+    with default_settings(spark, _OPEN_WRITERS):
+        parsed.write.partitionBy("is_loaded").parquet(folder)
+    ledger = checkpointed(bronze.line_ledger(spark.read.schema(parsed.schema).parquet(folder)))
+    loaded = f"{folder}/is_loaded=true"
+    draft.store.files.make_folder(loaded)
+    draft.store.files.rename(loaded, f"{draft.folder}/loans_raw")
+    return ledger
+
+
 def _inherited_files(warehouse: Warehouse) -> DataFrame:
     """The files of an inherited Bronze table. The first load records them for all later ones."""
     files = warehouse.inherited("loans_raw").groupBy(*named(file_name="_source_file"))

@@ -7,6 +7,7 @@ import time
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 from typing import TypeVar
 
 from loanmill.models.catalog import ALL_MODELS, StoredModels
@@ -65,7 +66,8 @@ def refresh(
                     raise
                 time.sleep(on_failure.delay.total_seconds())
 
-    attempt("load", lambda at: load_new_files(landing, warehouse, run_time, started_at=at), [BRONZE])
+    load = partial(load_new_files, landing, warehouse, run_time)
+    attempt("load", lambda at: load(started_at=at), [BRONZE])
     built = [model_table(name) for name in ALL_MODELS]
     models = attempt("build", lambda at: build(warehouse, run_time, started_at=at), built)
     if panels is not None:

@@ -1,6 +1,6 @@
 """What is wrong with landing files: their first rejected line, and their header.
 
-``lines`` has ``file_name``, ``line_no`` and ``line_text``. Each task sends one row per file.
+``lines`` has ``file_name``, ``line_no`` and ``line_text``. A task sends at most two rows per file.
 """
 
 from __future__ import annotations
@@ -28,11 +28,10 @@ def first_load_errors(lines: DataFrame) -> DataFrame:
         "int(line_text <> '') AS parsed",
         f"int(NOT {csv_lines.is_well_quoted('line_text')}) AS broken",
     )
-    files = judged.groupBy("file_name").agg(
-        *named(
-            header="min(struct(line_no, parsed, broken))", parsed="sum(parsed)", broken="sum(broken)"
-        )
+    counts = named(
+        header="min(struct(line_no, parsed, broken))", parsed="sum(parsed)", broken="sum(broken)"
     )
+    files = judged.groupBy("file_name").agg(*counts)
     early_errors = (
         judged.where("broken = 1")
         .selectExpr(

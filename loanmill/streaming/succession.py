@@ -30,7 +30,7 @@ def successions(
     def best_per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             best = pa.table(batch).group_by("key").aggregate([("entry", "max")])
-            yield from best.select(["key", "entry_max"]).rename_columns(batch.schema.names).to_batches()
+            yield from pa.table({"key": best["key"], "entry": best["entry_max"]}).to_batches()
 
     def advance(_, offers: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         before = dict(zip(*state.get)) if state.exists else {}

@@ -136,8 +136,8 @@ def test_a_load_that_stops_midway_leaves_nothing_behind(folder, landing, warehou
     assert column(warehouse.bronze(), "id") == ["1"]
 
 
-def test_every_file_is_loaded_once_and_audited_whatever_its_name_or_size(folder, landing, warehouse):
-    names = ["_late.csv", ".dot.csv", "_fix/x.csv", "_metadata.csv", "at 06:00.csv", "_a/x/.b:%.csv"]
+def test_files_of_any_name_or_size_are_loaded_once_and_audited(folder, landing, warehouse):
+    names = ["_late.csv", ".dot.csv", "_fix/x.csv", "_metadata.csv", "a 6:00.csv", "_a/x/.b:%.csv"]
     for number, name in enumerate(names):
         write_csv(folder / name, loan(number))
     (folder / "empty.csv").touch()

@@ -65,8 +65,8 @@ def test_each_incremental_run_changes_gold_as_the_sql_of_its_loads_does(spark, d
         bronze = so_far.connection.read_parquet(f"{data_dir}/loans_raw.parquet")
         bronze.filter(f"_loaded_at < '{limit}'").create_view("loans_raw")
         for name, keys in GOLD_KEYS.items():
-            old = earlier.get(name, {})
-            new = earlier[name] = {tuple(map(row.get, keys)): row for row in so_far[name].to_pylist()}
+            new = {tuple(map(row.get, keys)): row for row in so_far[name].to_pylist()}
+            old, earlier[name] = earlier.get(name, {}), new
             changed = sum(new[key] != old[key] for key in new.keys() & old.keys())
             counts = (len(new), len(new.keys() - old), len(old.keys() - new), changed)
             expected.add((run_no, logged_name(name), *counts, tests.get(name, 2)))

@@ -204,7 +204,8 @@ def test_totals_need_no_table_of_loans_and_start_afresh_with_a_new_checkpoint(sp
     ties = [loan(1, emp_title=title, out_prncp=str(n)) for n, title in enumerate([None, "", "\0"])]
     write_parquet(tmp_path / "bronze" / "1.parquet", "loans_raw", [*ties, loan(2)])
     for checkpoint in ("first", "second"):
-        rows, options = bronze_stream(spark, tmp_path / "bronze"), StreamOptions(tmp_path / checkpoint)
+        rows = bronze_stream(spark, tmp_path / "bronze")
+        options = StreamOptions(tmp_path / checkpoint)
         live.start_portfolio_totals(rows, store, options).awaitTermination()
     assert list(store.current().tables) == ["portfolio_totals"]
     assert column(store.current().table("portfolio_totals"), "outstanding") == [402]
