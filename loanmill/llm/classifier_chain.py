@@ -7,14 +7,15 @@ probabilities, which are as uncertain as those it will get for new texts.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 
-from loanmill.llm.arrays import offsets_of, sigmoid, tally
+from loanmill.llm.arrays import sigmoid
 
+_ENTRIES_AT_ONCE = 1 << 18
 _TERMS_PER_PASS = 128
 _MAX_PASSES = 40
 _SWEEPS_PER_PASS = 4
@@ -33,14 +34,31 @@ class TermMatrix:
 
     def column(self, term: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows in which a term occurs, and its values there."""
-        order, offsets = self._by_term
-        entries = order[offsets[term] : offsets[term + 1]]
+        first, stop = np.searchsorted(self._by_term, [term << 32, (term + 1) << 32])
+        entries = self._by_term[first:stop] & 0xFFFFFFFF
         return self.rows[entries], self.values[entries].astype(np.float64)
 
+    def parts(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Rows, terms and values, a few at a time, so that no work on them needs much memory."""
+        for first in range(0, len(self.rows), _ENTRIES_AT_ONCE):
+            part = slice(first, first + _ENTRIES_AT_ONCE)
+            yield self.rows[part], self.terms[part], self.values[part]
+
+    def weighted_sums(self, row_weights: np.ndarray) -> np.ndarray:
+        """For each term, the sum of its values times the weights of their rows."""
+        sums = np.zeros(self.terms.max(initial=0) + 1, np.float32)
+        for rows, terms, values in self.parts():
+            np.add.at(sums, terms, (row_weights[rows] * values).astype(np.float32))
+        return sums
+
     @cached_property
-    def _by_term(self) -> tuple[np.ndarray, np.ndarray]:
-        _, order, _ = tally(self.terms, np.arange(len(self.terms)))
-        return order.astype(np.int32), offsets_of(np.bincount(self.terms))
+    def _by_term(self) -> np.ndarray:
+        """Each entry's term and number in one integer, sorted."""
+        index = self.terms.astype(np.int64)
+        index <<= 32
+        index |= np.arange(len(index), dtype=np.int32)
+        index.sort()
+        return index
 
 
 @dataclass(frozen=True)
@@ -53,10 +71,12 @@ class Link:
     term_weights: np.ndarray
 
     def probabilities(self, matrix: TermMatrix, earlier: np.ndarray) -> np.ndarray:
-        hits = np.flatnonzero(np.isin(matrix.terms, self.terms, kind="table"))
-        weights = self.term_weights[np.searchsorted(self.terms, matrix.terms[hits])]
-        evidence = np.bincount(matrix.rows[hits], weights * matrix.values[hits], matrix.height)
-        return sigmoid(self.intercept + earlier @ self.earlier_weights + evidence)
+        margins = self.intercept + earlier @ self.earlier_weights
+        for rows, terms, values in matrix.parts():
+            hits = np.flatnonzero(np.isin(terms, self.terms, kind="table"))
+            weights = self.term_weights[np.searchsorted(self.terms, terms[hits])]
+            np.add.at(margins, rows[hits], weights * values[hits])
+        return sigmoid(margins)
 
 
 @dataclass(frozen=True)
@@ -126,8 +146,7 @@ def _fit_link(
     working: dict[int, _Coordinate] = {}
 
     for _ in range(_MAX_PASSES if 0 < truth.sum() < used.sum() else 0):
-        residuals = ((truth - sigmoid(margins)) * used).astype(np.float32)
-        pulls = np.bincount(matrix.terms, residuals[matrix.rows] * matrix.values, minlength=1)
+        pulls = matrix.weighted_sums((truth - sigmoid(margins)) * used)
         pulls[list(working)] = 0
         steep = np.flatnonzero(pulls > penalty * (1 + _TOLERANCE))
         for term in steep[np.argsort(-pulls[steep], kind="stable")[:_TERMS_PER_PASS]]:

@@ -49,10 +49,9 @@ def fit_toxicity_model(
     terms = of_text(documents.sparkSession, _term_lists, "terms array<int>, uses array<tinyint>")
     sample = (
         labelled_sample(documents, known.dropna("all", subset=list(categories)), max_rows)
-        .select("doc_id", "labels", F.pmod(F.xxhash64("text"), folds), terms)
-        .toDF("doc_id", "labels", "fold", "text")
+        .orderBy("doc_id")
+        .select("labels", F.pmod(F.xxhash64("text"), folds).alias("fold"), terms.alias("text"))
         .toArrow()
-        .sort_by("doc_id")
         .flatten()
     )
     (lengths, terms), (_, uses) = from_lists(sample["text.terms"]), from_lists(sample["text.uses"])
