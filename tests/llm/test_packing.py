@@ -2,6 +2,7 @@
 
 import math
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 from loanmill.llm.bm25 import TERM_BITS, CorpusStatistics, InvertedIndex, term_counts
 from loanmill.llm.packing import fill_windows, pack_documents
-from loanmill.llm.queries import tokenizer_file
+from loanmill.llm.queries import corpus_table, packed_sequences, tokenizer_file
 from loanmill.llm.texts import Texts
 from loanmill.llm.token_ids import WordwiseTokenizer
 from tests.llm.corpus import awkward_rows, documents, prose, with_clashing_columns
@@ -93,6 +94,15 @@ def test_repeated_rows_are_each_packed_and_an_empty_table_gives_nothing(spark):
     assert records(pack_documents(documents(spark, []), tokenizer_file(TOKENIZER), 1)) == []
 
 
+def test_the_query_digests_the_pieces_of_the_sample_corpus(spark, data_folder):
+    tokens, folder = library_tokenizer(), data_folder("sf0.001")
+    by_document = grouped(records(packed_sequences(spark, folder)), "doc_id", "start")
+    for row in records(corpus_table(spark, folder, "documents")):
+        ids, pieces = np.array([*tokens(row["text"]), 1], "<u4"), by_document[row["doc_id"]]
+        parts = np.split(ids, [piece["start"] for piece in pieces[1:]])
+        assert [piece["ids_crc32"] for piece in pieces] == list(map(zlib.crc32, parts))
+
+
 def test_the_best_unused_neighbours_fill_a_window_and_the_overflow_seeds_the_next():
     scores = {0: [9, 1, 1, 5, 0], 1: [9, 9, 0, 9, 2], 2: [0] * 5}
     pieces = fill_windows(np.array([3, 16, 4, 3, 6]), 10, lambda seed: np.array(scores[seed]))
