@@ -4,25 +4,29 @@ After Bingmann, Fischer and Osipov, "Inducing Suffix and LCP Arrays in External
 A suffix is *falling* if it is greater than the next one and *rising* if it is smaller; a rising
 suffix that follows a falling one is a *seed*. Once the seeds are in order, one upward sweep puts
 the falling suffixes in order and one downward sweep the rising ones: each suffix that leaves the
-priority queue pushes the suffix before it. To order the seeds, the same two sweeps name the
-stretches between them, and the text of those names is sorted recursively.
+priority queue pushes the suffix before it. To order the seeds, the stretches between them are
+sorted and named, and the text of those names is sorted recursively. Those shorter texts only have
+to give an order; common prefixes are induced in the two sweeps over the bytes.
 
-Everything that grows with the text lies on tapes and in queues, which spill to disk.
+Everything that grows with the text lies on tapes and in queues, which spill to disk. A run of one
+symbol is induced a suffix at a time, so callers should keep such runs short.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 
-from loanmill.llm.arrays import changes
+from loanmill.llm.arrays import changes, ranges
 from loanmill.llm.spill import RadixQueue, Spill, Tape
 
 MAX_LENGTH = 1 << 30
 
+_BYTE_VALUES = 256
+_KEY_LIMIT = 1 << 31
+
 # The columns of a suffix tuple.
 _KEY = 0  # twice its first symbol, counted in the sweep's direction; plus 1 unless it was induced
 _ORDER = 1  # its order among the tuples of that key
@@ -43,7 +47,7 @@ def sorted_suffixes(
     """
     if len(text) > MAX_LENGTH:
         raise ValueError(f"Suffix tuples address {MAX_LENGTH} bytes; this text has {len(text)}.")
-    for block in _Level(spill, text, 256).sorted(max_shared):
+    for block in _Level(spill, text, _BYTE_VALUES).sorted(max_shared):
         yield block[:, _POSITION], block[:, _SHARED]
 
 
@@ -57,15 +61,24 @@ class _Level:
 
     def sorted(self, max_shared: int = 0) -> Iterator[np.ndarray]:
         """The tuples of all suffixes but the last, greatest first."""
-        seeds = Tape(self.spill, np.int32, self._seed_positions())
-        ranks = self._reduced(seeds).ranks()
-        return self._induce(self._ranked_seeds(seeds, ranks, max_shared), max_shared)
+        stretches = Tape(self.spill, np.int32, self._stretches())
+        ranks = self._reduced(stretches).ranks()
+        return self._induce(self._ranked_seeds(stretches, ranks, max_shared), max_shared)
 
     def ranks(self) -> Tape:
         """The rank of the suffix at each position."""
-        if self.alphabet == len(self.text):
+        length = len(self.text)
+        if self.alphabet == length:
             return self.text
-        return self._names_by_position(self.sorted(), len(self.text)).text
+        queue = RadixQueue.for_rows(self.spill, range(length), length)
+        queue.push(np.array([[length - 1, 0]], np.int32))
+        for block in self.sorted():
+            queue.push(np.column_stack([block[:, _POSITION], length - block[:, _ORDER]]))
+        return Tape(self.spill, np.int32, (block[:, 1] for block in queue))
+
+    @property
+    def _max_stretch(self) -> int:
+        return 6 if self.alphabet <= _BYTE_VALUES else 5
 
     def _seed_positions(self) -> Iterator[np.ndarray]:
         run_starts, fell = np.zeros(1, np.int64), np.zeros(1, bool)
@@ -77,25 +90,51 @@ class _Level:
             yield run_starts[:-1][fell[:-1] & ~fell[1:]]
         yield np.array([len(self.text) - 1])
 
-    def _reduced(self, seeds: Tape) -> _Level:
-        """The text that has one symbol per seed, for the stretch from there to the next seed."""
-
-        def seeds_in(block: np.ndarray) -> np.ndarray:
-            symbols = self.alphabet - 1 - (block[:, _KEY] >> 1)
-            return block.compress(_induced(block) & (block[:, _BEFORE] > symbols), axis=0)
-
-        by_stretch = self._induce(map(self._seed_tuples, seeds), 0)
-        return self._names_by_position(map(seeds_in, by_stretch), len(seeds))
-
-    def _names_by_position(self, descending: Iterable[np.ndarray], count: int) -> _Level:
-        """Number the distinct orders of some tuples from 1, and lay them out as a new text."""
-        queue = RadixQueue.for_rows(self.spill, range(len(self.text)), count)
-        numbering = _Numbering()
-        for block in filter(len, descending):
-            queue.push(np.column_stack([block[:, _POSITION], numbering.take(block[:, _ORDER])]))
-        names = (numbering.count + 1 - block[:, 1] for block in queue)
-        text = Tape(self.spill, np.int32, chain(names, [[0]]))
-        return _Level(self.spill, text, numbering.count + 1)
+    def _stretches(self) -> Iterator[np.ndarray]:
+        """Twice each stretch's start, plus 1 if it is the continuation of one that was too long."""
+        seeds = np.empty(0, np.int64)
+        for block in self._seed_positions():
+            seeds = np.append(seeds[-1:], block)
+            parts = -(-np.diff(seeds) // self._max_stretch)
+            steps = ranges(np.zeros_like(parts), parts)
+            yield 2 * (np.repeat(seeds[:-1], parts) + steps * self._max_stretch) + (steps > 0)
+        yield 2 * seeds[-1:]
+
+    def _reduced(self, stretches: Tape) -> _Level:
+        """The text that has one symbol per stretch, and whose suffixes sort as theirs do.
+
+        A stretch is named by a fixed number of symbols from its start, and then by its length. If
+        only the lengths differ, the shorter one goes on to rise where the other falls.
+        """
+        width, count = self._max_stretch, len(stretches)
+        weights, limits = _packing([self.alphabet] * width + [width + 1])
+
+        def keyed() -> Iterator[np.ndarray]:
+            for first in range(0, count, self.spill.block_rows):
+                stop = min(first + self.spill.block_rows, count)
+                starts = stretches.read(first, stop + 1) >> 1
+                shortness = width - np.maximum(np.diff(starts), 0)
+                digits = np.column_stack([self.text.windows(starts[:-1], width), shortness])
+                yield np.column_stack([np.arange(first, stop, dtype=np.int32), digits @ weights])
+
+        # Sorted by one key after another, least significant first; each moves to the front in turn.
+        blocks = keyed()
+        for limit in reversed(limits):
+            queue = RadixQueue.for_rows(self.spill, range(limit), count)
+            for block in blocks:
+                queue.push(np.roll(block, 1, axis=1))
+            blocks = queue
+
+        names, previous = 0, np.full((1, len(limits)), -1, np.int32)
+        by_number = RadixQueue.for_rows(self.spill, range(count), count)
+        for block in blocks:
+            keys = np.concatenate([previous, block[:, :-1]])
+            new = np.logical_or.reduce([column[1:] != column[:-1] for column in keys.T])
+            own = names - 1 + np.cumsum(new, dtype=np.int32)
+            by_number.push(np.column_stack([block[:, -1], own]))
+            names, previous = int(own[-1]) + 1, keys[-1:]
+        text = Tape(self.spill, np.int32, (block[:, 1] for block in by_number))
+        return _Level(self.spill, text, names)
 
     def _seed_tuples(self, positions: np.ndarray) -> np.ndarray:
         around = self.text.windows(positions - _CARRIED, _CARRIED + 1)
@@ -105,11 +144,13 @@ class _Level:
         tuples[:, _BEFORE:] = around[:, -2::-1]
         return tuples
 
-    def _ranked_seeds(self, seeds: Tape, ranks: Tape, max_shared: int) -> Iterator[np.ndarray]:
+    def _ranked_seeds(self, stretches: Tape, ranks: Tape, max_shared: int) -> Iterator[np.ndarray]:
         """The seeds in order. Their first bytes travel with them, to be compared on arrival."""
-        queue = RadixQueue.for_rows(self.spill, range(len(seeds)), 2 * len(seeds))
-        for positions, rank in zip(seeds, ranks):
-            columns = [rank, self._seed_tuples(positions)]
+        queue = RadixQueue.for_rows(self.spill, range(len(ranks)), 2 * len(ranks))
+        for marks, rank in zip(stretches, ranks):
+            is_seed = marks & 1 == 0
+            positions = marks[is_seed] >> 1
+            columns = [rank[is_seed], self._seed_tuples(positions)]
             if max_shared:
                 columns.append(self.text.windows(positions, -4 * (-max_shared // 4)).view(np.int32))
             queue.push(np.column_stack(columns))
@@ -124,7 +165,7 @@ class _Level:
             yield np.ascontiguousarray(tuples)
 
     def _induce(self, seeds: Iterable[np.ndarray], max_shared: int) -> Iterator[np.ndarray]:
-        """Both sweeps. Suffixes tie, with equal orders, as far as their seeds do."""
+        """Both sweeps, from the seeds in order."""
         upward = _Sweep(self, False, max_shared).run(seeds)
         falling = filter(len, (block.compress(_induced(block), axis=0) for block in upward))
         stack = [self.spill.put(block) for block in falling]
@@ -147,23 +188,23 @@ class _Sweep:
 
     def __init__(self, level: _Level, downward: bool, max_shared: int):
         self._level, self._downward = level, downward
-        self._numbering = _Numbering()
         keys = range(2 * level.alphabet)
-        if max_shared:
-            self._prefixes = _CommonPrefixes(level.text, len(keys), max_shared)
+        self._prefixes = _CommonPrefixes(level.text, len(keys), max_shared) if max_shared else None
+        if self._prefixes:
             self._queue = RadixQueue(level.spill, keys, bins=len(keys))
         else:
-            self._prefixes = None
             self._queue = RadixQueue.for_rows(level.spill, keys, len(level.text))
 
     def run(self, given: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-        """The given tuples and all that they induce, in order and numbered in that order."""
+        """The given tuples and all that they induce, in order and numbered from 1."""
         for block in given:
             self._queue.push(block)
+        swept = 0
         for block in self._queue:
             if block[0, _KEY] != block[-1, _KEY]:
                 block = self._completed(block)
-            block[:, _ORDER] = self._numbering.take(_priorities(block))
+            block[:, _ORDER] = np.arange(swept + 1, swept + 1 + len(block))
+            swept += len(block)
             keys = self._keys_before(block)
             inducers = np.flatnonzero(keys >= block[-1, _KEY])
             induced = self._stepped_back(block, inducers, keys)
@@ -176,7 +217,7 @@ class _Sweep:
         """A block of several keys, with the tuples that it induces into its own range of keys.
 
         Adding tuples never changes the order of those that are there, so each generation can be
-        placed by its parents' order among all tuples so far.
+        placed by its parents' order among all tuples so far, after those from earlier blocks.
         """
         last_key, given = block[-1, _KEY], len(block)
         generations, priorities, parents = [block], _priorities(block), np.empty(0, np.int64)
@@ -185,11 +226,11 @@ class _Sweep:
             newest = generations[-1]
             keys = self._keys_before(newest)
             inducers = np.flatnonzero((keys >= newest[:, _KEY]) & (keys < last_key))
+            if not len(inducers):
+                return np.concatenate(generations).take(order, axis=0)
             numbers = np.empty(len(order), np.int64)
-            numbers[order] = self._numbering.peek(priorities[order])
+            numbers[order] = MAX_LENGTH + np.arange(len(order))
             priorities[given:] = priorities[given:] >> 32 << 32 | numbers[parents]
-            if not len(inducers):
-                break
             generations.append(self._stepped_back(newest, inducers, keys))
             inducers += len(order) - len(newest)
             generations[-1][:, _ORDER] = numbers[inducers]
@@ -197,9 +238,6 @@ class _Sweep:
             priorities = np.append(priorities, _priorities(generations[-1]))
             order = np.append(order, len(order) + np.argsort(priorities[len(order) :]))
             order = order[np.argsort(priorities[order], kind="stable")]
-        block = np.concatenate(generations)
-        block[:, _ORDER] = priorities & 0xFFFFFFFF
-        return block.take(order, axis=0)
 
     def _keys_before(self, block: np.ndarray) -> np.ndarray:
         """The key of the suffix before each tuple's. It is induced if that key is not smaller."""
@@ -209,11 +247,13 @@ class _Sweep:
         return 2 * symbols
 
     def _stepped_back(self, block: np.ndarray, chosen: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        tuples = block.take(chosen, axis=0)
-        positions = tuples[:, _POSITION] - 1
-        flat = tuples.reshape(-1)
-        flat[:-1] = flat[1:]
-        tuples[:, _KEY], tuples[:, _ORDER] = keys[chosen], block[:, _ORDER][chosen]
+        """The tuples of the suffixes before some of a block's, ordered as those are."""
+        # Reading the rows from one cell further on moves all carried symbols up by a place.
+        cells = np.empty(len(chosen) * block.shape[1] + 1, np.int32)
+        inducers, tuples = (part.reshape(-1, block.shape[1]) for part in (cells[:-1], cells[1:]))
+        block.take(chosen, axis=0, out=inducers, mode="clip")
+        orders, positions = inducers[:, _ORDER].copy(), inducers[:, _POSITION] - 1
+        tuples[:, _KEY], tuples[:, _ORDER] = keys.take(chosen), orders
         tuples[:, _POSITION], tuples[:, -1] = positions, _USED_UP
         empty = np.flatnonzero(tuples[:, _BEFORE] == _USED_UP)
         if len(empty):
@@ -266,21 +306,16 @@ class _CommonPrefixes:
         self._last_key, self._last_position = key, block[-1, _POSITION]
 
 
-class _Numbering:
-    """Numbers the distinct values of a sorted stream from 1."""
-
-    def __init__(self):
-        self.count, self._last = 0, -1
-
-    def peek(self, values: np.ndarray) -> np.ndarray:
-        new = changes(values)
-        new[0] = values[0] != self._last
-        return self.count + np.cumsum(new, dtype=np.int32)
-
-    def take(self, values: np.ndarray) -> np.ndarray:
-        numbers = self.peek(values)
-        self.count, self._last = int(numbers[-1]), values[-1]
-        return numbers
+def _packing(bases: list[int]) -> tuple[np.ndarray, list[int]]:
+    """A matrix that packs digits of some bases into few keys, in order, and each key's limit."""
+    weights, limits = np.zeros((len(bases), len(bases)), np.int32), [1]
+    for digit, base in enumerate(bases):
+        if limits[-1] * base >= _KEY_LIMIT:
+            limits.append(1)
+        weights[:, len(limits) - 1] *= base
+        weights[digit, len(limits) - 1] = 1
+        limits[-1] *= base
+    return weights[:, : len(limits)], limits
 
 
 def _priorities(block: np.ndarray) -> np.ndarray:

@@ -8,10 +8,9 @@ from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
-from numpy.lib.stride_tricks import as_strided
 from pyarrow import fs
 
-from loanmill.llm.arrays import offsets_of
+from loanmill.llm.arrays import changes
 
 _MAX_BINS = 64
 
@@ -102,7 +101,7 @@ class Tape:
     """A long array, written once and stored in pages. It reads as zero beyond both ends."""
 
     def __init__(self, spill: Spill, dtype: type, parts: Iterable[np.ndarray]):
-        self._spill, self._dtype, self._page_rows = spill, dtype, 16 * spill.block_rows
+        self._spill, self._dtype, self._page_rows = spill, dtype, 32 * spill.block_rows
         self._pages, rest = [], np.empty(0, dtype)
         for part in parts:
             rest = np.concatenate([rest, np.asarray(part, dtype)])
@@ -121,25 +120,27 @@ class Tape:
             yield self.read(start, min(start + self._spill.block_rows, len(self)))
 
     def read(self, start: int, stop: int) -> np.ndarray:
-        values, at = np.zeros(stop - start, self._dtype), max(start, 0)
-        while at < min(stop, len(self)):
-            number, first = divmod(at, self._page_rows)
-            page = self._pages[number]
-            part = self._spill.read(page, first, min(first + stop - at, len(page)))
-            values[at - start : at - start + len(part)] = part
-            at += len(part)
-        return values
+        parts, at = [], start
+        while at < stop:
+            if 0 <= at < len(self):
+                number, first = divmod(at, self._page_rows)
+                page = self._pages[number]
+                parts.append(self._spill.read(page, first, min(first + stop - at, len(page))))
+            else:
+                parts.append(np.zeros((min(stop, 0) if at < 0 else stop) - at, self._dtype))
+            at += len(parts[-1])
+        return _joined(parts)
 
     def windows(self, starts: np.ndarray, width: int) -> np.ndarray:
         """One row of ``width`` values from each of ``starts``, with one read per page."""
-        rows = np.empty((len(starts), width), self._dtype)
+        rows = np.empty(len(starts), (np.void, width * np.dtype(self._dtype).itemsize))
         for _, chosen in _grouped(np.maximum(starts, 0) // self._page_rows):
             wanted = starts[chosen]
             low, high = int(wanted.min()), int(wanted.max())
             values = self.read(low, high + width)
-            sliding = as_strided(values, (high - low + 1, width), values.strides * 2)
+            sliding = np.ndarray(high - low + 1, rows.dtype, values, strides=values.strides)
             rows[chosen] = sliding[wanted - low]
-        return rows
+        return rows.view(self._dtype).reshape(-1, width)
 
 
 class RadixQueue:
@@ -166,10 +167,11 @@ class RadixQueue:
 
     def push(self, rows: np.ndarray) -> None:
         for number, chosen in _grouped((rows[:, 0] - self._first_key) >> self._shift):
+            part = rows[chosen] if isinstance(chosen, slice) else rows.take(chosen, axis=0)
             if number in self._finer:
-                self._finer[number].push(rows.take(chosen, axis=0))
+                self._finer[number].push(part)
             else:
-                self._bins[number].append(self._spill.put(rows.take(chosen, axis=0)))
+                self._bins[number].append(self._spill.put(part))
 
     def __iter__(self) -> Iterator[np.ndarray]:
         for number, waiting in enumerate(self._bins):
@@ -193,17 +195,23 @@ class RadixQueue:
         while waiting and count < self._spill.block_rows:
             parts.append(self._spill.take(waiting.popleft()))
             count += len(parts[-1])
-        return np.concatenate(parts)
+        return _joined(parts)
+
+
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 
 def _stable_order(keys: np.ndarray) -> np.ndarray:
     return np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys))) & 0xFFFFFFFF
 
 
-def _grouped(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def _grouped(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray | slice]]:
     """Each distinct small number, with the places where it occurs, in order."""
-    counts = np.bincount(numbers)
-    order = np.argsort(numbers.astype(np.min_scalar_type(len(counts))), kind="stable")
-    offsets = offsets_of(counts)
-    for number in np.flatnonzero(counts).tolist():
-        yield number, order[offsets[number] : offsets[number + 1]]
+    numbers, order = numbers.astype(np.min_scalar_type(numbers.max(initial=0))), None
+    if (numbers[1:] < numbers[:-1]).any():
+        order = np.argsort(numbers, kind="stable")
+        numbers = numbers.take(order)
+    starts = np.flatnonzero(changes(numbers)).tolist()
+    for number, start, stop in zip(numbers[starts].tolist(), starts, [*starts[1:], None]):
+        yield number, slice(start, stop) if order is None else order[start:stop]

@@ -4,13 +4,17 @@ A *window* is ``min_bytes`` consecutive bytes of one text. Every byte of a windo
 anywhere else is removed, in all its occurrences.
 
 One suffix array of the corpus cannot be built, so the windows are dealt out to shards in a way that
-equal ones meet. The *anchor* of a window is the least hash of its substrings of a fixed length, and
-so depends on its content alone. Neighbouring windows with the same anchor travel together as one
-*segment*. Each shard's segments are suffix-sorted, and the common prefixes of neighbouring suffixes
-show the repeated windows.
-
-Text is only moved where sorting has something to decide. A segment that is alone under its anchor
-repeats nothing, and identical segments (by anchor and a 64-bit digest) are counted and sorted once.
+equal ones meet:
+
+1. The *anchor* of a window is the least hash of its substrings of a fixed length, and so depends on
+   its content alone. Neighbouring windows with the same anchor are a *segment*. One that is alone
+   under its anchor repeats nothing, and its text stays where it is.
+2. Every other anchor gets a *route*. Anchors that lie close together in a few texts share one, so
+   that neighbouring segments travel as a single *passage*.
+3. Identical passages, by route and a 64-bit digest, are counted and travel once, or not at all if
+   every passage of their route has a copy.
+4. Routes are hashed to shards. Each shard's passages are suffix-sorted, and the common prefixes of
+   neighbouring suffixes show the repeated windows.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from loanmill.functions.expressions import named
 from loanmill.llm.arrays import as_lists, as_struct, changes, from_lists, offsets_of
 from loanmill.llm.induced_sort import sorted_suffixes
 from loanmill.llm.rows import ROW_KEY, aliased, boxed, row_key, text_bytes, unboxed
@@ -33,10 +38,14 @@ from loanmill.llm.texts import SLICE_BYTES, STARTS_CHARACTER, RollingHash, Texts
 from loanmill.llm.workers import batch_function
 from loanmill.operators.lookup import looked_up
 from loanmill.session import scratch_folder, staged
-from loanmill.sources.filesystem import existing_location
+from loanmill.sources.filesystem import arrow_uri
 
-_VARIANT = ["anchor", "digest"]
-_SEGMENTS = "row_id long, row_hash long, start int, length int, anchor long, digest long, echo int"
+_VARIANT = ["route", "digest"]
+_SEGMENTS = """
+    row_id long, row_hash long, start int, length int, anchor long, digest long, echo boolean
+"""
+_REGION_BYTES = 1 << 14
+_FEW_HOLDERS = 16
 _SEPARATOR = 0xFF  # UTF-8 has no byte above 0xF4, so no byte plus one equals it.
 
 
@@ -47,8 +56,8 @@ class Limits:
     shard_bytes: int = 1 << 20
     # What a task may keep of its shard's tuples; the rest goes to the shared checkpoint folder.
     memory_bytes: int = 160 << 20
-    # An anchor with more different segments than this is split by longer anchors.
-    segments_per_anchor: int = 2_000
+    # A route with more different passages than this is split by longer anchors.
+    passages_per_route: int = 5_000
 
 
 def find_repeats(
@@ -105,63 +114,99 @@ def _with_cuts(
 def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int, limits: Limits) -> DataFrame:
     """Byte ranges ``start``, ``end`` per row key that together cover all repeated windows."""
     segments = staged(texts.mapInArrow(partial(_segments, window, anchor_bytes), _SEGMENTS))
-    candidates = staged(looked_up(segments, _shared(segments), ["anchor"], "left_semi"))
+    passages = staged(_passages(looked_up(segments, _routes(segments), ["anchor"]), window))
     variants = staged(
-        candidates.groupBy(*_VARIANT, "echo").agg(
-            F.count("*").alias("copies"),
+        passages.groupBy(*_VARIANT).agg(
+            F.sum("copies").alias("copies"),
             F.min(F.struct(*ROW_KEY, "start", "length")).alias("place"),
         )
     )
-    rivals = staged(_with_text(looked_up(variants, _shared(variants), ["anchor"]), texts))
+    routes = variants.groupBy("route").agg(*named(crowd="count(*)", fewest="min(copies)"))
+    rivals = staged(_with_text(looked_up(variants, routes.where("fewest = 1"), ["route"]), texts))
 
     copied = variants.where("copies > 1").selectExpr(*_VARIANT, "0 AS start", "place.length AS end")
     repeated = _spans_among(rivals, window, anchor_bytes, limits).unionByName(copied)
-    return looked_up(
-        candidates.withColumnRenamed("start", "shift"), repeated, _VARIANT
-    ).selectExpr(*ROW_KEY, "shift + start AS start", "shift + end AS end")
+    return looked_up(passages.withColumnRenamed("start", "shift"), repeated, _VARIANT).selectExpr(
+        *ROW_KEY, "shift + start AS start", "shift + end AS end"
+    )
+
 
+def _routes(segments: DataFrame) -> DataFrame:
+    """The ``route`` of each anchor under which two windows may be equal.
 
-def _shared(segments: DataFrame) -> DataFrame:
-    """The anchors under which two windows may be equal, each with the size of its ``crowd``."""
-    crowds = segments.groupBy("anchor").agg(F.sum(F.col("echo") + 1).alias("crowd"))
-    return crowds.where("crowd > 1")
+    A rare anchor takes that of one region of text that holds it, which limits what a route can
+    attract. A frequent anchor, or one of periodic text, is a route of its own.
+    """
+    anchors = segments.groupBy("anchor").agg(
+        *named(
+            holders="count(*)",
+            echo="bool_or(echo)",
+            region=f"min(xxhash64(row_hash, start DIV {_REGION_BYTES}))",
+        )
+    )
+    route = f"if(holders > {_FEW_HOLDERS} OR echo, anchor, region) AS route"
+    return anchors.where("holders > 1 OR echo").selectExpr("anchor", route)
+
+
+def _passages(segments: DataFrame, window: int) -> DataFrame:
+    """Join segments whose windows follow each other on a shared route; count repeated rows."""
+    in_text = "OVER (PARTITION BY row_id, row_hash ORDER BY start)"
+    follows = (
+        f"route <> anchor AND route = lag(route) {in_text}"
+        f" AND start = lag(start + length - {window - 1}) {in_text}"
+    )
+    figures = named(
+        length="max(start + length - first)",
+        digest="bit_xor(xxhash64(digest, start - first))",
+        copies="max(count)",
+    )
+    return (
+        segments.repartition(*ROW_KEY)
+        .groupBy(*ROW_KEY, "start", "length", "anchor", *_VARIANT)
+        .count()
+        .selectExpr("*", f"{follows} AS follows")
+        .selectExpr("*", f"max(if(follows, NULL, start)) {in_text} AS first")
+        .groupBy(*ROW_KEY, "route", "first")
+        .agg(*figures)
+        .withColumnRenamed("first", "start")
+    )
 
 
 def _with_text(variants: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch the bytes of each segment from its ``place``."""
+    """Fetch the bytes of each passage from its ``place``."""
     wanted = variants.groupBy("place.row_id", "place.row_hash").agg(
         F.collect_list(F.struct(*_VARIANT, "crowd", "place.start", "place.length")).alias("wanted")
     )
     return (
         texts.join(wanted.hint("shuffle_hash"), ROW_KEY)
         .select("text", "wanted")
-        .mapInArrow(_excerpts, "anchor long, digest long, crowd long, text binary")
+        .mapInArrow(_excerpts, "route long, digest long, crowd long, text binary")
         .distinct()
     )
 
 
 def _spans_among(rivals: DataFrame, window: int, anchor_bytes: int, limits: Limits) -> DataFrame:
-    """The repeated byte ranges of different segments that share anchors.
+    """The repeated byte ranges of different passages that share routes.
 
-    A phrase that a third of all texts contain must not put them into one shard. The segments of
-    such an anchor hold all copies of their windows, and so are searched like a corpus of their own,
+    A phrase that a third of all texts contain must not put them into one shard. The passages of
+    such a route hold all copies of their windows, and so are searched like a corpus of their own,
     with longer anchors. That ends at the latest when an anchor is a whole window.
     """
     spark = rivals.sparkSession
-    crowded = (F.col("crowd") > limits.segments_per_anchor) & F.lit(anchor_bytes < window)
+    crowded = (F.col("crowd") > limits.passages_per_route) & F.lit(anchor_bytes < window)
     total_bytes, any_crowded = rivals.agg(F.sum(F.length("text")), F.bool_or(crowded)).first()
-    folder = existing_location(spark, scratch_folder(spark, "suffixes"))
+    folder = arrow_uri(spark, scratch_folder(spark, "suffixes"))
 
     def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with Spill(folder, limits.memory_bytes) as spill:
             yield from _repeats_in_shard(spill, window, batches)
 
-    shard = F.pmod(F.xxhash64("anchor"), 1 + (total_bytes or 0) // limits.shard_bytes)
+    shard = F.pmod(F.xxhash64("route"), 1 + (total_bytes or 0) // limits.shard_bytes)
     spans = (
         rivals.where(~crowded)
         .select(shard.alias("shard"), *_VARIANT, "text")
         .groupBy("shard")
-        .applyInArrow(sort_shard, "anchor long, digest long, start int, end int")
+        .applyInArrow(sort_shard, "route long, digest long, start int, end int")
     )
     if not any_crowded:
         return spans
@@ -173,14 +218,14 @@ def _spans_among(rivals: DataFrame, window: int, anchor_bytes: int, limits: Limi
 def _repeats_in_shard(
     spill: Spill, window: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Suffix-sort a shard's segments, end to end, and report where their windows repeat."""
+    """Suffix-sort a shard's passages, end to end, and report where their windows repeat."""
     directory, batch_ends = [], [0]
 
     def symbols() -> Iterator[np.ndarray]:
         for batch in batches:
             texts = Texts.of(batch["text"])
             ends = batch_ends[-1] + np.cumsum(texts.lengths + 1) - 1
-            entries = [batch["anchor"], batch["digest"], ends - texts.lengths, ends]
+            entries = [batch["route"], batch["digest"], ends - texts.lengths, ends]
             directory.append(spill.put(np.column_stack(entries)))
             batch_ends.append(ends[-1] + 1)
             yield np.insert(texts.data + 1, texts.offsets[1:], _SEPARATOR)
@@ -198,14 +243,14 @@ def _repeats_in_shard(
 
     for block in by_batch:
         entries = directory[block[0, 0]]
-        anchors, digests, starts, ends = spill.read(entries, 0, len(entries)).T
+        routes, digests, starts, ends = spill.read(entries, 0, len(entries)).T
         repeated = np.sort(block[:, 1])
         repeated = repeated[repeated + window <= ends[np.searchsorted(ends, repeated)]]
         first, last = _merged(repeated, repeated + window)
         owners = np.searchsorted(ends, first)
         yield pa.record_batch(
             {
-                "anchor": anchors[owners],
+                "route": routes[owners],
                 "digest": digests[owners],
                 "start": (first - starts[owners]).astype(np.int32),
                 "end": (last - starts[owners]).astype(np.int32),
@@ -216,7 +261,7 @@ def _repeats_in_shard(
 def _segments(
     window: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Every segment of some texts, described but without its bytes."""
+    """Every segment of some texts, without its bytes; ``echo`` if it may repeat within itself."""
     for batch in batches:
         done = 0
         for texts in Texts.of(batch["text"]).slices():
@@ -265,7 +310,7 @@ def _segments_from(
         "length": lengths.astype(np.int32),
         "anchor": anchors[starts].view(np.int64),
         "digest": np.array(digests, np.uint64).view(np.int64),
-        "echo": echoes[whole].astype(np.int32),
+        "echo": echoes[whole],
     }
 
 

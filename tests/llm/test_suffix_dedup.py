@@ -52,6 +52,9 @@ def test_awkward_and_planted_texts(spark):
         "q" * 200,
         "r" * 201,
         "0123456789" * 21,
+        f"{prose(7)}{'=' * 300_000}{prose(8)}",
+        prose(9, 50) * 9,
+        *(prose(10, 6000).replace(" the ", f" {n} ", 40 * n) for n in range(3)),
         prose(9100, 60_000)[240_000:250_000],
     ]
     rows = [*enumerate(planted), *awkward_rows()]
@@ -79,7 +82,7 @@ def test_a_phrase_in_every_text_is_split_by_longer_anchors(spark):
         return "".join(rng.choices("ab", [9, 1], k=40))
 
     texts = [noise() + phrase + noise() for _ in range(150)]
-    limits = Limits(segments_per_anchor=5)
+    limits = Limits(passages_per_route=5)
     found = records(find_repeats(documents(spark, enumerate(texts)), 200, limits))
     assert_matches_brute_force(found, 200)
 
