@@ -22,7 +22,7 @@ from loanmill.session import scratch_folder, set_where_unset
 from loanmill.sources.filesystem import FileSystem
 
 # Spark sizes Arrow batches for narrow rows; this keeps a worker's memory flat on long texts.
-BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 _STRIPES = 256
 
@@ -56,7 +56,10 @@ def batch_function(
     prepare(spark)
 
     def on_batch(*columns: pa.Array) -> pa.Array:
-        return function(*columns)
+        result = function(*columns)
+        # A task may run several workers at once, so none should sit on memory that it has freed.
+        pa.default_memory_pool().release_unused()
+        return result
 
     # Otherwise the optimiser copies the call into every filter on its result.
     return F.arrow_udf(on_batch, returns).asNondeterministic()
