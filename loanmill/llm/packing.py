@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from loanmill.llm.arrays import changes, from_lists, offsets_of
 from loanmill.llm.bm25 import TERM_BITS, CorpusStatistics, InvertedIndex, term_counts
-from loanmill.llm.rows import aliased, row_key, text_bytes
+from loanmill.llm.rows import aliased, text_bytes, told_apart
 from loanmill.llm.texts import Texts
 from loanmill.llm.token_ids import WordwiseTokenizer
 from loanmill.llm.workers import batch_function, corpus_counts
@@ -50,7 +50,7 @@ def pack_documents(
     ``end_id`` alone. A piece is ``length`` of them from ``start``, and ``ids`` holds these as
     little-endian unsigned 32-bit numbers. It lies at ``offset`` in the sequence ``sequence_id``.
     Sequence ids are unique but not consecutive. Ties, and so seeds without any related neighbour,
-    go to the smaller id, null last. Repeated rows are each packed.
+    go to the smaller id, null last. Repeated rows are each packed, and spread like other copies.
     """
     if window < 1:
         raise ValueError("A sequence must hold at least one token.")
@@ -88,11 +88,10 @@ def pack_documents(
             }
         )
 
-    columns = aliased(
-        doc_id=F.col("doc_id").cast("long"), row_hash=row_key()["row_hash"], text=text_bytes()
-    )
+    columns = aliased(doc_id=F.col("row.doc_id").cast("long"), text=text_bytes("row.text"))
     return (
-        documents.select(*columns)
+        told_apart(documents.select("doc_id", "text"))
+        .select("row_hash", *columns)
         .withColumn("shard", batch_function(spark, shard_of, "long")("text", "row_hash"))
         .groupBy("shard")
         .applyInArrow(pack, _PIECES)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanmill.llm.bloom import BlockedBloomFilter
+from loanmill.session import staged
 
 ROW_KEY = ["row_id", "row_hash"]
 
@@ -37,6 +38,34 @@ def unboxed(frame: DataFrame, *added: str) -> DataFrame:
     return frame.select(*(F.col("row")[name].alias(name) for name in names), *added)
 
 
+def told_apart(documents: DataFrame) -> DataFrame:
+    """The boxed documents, each with a row key of its own, so that no key can be hot.
+
+    Of rows that are equal in id and text, one keeps its ``row_key`` and the others get a hash of it
+    and their number. Only ids are read to find them, and hardly any other row moves.
+    """
+    rows = boxed(documents, **row_key())
+    repeated = rows.groupBy("row_id").count().where("count > 1").select("row_id")
+    if repeated.isEmpty():
+        return rows
+    probed = BlockedBloomFilter.of(repeated, "row_id").probe(rows)
+    suspects = probed.where("possible_hit").select(*rows.columns)
+    return probed.where("NOT possible_hit").select(*rows.columns).union(_rekeyed(suspects))
+
+
+def _rekeyed(rows: DataFrame) -> DataFrame:
+    """Number the copies within each input partition, after those of the earlier partitions.
+
+    Partitions and numbers are both stored, so a task that runs again sees the same ones.
+    """
+    rows, place = staged(rows.withColumn("part", F.spark_partition_id())), [*ROW_KEY, "part"]
+    through = F.sum("count").over(Window.partitionBy(*ROW_KEY).orderBy("part"))
+    totals = rows.groupBy(*place).count().select(*place, through.alias("through"))
+    copy = F.col("through") - F.row_number().over(Window.partitionBy(*place).orderBy("part"))
+    own_hash = F.when(copy > 0, F.xxhash64("row_hash", copy)).otherwise(F.col("row_hash"))
+    return staged(rows.join(totals, place).select("row", "row_id", own_hash.alias("row_hash")))
+
+
 def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, computing it once."""
     spare = "_" * (1 + max(map(len, frame.columns)))

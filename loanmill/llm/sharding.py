@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanmill.llm.rows import aliased, boxed, unboxed
+from loanmill.llm.rows import aliased, told_apart, unboxed
 from loanmill.operators.running import with_running
 
 # What a row is taken to need in memory beside its text.
@@ -26,15 +26,14 @@ def shuffle_into_shards(
 
     The shards' row counts are at most one apart; with fewer rows than shards, some stay empty.
     The order depends only on the seed, the bucket size and the ids and texts, null or not, so any
-    task can be run again. Rows that are equal in both share a bucket and get a slot each.
+    task can be run again. Rows that are equal in both are scattered like any others.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     rows, text_bytes = documents.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     buckets = 1 + ((text_bytes or 0) + rows * _ROW_OVERHEAD) // bucket_bytes
-    scattered = boxed(documents, lot=F.xxhash64(F.lit(seed), "doc_id", "text")).withColumn(
-        "bucket", F.pmod("lot", buckets)
-    )
+    lot = F.xxhash64(F.lit(seed), "row_hash")
+    scattered = told_apart(documents).select("row", *aliased(lot=lot, bucket=F.pmod(lot, buckets)))
 
     sizes = with_running(scattered.groupBy("bucket").count(), "through", "sum", "count", "bucket")
     earlier = sizes.selectExpr("bucket", "through - count AS earlier").hint("shuffle_hash")

@@ -15,13 +15,13 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from loanmill.llm.bk_tree import BKForest
 from loanmill.llm.components import component_roots
-from loanmill.llm.rows import ROW_KEY, aliased, boxed, row_key, unboxed
+from loanmill.llm.rows import ROW_KEY, aliased, row_key, told_apart, unboxed
 from loanmill.llm.texts import Texts
 from loanmill.llm.workers import of_text
 from loanmill.operators.lookup import looked_up
@@ -60,9 +60,7 @@ def drop_near_duplicates(
     """
     leaders = _leaders(_fingerprinted(documents, shingle_words), max_distance, shard_size)
     kept = leaders.where("fingerprint = leader.fingerprint").select("leader.*").select(*ROW_KEY)
-    rows = boxed(documents, **row_key()).join(kept, ROW_KEY, "left_semi")
-    copy = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(*ROW_KEY))
-    return unboxed(rows.withColumn("copy", copy).where("copy = 1"))
+    return unboxed(told_apart(documents).join(kept, ROW_KEY, "left_semi"))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

@@ -32,7 +32,7 @@ from xxhash import xxh3_64_intdigest
 from loanmill.functions.expressions import named
 from loanmill.llm.arrays import as_lists, as_struct, changes, from_lists, offsets_of
 from loanmill.llm.induced_sort import sorted_suffixes
-from loanmill.llm.rows import ROW_KEY, aliased, boxed, row_key, text_bytes, unboxed
+from loanmill.llm.rows import ROW_KEY, text_bytes, told_apart, unboxed
 from loanmill.llm.spill import RadixQueue, Spill, Tape
 from loanmill.llm.texts import SLICE_BYTES, STARTS_CHARACTER, RollingHash, Texts
 from loanmill.llm.workers import batch_function
@@ -97,15 +97,15 @@ def _with_cuts(
         partial(_cut_out, whole_characters),
         "removed array<struct<start: int, end: int>>, kept binary",
     )
-    texts = documents.select(*aliased(**row_key(), text=text_bytes()))
+    rows = told_apart(documents)
+    texts = rows.select(*ROW_KEY, text_bytes("row.text").alias("text"))
     spans = (
         _repeated_spans(texts, window, -(-window // 3), limits)
         .groupBy(*ROW_KEY)
         .agg(F.flatten(F.collect_set(F.array("start", "end"))).alias("spans"))
     )
     return (
-        boxed(documents, **row_key())
-        .join(spans.hint("shuffle_hash"), ROW_KEY, "left")
+        rows.join(spans.hint("shuffle_hash"), ROW_KEY, "left")
         .select("row", cut(text_bytes("row.text"), "spans").alias("cut"))
         .select("row", "cut.*")
     )
@@ -117,7 +117,7 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int, limits: Li
     passages = staged(_passages(looked_up(segments, _routes(segments), ["anchor"]), window))
     variants = staged(
         passages.groupBy(*_VARIANT).agg(
-            F.sum("copies").alias("copies"),
+            F.count("*").alias("copies"),
             F.min(F.struct(*ROW_KEY, "start", "length")).alias("place"),
         )
     )
@@ -149,7 +149,7 @@ def _routes(segments: DataFrame) -> DataFrame:
 
 
 def _passages(segments: DataFrame, window: int) -> DataFrame:
-    """Join segments whose windows follow each other on a shared route; count repeated rows."""
+    """Join segments whose windows follow each other on a shared route."""
     in_text = "OVER (PARTITION BY row_id, row_hash ORDER BY start)"
     follows = (
         f"route <> anchor AND route = lag(route) {in_text}"
@@ -158,13 +158,9 @@ def _passages(segments: DataFrame, window: int) -> DataFrame:
     figures = named(
         length="max(start + length - first)",
         digest="bit_xor(xxhash64(digest, start - first))",
-        copies="max(count)",
     )
     return (
-        segments.repartition(*ROW_KEY)
-        .groupBy(*ROW_KEY, "start", "length", "anchor", *_VARIANT)
-        .count()
-        .selectExpr("*", f"{follows} AS follows")
+        segments.selectExpr("*", f"{follows} AS follows")
         .selectExpr("*", f"max(if(follows, NULL, start)) {in_text} AS first")
         .groupBy(*ROW_KEY, "route", "first")
         .agg(*figures)
@@ -181,7 +177,6 @@ def _with_text(variants: DataFrame, texts: DataFrame) -> DataFrame:
         texts.join(wanted.hint("shuffle_hash"), ROW_KEY)
         .select("text", "wanted")
         .mapInArrow(_excerpts, "route long, digest long, crowd long, text binary")
-        .distinct()
     )
 
 
