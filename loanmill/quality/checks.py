@@ -105,22 +105,17 @@ class DataTestError(Exception):
         self.violations = dict(violations)
 
 
-def run_checks(models: Models, checks: Sequence[Check], count_distinct: bool = True) -> DataFrame:
-    """One row per check, in one job that reads each model once.
-
-    Without ``count_distinct``, values that only need to be non-null are not told apart, which
-    keeps them out of the shuffle.
-    """
+def run_checks(models: Models, checks: Sequence[Check]) -> DataFrame:
+    """One row per check, in one job that reads each model once."""
     by_subject = defaultdict(list)
     for check in checks:
         by_subject[check.model, check.subject].append(check)
     groups = list(by_subject.values())
 
-    statistics = _subject_statistics(models, groups, count_distinct)
-    types = {"subject_no": "int", "check_no": "int"}
-    types |= dict.fromkeys(["model", "column_name", "test"], "string")
+    statistics = _subject_statistics(models, groups)
+    types = {"subject_no": "int"} | dict.fromkeys(["model", "column_name", "test"], "string")
     declared = [
-        (subject_no, checks.index(check), check.model, check.subject, check.name)
+        (subject_no, check.model, check.subject, check.name)
         for subject_no, group in enumerate(groups)
         for check in group
     ]
@@ -130,7 +125,6 @@ def run_checks(models: Models, checks: Sequence[Check], count_distinct: bool = T
         .join(statistics, "subject_no", "left")
         .fillna(0)
         .selectExpr(
-            "check_no",
             "model",
             "column_name",
             "test",
@@ -141,17 +135,14 @@ def run_checks(models: Models, checks: Sequence[Check], count_distinct: bool = T
     )
 
 
-def _subject_statistics(
-    models: Models, groups: Sequence[Sequence[Check]], count_distinct: bool
-) -> DataFrame:
+def _subject_statistics(models: Models, groups: Sequence[Sequence[Check]]) -> DataFrame:
     """Per group of checks that share a subject, the counts from which their failures follow."""
     probes = defaultdict(list)
     for subject_no, group in enumerate(groups):
         model, subject = group[0].model, group[0].subject
         violations = [check.violation() for check in group if check.name != "not_null"]
-        needs_values = count_distinct or violations
-        value = f"string({subject})" if needs_values else f"nvl2({subject}, '', NULL)"
-        probes[model].append(f"{subject_no}, {value}, {' OR '.join(violations) or 'false'}")
+        bad = " OR ".join(violations) or "false"
+        probes[model].append(f"{subject_no}, string({subject}), {bad}")
 
     values = union_all(
         models[model].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (subject_no, value, bad)")
@@ -171,7 +162,7 @@ def _subject_statistics(
 
 def schema_tests(models: Models) -> DataFrame:
     """The 31 not-null, uniqueness and accepted-value tests."""
-    return run_checks(models, SCHEMA_CHECKS).drop("check_no")
+    return run_checks(models, SCHEMA_CHECKS)
 
 
 def assertion_tests(models: Models) -> DataFrame:
@@ -221,18 +212,18 @@ def enforce(models: Models, names: Collection[str]) -> dict[str, int]:
 
     Raises ``DataTestError`` if a test fails.
     """
-    checks = checks_of(names)
-    # A model without tests gets an assertion that cannot fail, so that its rows are counted too.
-    tested = {check.model for check in checks}
-    checks += [Check(name, "row_count", "false") for name in names if name not in tested]
-    outcomes = run_checks(models, checks, count_distinct=False)
+    outcomes = _outcomes(models, names)
     results, orphaned = run_concurrently(
         outcomes.sparkSession, [outcomes.collect, lambda: orphaned_dimensions(models, names)]
     )
 
-    counts = {result.model: result.rows_checked for result in results}
-    failed = (checks[result.check_no] for result in results if result.failures)
-    violations = {str(check): check.violating_rows(models) for check in failed}
+    counts = dict.fromkeys(names, 0) | {result.model: result.row_count for result in results}
+    violations = {
+        str(check): check.violating_rows(models)
+        for result in sorted(results)
+        for bit, check in enumerate(checks_of([result.model]))
+        if (result.key_repeats if check.name == "unique" else result.broken >> bit & 1)
+    }
     for name in orphaned:
         key = DIMENSIONS[name].key
         facts = models["fct_loans"].dropna(subset=[key])
@@ -246,6 +237,32 @@ def enforce(models: Models, names: Collection[str]) -> dict[str, int]:
     return counts
 
 
+def _outcomes(models: Models, names: Collection[str]) -> DataFrame:
+    """Per model that has rows: their count, whether a key repeats, and a bit per broken check.
+
+    A row is judged once, however many checks it has, and only unique keys are told apart.
+    """
+
+    def judged(name: str) -> DataFrame:
+        checks = enumerate(checks_of([name]))
+        bits = " + ".join(f"if({check.violation()}, {1 << bit}, 0)" for bit, check in checks)
+        key = f"string({_KEYS.get(name, 'NULL')})"
+        return models[name].select(*named(model=literal(name), key=key, broken=bits or "0"))
+
+    figures = named(
+        row_count="sum(holders)",
+        key_repeats="bool_or(key IS NOT NULL AND holders > 1)",
+        broken="bit_or(broken)",
+    )
+    return (
+        union_all(map(judged, names))
+        .groupBy("model", "key")
+        .agg(*named(holders="count(*)", broken="bit_or(broken)"))
+        .groupBy("model")
+        .agg(*figures)
+    )
+
+
 def silver_violations(silver: DataFrame) -> DataFrame:
     """One row per loan and staging test that it would break if it were not quarantined."""
     bounds = (f"coalesce(string({bound}), '')" for bound in ("fico_range_low", "fico_range_high"))
