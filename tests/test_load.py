@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from loanmill.plans.load import load_new_files, load_offered_lines
 from loanmill.plans.warehouse import Warehouse
@@ -155,3 +156,18 @@ def test_offered_lines_are_all_loaded_however_many_loads_that_takes(folder, land
     lines = landing.lines(landing.csv_files().collect())
     load_offered_lines(lines, warehouse, NOW, files_per_load=2)
     assert sorted(column(warehouse.bronze(), "id")) == ["a", "b", "c"]
+
+
+def test_a_load_does_not_change_how_other_jobs_of_the_session_write(
+    spark, folder, landing, warehouse, monkeypatch
+):
+    seen, write = set(), DataFrameWriter.parquet
+
+    def watched(writer, path):
+        seen.add(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    write_csv(folder / "new.csv", loan(1))
+    load_new_files(warehouse, landing, NOW)
+    assert seen == {None}
