@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 
-from loanmill.llm.arrays import buckets_of, offsets_of, ranges, tally
+from loanmill.llm.arrays import buckets_of, changes, offsets_of, tally
 from loanmill.llm.texts import Texts
 
 TERM_BITS = 20
@@ -15,6 +18,9 @@ _SATURATION = 1.2
 _LENGTH_WEIGHT = 0.75
 # A term in more than this share of a shard's texts is stored as a row, not as a list.
 _DENSE_SHARE = 1 / 16
+# The lists that so many queries ask for fit a processor's cache.
+_QUERIES_AT_ONCE = 8
+_POSTING = np.dtype([("text", np.int64), ("weight", np.float64)])
 
 
 def term_counts(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -35,7 +41,11 @@ class CorpusStatistics:
 
 
 class InvertedIndex:
-    """Scores all texts of a shard against any one of them."""
+    """Scores all texts of a shard against queries.
+
+    Single-precision weights are added in double precision and the sums rounded, so that a score
+    does not depend on which other texts share the index.
+    """
 
     def __init__(self, texts: Texts, statistics: CorpusStatistics):
         self._size, parts, done = len(texts), [], 0
@@ -48,25 +58,85 @@ class InvertedIndex:
         lengths = np.bincount(owners, uses, self._size) / statistics.mean_terms
         damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * lengths)
         weights = statistics.rarities[terms] * uses * (_SATURATION + 1) / (uses + damping[owners])
+        order = np.argsort(terms)
+        self._hold(terms[order], owners[order], weights[order])
 
-        _, self._terms, spread = np.unique(terms, return_inverse=True, return_counts=True)
-        self._term_offsets = offsets_of(np.bincount(owners, minlength=self._size))
-
-        is_dense = spread > _DENSE_SHARE * self._size
-        self._row_of = np.where(is_dense, np.cumsum(is_dense) - 1, -1)
-        self._rows = np.zeros((is_dense.sum(), self._size), np.float32)
-        in_rows = is_dense[self._terms]
-        self._rows[self._row_of[self._terms[in_rows]], owners[in_rows]] = weights[in_rows]
-
-        _, listed, _ = tally(self._terms[~in_rows], np.flatnonzero(~in_rows))
-        self._list_lengths = np.where(is_dense, 0, spread)
-        self._list_starts = offsets_of(self._list_lengths)
-        self._listed_texts, self._listed_weights = owners[listed], weights[listed]
+    @classmethod
+    def joined(cls, parts: Sequence[InvertedIndex]) -> InvertedIndex:
+        """One index over the texts of several, in their order."""
+        firsts = offsets_of([part._size for part in parts])
+        postings = [
+            (np.repeat(part._terms, part._spread), first + part._owners, part._weights)
+            for first, part in zip(firsts, parts)
+        ]
+        terms, owners, weights = map(np.concatenate, zip(*postings))
+        order = np.argsort(terms)
+        return cls._of(firsts[-1], terms[order], owners[order], weights[order])
+
+    def only(self, kept: np.ndarray) -> InvertedIndex:
+        """An index over the marked texts, in their order."""
+        stay = np.flatnonzero(kept.take(self._owners))
+        terms, owners = np.repeat(self._terms, self._spread)[stay], self._owners[stay]
+        return self._of(kept.sum(), terms, offsets_of(kept).take(owners), self._weights[stay])
+
+    @cached_property
+    def queries(self) -> tuple[np.ndarray, np.ndarray]:
+        """``offsets, terms``: the terms of text ``i`` are ``terms[offsets[i]:offsets[i + 1]]``."""
+        owners, terms, _ = tally(self._owners, np.repeat(self._terms, self._spread))
+        return offsets_of(np.bincount(owners, minlength=self._size)), terms.astype(np.int32)
 
     def scores(self, seed: int) -> np.ndarray:
         """The BM25 score of every text for the query made of all terms of text ``seed``."""
-        terms = self._terms[self._term_offsets[seed] : self._term_offsets[seed + 1]]
-        rows = self._row_of[terms]
-        found = ranges(self._list_starts[terms], self._list_lengths[terms])
-        listed = np.bincount(self._listed_texts[found], self._listed_weights[found], self._size)
-        return listed + self._rows[rows[rows >= 0]].sum(axis=0)
+        offsets, terms = self.queries
+        return self.score_table(offsets[seed : seed + 2], terms)[0]
+
+    def score_table(self, offsets: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """A row of every text's score for each stretch of ``terms`` between two offsets."""
+        slot_of, rows, lists = self._layout
+        slots, offsets = slot_of.take(terms[offsets[0] : offsets[-1]]), offsets - offsets[0]
+        dense, listed = np.flatnonzero(slots < 0), np.flatnonzero(slots > 0)
+        asked = np.zeros((len(offsets) - 1, len(rows)))
+        askers = np.repeat(np.arange(len(asked)), np.diff(np.searchsorted(dense, offsets)))
+        asked[askers, ~slots[dense]] = 1
+        table = asked @ rows
+
+        slots, offsets = slots[listed], np.searchsorted(listed, offsets)
+        for first in range(0, len(table), _QUERIES_AT_ONCE):
+            own = offsets[first : first + _QUERIES_AT_ONCE + 1]
+            _, starts, data = lists.take(slots[own[0] : own[-1]]).buffers()
+            ends = (np.frombuffer(starts, np.int64)[own - own[0]] // _POSTING.itemsize).tolist()
+            found = np.frombuffer(data or b"", _POSTING, ends[-1])
+            texts, weights = found["text"], found["weight"]
+            for start, end, row in zip(ends, ends[1:], table[first:]):
+                np.add.at(row, texts[start:end], weights[start:end])
+        return table.astype(np.float32)
+
+    @classmethod
+    def _of(cls, size: int, *postings: np.ndarray) -> InvertedIndex:
+        index = cls.__new__(cls)
+        index._size = int(size)
+        index._hold(*postings)
+        return index
+
+    def _hold(self, terms: np.ndarray, owners: np.ndarray, weights: np.ndarray) -> None:
+        """Keep postings, which are in order of their terms, in few bytes."""
+        firsts, small = np.flatnonzero(changes(terms)), np.min_scalar_type(self._size)
+        self._terms = terms[firsts].astype(np.int32)
+        self._spread = np.diff(firsts, append=len(terms)).astype(small)
+        self._owners, self._weights = owners.astype(small), weights.astype(np.float32)
+
+    @cached_property
+    def _layout(self) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """Each term's slot, the rows and the lists. Slot ``~i`` is row ``i``; list 0 is empty."""
+        is_dense = self._spread > _DENSE_SHARE * self._size
+        slot_of = np.zeros(1 << TERM_BITS, np.int32)
+        slot_of[self._terms] = np.where(is_dense, -np.cumsum(is_dense), np.cumsum(~is_dense))
+
+        in_rows, rows = np.repeat(is_dense, self._spread), np.zeros((is_dense.sum(), self._size))
+        row_of = np.repeat(np.arange(len(rows)), self._spread[is_dense])
+        rows[row_of, self._owners[in_rows]] = self._weights[in_rows]
+
+        offsets = offsets_of(np.insert(self._spread[~is_dense], 0, 0))
+        listed = np.empty(offsets[-1], _POSTING)
+        listed["text"], listed["weight"] = self._owners[~in_rows], self._weights[~in_rows]
+        return slot_of, rows, Texts(listed.view(np.uint8), offsets * _POSTING.itemsize).to_arrow()

@@ -2,40 +2,55 @@
 
 After Zhao and others, "Analysing the Impact of Sequence Composition on Language Model Pre-Training"
 (2024). A sequence starts with a seed document. A BM25 index returns the seed's best unused
-neighbours, which fill the sequence in that order. The one that overflows is cut, and its rest seeds
-the next sequence, so only the last sequence of a shard is not full.
+neighbours in the whole corpus, which fill the sequence in that order. The one that overflows is
+cut, and its rest seeds another sequence, so only the very last sequence is not full.
 
-Each document is in one shard of the index, so shards need not agree on what is unused. Documents
-are laid out by *topic*, the least hash of their terms, which two documents share as often as they
-share terms. That line is cut into shards of equal size, right through any topic that is too large.
+Seeds go to all shards of the index in blocks, and then choose one after the other. A seed whose
+hits were taken by earlier ones searches again. Once the unused documents fit one shard, they and
+the rests that still wait are packed from a single index. The work is seeds times documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanmill.llm.arrays import changes, from_lists, offsets_of
 from loanmill.llm.bm25 import TERM_BITS, CorpusStatistics, InvertedIndex, term_counts
-from loanmill.llm.rows import aliased, text_bytes, told_apart
+from loanmill.llm.corpus_index import CorpusIndex, store_shard
+from loanmill.llm.rows import ROW_KEY, aliased, text_bytes, told_apart
 from loanmill.llm.texts import Texts
 from loanmill.llm.token_ids import WordwiseTokenizer
 from loanmill.llm.workers import batch_function, corpus_counts
+from loanmill.session import scratch_folder, staged
 
 _TERMS = 1 << TERM_BITS
-_TOPICS = 1 << 16
 # What a document is taken to weigh beside its text, so that empty ones fill shards too.
 _DOCUMENT_OVERHEAD = 512
+_SAMPLES_PER_SHARD = 32
+# One search returns about so many hits: the more for each seed, the fewer seeds.
+_HITS_AT_ONCE = 1 << 20
+_LEAST_DEPTH = 256
+# At most this share of all sequences is begun at once, so that few rests wait at the end.
+_OPEN_SHARE = 1 / 16
+_PIECES_AT_ONCE = 1 << 16
 
+_PLAN = ["shard", "place", "start", "length", "sequence_id", "offset"]
+_SHARDS = "shard long, file string, tokens array<long>, weights array<long>"
 _PIECES = """
     doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary
 """
 
+Piece = tuple[int, int, int]
+
 
 def pack_documents(
     documents: DataFrame,
@@ -51,30 +66,39 @@ def pack_documents(
     little-endian unsigned 32-bit numbers. It lies at ``offset`` in the sequence ``sequence_id``.
     Sequence ids are unique but not consecutive. Ties, and so seeds without any related neighbour,
     go to the smaller id, null last. Repeated rows are each packed, and spread like other copies.
+
+    ``shard_bytes`` is the text that a task indexes at once; it does not narrow the search. The
+    result is divided into shards of about that size too, numbered by ``sequence_id >> 32``.
     """
     if window < 1:
         raise ValueError("A sequence must hold at least one token.")
     spark = documents.sparkSession
-    counts = corpus_counts(documents, _count_slice, _TERMS + _TOPICS + 2)
-    with_term, topic_bytes, totals = np.split(counts, [_TERMS, _TERMS + _TOPICS])
+    with_term, totals = np.split(corpus_counts(documents, _count_slice, _TERMS + 2), [_TERMS])
+    if not totals[0]:
+        return spark.createDataFrame([], _PIECES)
     statistics = spark.sparkContext.broadcast(CorpusStatistics.of(*totals, with_term))
     tokenizer = spark.sparkContext.broadcast(WordwiseTokenizer(tokenizer_file))
+    index_folder = scratch_folder(spark, "index")
+    plan_file = f"{scratch_folder(spark, 'plan')}/pieces.parquet"
+    by_id = [("doc_id", "ascending"), ("row_hash", "ascending")]
 
-    def shard_of(text: pa.Array, row_hash: pa.Array) -> pa.Array:
-        slices = Texts.of(text).slices()
-        topics = np.concatenate([_topics(len(part), *term_counts(part)[:2]) for part in slices])
-        places = offsets_of(topic_bytes)[topics] + row_hash.to_numpy() % topic_bytes[topics]
-        return pa.array(places // shard_bytes)
+    def index_shard(shard: tuple, table: pa.Table) -> pa.Table:
+        texts = Texts.of(table.sort_by(by_id)["text"])
+        return pa.table(
+            {
+                "shard": [shard[0].as_py()],
+                "file": [store_shard(InvertedIndex(texts, statistics.value), index_folder)],
+                "tokens": [from_lists(tokenizer.value.encode(texts))[0] + 1],
+                "weights": [texts.lengths + _DOCUMENT_OVERHEAD],
+            }
+        )
 
-    def pack(shard: tuple, table: pa.Table) -> pa.Table:
-        table = table.sort_by([("doc_id", "ascending"), ("row_hash", "ascending")])
-        texts = Texts.of(table["text"])
-        lengths, ids = from_lists(tokenizer.value.encode(texts))
+    def cut(table: pa.Table, pieces: pa.Table) -> pa.Table:
+        table = table.sort_by(by_id)
+        lengths, ids = from_lists(tokenizer.value.encode(Texts.of(table["text"])))
         ids, lengths = np.insert(ids, np.cumsum(lengths), end_id).astype("<u4"), lengths + 1
 
-        pieces = fill_windows(lengths, window, InvertedIndex(texts, statistics.value).scores)
-        owners, starts, sizes = np.array(list(pieces)).T
-        sequences, offsets = np.divmod(offsets_of(sizes)[:-1], window)
+        owners, starts, sizes = (pieces[name].to_numpy() for name in ("place", "start", "length"))
         firsts = offsets_of(lengths)[owners] + starts
         return pa.table(
             {
@@ -82,20 +106,23 @@ def pack_documents(
                 "start": starts,
                 "length": sizes,
                 "doc_tokens": lengths[owners],
-                "sequence_id": shard[0].as_py() << 32 | sequences,
-                "offset": offsets,
+                "sequence_id": pieces["sequence_id"],
+                "offset": pieces["offset"],
                 "ids": [ids[first : first + size].tobytes() for first, size in zip(firsts, sizes)],
             }
         )
 
-    columns = aliased(doc_id=F.col("row.doc_id").cast("long"), text=text_bytes("row.text"))
-    return (
-        told_apart(documents.select("doc_id", "text"))
-        .select("row_hash", *columns)
-        .withColumn("shard", batch_function(spark, shard_of, "long")("text", "row_hash"))
-        .groupBy("shard")
-        .applyInArrow(pack, _PIECES)
-    )
+    by_shard = _in_shards(documents, shard_bytes).groupBy("shard")
+    shards = staged(by_shard.applyInArrow(index_shard, _SHARDS)).toArrow().sort_by("shard")
+    (sizes, tokens), (_, weights) = from_lists(shards["tokens"]), from_lists(shards["weights"])
+    index = CorpusIndex(spark.sparkContext, shards["file"].to_pylist(), sizes)
+    sequences = _sequences(index, tokens, weights, window, shard_bytes)
+    _write_plan(plan_file, _placed(sequences, weights, shard_bytes), index, shards["shard"])
+    store, path = fs.FileSystem.from_uri(index_folder)
+    store.delete_dir(path)
+
+    plan = spark.read.parquet(plan_file)
+    return by_shard.cogroup(plan.groupBy("shard")).applyInArrow(cut, _PIECES)
 
 
 def fill_windows(
@@ -118,16 +145,112 @@ def fill_windows(
         document = scores.argmax()
 
 
+def _sequences(
+    index: CorpusIndex, tokens: np.ndarray, weights: np.ndarray, window: int, shard_bytes: int
+) -> Iterator[list[Piece]]:
+    """The pieces ``(document, start, length)`` of each sequence, in the order of their choice."""
+    left, unused = tokens.copy(), np.ones(len(tokens), bool)
+    rests, depth, most_seeds = [], _LEAST_DEPTH, int(_OPEN_SHARE * tokens.sum() / window)
+
+    def take(document: int, room: int) -> Piece:
+        start, length = tokens[document] - left[document], min(left[document], room)
+        left[document] -= length
+        unused[document] = False
+        return document, start, length
+
+    while weights.sum(where=unused) > shard_bytes and left.sum(where=unused) >= window:
+        block = max(min(most_seeds, _HITS_AT_ONCE // depth), 1)
+        seeds, rests = np.array([*rests, *np.flatnonzero(unused)[:block]][:block]), rests[block:]
+        starved = 0
+        for seed, is_new, hits in zip(seeds, unused[seeds], index.search(seeds, unused, depth)):
+            if is_new and not unused[seed]:
+                continue
+            members = np.append(seed, hits[unused[hits] & (hits != seed)])
+            offsets = offsets_of(left[members])
+            if offsets[-1] < window:
+                starved += 1
+                rests += [] if is_new else [seed]
+                continue
+            members = members[: np.searchsorted(offsets, window)]
+            yield [take(member, window - offset) for member, offset in zip(members, offsets)]
+            while left[members[-1]] >= window:
+                yield [take(members[-1], window)]
+            if left[members[-1]]:
+                rests.append(members[-1])
+        if starved > len(seeds) / 4:
+            depth *= 2
+        elif not starved:
+            depth = max(depth // 2, _LEAST_DEPTH)
+
+    last = np.flatnonzero(left)
+    if len(last):
+        pieces, room = [], window
+        for place, _, length in fill_windows(left[last], window, index.gather(left > 0).scores):
+            if not room:
+                yield pieces
+                pieces, room = [], window
+            pieces.append(take(last[place], length))
+            room -= length
+        yield pieces
+
+
+def _placed(
+    sequences: Iterable[list[Piece]], weights: np.ndarray, shard_bytes: int
+) -> Iterator[tuple[int, ...]]:
+    """Each piece with its sequence's id and its offset there."""
+    shard = number = filled = 0
+    for pieces in sequences:
+        weight = sum(weights[document] for document, start, _ in pieces if not start)
+        if number and weight and filled + weight > shard_bytes:
+            shard, number, filled = shard + 1, 0, 0
+        offset = 0
+        for document, start, length in pieces:
+            yield document, start, length, shard << 32 | number, offset
+            offset += length
+        number, filled = number + 1, filled + weight
+
+
+def _write_plan(
+    file: str, pieces: Iterator[tuple[int, ...]], index: CorpusIndex, shard_ids: pa.ChunkedArray
+) -> None:
+    store, path = fs.FileSystem.from_uri(file)
+    schema = pa.schema(dict.fromkeys(_PLAN, pa.int64()))
+    with pq.ParquetWriter(path, schema, store) as writer:
+        while some := list(islice(pieces, _PIECES_AT_ONCE)):
+            numbers, *columns = np.array(some, np.int64).T
+            shards, places = index.locate(numbers)
+            writer.write_table(pa.table([shard_ids.take(shards), places, *columns], _PLAN))
+
+
+def _in_shards(documents: DataFrame, shard_bytes: int) -> DataFrame:
+    """The texts, each with its shard: a range of ids, null last, of about ``shard_bytes``.
+
+    The borders come from rows drawn by their hash, each as likely as it is heavy.
+    """
+    columns = aliased(doc_id=F.col("row.doc_id").cast("long"), text=text_bytes("row.text"))
+    rows = told_apart(documents.select("doc_id", "text")).select(*ROW_KEY, *columns)
+    key = [F.isnull("doc_id").cast("long"), *ROW_KEY]
+
+    def comparable(parts: Iterable[pa.Array]) -> np.ndarray:
+        return np.rec.fromarrays([part.to_numpy() for part in parts])
+
+    step = max(shard_bytes // _SAMPLES_PER_SHARD, 1)
+    weight = F.octet_length("text").cast("long") + _DOCUMENT_OVERHEAD
+    drawn = rows.where(F.pmod("row_hash", F.lit(step)) < weight)
+    *parts, weights = drawn.select(*key, F.greatest(weight, F.lit(step))).toArrow().columns
+    keys = comparable(parts)
+    order = np.argsort(keys)
+    borders = keys[order][changes(offsets_of(weights.to_numpy()[order])[:-1] // shard_bytes)][1:]
+
+    def shard_of(*parts: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(borders, comparable(parts), "right"))
+
+    shard = batch_function(documents.sparkSession, shard_of, "long")(*key)
+    return rows.select("row_hash", "doc_id", "text", shard.alias("shard"))
+
+
 def _count_slice(counters: np.ndarray, texts: Texts) -> None:
-    """Count the documents with each term, the bytes of each topic, all documents and all terms."""
-    owners, terms, uses = term_counts(texts)
+    """Count the documents with each term, all documents and all terms."""
+    _, terms, uses = term_counts(texts)
     np.add.at(counters, terms, 1)
-    topics = _topics(len(texts), owners, terms)
-    np.add.at(counters, _TERMS + topics, texts.lengths + _DOCUMENT_OVERHEAD)
     counters[-2:] += len(texts), uses.sum()
-
-
-def _topics(texts: int, owners: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    topics, least = np.zeros(texts, np.int64), changes(owners)
-    topics[owners[least]] = terms[least] % _TOPICS
-    return topics

@@ -88,6 +88,37 @@ def test_related_documents_share_sequences_whatever_the_row_order(spark):
     assert pieces == again and len(pieces) > 25 and len(mixed) <= 3
 
 
+def all_bm25_scores(corpus: list[str]) -> np.ndarray:
+    """A row for each text as the query, by brute force over hashed terms."""
+    owners, terms, uses = term_counts(Texts.of(pa.array(corpus)))
+    distinct, columns = np.unique(terms, return_inverse=True)
+    counts = np.zeros((len(corpus), len(distinct)))
+    counts[owners, columns] = uses
+    spread, lengths = (counts > 0).sum(axis=0), counts.sum(axis=1, keepdims=True)
+    rarity = np.log(1 + (len(corpus) - spread + 0.5) / (spread + 0.5))
+    damping = 1.2 * (0.25 + 0.75 * lengths / lengths.mean())
+    return (counts > 0) @ (rarity * counts * 2.2 / (counts + damping)).T
+
+
+@pytest.mark.parametrize("copies", [0, 700], ids=["distinct", "more copies than one search finds"])
+def test_every_neighbour_is_the_best_unused_one_of_all_shards(spark, copies):
+    corpus = ["a"] * copies + [prose(seed, 20 + seed % 50) for seed in range(300)]
+    rows = documents(spark, list(enumerate(corpus)))
+    pieces = records(pack_documents(rows, tokenizer_file(TOKENIZER), 1, 600, 15_000))
+    sequences = [own for _, own in sorted(grouped(pieces, "sequence_id", "offset").items())]
+
+    scores, unused, is_best = all_bm25_scores(corpus), np.ones(len(corpus), bool), []
+    for seed, *neighbours in sequences:
+        own, unused[seed["doc_id"]] = scores[seed["doc_id"]], False
+        for doc_id in (piece["doc_id"] for piece in neighbours):
+            is_best.append(own[doc_id] >= own[unused].max(initial=0) * (1 - 1e-6))
+            unused[doc_id] = False
+    assert np.mean(is_best) == 1 and not unused.any()
+    assert {len(ids_of(own)) for own in sequences[:-1]} == {600}
+    firsts = [piece["doc_id"] for own in sequences for piece in own if not piece["start"]]
+    assert sorted(firsts) == list(range(len(corpus)))
+
+
 def test_repeated_rows_are_each_packed_and_an_empty_table_gives_nothing(spark):
     twice = records(pack_documents(documents(spark, [(1, "a")] * 2), tokenizer_file(TOKENIZER), 1))
     assert [(piece["offset"], piece["length"]) for piece in twice] == [(0, 2), (2, 2)]
