@@ -1,6 +1,7 @@
 """Packing: every token once, full windows, related neighbours, and BM25 as in the textbook."""
 
 import math
+import pickle
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -10,13 +11,16 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import RDD
 from tokenizers import Tokenizer
 
 from loanmill.llm.bm25 import TERM_BITS, CorpusStatistics, InvertedIndex, term_counts
+from loanmill.llm.corpus_index import CorpusIndex, store_shard
 from loanmill.llm.packing import fill_windows, pack_documents
 from loanmill.llm.queries import corpus_table, packed_sequences, tokenizer_file
 from loanmill.llm.texts import Texts
 from loanmill.llm.token_ids import WordwiseTokenizer
+from loanmill.llm.workers import prepare
 from tests.llm.corpus import awkward_rows, documents, prose, with_clashing_columns
 from tests.support import records
 
@@ -119,6 +123,34 @@ def test_every_neighbour_is_the_best_unused_one_of_all_shards(spark, copies):
     assert sorted(firsts) == list(range(len(corpus)))
 
 
+@pytest.fixture(scope="module")
+def stored_index(spark, tmp_path_factory):
+    """An index of 480 texts in twelve shards, and each text's 40 best in one index of them all."""
+    corpus = pa.array([prose(seed, 20 + seed % 50) for seed in range(480)])
+    _, terms, uses = term_counts(Texts.of(corpus))
+    statistics = CorpusStatistics.of(480, uses.sum(), np.bincount(terms, minlength=1 << TERM_BITS))
+    shards = (InvertedIndex(Texts.of(corpus.slice(at, 40)), statistics) for at in range(0, 480, 40))
+    folder = tmp_path_factory.mktemp("index").as_uri()
+    files = [store_shard(shard, folder) for shard in shards]
+    whole = InvertedIndex(Texts.of(corpus), statistics)
+    best = np.argsort(-whole.score_table(*whole.queries), kind="stable")[:, :40]
+    prepare(spark)
+    return CorpusIndex(spark.sparkContext, files, np.full(12, 40)), best
+
+
+def test_a_search_collects_only_the_numbers_of_the_best_hits(stored_index, monkeypatch):
+    (index, best), sizes, collect = stored_index, [], RDD.collect
+
+    def measured(rdd):
+        rows = collect(rdd)
+        sizes.append(len(pickle.dumps(rows)))
+        return rows
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    assert index.search(np.arange(480), np.ones(480, bool), 40).tolist() == best.tolist()
+    assert 0 < sum(sizes) < 5 * best.size
+
+
 def test_repeated_rows_are_each_packed_and_an_empty_table_gives_nothing(spark):
     twice = records(pack_documents(documents(spark, [(1, "a")] * 2), tokenizer_file(TOKENIZER), 1))
     assert [(piece["offset"], piece["length"]) for piece in twice] == [(0, 2), (2, 2)]
