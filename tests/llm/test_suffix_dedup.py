@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from loanmill.llm import suffix_dedup
 from loanmill.llm.queries import corpus_table, repeated_passages
 from loanmill.llm.suffix_dedup import Limits, find_repeats, remove_repeats
 from tests.llm.corpus import (
@@ -87,6 +88,23 @@ def test_a_phrase_in_every_text_is_split_by_longer_anchors(spark):
     assert_matches_brute_force(found, 200)
 
 
+def test_what_near_copies_share_is_not_sorted_once_for_each(spark, monkeypatch):
+    sorted_bytes, sort = spark.sparkContext.accumulator(0), suffix_dedup._repeats_in_shard
+
+    def counting(spill, window, batches):
+        batches = list(batches)
+        sorted_bytes.add(sum(len(text) for batch in batches for text in batch["text"].to_pylist()))
+        return sort(spill, window, batches)
+
+    monkeypatch.setattr(suffix_dedup, "_repeats_in_shard", counting)
+    form = [prose(seed, 80)[:230] for seed in range(4)]
+    marks = random.Random(1).sample(range(0x4E00, 0x9FFF), 1000)
+    texts = [chr(mark).join(form) for mark in marks]
+    found = records(find_repeats(documents(spark, enumerate(texts))))
+    assert_matches_brute_force(found, 200)
+    assert 0 < sorted_bytes.value < sum(map(len, texts)) / 2
+
+
 def test_removal_leaves_valid_text_and_drops_what_is_wholly_repeated(spark):
     passage = prose(1, 80)
     texts = [f"aé{passage}éa", f"bũ{passage}èb", passage, None, "", prose(2)]
