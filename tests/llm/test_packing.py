@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark import RDD
+from pyspark import RDD, SparkContext
 from tokenizers import Tokenizer
 
 from loanmill.llm.bm25 import TERM_BITS, CorpusStatistics, InvertedIndex, term_counts
@@ -151,6 +151,19 @@ def test_a_search_collects_only_the_numbers_of_the_best_hits(stored_index, monke
     assert 0 < sum(sizes) < 5 * best.size
 
 
+def test_a_search_keeps_twelve_cores_busy(stored_index, monkeypatch):
+    (index, best), tasks, parallelize = stored_index, [], SparkContext.parallelize
+
+    def counted(context, work, slices):
+        tasks.append(slices)
+        return parallelize(context, work, slices)
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 12)
+    monkeypatch.setattr(SparkContext, "parallelize", counted)
+    assert index.search(np.arange(5), np.ones(480, bool), 40).tolist() == best[:5].tolist()
+    assert tasks == [12]
+
+
 def test_repeated_rows_are_each_packed_and_an_empty_table_gives_nothing(spark):
     twice = records(pack_documents(documents(spark, [(1, "a")] * 2), tokenizer_file(TOKENIZER), 1))
     assert [(piece["offset"], piece["length"]) for piece in twice] == [(0, 2), (2, 2)]
