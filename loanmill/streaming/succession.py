@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator, Mapping, Sequence
 
 import pandas as pd
@@ -12,6 +13,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from loanmill.functions.expressions import named
 
+# Part of a checkpoint's format: under another number, keys would not find their winners again.
+_BUCKETS = 1 << 14
+
 
 def successions(
     rows: DataFrame, key: str, precedence: Sequence[str], values: Mapping[str, str]
@@ -19,12 +23,12 @@ def successions(
     """Per batch, the ``values`` of each new winner with ``sign`` 1, and of the one it beat with -1.
 
     A key's winner is its greatest row so far, as in ``greatest_row``. Summing the signed values
-    keeps any total over the winners current at a cost that depends on the batch alone, which a
-    streaming aggregation cannot do, since it never tells what a value was before.
+    keeps any total over the winners current without adding them all up again, which a streaming
+    aggregation cannot do, since it never tells what a value was before.
 
-    Each task first reduces its rows to one per key, so a hot key is not sent on whole. Keys that
-    differ only in their last two characters share a state entry, which spreads the fixed cost of an
-    entry over up to a hundred numeric ids.
+    Each task first reduces its rows to one per key, so a hot key is not sent on whole. A call to
+    Python costs as much as hundreds of keys, so keys are hashed to a fixed number of buckets, each
+    one compressed state entry. A batch reads and writes only the buckets of its own keys.
     """
 
     def best_per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -33,32 +37,33 @@ def successions(
             yield from pa.table({"key": best["key"], "entry": best["entry_max"]}).to_batches()
 
     def advance(_, offers: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = dict(zip(*state.get)) if state.exists else {}
-        after = dict(before)
+        winners = pickle.loads(pa.decompress(*state.get, "zstd")) if state.exists else {}
+        beaten = {}
         for offer in offers:
-            for name, entry in zip(offer["key"], offer["entry"]):
-                after[name] = max(entry, after.get(name, entry))
-        if after != before:
-            state.update((list(after), list(after.values())))
-            won = [(1, entry) for _, entry in after.items() - before.items()]
-            lost = [(-1, entry) for _, entry in before.items() - after.items()]
-            yield pd.DataFrame(won + lost, columns=["sign", "entry"])
+            for name, entry in zip(offer["key"].tolist(), offer["entry"].tolist()):
+                if entry > (held := winners.get(name, "")):
+                    beaten.setdefault(name, held)
+                    winners[name] = entry
+        if beaten:
+            content = pickle.dumps(winners)
+            state.update((pa.compress(content, "zstd", asbytes=True), len(content)))
+            won, lost = [winners[name] for name in beaten], list(filter(None, beaten.values()))
+            payloads = [entry.rpartition("\0")[2] for entry in won + lost]
+            yield pd.DataFrame({"sign": [1] * len(won) + [-1] * len(lost), "payload": payloads})
 
     # An entry is text that sorts as its row does, followed by the values as JSON, which has no NUL.
     payload = F.struct(*named(**values))
     entry = F.concat(*map(F.expr, map(_sortable, precedence)), F.to_json(payload))
-    carried = F.from_json(
-        F.substring_index("entry", "\0", -1), rows.select(payload).schema[0].dataType
-    )
+    carried = F.from_json("payload", rows.select(payload).schema[0].dataType)
     return (
         rows.select(F.col(key).alias("key"), entry.alias("entry"))
         .mapInArrow(best_per_key, "key string, entry string")
-        .selectExpr("*", "left(key, length(key) - 2) AS family")
-        .groupBy("family")
+        .selectExpr("*", f"pmod(xxhash64(key), {_BUCKETS}) AS bucket")
+        .groupBy("bucket")
         .applyInPandasWithState(
             advance,
-            "sign long, entry string",
-            "keys array<string>, entries array<string>",
+            "sign long, payload string",
+            "winners binary, size long",
             "append",
             GroupStateTimeout.NoTimeout,
         )

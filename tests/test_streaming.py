@@ -10,8 +10,9 @@ from loanmill.plans.load import load_new_files
 from loanmill.plans.warehouse import Warehouse
 from loanmill.sources.landing import LandingFolder
 from loanmill.sources.releases import Draft, ReleaseStore
-from loanmill.streaming import ingest, live
+from loanmill.streaming import ingest, live, runner
 from loanmill.streaming.runner import StreamOptions, bronze_stream
+from loanmill.streaming.succession import successions
 from tests.support import NOW, TODAY, by_key, column, loan, records, write_csv, write_parquet
 
 JANUARY, FEBRUARY, MARCH = (datetime(2021, month, 1) for month in (1, 2, 3))
@@ -209,3 +210,20 @@ def test_totals_need_no_table_of_loans_and_start_afresh_with_a_new_checkpoint(sp
         live.start_portfolio_totals(rows, store, options).awaitTermination()
     assert list(store.current().tables) == ["portfolio_totals"]
     assert column(store.current().table("portfolio_totals"), "outstanding") == [402]
+
+
+def test_scattered_keys_share_state_entries_and_keep_their_own_winners(spark, tmp_path, options):
+    folder, keys, changes = str(tmp_path / "offers"), 40_000, []
+
+    def add_up(signed, _) -> None:
+        changes.append(tuple(signed.selectExpr("sum(sign)", "sum(sign * amount)").first()))
+
+    for count, amount in ((keys, "5L"), (100, "if(id % 2 = 0, 7L, 3L)")):
+        offers = spark.range(count).selectExpr("string(id * 1000) AS name", f"{amount} AS amount")
+        offers.write.mode("append").parquet(folder)
+        rows = spark.readStream.schema(offers.schema).parquet(folder)
+        signed = successions(rows, "name", ["amount"], {"amount": "amount"})
+        query = runner.start(signed, "append", add_up, options)
+        query.awaitTermination()
+        assert 0 < query.lastProgress["stateOperators"][0]["numRowsUpdated"] <= min(count, keys / 2)
+    assert changes == [(keys, 5 * keys), (0, 100)]
