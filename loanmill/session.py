@@ -20,8 +20,12 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The JVM never compiles a method above 8000 bytes, and Silver's fused projections are larger.
-WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+WIDE_ROW_SETTINGS = {
+    # The JVM never compiles a method above 8000 bytes, and Silver's fused projections are larger.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # De-duplication sorts each split of Bronze, whose rows take eight times their size on disk.
+    "spark.sql.files.maxPartitionBytes": "32m",
+}
 
 # Once a table is written, the shuffles that led to it need not wait for garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}

@@ -9,6 +9,7 @@ from loanmill.analytics import queries as analytics
 from loanmill.models import queries as models
 from loanmill.models.catalog import STAR_MODELS
 from loanmill.models.deliveries import latest_deliveries
+from loanmill.models.silver import silver_loans
 from loanmill.models.star import join_dimension, star_join
 from loanmill.operators.lookup import looked_up
 from loanmill.plans.build import build
@@ -156,3 +157,22 @@ def test_a_load_opens_only_the_chosen_landing_files(spark, tmp_path):
         write_csv(tmp_path / f"{name}.csv", loan(name))
     landing = LandingFolder(spark, tmp_path)
     assert metric(landing.lines(landing.csv_files().take(1)), "Scan", "numOutputRows") == 2
+
+
+def test_a_build_sorts_bronze_in_small_splits_in_any_session(spark, tmp_path, monkeypatch):
+    session, largest = spark.newSession(), []
+    # Each file counts as 8 MB, and no split is made smaller just to keep cores busy.
+    session.conf.set("spark.sql.files.openCostInBytes", "8m")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    for number in range(12):
+        write_parquet(tmp_path / "bronze" / f"{number}.parquet", "loans_raw", [loan(number)])
+
+    def measured(bronze, run_time):
+        splits = bronze.selectExpr("spark_partition_id() AS split").groupBy("split").count()
+        largest.append(max(column(splits, "count")))
+        return silver_loans(bronze, run_time)
+
+    monkeypatch.setattr("loanmill.plans.build.silver_loans", measured)
+    warehouse = Warehouse(session, tmp_path / "warehouse", {"loans_raw": str(tmp_path / "bronze")})
+    assert build(warehouse, NOW, ["silver_loans"])["silver_loans"].count() == 12
+    assert largest == [4]
