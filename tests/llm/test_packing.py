@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark import RDD, SparkContext
 from tokenizers import Tokenizer
 
+from loanmill.llm import corpus_index
 from loanmill.llm.bm25 import TERM_BITS, CorpusStatistics, InvertedIndex, term_counts
 from loanmill.llm.corpus_index import CorpusIndex, store_shard
 from loanmill.llm.packing import fill_windows, pack_documents
@@ -164,6 +165,55 @@ def test_a_search_keeps_twelve_cores_busy(stored_index, monkeypatch):
     assert tasks == [12]
 
 
+def test_pieces_are_cut_without_reading_the_texts_again(spark):
+    reads, tokens = spark.sparkContext.accumulator(0), library_tokenizer()
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = documents(spark, [(n, prose(n)) for n in range(40)])
+    pieces = pack_documents(rows.mapInArrow(counted, rows.schema), tokenizer_file(TOKENIZER), 70000)
+    before = reads.value
+    found = {n: ids_of(own) for n, own in grouped(records(pieces), "doc_id", "start").items()}
+    assert found == {n: [*tokens(prose(n)), 70000] for n in range(40)}
+    assert reads.value == before > 0
+
+
+def test_segments_part_vocabularies_and_lose_no_hit_between_them(tmp_path, monkeypatch):
+    # Two made-up languages in turn, then texts that mix them, copies and empty texts.
+    corpus = [re.sub(r"\w+", rf"\g<0>{'xy'[n % 2]}", prose(n, 40 + n % 50)) for n in range(400)]
+    corpus += [corpus[n] + corpus[n + 1] for n in range(10)] + corpus[:1] * 40 + [""] * 30
+    _, terms, uses = term_counts(Texts.of(pa.array(corpus)))
+    statistics = CorpusStatistics.of(480, uses.sum(), np.bincount(terms, minlength=1 << TERM_BITS))
+
+    def index(texts: list[str]) -> InvertedIndex:
+        return InvertedIndex(Texts.of(pa.array(texts)), statistics)
+
+    monkeypatch.setattr(corpus_index, "_SEGMENT_WEIGHT", 80_000)
+    monkeypatch.setattr(corpus_index, "_SEEDS_AT_ONCE", 100)
+    folder, marked = tmp_path.as_uri(), np.arange(480) % 7 > 0
+    run = [(store_shard(index(corpus[n : n + 20]), folder), n, n + 20) for n in range(0, 480, 20)]
+    segments = (corpus_index._store_segments(run), 0, marked)
+    languages = [set(own[own < 400] % 2) for own, _ in corpus_index._segments(*segments)]
+    assert languages in ([{0}, {1}], [{1}, {0}])
+
+    queries = corpus_index._grouped_queries(corpus_index._terms_of(run, np.arange(480)))
+    whole = index(corpus)
+    scores = np.where(marked, [whole.scores(seed) for seed in range(480)], -1)
+    for depth in (1, 25, 300):
+        found = corpus_index._ranked_numbers(corpus_index._hits([segments], queries, depth))
+        assert found.tolist() == np.argsort(-scores, kind="stable")[:, :depth].tolist()
+
+
+def test_texts_without_any_term_are_packed_in_the_order_of_their_ids(spark):
+    rows = documents(spark, [(n, None) for n in range(12)])
+    pieces = records(pack_documents(rows, tokenizer_file(TOKENIZER), 1, 4, 2_500))
+    pieces.sort(key=lambda piece: (piece["sequence_id"], piece["offset"]))
+    assert [(own["doc_id"], own["offset"]) for own in pieces] == [(n, n % 4) for n in range(12)]
+
+
 def test_repeated_rows_are_each_packed_and_an_empty_table_gives_nothing(spark):
     twice = records(pack_documents(documents(spark, [(1, "a")] * 2), tokenizer_file(TOKENIZER), 1))
     assert [(piece["offset"], piece["length"]) for piece in twice] == [(0, 2), (2, 2)]
