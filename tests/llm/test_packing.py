@@ -61,6 +61,21 @@ def test_reusing_words_gives_the_ids_of_whole_texts(tokenizers, texts):
     assert wordwise.encode(Texts.of(pa.array(texts))).to_pylist() == list(map(whole, texts))
 
 
+def test_new_words_reach_the_tokenizer_many_to_a_text(monkeypatch):
+    asked, ask = [], WordwiseTokenizer._ask
+
+    def counted(tokenizer, texts):
+        asked.append(len(texts))
+        return ask(tokenizer, texts)
+
+    monkeypatch.setattr(WordwiseTokenizer, "_ask", counted)
+    texts = ["a ", " ", "b", "it", "'", "s", "'ll", *map(prose, range(100))]
+    wordwise, whole = WordwiseTokenizer(tokenizer_file(TOKENIZER)), library_tokenizer()
+    for some in (texts[:50], texts):
+        assert wordwise.encode(Texts.of(pa.array(some))).to_pylist() == list(map(whole, some))
+    assert 0 < sum(asked) < len(set(re.findall(r"\w+", " ".join(texts)))) / 4
+
+
 def test_every_token_lies_in_one_piece_of_a_full_window(spark):
     texts = [text for _, text in awkward_rows()] + [prose(1)] * 200 + list(map(prose, range(200)))
     rows = [(None, "no id"), *enumerate(texts)]
